@@ -121,6 +121,20 @@ SELECT avg(attrition_pct) FILTER (performance_rating IN (1, 2)) AS low_performer
 FROM ({PERFORMANCE_RATING_MIX_SQL})
 """
 
+
+def _by_rating(factor: str, labels: list[str]) -> str:
+    return f"""
+        SELECT '{factor}' AS factor, {factor} AS rating, {labels}[rating] AS label,
+               ['Negative', 'Neutral', 'Positive'][sign(rating - 3) + 2] AS sentiment, {_OUTCOME}
+        FROM staff WHERE rating BETWEEN 1 AND 5 GROUP BY rating
+    """
+
+
+WELLBEING_ATTRITION_SQL = f"""{_STAFF}
+{_by_rating("job_satisfaction", ["Very Low", "Low", "Neutral", "High", "Very High"])}
+UNION ALL {_by_rating("work_life_balance", ["Very Poor", "Poor", "Fair", "Good", "Excellent"])}
+"""
+
 DEPARTMENT_RATING_MIX_SQL = f"""{_STAFF}
 SELECT department, performance_rating, count(*) AS headcount,
        {pct("headcount", "sum(headcount) OVER (PARTITION BY department)")} AS share_pct

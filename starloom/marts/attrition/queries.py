@@ -88,6 +88,11 @@ def performance_extremes_attrition(spark: SparkSession, source_dir: str) -> Data
     return _read(spark, source_dir, views.RATING_EXTREMES)
 
 
+def wellbeing_attrition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show attrition by how employees describe their job satisfaction and work-life balance."""
+    return _read(spark, source_dir, views.WELLBEING)
+
+
 def department_rating_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show each department's spread of performance ratings."""
     return _read(spark, source_dir, views.DEPARTMENT_RATING_MIX)

@@ -62,6 +62,21 @@ RATING_EXTREMES = View(
     """,
 )
 
+WELLBEING = View(
+    "vw_wellbeing",
+    "Attrition at each named level of job satisfaction and of work-life balance.",
+    f"""
+    WITH rated AS (
+        SELECT factor, rating, {_OUTCOME}
+        FROM {{vw_employees}} UNPIVOT (rating FOR factor IN (job_satisfaction, work_life_balance))
+        GROUP BY factor, rating
+    )
+    SELECT factor, rating, IF(factor = 'job_satisfaction', satisfaction_label, balance_label) AS label, sentiment,
+           headcount, leavers, attrition_pct
+    FROM rated JOIN {{dim_rating}} USING (rating)
+    """,
+)
+
 DEPARTMENT_RATING_MIX = View(
     "vw_department_rating_mix",
     "How each department's rated employees spread over the performance ratings.",

@@ -10,7 +10,6 @@ from starloom.marts.hospital.bundles import encounter_bundles
 from starloom.marts.hospital.tables import HospitalMart
 from starloom.operators.cleaning import plausibility, repair_outliers
 from starloom.runtime import checkpoint, together
-from starloom.sources.files import write_lines
 
 
 def hospital_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def encounter_bundle_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export one health-record JSON message per admission, one per line, and return the messages."""
     mart = HospitalMart.over(spark, source_dir)
     bundles = checkpoint(encounter_bundles(mart.sources.distinct("admissions"), mart.sources.distinct("patients")))
-    write_lines(bundles, "message", mart.outputs().path("exports/encounter_bundles"))
+    mart.outputs().export_lines("encounter_bundles", bundles.select("message"))
     return bundles
 
 

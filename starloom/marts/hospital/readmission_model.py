@@ -15,7 +15,7 @@ from starloom.marts.hospital.checks import summary_checks
 from starloom.marts.hospital.stays import AGE_BANDS
 from starloom.marts.hospital.tables import HospitalMart
 from starloom.marts.hospital.vitals import EVENTS, PLAUSIBLE_SUMMARIES
-from starloom.ml.classification import BALANCED_WEIGHT, Classifier, Experiment, best_classifier, scoreboard
+from starloom.ml.classification import BALANCED_WEIGHT, Candidates, Classifier, Experiment, best_classifier, scoreboard
 from starloom.operators.cleaning import blank_outliers
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import top_rows
@@ -60,7 +60,7 @@ CANDIDATES = {
     ),
     "Logistic Regression": partial(LogisticRegression, maxIter=2000, weightCol=BALANCED_WEIGHT),
 }
-MODEL_FOLDER = "models/readmission"
+MODEL = "readmission"
 
 RISK_LEVELS = Bands([None, 0.30, 0.65, None], ["Low", "Medium", "High"], closed="left")
 # What the ward does at each risk level.
@@ -98,17 +98,17 @@ def risk_scores(model: Classifier, stays: DataFrame) -> DataFrame:
     return scored.drop(*NUMERIC_FEATURES, *CATEGORICAL_FEATURES).withColumns(verdicts).withColumns(actions)
 
 
-def train_and_score(stays: DataFrame, warehouse: Warehouse) -> DataFrame:
+def train_and_score(stays: DataFrame, warehouse: Warehouse, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Train the candidates on stays with features, save the best, and replace the risk fact with its scores."""
     spark, repaired = warehouse.spark, blank_outliers(stays, PLAUSIBLE_SUMMARIES)
     warehouse.report("readmission_input_checks", summary_checks(stays))
     experiment = Experiment(repaired, "admission_id", "readmitted", NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-    trials = experiment.compare(CANDIDATES)
+    trials = experiment.compare(candidates)
     winner = best_classifier(trials)
     risks, *_ = together(
         spark,
         lambda: warehouse.replace("fact_readmission_risk", risk_scores(winner, experiment.rows.drop("fold"))),
-        lambda: winner.save(spark, warehouse.path(MODEL_FOLDER)),
+        lambda: winner.save(warehouse, MODEL),
         lambda: warehouse.report("readmission_model_metrics", scoreboard(spark, trials)),
     )
     return risks
@@ -122,10 +122,9 @@ def stored_features(mart: HospitalMart) -> DataFrame:
 def saved_model(mart: HospitalMart) -> Classifier:
     """The model as last saved. It is trained only if the warehouse has never had one."""
     warehouse = mart.outputs()
-    folder = warehouse.path(MODEL_FOLDER)
-    if not Classifier.is_saved(mart.spark, folder):
+    if not Classifier.is_saved(warehouse, MODEL):
         train_and_score(stored_features(mart), warehouse)
-    return Classifier.load(mart.spark, folder)
+    return Classifier.load(warehouse, MODEL)
 
 
 def worklist(risks: DataFrame, patients: DataFrame, k: int) -> DataFrame:

@@ -134,6 +134,10 @@ SELECT location_name, time_of_day, count(*) AS readings, avg(vehicle_count) AS a
 FROM flow GROUP BY ALL
 """
 
+PEAK_HOUR_HOTSPOTS_SQL = f"""
+SELECT * FROM ({CONGESTION_HOTSPOTS_SQL}) WHERE time_of_day IN ('Morning Peak', 'Evening Peak')
+"""
+
 TRAFFIC_TIME_PROFILE_SQL = f"""{_SCORED}
 SELECT * EXCLUDE (avg_congestion, high_readings) FROM (
     SELECT 'hour' AS grain, * FROM {_side_by_side("hour")}

@@ -61,10 +61,15 @@ def congestion_level_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return TrafficMart.over(spark, source_dir).read(views.CONGESTION_MIX)
 
 
-def congestion_hotspots(spark: SparkSession, source_dir: str, peak_only: bool = False) -> DataFrame:
+def congestion_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find where and in which part of the day congestion is worst."""
-    hotspots = TrafficMart.over(spark, source_dir).read(views.HOTSPOTS)
-    return (hotspots.where("is_peak_hour = 1") if peak_only else hotspots).drop("is_peak_hour")
+    return TrafficMart.over(spark, source_dir).read(views.HOTSPOTS).drop("is_peak_hour")
+
+
+def peak_hour_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find where congestion is worst during the morning and evening rush."""
+    mart = TrafficMart.over(spark, source_dir)
+    return mart.read(views.HOTSPOTS, vw_readings=mart.readings.where("is_peak_hour = 1")).drop("is_peak_hour")
 
 
 def traffic_time_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from starloom.functions.bands import Bands
 from starloom.functions.dates import is_weekend
 from starloom.functions.numbers import flag
-from starloom.ml.classification import Experiment, best_classifier, class_reports, scoreboard
+from starloom.ml.classification import Candidates, Experiment, best_classifier, class_reports, scoreboard
 from starloom.ml.metrics import OUTCOMES
 from starloom.operators.distributions import with_share
 from starloom.operators.joins import overall
@@ -77,10 +77,10 @@ def score_table(warehouse: Warehouse) -> IncrementalTable:
     return IncrementalTable(warehouse, "accident_scores", StructType.fromDDL(SCORE_SCHEMA))
 
 
-def train_and_score(accidents: DataFrame, warehouse: Warehouse) -> DataFrame:
+def train_and_score(accidents: DataFrame, warehouse: Warehouse, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Train the candidates, let the best score the accidents that have no score yet, and return all scores."""
     spark, experiment = warehouse.spark, _experiment(accidents)
-    trials = experiment.compare(CANDIDATES)
+    trials = experiment.compare(candidates)
     verdicts = {"predicted": flag(F.col("probability") > 0.5), "risk_tier": RISK_TIERS.label("probability")}
     scores = score_table(warehouse)
     unscored = experiment.rows.join(scores.rows(), "accident_id", "left_anti")
@@ -98,11 +98,11 @@ def train_and_score(accidents: DataFrame, warehouse: Warehouse) -> DataFrame:
     return scores.rows()
 
 
-def compare_models(accidents: DataFrame, warehouse: Warehouse) -> DataFrame:
+def compare_models(accidents: DataFrame, warehouse: Warehouse, candidates: Candidates = CANDIDATES) -> DataFrame:
     """Each candidate's held-out and cross-validated results; the per-class figures are stored as a report."""
     spark, experiment = warehouse.spark, _experiment(accidents)
     trials, folds = together(
-        spark, lambda: experiment.compare(CANDIDATES), lambda: experiment.cross_validate(CANDIDATES)
+        spark, lambda: experiment.compare(candidates), lambda: experiment.cross_validate(candidates)
     )
     warehouse.report("severity_class_reports", class_reports(spark, trials))
     results = scoreboard(spark, trials).join(folds, "model_name")

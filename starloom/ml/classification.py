@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import statistics
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -15,10 +14,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.bands import map_values
 from starloom.ml import SEED, encoding
+from starloom.ml.layout import for_many_passes
 from starloom.ml.metrics import OUTCOMES, Evaluation, confusion, evaluate
 from starloom.ml.splitting import FOLDS, stratified_split
 from starloom.operators.columns import small_table
 from starloom.operators.joins import union_tagged
+from starloom.plans.warehouse import Warehouse
 from starloom.runtime import checkpoint, concurrently, together
 from starloom.sources import filesystem
 
@@ -27,9 +28,6 @@ Candidates = Mapping[str, Callable[[], Estimator]]
 
 # Give an estimator this weight column to make both classes weigh the same.
 BALANCED_WEIGHT = "balanced_weight"
-# Ensembles make thousands of passes, so a task should have enough rows to outweigh the cost of starting it.
-TRAINING_ROWS_PER_TASK = 50_000
-MIN_TREE_BINS = 32
 
 _LABEL = "_label"
 _PROBABILITIES = "_probabilities"
@@ -40,6 +38,10 @@ def _probability() -> Column:
     return vector_to_array(F.col(_PROBABILITIES))[1]
 
 
+def _model_folder(warehouse: Warehouse, purpose: str) -> str:
+    return warehouse.path(f"models/{purpose}")
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A fitted model together with its preprocessing."""
@@ -61,20 +63,23 @@ class Classifier:
         rows = [(self.name, rank, *feature) for rank, feature in enumerate(ranked, 1)]
         return small_table(spark, rows, "model_name string, feature_rank int, feature string, importance double")
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Replace the saved model. Its name is written last and marks the save as complete."""
+    def save(self, warehouse: Warehouse, purpose: str) -> None:
+        """Replace the warehouse's model for a purpose. Its name is written last and marks the save as complete."""
+        folder = _model_folder(warehouse, purpose)
         self.pipeline.write().overwrite().save(folder)
-        small_table(spark, [(self.name,)], "name string").write.parquet(f"{folder}/name")
+        small_table(warehouse.spark, [(self.name,)], "name string").write.parquet(f"{folder}/name")
 
     @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether the folder holds a completely saved model."""
-        return filesystem.is_committed(spark, f"{folder}/name")
+    def is_saved(warehouse: Warehouse, purpose: str) -> bool:
+        """Whether the warehouse holds a completely saved model for the purpose."""
+        return filesystem.is_committed(warehouse.spark, f"{_model_folder(warehouse, purpose)}/name")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Classifier:
+    def load(cls, warehouse: Warehouse, purpose: str) -> Classifier:
         """Read a saved model."""
-        return cls(spark.read.schema("name string").parquet(f"{folder}/name").first().name, PipelineModel.load(folder))
+        folder = _model_folder(warehouse, purpose)
+        name = warehouse.spark.read.schema("name string").parquet(f"{folder}/name").first().name
+        return cls(name, PipelineModel.load(folder))
 
 
 @dataclass(frozen=True)
@@ -130,17 +135,14 @@ class Experiment:
         class_sizes, self._encoder = together(
             self.spark,
             lambda: dict(train.groupBy(label).count().collect()),
-            lambda: encoding.fit_encoder(train, numeric, categorical),
+            lambda: encoding.fit_encoder(train, numeric, categorical, label),
         )
         self._train_size = sum(class_sizes.values())
         if not self._train_size:
             raise ValueError("There are no rows to train on.")
         weights = {value: self._train_size / (2 * size) for value, size in class_sizes.items()}
-        # A fixed layout makes the ensembles' row sampling, and so the models, repeatable.
-        tasks = math.ceil(self._train_size / TRAINING_ROWS_PER_TASK)
-        laid_out = self.rows.repartition(tasks, key).sortWithinPartitions(key)
         self._encoded = checkpoint(
-            self._encoder.transform(laid_out).select(
+            self._encoder.transform(for_many_passes(self.rows, key, self._train_size)).select(
                 "fold",
                 F.col(label).cast("double").alias(_LABEL, metadata=_TWO_CLASSES),
                 map_values(label, weights).alias(BALANCED_WEIGHT),
@@ -152,11 +154,9 @@ class Experiment:
     def _fit(self, estimator: Estimator, rows: Column) -> Transformer:
         if isinstance(estimator, LogisticRegression):
             # A unit L2 penalty on the summed loss; Spark penalises the mean loss.
-            penalty = {"regParam": 1 / self._train_size, "standardization": False}
-            estimator.setParams(labelCol=_LABEL, featuresCol=encoding.LINEAR_FEATURES, **penalty)
+            estimator.setParams(labelCol=_LABEL, featuresCol=encoding.LINEAR_FEATURES, regParam=1 / self._train_size)
         else:
-            bins = max(MIN_TREE_BINS, *(len(labels) + 1 for labels in encoding.vocabularies(self._encoder).values()))
-            estimator.setParams(labelCol=_LABEL, featuresCol=encoding.TREE_FEATURES, maxBins=bins, seed=SEED)
+            estimator.setParams(labelCol=_LABEL, featuresCol=encoding.TREE_FEATURES, seed=SEED)
         return estimator.fit(self._encoded.where(rows)).setProbabilityCol(_PROBABILITIES)
 
     def compare(self, candidates: Candidates) -> list[Trial]:

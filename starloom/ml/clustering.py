@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.ml import SEED
+from starloom.ml.layout import for_many_passes
 from starloom.operators.columns import small_table
 from starloom.operators.statistics import exact_when_constant
 from starloom.runtime import checkpoint, concurrently
 
 STARTS = 10
 MAX_ITERATIONS = 300
-POINTS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -64,8 +63,7 @@ def fit_clusterings(
     z_scores = standard_scores(complete, measures)
     distinct = checkpoint(complete.groupBy(F.array(*z_scores.values()).alias("point")).count())
     point_count, row_count = distinct.agg(F.count("*"), F.sum("count")).first()
-    tasks = math.ceil(point_count / POINTS_PER_TASK) or 1
-    laid_out = distinct.repartition(tasks, "point").sortWithinPartitions("point")
+    laid_out = for_many_passes(distinct, "point", point_count)
     points = checkpoint(laid_out.select(array_to_vector("point").alias("features"), "count"))
 
     def run(size_and_start: tuple[int, int]) -> Clustering:

@@ -5,69 +5,73 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import UNKNOWN
+from starloom.runtime import together
 
-# Linear models need one indicator per label; trees split on label codes directly.
+# Linear models get one indicator per label and unit deviations; trees split on the label codes directly.
 LINEAR_FEATURES = "linear_features"
 TREE_FEATURES = "tree_features"
-# Free-text columns have a tail of one-off labels. Those beyond this many share the code of unseen labels.
-VOCABULARY_SIZE = 63
-
-
-def _fill_and_scale(train: DataFrame, numeric: Sequence[str]) -> SQLTransformer:
-    """Median fill and z-scores from one pass. A column that is constant or entirely null becomes 0."""
-    learned = train.selectExpr(
-        *(f"struct(percentile_approx({name}, 0.5), avg({name}), stddev_pop({name}))" for name in numeric)
-    ).first()
-    scaled = (
-        f"(coalesce({name}, {median or 0}D) - ({mean or 0}D)) / {deviation or 1}D AS {name}_scaled"
-        for name, (median, mean, deviation) in zip(numeric, learned)
+_UNSCALED = "unscaled_features"
+# Free-text columns have an endless tail of one-off labels. Those share one code with the unseen labels.
+VOCABULARY_SIZE = 100
+MIN_LABEL_ROWS = 10
+
+
+def _medians(train: DataFrame, numeric: Sequence[str]) -> list[float]:
+    """The fill values; 0 for a column that is entirely null, on which Spark's `Imputer` would fail."""
+    return list(train.selectExpr(*(f"coalesce(percentile_approx({name}, 0.5), 0)" for name in numeric)).first())
+
+
+def _label_codes(train: DataFrame, categorical: Sequence[str], outcome: str) -> list[StringIndexerModel]:
+    """Code each column's labels by rising outcome rate, so that one cut separates the safe from the risky."""
+    labels = (
+        train.unpivot(outcome, list(categorical), "feature", "label")
+        .where("label <> ''")
+        .groupBy("feature", "label")
+        .agg(F.count("*").alias("rows"), F.avg(outcome).alias("rate"))
+        .where(F.col("rows") >= MIN_LABEL_ROWS)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("rows"), "label")))
     )
-    return SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")
-
-
-def _label_codes(train: DataFrame, categorical: Sequence[str]) -> list[StringIndexerModel]:
-    """Alphabetical codes from 0 for each column's vocabulary; null, empty and unseen labels get the next code."""
-    labels = train.unpivot([], list(categorical), "feature", "label").where("label <> ''")
-    by_frequency = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "label"))
-    ranked = labels.groupBy("feature", "label").count().withColumn("rank", by_frequency)
-    frequent = ranked.where(F.col("rank") <= VOCABULARY_SIZE).collect()
+    by_rate = sorted(labels.where(F.col("rank") <= VOCABULARY_SIZE).select("rate", "label", "feature").collect())
 
     def indexer(name: str) -> StringIndexerModel:
-        vocabulary = sorted(row.label for row in frequent if row.feature == name) or [UNKNOWN]
+        vocabulary = [row.label for row in by_rate if row.feature == name] or [UNKNOWN]
         return StringIndexerModel.from_labels(vocabulary, name, f"{name}_code", handleInvalid="keep")
 
     return [indexer(name) for name in categorical]
 
 
-def fit_encoder(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> PipelineModel:
+def fit_encoder(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], outcome: str) -> PipelineModel:
     """Learn to turn rows into both feature vectors. Missing values and unseen labels never drop or fail a row."""
-    scaled = [f"{name}_scaled" for name in numeric]
-    codes, indicators = ([f"{name}_{suffix}" for name in categorical] for suffix in ("code", "indicators"))
+    medians, indexers = together(
+        train.sparkSession, lambda: _medians(train, numeric), lambda: _label_codes(train, categorical, outcome)
+    )
+    filled = {f"{name}_filled": f"coalesce({name}, {median}D)" for name, median in zip(numeric, medians)}
+    # Arithmetic drops the metadata by which trees would treat the codes as unordered.
+    ordered = {f"{name}_ordered": f"{name}_code + 0" for name in categorical}
+    derived = ", ".join(f"{expression} AS {name}" for name, expression in (filled | ordered).items())
+    indicators = [f"{name}_indicators" for name in categorical]
     stages = [
-        _fill_and_scale(train, numeric),
-        *_label_codes(train, categorical),
-        OneHotEncoder(inputCols=codes, outputCols=indicators),
-        VectorAssembler(inputCols=scaled + indicators, outputCol=LINEAR_FEATURES),
-        VectorAssembler(inputCols=scaled + codes, outputCol=TREE_FEATURES),
+        *indexers,
+        SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
+        OneHotEncoder(inputCols=[f"{name}_code" for name in categorical], outputCols=indicators),
+        VectorAssembler(inputCols=[*filled, *ordered], outputCol=TREE_FEATURES),
+        VectorAssembler(inputCols=[*filled, *indicators], outputCol=_UNSCALED),
+        StandardScaler(inputCol=_UNSCALED, outputCol=LINEAR_FEATURES),
     ]
     return Pipeline(stages=stages).fit(train)
 
 
-def vocabularies(pipeline: PipelineModel) -> dict[str, list[str]]:
-    """The labels that a pipeline beginning with an encoder knows, by column."""
-    return {stage.getInputCol(): stage.labels for stage in pipeline.stages if isinstance(stage, StringIndexerModel)}
-
-
 def feature_names(pipeline: PipelineModel, vector: str) -> list[str]:
     """What each slot of a feature vector means: a column, or `column=label` for an indicator."""
-    assembler = next(s for s in pipeline.stages if isinstance(s, VectorAssembler) and s.getOutputCol() == vector)
-    known, names = vocabularies(pipeline), []
-    for encoded in assembler.getInputCols():
+    labels = {stage.getInputCol(): stage.labels for stage in pipeline.stages if isinstance(stage, StringIndexerModel)}
+    for_trees, for_linear = (stage.getInputCols() for stage in pipeline.stages if isinstance(stage, VectorAssembler))
+    names = []
+    for encoded in for_trees if vector == TREE_FEATURES else for_linear:
         name, _, encoding = encoded.rpartition("_")
-        names += [f"{name}={label}" for label in known[name]] if encoding == "indicators" else [name]
+        names += [f"{name}={label}" for label in labels[name]] if encoding == "indicators" else [name]
     return names

@@ -7,6 +7,11 @@ from dataclasses import dataclass
 from types import ModuleType
 
 
+def names_in(query: str) -> set[str]:
+    """The names that a query gives in braces."""
+    return set(re.findall(r"\{(\w+)\}", query))
+
+
 @dataclass(frozen=True)
 class View:
     """A report in Spark SQL. `{name}` stands for a table or an earlier view of the same mart."""
@@ -18,7 +23,7 @@ class View:
     @property
     def inputs(self) -> set[str]:
         """The tables and views it reads."""
-        return set(re.findall(r"\{(\w+)\}", self.sql))
+        return names_in(self.sql)
 
 
 def views_in(module: ModuleType) -> dict[str, View]:

@@ -6,12 +6,13 @@ import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.plans.view import View
+from starloom.plans.view import View, names_in
 from starloom.runtime import concurrently, shared_folder
 from starloom.sources import filesystem
 from starloom.sources.files import write_csv
@@ -107,6 +108,10 @@ class Warehouse:
         query = view.sql.format_map({name: self.qualified(name) for name in view.inputs})
         self.spark.sql(statement + query, purpose=view.purpose)
 
+    def sql(self, query: str, **args: Any) -> DataFrame:
+        """Answer a query in which `{name}` is a table or view here and `:name` is one of the arguments."""
+        return self.spark.sql(query, args, **{name: self.table(name) for name in names_in(query)})
+
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a job's findings as a table, and show its first rows in the log at level INFO."""
         stored = self.replace(name, rows)
@@ -118,7 +123,13 @@ class Warehouse:
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Replace a CSV extract for dashboard tools and return its folder."""
         folder = self.path(f"exports/{name}")
-        write_csv(rows, folder)
+        write_csv(rows, folder, "overwrite")
+        return folder
+
+    def export_lines(self, name: str, texts: DataFrame) -> str:
+        """Replace an extract that holds one value of a single text column per line, and return its folder."""
+        folder = self.path(f"exports/{name}")
+        texts.write.mode("overwrite").text(folder)
         return folder
 
     def overview(self, names: Iterable[str]) -> DataFrame:

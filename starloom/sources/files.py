@@ -24,9 +24,9 @@ CSV_DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
-    """Replace a folder of headed CSV files, one per partition."""
-    df.write.options(**CSV_DIALECT).mode("overwrite").csv(folder)
+def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write a folder of headed CSV files, one per partition."""
+    df.write.options(**CSV_DIALECT).mode(mode).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -56,8 +56,3 @@ def read_untidy_csv(
 def read_json_documents(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read files that each hold one JSON array of objects, and normalise the column names."""
     return normalize_columns(spark.read.options(multiLine="true", mode="FAILFAST").schema(schema).json(folder))
-
-
-def write_lines(df: DataFrame, text_column: str, folder: str) -> None:
-    """Replace a folder of text files that hold one value of the column per line."""
-    df.select(text_column).write.mode("overwrite").text(folder)
