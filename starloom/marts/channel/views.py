@@ -284,31 +284,45 @@ SALES_VELOCITY = View(
     """,
 )
 
-EXECUTIVE_LINES = View(
-    "vw_executive_lines",
-    "Every line of the reporting years with a territory and a known product; internet lines need a known buyer.",
-    f"""
+
+def _flat_lines(buyers: str, buyer_columns: list[str], product_columns: list[str]) -> str:
+    """Every line of the reporting years with a territory and a known product. Internet lines need a known buyer."""
+    for_internet_only = (f"IF({IS_INTERNET}, b.{name}, NULL) AS {name}" for name in buyer_columns)
+    return f"""
     SELECT sales_channel, order_number, line_number, order_date, fiscal_year, quarter, year_month, is_weekend, season,
-           s.territory, s.product_id, category, subcategory, revenue, profit, margin_pct, discount, discount_pct,
-           unit_price, IF({IS_INTERNET}, b.buyer_id, NULL) AS buyer_id,
-           IF({IS_INTERNET}, occupation, NULL) AS occupation
+           s.territory, {", ".join(product_columns)}, revenue, profit, margin_pct, discount, discount_pct, unit_price,
+           {", ".join(for_internet_only)}
     FROM {{vw_sales}} s
     JOIN {{dim_date}} ON date_key = order_date_key
     JOIN {{vw_products}} p ON p.product_id = s.product_id
-    LEFT JOIN {{vw_buyers}} b ON b.buyer_id = s.buyer_id
+    LEFT JOIN {buyers} b ON b.buyer_id = s.buyer_id
     WHERE {_IN_REPORTING_YEARS} AND s.territory IS NOT NULL AND ({IS_RESELLER} OR b.buyer_id IS NOT NULL)
+    """
+
+
+EXECUTIVE_LINES = View(
+    "vw_executive_lines",
+    "The lines of both channels, flattened with calendar, category and occupation.",
+    _flat_lines("{vw_buyers}", ["occupation"], ["category", "subcategory"]),
+)
+
+BUYER_SEGMENTS = View(
+    "vw_buyer_segments",
+    "Each buyer with the customer segments, which are null for resellers.",
+    """
+    SELECT b.buyer_id, occupation, age_group, income_band, customer_segment, rfm_segment
+    FROM {dim_buyer} b LEFT JOIN {vw_customers} USING (buyer_sk)
     """,
 )
 
 EXECUTIVE_FLAT = View(
     "vw_executive_flat",
-    "The executive lines with product tiers and, for internet lines, customer segments.",
-    """
-    SELECT l.*, product_tier, price_band, age_group, income_band, customer_segment, rfm_segment
-    FROM {vw_executive_lines} l
-    JOIN {vw_products} p ON p.product_id = l.product_id
-    LEFT JOIN {vw_customers} c ON c.buyer_id = l.buyer_id
-    """,
+    "The executive lines with product tiers and customer segments too.",
+    _flat_lines(
+        "{vw_buyer_segments}",
+        ["occupation", "age_group", "income_band", "customer_segment", "rfm_segment"],
+        ["category", "subcategory", "product_tier", "price_band"],
+    ),
 )
 
 YEARLY_GROWTH = View(

@@ -9,11 +9,23 @@ from starloom.marts.retail import views
 from starloom.marts.retail.tables import RetailMart
 from starloom.operators.ordering import top_rows
 from starloom.operators.series import calendar_growth, period_growth, resample
+from starloom.plans.view import View
 
 GROWTH_GRAINS = ("month", "year")
 GROWTH_COLUMNS = {"period": "period_start", "previous": "previous_sales"}
 
 
+def _per_customer(spark: SparkSession, source_dir: str, view: View) -> DataFrame:
+    mart = RetailMart.over(spark, source_dir)
+    insights = mart.read(views.CUSTOMER_INSIGHTS, fact_sales=mart.sales_known_by("product_id"))
+    return insights if view is views.CUSTOMER_INSIGHTS else mart.read(view, vw_customer_insights=insights)
+
+
+def _per_product(spark: SparkSession, source_dir: str, view: View) -> DataFrame:
+    mart = RetailMart.over(spark, source_dir)
+    return mart.read(view, fact_sales=mart.sales_known_by("buyer_id"))
+
+
 def retail_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage and load the retail star schema, publish its views and KPIs, and return the flat sales overview."""
     overview = RetailMart.stored(spark, source_dir).load().read(views.SALES_OVERVIEW)
@@ -28,7 +40,7 @@ def retail_product_performance(spark: SparkSession, source_dir: str) -> DataFram
 
 def retail_top_products(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Name the best-selling products by amount."""
-    products = RetailMart.over(spark, source_dir).read(views.PRODUCT_SALES)
+    products = _per_product(spark, source_dir, views.PRODUCT_SALES)
     return top_rows(products, [F.desc("total_sales"), "product_id"], k, "sort_position")
 
 
@@ -48,19 +60,19 @@ def product_calendar_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def retail_customer_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total each customer's sales and spend."""
-    return RetailMart.over(spark, source_dir).read(views.CUSTOMER_INSIGHTS)
+    return _per_customer(spark, source_dir, views.CUSTOMER_INSIGHTS)
 
 
 def retail_regional_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the customers' home territories on sales and customer numbers."""
-    return RetailMart.over(spark, source_dir).read(views.REGIONAL_SALES)
+    return _per_customer(spark, source_dir, views.REGIONAL_SALES)
 
 
 def retail_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show each product category's share of sales."""
-    return RetailMart.over(spark, source_dir).read(views.CATEGORY_SALES)
+    return _per_product(spark, source_dir, views.CATEGORY_SALES)
 
 
 def retail_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Produce the headline retail figures."""
-    return RetailMart.over(spark, source_dir).kpi_summary
+    return _per_customer(spark, source_dir, views.KPI_SUMMARY)

@@ -20,6 +20,8 @@ from starloom.plans.mart import Mart, partitioned_table, table
 from starloom.plans.view import views_in
 
 PRICE_RANGES = Bands([0, 50, 100, 200, None], ["Budget", "Standard", "Premium", "Luxury"])
+# The dimension that each key of a sale refers to, and the source it is made from.
+PARENTS = {"product_id": ("dim_product", "products"), "buyer_id": ("dim_customer", "buyers")}
 
 
 def customer_attributes() -> dict[str, Column]:
@@ -48,7 +50,8 @@ class RetailMart(Mart):
     @table
     def stg_customers(self) -> DataFrame:
         """Each buyer's first record. Sensitive columns such as the social security number are never read."""
-        return first_records(self.sources["buyers"]).select("buyer_id", "first_name", "last_name", "gender", "territory")
+        buyers = first_records(self.sources["buyers"])
+        return buyers.select("buyer_id", "first_name", "last_name", "gender", "territory")
 
     @table
     def stg_products(self) -> DataFrame:
@@ -71,20 +74,20 @@ class RetailMart(Mart):
         """Every day with a line."""
         return observed_calendar(self.stg_sales.select("order_time")).withColumnRenamed("date_key", "date_id")
 
-    @partitioned_table("sale_year")
-    def fact_sales(self) -> DataFrame:
-        """One row per line that has a positive quantity and a row in each of the three dimensions."""
-        dated = self.stg_sales.where("quantity > 0 AND order_time IS NOT NULL")
-        sales = dated.withColumn("date_id", date_key("order_time"))
-        sales = having_parent(sales, self.stored_or("dim_product", self.sources["products"]), "product_id")
-        sales = having_parent(sales, self.stored_or("dim_customer", self.sources["buyers"]), "buyer_id")
-        if self.warehouse is not None:
-            sales = having_parent(sales, self.dim_date, "date_id")
+    def sales_known_by(self, *keys: str) -> DataFrame:
+        """The dated lines with a positive quantity that have a parent for each of the keys.
+
+        A report that sums per buyer or product and then joins that dimension can leave that key out.
+        """
+        sales = self.stg_sales.where("quantity > 0 AND order_time IS NOT NULL")
+        for key in keys:
+            dimension, source = PARENTS[key]
+            sales = having_parent(sales, self.stored_or(dimension, self.sources[source]), key)
         return sales.select(
             "sale_id",
             "buyer_id",
             "product_id",
-            "date_id",
+            date_key("order_time").alias("date_id"),
             F.col("order_time").cast("date").alias("sale_date"),
             "quantity",
             "sales_amount",
@@ -92,10 +95,17 @@ class RetailMart(Mart):
             F.year("order_time").alias("sale_year"),
         )
 
+    @partitioned_table("sale_year")
+    def fact_sales(self) -> DataFrame:
+        """One row per sale. Each has its row in all three dimensions."""
+        self.after("dim_date", "dim_product", "dim_customer")
+        return self.sales_known_by("product_id", "buyer_id")
+
     @table
     def product_ranking(self) -> DataFrame:
         """Product performance with a sales rank. A view could only rank all products in a single task."""
-        performance = self.read(views.PRODUCT_PERFORMANCE)
+        sales = self.stored_or("fact_sales", self.sales_known_by("buyer_id"))
+        performance = self.read(views.PRODUCT_PERFORMANCE, fact_sales=sales)
         return rank_descending(performance, "total_sales", ["product_id"], "sales_rank", dense=False)
 
     @table

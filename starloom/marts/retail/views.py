@@ -97,12 +97,12 @@ KPI_SUMMARY = View(
     "vw_kpi_summary",
     "One row of headline figures, with the latest yearly growth that is defined.",
     """
-    SELECT coalesce(sum(sales_amount), 0) AS total_revenue, count(*) AS sale_count,
-           try_divide(double(sum(sales_amount)), count(*)) AS avg_sale_value,
-           count(DISTINCT buyer_id) AS customer_count,
-           try_divide(double(sum(sales_amount)), count(DISTINCT buyer_id)) AS revenue_per_customer,
+    SELECT CAST(coalesce(sum(total_spent), 0) AS DECIMAL(28, 2)) AS total_revenue,
+           coalesce(sum(sale_count), 0) AS sale_count,
+           try_divide(double(sum(total_spent)), sum(sale_count)) AS avg_sale_value, count(*) AS customer_count,
+           try_divide(double(sum(total_spent)), count(*)) AS revenue_per_customer,
            (SELECT max_by(growth_pct, period_start) FROM {vw_yearly_growth} WHERE growth_pct IS NOT NULL)
                AS latest_growth_pct
-    FROM {fact_sales}
+    FROM {vw_customer_insights}
     """,
 )

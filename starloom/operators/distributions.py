@@ -19,16 +19,17 @@ def histogram(df: DataFrame, group: str, value: str, bins: int) -> DataFrame:
 
     A group with a single value gets the range of that value ± 0.5. `density` makes each group's area 1.
     """
-    values = df.dropna(subset=[group, value]).select(group, F.col(value).cast("double").alias("value"))
+    values = df.dropna(subset=[group, value]).groupBy(group, F.col(value).cast("double").alias("value")).count()
     padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     ranges = values.groupBy(group).agg(
         (F.min("value") - padding).alias("low"),
         (F.max("value") - F.min("value") + 2 * padding).alias("span"),
-        F.count("*").alias("group_size"),
+        F.sum("count").alias("group_size"),
     )
     low, span, number = F.col("low"), F.col("span"), F.col("bin_number")
     own_bin = F.least(F.floor((F.col("value") - low) * bins / span) + 1, F.lit(bins)).cast("int")
-    filled = lookup(values, ranges, group, "inner").groupBy(group, own_bin.alias("bin_number")).count()
+    binned = lookup(values, ranges, group, "inner").groupBy(group, own_bin.alias("bin_number"))
+    filled = binned.agg(F.sum("count").alias("count"))
     every_bin = ranges.withColumn("bin_number", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     count = F.coalesce("count", F.lit(0))
     return every_bin.join(filled, [group, "bin_number"], "left").select(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,22 +33,32 @@ def repeated_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def profile(df: DataFrame) -> DataFrame:
-    """One row per column: type, nulls, exact distinct values and a sample, with the table's row totals."""
-    cells = df.select(F.posexplode(F.array([F.col(name).cast("string") for name in df.columns])).alias("slot", "value"))
-    measured = (
-        cells.groupBy("slot", "value")
+def _value_counts(df: DataFrame, slots: Sequence[int]) -> DataFrame:
+    """Nulls, distinct values and a sample of the columns at some positions. They must share one type."""
+    cells = df.select(F.posexplode(F.array([df.columns[slot] for slot in slots])).alias("index", "value"))
+    return (
+        cells.groupBy("index", "value")
         .count()
-        .groupBy("slot")
+        .groupBy(F.get(F.lit(list(slots)), "index").alias("slot"))
         .agg(
             F.sum("count").alias("row_count"),
             F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
             F.count("value").alias("distinct_count"),
+            F.min("value").cast("string").alias("sample_value"),
         )
     )
-    samples = overall(df, F.array([F.min(name).cast("string") for name in df.columns]))
-    duplicates = _row_counts(df).selectExpr("raw_rows - distinct_rows").scalar()
+
+
+def profile(df: DataFrame) -> DataFrame:
+    """One row per column: type, nulls, exact distinct values and a sample, with the table's row totals.
+
+    Columns of one type are counted together, so each is read once and no value has to be turned into text.
+    """
     layout = [(slot, name, data_type) for slot, (name, data_type) in enumerate(df.dtypes)]
+    slots_by_type = defaultdict(list)
+    for slot, _, data_type in layout:
+        slots_by_type[data_type].append(slot)
+    measured = reduce(DataFrame.union, (_value_counts(df, slots) for slots in slots_by_type.values()))
     return (
         small_table(df.sparkSession, layout, "slot int, column_name string, data_type string")
         .join(measured, "slot", "left")
@@ -55,11 +67,11 @@ def profile(df: DataFrame) -> DataFrame:
             "column_name",
             "data_type",
             "row_count",
-            duplicates.alias("duplicate_rows"),
+            _row_counts(df).selectExpr("raw_rows - distinct_rows").scalar().alias("duplicate_rows"),
             "null_count",
             percent("null_count", "row_count").alias("null_pct"),
             "distinct_count",
-            F.get(samples, "slot").alias("sample_value"),
+            "sample_value",
         )
     )
 

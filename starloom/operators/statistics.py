@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Callable, Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import clip, flag, ratio
+from starloom.operators.columns import small_table
 from starloom.operators.ordering import top_rows
 
 SIGNIFICANCE_LEVEL = 0.05
@@ -43,13 +44,17 @@ def _spread(value: Column) -> Column:
     return exact_when_constant(F.var_pop, value) * F.count(value)
 
 
+def _keeping_groups(df: DataFrame, keys: Iterable[Sequence], key_schema: str) -> DataFrame:
+    """Add one row without values per key, so that each gets a result row even if it has no data."""
+    return df.unionByName(small_table(df.sparkSession, keys, key_schema), allowMissingColumns=True)
+
+
 def t_tests(df: DataFrame, in_first_group: Column, measures: Sequence[str]) -> DataFrame:
     """A two-sided pooled-variance t-test per measure, between rows where the condition is true and false."""
     doubles = df.select(in_first_group.alias("first"), *(F.col(name).cast("double") for name in measures))
     first, second = F.when(F.col("first"), F.col("value")), F.when(~F.col("first"), F.col("value"))
     moments = (
-        doubles.unpivot("first", list(measures), "measure", "value")
-        .unionByName(_placeholders(df, "measure", measures), allowMissingColumns=True)
+        _keeping_groups(doubles.unpivot("first", list(measures), "measure", "value"), zip(measures), "measure string")
         .groupBy("measure")
         .agg(
             F.count(first).alias("first_count"),
@@ -70,11 +75,6 @@ def t_tests(df: DataFrame, in_first_group: Column, measures: Sequence[str]) -> D
     )
 
 
-def _placeholders(df: DataFrame, name: str, labels: Sequence[str | int]) -> DataFrame:
-    """One row without values per label, so that every label keeps its result row even for an empty table."""
-    return df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(name))
-
-
 def _pair_moments() -> list[Column]:
     """Aggregates over complete (x, y) pairs: their count, least-squares line and Pearson coefficient."""
     x, y = F.col("x"), F.col("y")
@@ -98,18 +98,23 @@ def linear_trend(df: DataFrame, x: str, y: str) -> DataFrame:
     return _with_p_value(pairs.agg(*_pair_moments()))
 
 
-def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """The Pearson coefficient of each pair of columns, over the rows that have both values."""
-    cells = ", ".join(f"{number}, double(`{a}`), double(`{b}`)" for number, (a, b) in enumerate(pairs))
-    complete = df.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, x, y)").dropna()
-    names_a, names_b = (F.split(F.lit(",".join(names)), ",") for names in zip(*pairs))
+def _correlations(df: DataFrame, left: Sequence[str], right: Sequence[str], *, triangle: bool = False) -> DataFrame:
+    """The Pearson coefficient of each left column with each right one, over the rows that have both values."""
+    xs, ys = (F.array([F.col(name).cast("double") for name in names]) for names in (left, right))
+    complete = (
+        df.select(xs.alias("xs"), ys.alias("ys"))
+        .select("ys", F.posexplode("xs").alias("a", "x"))
+        .select("a", "x", F.posexplode("ys").alias("b", "y"))
+        .dropna()
+    )
+    cells = _keeping_groups(complete, product(range(len(left)), range(len(right))), "a int, b int")
     return (
-        complete.unionByName(_placeholders(df, "pair", range(len(pairs))), allowMissingColumns=True)
-        .groupBy("pair")
+        (cells.where("a <= b") if triangle else cells)
+        .groupBy("a", "b")
         .agg(*_pair_moments())
         .select(
-            F.get(names_a, "pair").alias("variable_a"),
-            F.get(names_b, "pair").alias("variable_b"),
+            F.get(F.lit(list(left)), "a").alias("variable_a"),
+            F.get(F.lit(list(right)), "b").alias("variable_b"),
             "pair_count",
             "correlation",
         )
@@ -118,16 +123,16 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The full matrix in long form. One triangle is computed and then mirrored."""
-    triangle = correlations(df, list(combinations_with_replacement(columns, 2)))
+    triangle = _correlations(df, columns, columns, triangle=True)
     a, b, coefficient = F.col("variable_a"), F.col("variable_b"), F.col("correlation")
     both_ways = F.array_distinct(F.array(F.struct(a, b), F.struct(b.alias("variable_a"), a.alias("variable_b"))))
     exact_diagonal = F.when(a == b, F.round(coefficient)).otherwise(coefficient)
-    return triangle.select(F.inline(both_ways), "pair_count", exact_diagonal.alias("correlation"))
+    return triangle.withColumn("correlation", exact_diagonal).select(F.inline(both_ways), "pair_count", "correlation")
 
 
 def point_biserial(df: DataFrame, outcome: str, measures: Sequence[str]) -> DataFrame:
     """Each `measure`'s correlation with a 0/1 outcome, with its p-value."""
-    measured = correlations(df, [(measure, outcome) for measure in measures])
+    measured = _correlations(df, measures, [outcome])
     return _with_p_value(measured.withColumnRenamed("variable_a", "measure").drop("variable_b"))
 
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.columns import small_table
 from starloom.plans.view import View, names_in
 from starloom.runtime import concurrently, shared_folder
 from starloom.sources import filesystem
@@ -136,11 +135,8 @@ class Warehouse:
         """The named tables and views with their kind and row count."""
         views = {row.viewName for row in self.spark.sql(f"SHOW VIEWS IN `{self.database}`").collect()}
 
-        def counted(name: str) -> DataFrame:
-            return self.table(name).agg(
-                F.lit(name).alias("object_name"),
-                F.lit("view" if name in views else "table").alias("object_type"),
-                F.count("*").alias("row_count"),
-            )
+        def describe(name: str) -> tuple[str, str, int]:
+            return name, "view" if name in views else "table", self.table(name).count()
 
-        return reduce(DataFrame.union, concurrently(self.spark, counted, names))
+        described = concurrently(self.spark, describe, names)
+        return small_table(self.spark, described, "object_name string, object_type string, row_count bigint")

@@ -7,6 +7,7 @@ import io
 import itertools
 import posixpath
 import re
+import string
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
@@ -28,6 +29,7 @@ EPOCH_1900 = datetime.datetime(1899, 12, 30)
 EPOCH_1904 = datetime.datetime(1904, 1, 1)
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_ROW, _VALUE, _TEXT, _RUN = (f"{_MAIN}{tag}" for tag in ("row", "v", "t", "r"))
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
@@ -90,15 +92,15 @@ def _rows(archive: zipfile.ZipFile, part: str) -> Iterator[list[tuple[int, str,
     if "xl/sharedStrings.xml" in archive.namelist():
         shared = [_rich_text(item) for item in ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))]
     for _, element in ElementTree.iterparse(archive.open(part)):
-        if element.tag != f"{_MAIN}row":
+        if element.tag != _ROW:
             continue
         cells, position = [], 0
         for cell in element:
-            position = _column_number(cell.get("r", "")) or position + 1
+            position = _column_number(cell.get("r", "").rstrip(string.digits)) or position + 1
             kind = cell.get("t", "n")
-            if kind == "inlineStr":
-                cells.extend((position, _rich_text(inline), False) for inline in cell.iter(f"{_MAIN}is"))
-            elif value := cell.findtext(f"{_MAIN}v"):
+            if kind == "inlineStr" and len(cell):
+                cells.append((position, _rich_text(cell[-1]), False))
+            elif value := cell.findtext(_VALUE):
                 cells.append((position, shared[int(value)] if kind == "s" else value, kind == "n"))
         element.clear()
         if cells:
@@ -106,12 +108,15 @@ def _rows(archive: zipfile.ZipFile, part: str) -> Iterator[list[tuple[int, str,
 
 
 def _rich_text(item: ElementTree.Element) -> str:
-    text = "".join(run.findtext(f"{_MAIN}t", "") for run in (item, *item.findall(f"{_MAIN}r")))
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    """A text given whole or as differently formatted runs."""
+    text = item.findtext(_TEXT)
+    if text is None:
+        text = "".join(run.findtext(_TEXT, "") for run in item.findall(_RUN))
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number

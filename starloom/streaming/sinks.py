@@ -60,8 +60,8 @@ class RunningTotals:
             merged = self._merged(checkpoint(partial)).withColumn("batch_id", F.lit(batch_id))
             merged.write.option("partitionOverwriteMode", "static").parquet(self._staging, "overwrite", "batch_id")
         staged = self.spark.read.schema(partial.schema).parquet(self._staging).select(*partial.columns)
-        writer = staged.hint("rebalance", PERIOD_COLUMN).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder, "overwrite", PERIOD_COLUMN)
+        in_order = staged.repartitionByRange(self.spark.sparkContext.defaultParallelism, PERIOD_COLUMN, *self.key)
+        in_order.write.option("partitionOverwriteMode", "dynamic").parquet(self._folder, "overwrite", PERIOD_COLUMN)
         self.warehouse.register(self.name, schema=partial.schema, partition_by=[PERIOD_COLUMN])
 
     def _is_staged(self, batch_id: int) -> bool:
