@@ -2,7 +2,7 @@
 
 from starloom.marts.expected import pct
 
-_STAFF = """
+STAFF = """
 WITH resolved AS (
     SELECT *, 2024 - last_promotion_year AS promotion_gap,
            list_filter(exit_records, lambda record: record.attrition) AS exits,
@@ -56,31 +56,31 @@ def _scaled(name: str) -> str:
     return f"({name} - min({name}) OVER ()) / nullif(max({name}) OVER () - min({name}) OVER (), 0)"
 
 
-ATTRITION_WAREHOUSE_LOAD_SQL = f"""{_STAFF}
+ATTRITION_WAREHOUSE_LOAD_SQL = f"""{STAFF}
 SELECT employee_id, attrition_flag, exit_score, gender_clean, tenure_bucket, salary_band, risk_score, risk_segment
 FROM staff
 """
 
-ATTRITION_KPI_SUMMARY_SQL = f"""{_STAFF}
+ATTRITION_KPI_SUMMARY_SQL = f"""{STAFF}
 SELECT {_OUTCOME}, 100 - attrition_pct AS retention_pct, {_MEANS},
        avg(exit_score) FILTER (status = 'Left') AS avg_exit_score,
        count(*) FILTER (risk_segment = 'High Risk' AND status = 'Retained') AS high_risk_retained
 FROM staff
 """
 
-ATTRITION_DEPARTMENT_SUMMARY_SQL = f"""{_STAFF}
+ATTRITION_DEPARTMENT_SUMMARY_SQL = f"""{STAFF}
 SELECT department, headcount, leavers, attrition_pct, 100 - attrition_pct AS retention_pct,
        {", ".join(_DEPARTMENT_MEANS)}, {_scaled("attrition_pct")} AS attrition_scaled,
        CAST(row_number() OVER (ORDER BY attrition_pct DESC, department) = 1 AS INT) AS is_worst
 FROM {_DEPARTMENTS}
 """
 
-DEPARTMENT_HEAT_MAP_SQL = f"""{_STAFF}
+DEPARTMENT_HEAT_MAP_SQL = f"""{STAFF}
 SELECT department, {", ".join(f"{_scaled(name)} AS {name}_scaled" for name in ("attrition_pct", *_DEPARTMENT_MEANS))}
 FROM {_DEPARTMENTS}
 """
 
-ATTRITION_BY_FACTOR_SQL = f"""{_STAFF},
+ATTRITION_BY_FACTOR_SQL = f"""{STAFF},
 factors(factor, edges) AS (VALUES
     ('job_satisfaction', [0, 1, 2, 3, 4, 5]), ('work_life_balance', [0, 1, 2, 3, 4, 5]),
     ('performance_rating', [0, 1, 2, 3, 4, 5]), ('job_tenure', [-1, 2, 5, 10, 20, 100]),
@@ -99,15 +99,15 @@ FROM bands LEFT JOIN levels ON measure = factor AND level > edges[band] AND leve
 GROUP BY factor, band
 """
 
-ATTRITION_MATRIX_SQL = f"""{_STAFF}
+ATTRITION_MATRIX_SQL = f"""{STAFF}
 SELECT job_satisfaction, count(*) AS headcount,
        {", ".join(f"100 * avg(attrition_flag) FILTER (work_life_balance = {n}) AS balance_{n}" for n in range(1, 6))}
 FROM staff WHERE job_satisfaction IS NOT NULL AND work_life_balance BETWEEN 1 AND 5 GROUP BY ALL
 """
 
-LEAVERS_VERSUS_STAYERS_SQL = f"{_STAFF} SELECT status, count(*) AS headcount, {_MEANS} FROM staff GROUP BY ALL"
+LEAVERS_VERSUS_STAYERS_SQL = f"{STAFF} SELECT status, count(*) AS headcount, {_MEANS} FROM staff GROUP BY ALL"
 
-PERFORMANCE_RATING_MIX_SQL = f"""{_STAFF}
+PERFORMANCE_RATING_MIX_SQL = f"""{STAFF}
 SELECT performance_rating,
        ['Needs Improvement', 'Below Average', 'Average', 'Good', 'Outstanding'][performance_rating]
            AS performance_label,
@@ -130,12 +130,12 @@ def _by_rating(factor: str, labels: list[str]) -> str:
     """
 
 
-WELLBEING_ATTRITION_SQL = f"""{_STAFF}
+WELLBEING_ATTRITION_SQL = f"""{STAFF}
 {_by_rating("job_satisfaction", ["Very Low", "Low", "Neutral", "High", "Very High"])}
 UNION ALL {_by_rating("work_life_balance", ["Very Poor", "Poor", "Fair", "Good", "Excellent"])}
 """
 
-DEPARTMENT_RATING_MIX_SQL = f"""{_STAFF}
+DEPARTMENT_RATING_MIX_SQL = f"""{STAFF}
 SELECT department, performance_rating, count(*) AS headcount,
        {pct("headcount", "sum(headcount) OVER (PARTITION BY department)")} AS share_pct
 FROM staff WHERE department IS NOT NULL AND performance_rating BETWEEN 1 AND 5
@@ -144,7 +144,7 @@ GROUP BY department, performance_rating
 
 _EXITS = "count(*) AS leavers, avg(exit_score) AS avg_exit_score, avg(job_tenure) AS avg_tenure FROM gone GROUP BY ALL"
 
-EXIT_SCORE_ANALYSIS_SQL = f"""{_STAFF},
+EXIT_SCORE_ANALYSIS_SQL = f"""{STAFF},
 gone AS (
     SELECT *, CASE WHEN exit_score > 3 THEN 'Low Dissatisfaction' WHEN exit_score = 3 THEN 'Moderate Dissatisfaction'
                    WHEN exit_score < 3 THEN 'High Dissatisfaction' ELSE 'N/A (Still Employed)' END AS exit_score_category
@@ -155,7 +155,7 @@ UNION ALL SELECT 'department', department, NULL, NULL, {_EXITS}
 UNION ALL SELECT 'tenure_bucket', NULL, NULL, tenure_bucket, {_EXITS}
 """
 
-PROMOTION_GAP_ATTRITION_SQL = f"""{_STAFF}
+PROMOTION_GAP_ATTRITION_SQL = f"""{STAFF}
 SELECT CASE WHEN promotion_gap BETWEEN 0 AND 2 THEN '0-2 yrs' WHEN promotion_gap BETWEEN 3 AND 5 THEN '3-5 yrs'
             WHEN promotion_gap BETWEEN 6 AND 8 THEN '6-8 yrs' WHEN promotion_gap BETWEEN 9 AND 12 THEN '9-12 yrs'
             WHEN promotion_gap BETWEEN 13 AND 100 THEN '12+ yrs' END AS promotion_gap_bucket,
@@ -163,18 +163,18 @@ SELECT CASE WHEN promotion_gap BETWEEN 0 AND 2 THEN '0-2 yrs' WHEN promotion_gap
 FROM staff GROUP BY ALL
 """
 
-RISK_SEGMENT_ATTRITION_SQL = f"""{_STAFF}
+RISK_SEGMENT_ATTRITION_SQL = f"""{STAFF}
 SELECT risk_segment, {_OUTCOME}, avg(risk_score) AS avg_risk_score FROM staff GROUP BY ALL
 """
 
 _SATISFACTION = f"{_OUTCOME}, avg(job_satisfaction) AS avg_satisfaction FROM staff GROUP BY ALL"
 
-GENDER_SALARY_ATTRITION_SQL = f"""{_STAFF}
+GENDER_SALARY_ATTRITION_SQL = f"""{STAFF}
 SELECT 'gender' AS factor, gender_clean AS label, {_SATISFACTION}
 UNION ALL SELECT 'salary_band', CAST(salary_band AS VARCHAR), {_SATISFACTION}
 """
 
-COMMUTE_ATTRITION_SQL = f"""{_STAFF}
+COMMUTE_ATTRITION_SQL = f"""{STAFF}
 SELECT department,
        CASE WHEN distance_from_home <= 10 THEN 'Near (≤10 km)' WHEN distance_from_home <= 25 THEN 'Medium (11-25 km)'
             WHEN distance_from_home <= 50 THEN 'Far (26-50 km)' ELSE 'Very Far (50+ km)' END AS distance_band,
@@ -182,7 +182,7 @@ SELECT department,
 FROM staff WHERE department IS NOT NULL AND distance_from_home BETWEEN 0 AND 500 GROUP BY ALL
 """
 
-HIGH_RISK_EMPLOYEES_SQL = f"""{_STAFF}
+HIGH_RISK_EMPLOYEES_SQL = f"""{STAFF}
 SELECT employee_id, first_name || ' ' || last_name AS full_name, department, job_role, risk_score,
        row_number() OVER (ORDER BY risk_score DESC, employee_id) AS priority,
        count(*) OVER (PARTITION BY department) AS department_total
@@ -202,7 +202,7 @@ _VARIABLES = (
     "risk_score",
 )
 
-ATTRITION_CORRELATIONS_SQL = f"""{_STAFF},
+ATTRITION_CORRELATIONS_SQL = f"""{STAFF},
 cells AS (
     SELECT employee_id, unnest({list(_VARIABLES)}) AS variable, unnest([{", ".join(_VARIABLES)}]::DOUBLE[]) AS value
     FROM (SELECT *, attrition_flag AS attrition FROM staff)
@@ -220,7 +220,7 @@ FROM (SELECT a.name AS variable_a, b.name AS variable_b FROM variables a, variab
 LEFT JOIN measured USING (variable_a, variable_b)
 """
 
-TENURE_HISTOGRAM_SQL = f"""{_STAFF},
+TENURE_HISTOGRAM_SQL = f"""{STAFF},
 ranges AS (
     SELECT status, count(*) AS n, IF(min(job_tenure) = max(job_tenure), 0.5, 0) AS pad,
            min(job_tenure) - pad AS low, (max(job_tenure) + pad - low) * 0.05 AS width
@@ -237,7 +237,7 @@ FROM bins LEFT JOIN staff
 GROUP BY bins.status, bin_number, bin_low, bin_high, n, width
 """
 
-RISK_SCORE_EVALUATION_SQL = f"""{_STAFF},
+RISK_SCORE_EVALUATION_SQL = f"""{STAFF},
 scored AS (
     SELECT risk_score, attrition_flag AS actual, CAST(risk_segment = 'High Risk' AS INT) AS predicted
     FROM staff WHERE risk_score IS NOT NULL

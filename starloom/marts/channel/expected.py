@@ -15,7 +15,7 @@ from starloom.marts.expected import (
     titled,
 )
 
-_SALES = f"""
+SALES = f"""
 WITH first_sent AS (
     SELECT *, CAST(order_time AS DATE) AS order_date, sales_amount - product_cost AS line_profit,
            year(order_time - INTERVAL 6 MONTH) AS fiscal_year
@@ -85,7 +85,7 @@ def _raw_lines(channel: str, condition: str) -> str:
     return f"SELECT count(*) FROM order_lines WHERE sales_channel = '{channel}' AND ({condition})"
 
 
-CHANNEL_WAREHOUSE_LOAD_SQL = f"""{_SALES}
+CHANNEL_WAREHOUSE_LOAD_SQL = f"""{SALES}
 SELECT sales_channel, order_number, line_number, {day_number("order_date")} AS order_date_key,
        {day_number("ship_date")} AS ship_date_key, buyer_sk, product_sk, sales_amount AS revenue, line_profit AS profit,
        {pct("profit", "revenue")} AS margin_pct, coalesce({pct("discount_amount", "revenue")}, 0) AS discount_pct,
@@ -97,7 +97,7 @@ LEFT JOIN (SELECT buyer_id, row_number() OVER (ORDER BY buyer_id) AS buyer_sk FR
 LEFT JOIN (SELECT product_id, row_number() OVER (ORDER BY product_id) AS product_sk FROM goods) USING (product_id)
 """
 
-CHANNEL_REPORTING_PUBLISH_SQL = f"""{_SALES}
+CHANNEL_REPORTING_PUBLISH_SQL = f"""{SALES}
 SELECT sales_channel, year(order_date) AS order_year, quarter(order_date) AS order_quarter, home AS territory, category,
        subcategory, fiscal_year, count(DISTINCT order_number) AS orders, sum(sales_amount) AS revenue,
        coalesce(sum(product_cost), 0) AS cost, coalesce(sum(discount_amount), 0) AS discount, {_PROFIT}, {_MARGIN}
@@ -147,7 +147,7 @@ SELECT full_date, {day_number("full_date")} AS date_key, monthname(full_date) AS
 FROM days LEFT JOIN ordered ON day = full_date
 """
 
-EXECUTIVE_CSV_EXPORT_SQL = f"""{_SALES}
+EXECUTIVE_CSV_EXPORT_SQL = f"""{SALES}
 SELECT sales_channel, order_number, line_number, order_date, fiscal_year, nullif(territory, '') AS territory,
        nullif(category, '') AS category, sales_amount AS revenue, line_profit AS profit,
        IF(sales_channel = 'Internet', nullif(coalesce(occupation, 'Unknown'), ''), NULL) AS occupation
@@ -156,13 +156,13 @@ WHERE year(order_date) BETWEEN 2010 AND 2015 AND sales.territory IS NOT NULL
   AND (sales_channel = 'Reseller' OR buyer_type IS NOT NULL)
 """
 
-CHANNEL_CUSTOMER_DIMENSION_SQL = f"""{_SALES}
+CHANNEL_CUSTOMER_DIMENSION_SQL = f"""{SALES}
 SELECT buyer_id, gender, marital_status, income AS yearly_income, customer_segment, age, age_group, tenure_years,
        loyalty_segment
 FROM customers
 """
 
-CHANNEL_PRODUCT_DIMENSION_SQL = f"""{_SALES},
+CHANNEL_PRODUCT_DIMENSION_SQL = f"""{SALES},
 prices AS (SELECT product_id, avg({_UNIT_PRICE}) AS price FROM online GROUP BY ALL)
 SELECT product_id, product_name, category, color, coalesce(price, median(price) OVER ()) AS avg_unit_price,
        CASE WHEN avg_unit_price > 1e9 THEN NULL WHEN avg_unit_price > 1000 THEN 'High (>$1000)'
@@ -193,7 +193,7 @@ def _quartile(value: str) -> str:
     return "(1 + " + " + ".join(f"CAST(CAST({edge} AS DECIMAL(28, 4)) < {value} AS INT)" for edge in edges) + ")"
 
 
-RFM_SEGMENTS_SQL = f"""{_SALES},
+RFM_SEGMENTS_SQL = f"""{SALES},
 measures AS (
     SELECT buyer_id, 1 + (SELECT max(order_date) FROM online) - last_order AS recency_days, orders AS frequency,
            revenue AS monetary, row_number() OVER (ORDER BY orders, buyer_id) AS place
@@ -215,7 +215,7 @@ SELECT segment, recommended_action, count(*) AS customer_count, sum(monetary) AS
 FROM ({RFM_SEGMENTS_SQL}) GROUP BY ALL
 """
 
-CUSTOMER_VALUE_TIERS_SQL = f"""{_SALES}
+CUSTOMER_VALUE_TIERS_SQL = f"""{SALES}
 SELECT buyer_id, coalesce(orders, 0) AS order_count, revenue, profit, avg_line_value, first_order, last_order,
        last_order - first_order AS lifetime_days, revenue / nullif(lifetime_days, 0) AS revenue_per_day,
        CASE WHEN revenue < 1000 THEN 'Bronze' WHEN revenue < 5000 THEN 'Silver' WHEN revenue < 10000 THEN 'Gold'
@@ -226,7 +226,7 @@ FROM (SELECT DISTINCT buyer_id FROM buyers WHERE buyer_type = 'Customer') LEFT J
 
 TOP_VALUE_CUSTOMERS_SQL = f"SELECT * FROM ({CUSTOMER_VALUE_TIERS_SQL}) WHERE value_rank <= 20"
 
-CUSTOMER_SEGMENT_TOTALS_SQL = f"""{_SALES}
+CUSTOMER_SEGMENT_TOTALS_SQL = f"""{SALES}
 SELECT buyer_id, customer_name, gender, age_group, income_band, customer_segment, loyalty_segment,
        coalesce(orders, 0) AS order_count, revenue, profit, avg_line_value, first_order, last_order
 FROM customers LEFT JOIN lifetimes USING (buyer_id)
@@ -238,7 +238,7 @@ SELECT age_group, count(*) AS customer_count, coalesce(sum(revenue), 0) AS reven
 FROM ({CUSTOMER_SEGMENT_TOTALS_SQL}) GROUP BY ALL
 """
 
-TERRITORY_PERFORMANCE_SQL = f"""{_SALES}
+TERRITORY_PERFORMANCE_SQL = f"""{SALES}
 SELECT territory, {_BY_CHANNEL}, sum(sales_amount) AS total_revenue, {_PROFIT},
        count(DISTINCT (sales_channel, order_number)) AS order_count, {_MARGIN},
        CASE WHEN {_basis_points("profit", "total_revenue")} < 2000 AND total_revenue > 1000000 THEN 'Priority Fix'
@@ -246,7 +246,7 @@ SELECT territory, {_BY_CHANNEL}, sum(sales_amount) AS total_revenue, {_PROFIT},
 FROM sales WHERE territory IS NOT NULL GROUP BY territory
 """
 
-CHANNEL_PRODUCT_RANKING_SQL = f"""{_SALES}
+CHANNEL_PRODUCT_RANKING_SQL = f"""{SALES}
 SELECT product_id, {_BY_CHANNEL}, sum(sales_amount) AS total_revenue, {_PROFIT}, count(*) AS line_count, {_MARGIN},
        product_name, category, subcategory, dense_rank() OVER (ORDER BY total_revenue DESC) AS revenue_rank
 FROM sales JOIN goods USING (product_id) GROUP BY product_id, product_name, category, subcategory
@@ -257,7 +257,7 @@ SELECT product_id, revenue_rank, internet_revenue, reseller_revenue, total_reven
 FROM ({CHANNEL_PRODUCT_RANKING_SQL}) WHERE revenue_rank <= 10
 """
 
-INTERNET_PRODUCT_RANKING_SQL = f"""{_SALES}
+INTERNET_PRODUCT_RANKING_SQL = f"""{SALES}
 SELECT product_id, count(DISTINCT order_number) AS order_count, count(*) AS line_count, {_AMOUNTS}, {_MARGIN},
        {pct("discount", "revenue")} AS discount_pct, product_name, category, subcategory,
        dense_rank() OVER (ORDER BY revenue DESC) AS revenue_rank
@@ -269,7 +269,7 @@ def _margin_of(channel: str) -> str:
     return pct(f"coalesce(sum(line_profit) FILTER (sales_channel = '{channel}'), 0)", f"{channel.lower()}_revenue")
 
 
-CHANNEL_YEARLY_COMPARISON_SQL = f"""{_SALES}
+CHANNEL_YEARLY_COMPARISON_SQL = f"""{SALES}
 SELECT year(order_date) AS order_year, {_BY_CHANNEL}, sum(sales_amount) AS combined_revenue,
        count(DISTINCT order_number) FILTER (sales_channel = 'Internet') AS internet_orders,
        count(DISTINCT order_number) FILTER (sales_channel = 'Reseller') AS reseller_orders,
@@ -278,19 +278,19 @@ SELECT year(order_date) AS order_year, {_BY_CHANNEL}, sum(sales_amount) AS combi
 FROM placed GROUP BY order_year
 """
 
-CHANNEL_MONTHLY_TREND_SQL = f"""{_SALES}
+CHANNEL_MONTHLY_TREND_SQL = f"""{SALES}
 SELECT {month_start("order_date")} AS order_month, sales_channel, fiscal_year,
        quarter(order_date - INTERVAL 6 MONTH) AS fiscal_quarter, count(DISTINCT order_number) AS order_count,
        sum(sales_amount) AS revenue, {_PROFIT}, {_MARGIN}, avg({_UNIT_PRICE}) AS avg_unit_price
 FROM sales WHERE year(order_date) BETWEEN 2010 AND 2015 GROUP BY 1, 2, 3, 4
 """
 
-CHANNEL_MONTHS_SIDE_BY_SIDE_SQL = f"""{_SALES}
+CHANNEL_MONTHS_SIDE_BY_SIDE_SQL = f"""{SALES}
 SELECT {month_start("order_date")} AS order_month, {_BY_CHANNEL}
 FROM sales WHERE year(order_date) BETWEEN 2010 AND 2015 GROUP BY ALL
 """
 
-CHANNEL_KPI_SUMMARY_SQL = f"""{_SALES}
+CHANNEL_KPI_SUMMARY_SQL = f"""{SALES}
 SELECT coalesce(sum(sales_amount), 0) AS total_revenue, {_BY_CHANNEL}, {_PROFIT}, {_MARGIN},
        count(DISTINCT order_number) AS order_count, count(DISTINCT product_id) AS product_count,
        count(DISTINCT buyer_id) FILTER (sales_channel = 'Internet') AS customer_count,
@@ -301,14 +301,14 @@ SELECT coalesce(sum(sales_amount), 0) AS total_revenue, {_BY_CHANNEL}, {_PROFIT}
 FROM sales
 """
 
-DISCOUNT_IMPACT_SQL = f"""{_SALES}
+DISCOUNT_IMPACT_SQL = f"""{SALES}
 SELECT category, subcategory, count(*) AS line_count, {_AMOUNTS}, {_MARGIN},
        {pct("discount", "revenue")} AS discount_pct,
        IF({_basis_points("discount", "revenue")} > 500, 'High Discount Risk', 'Normal') AS discount_flag
 FROM online JOIN goods USING (product_id) GROUP BY category, subcategory
 """
 
-PRODUCT_SALES_VELOCITY_SQL = f"""{_SALES},
+PRODUCT_SALES_VELOCITY_SQL = f"""{SALES},
 months AS (
     SELECT product_id, sum(sales_amount) AS revenue FROM online JOIN goods USING (product_id)
     WHERE year(order_date) BETWEEN 2010 AND 2015 GROUP BY product_id, {month_start("order_date")}
@@ -322,7 +322,7 @@ SELECT product_id, count(*) AS active_months,
 FROM months GROUP BY product_id
 """
 
-RESELLER_PERFORMANCE_SQL = f"""{_SALES}
+RESELLER_PERFORMANCE_SQL = f"""{SALES}
 SELECT buyer_id, territory, trim(reseller_name, ' ') AS reseller_name, trim(business_type, ' ') AS business_type,
        count(DISTINCT order_number) AS order_count, {_AMOUNTS}, {_MARGIN}, avg(sales_amount) AS avg_line_value,
        dense_rank() OVER (ORDER BY revenue DESC) AS revenue_rank
