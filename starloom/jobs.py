@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +24,8 @@ AREAS = {
 }
 
 
-def jobs_of(area: str) -> dict[str, Job]:
-    """The public functions of an area's `queries` module, by name."""
-    module = importlib.import_module(f"{AREAS[area]}.queries")
+def entry_points(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
     return {
         name: member
         for name, member in vars(module).items()
@@ -33,6 +33,11 @@ def jobs_of(area: str) -> dict[str, Job]:
     }
 
 
+def jobs_of(area: str) -> dict[str, Job]:
+    """The entry points in an area's `queries` module."""
+    return entry_points(importlib.import_module(f"{AREAS[area]}.queries"))
+
+
 def all_jobs() -> dict[str, Job]:
     """Every entry point, by name."""
     return {name: job for area in AREAS for name, job in jobs_of(area).items()}
