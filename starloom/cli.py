@@ -65,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     append.add_argument("batch", type=int, help="the batch's number")
     stream = command("stream", _stream, "keep a table current", "the folder in which Parquet files land")
     stream.add_argument("table", choices=STREAMS)
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default catch up and stop")
+    stream.add_argument("--every", help="keep running at an interval such as '1 minute'; else catch up and stop")
     stream.add_argument("--files-per-batch", type=int, help="the most files that one micro-batch takes")
     return parser
 

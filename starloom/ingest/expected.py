@@ -38,12 +38,17 @@ def _mode(name: str) -> str:
 
 
 MEDIAN_MODE_IMPUTATION_SQL = f"""
-WITH lines AS {LINES}
-SELECT sale_id,
-       {", ".join(f"coalesce({name}, median(CAST({name} AS DOUBLE)) OVER ()) AS {name}" for name in _NUMBERS)},
-       {", ".join(f"coalesce({name}, {_mode(name)}) AS {name}" for name in _LABELS)},
-       {" + ".join(f"CAST(lines.{name} IS NULL AS INT)" for name in _NUMBERS + _LABELS)} AS filled_cells
-FROM lines
+WITH lines AS {LINES},
+filled AS (
+    SELECT sale_id,
+           {", ".join(f"coalesce({name}, median(CAST({name} AS DOUBLE)) OVER ()) AS {name}" for name in _NUMBERS)},
+           {", ".join(f"coalesce({name}, {_mode(name)}) AS {name}" for name in _LABELS)}
+    FROM lines
+)
+SELECT filled.*,
+       {" + ".join(f"CAST(filled.{name} IS DISTINCT FROM lines.{name} AS INT)" for name in _NUMBERS + _LABELS)}
+           AS filled_cells
+FROM filled JOIN lines USING (sale_id)
 """
 
 BUYER_HISTORY_MERGE_SQL = """

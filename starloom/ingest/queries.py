@@ -22,12 +22,12 @@ def source_manifest_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Insist that every listed source is present, and report its size and its repeated rows."""
     sources = Sources(spark, source_dir)
     sources.require(*MANIFEST)
-    return repeated_rows({name: sources[name] for name in MANIFEST})
+    return repeated_rows({name: sources.as_delivered(name) for name in MANIFEST})
 
 
 def order_line_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every column of the raw order lines: type, nulls, distinct values, a sample, and repeated rows."""
-    return profile(Sources(spark, source_dir)["order_lines"])
+    return profile(Sources(spark, source_dir).as_delivered("order_lines"))
 
 
 def gender_column_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,9 +39,10 @@ def gender_column_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def median_mode_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove repeated order lines, then fill numbers with medians and labels with the most frequent value."""
     values = (*IMPUTED_NUMBERS, *IMPUTED_LABELS)
-    gaps = sum(flag(F.col(name).isNull()) for name in values).alias("filled_cells")
-    lines = checkpoint(Sources(spark, source_dir).distinct("order_lines").select("sale_id", *values, gaps))
-    return impute_mode(impute_median(lines, dict.fromkeys(IMPUTED_NUMBERS, "double")), IMPUTED_LABELS)
+    gaps = sum(flag(F.col(name).isNull()) for name in values)
+    lines = Sources(spark, source_dir).distinct("order_lines").select("sale_id", *values, gaps.alias("gaps"))
+    filled = impute_mode(impute_median(checkpoint(lines), dict.fromkeys(IMPUTED_NUMBERS, "double")), IMPUTED_LABELS)
+    return filled.withColumn("filled_cells", F.col("gaps") - gaps).drop("gaps")
 
 
 def buyer_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ WITH resolved AS (
     FROM employees
 ),
 edges AS (
-    SELECT list_transform(quantile_cont(CAST(risk_score AS DOUBLE), [0.33, 0.66]), lambda q: q::DECIMAL(18, 6)) AS cuts,
-           list_transform(quantile_cont(CAST(blend AS DOUBLE), [0.25, 0.5, 0.75]), lambda q: q::DECIMAL(18, 6)) AS fourths
+    SELECT CAST(quantile_cont(CAST(risk_score AS DOUBLE), [0.33, 0.66]) AS DECIMAL(18, 6)[]) AS cuts,
+           CAST(quantile_cont(CAST(blend AS DOUBLE), [0.25, 0.5, 0.75]) AS DECIMAL(18, 6)[]) AS fourths
     FROM resolved
 ),
 staff AS (
@@ -147,7 +147,8 @@ _EXITS = "count(*) AS leavers, avg(exit_score) AS avg_exit_score, avg(job_tenure
 EXIT_SCORE_ANALYSIS_SQL = f"""{STAFF},
 gone AS (
     SELECT *, CASE WHEN exit_score > 3 THEN 'Low Dissatisfaction' WHEN exit_score = 3 THEN 'Moderate Dissatisfaction'
-                   WHEN exit_score < 3 THEN 'High Dissatisfaction' ELSE 'N/A (Still Employed)' END AS exit_score_category
+                   WHEN exit_score < 3 THEN 'High Dissatisfaction' ELSE 'N/A (Still Employed)'
+              END AS exit_score_category
     FROM staff WHERE status = 'Left'
 )
 SELECT 'department_and_category' AS breakdown, department, exit_score_category, NULL AS tenure_bucket, {_EXITS}

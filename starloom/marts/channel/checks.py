@@ -16,7 +16,7 @@ from starloom.operators import quality
 def source_checks(
     lines: DataFrame, buyers: DataFrame, products: DataFrame, as_of: datetime.date = REPORTING_DAY
 ) -> DataFrame:
-    """Rule, reference, date and uniqueness checks, each counting the offending raw rows."""
+    """Rule, foreign-key, date and uniqueness checks, each counting the offending raw rows."""
     internet, reseller = F.expr(IS_INTERNET), F.expr(IS_RESELLER)
     order_day, negative_amount = F.col("order_time").cast("date"), F.col("sales_amount") < 0
     line_rules = {

@@ -45,7 +45,7 @@ def warehouse_data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def channel_source_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report rule, reference, date and uniqueness checks on the raw sales, buyers and products."""
+    """Report rule, foreign-key, date and uniqueness checks on the raw sales, buyers and products."""
     return ChannelMart.stored(spark, source_dir).build(["source_checks", "source_check_totals"])[0]
 
 

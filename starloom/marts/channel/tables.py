@@ -173,7 +173,7 @@ class ChannelMart(Mart):
         return self._fact(IS_RESELLER)
 
     def load(self) -> Self:
-        """Load the tables and export them. Publishing the views is the reporting job's part."""
+        """Load the tables and export them. The reporting job must follow before the views are used."""
         self.load_tables()
         self.export_tables()
         return self

@@ -13,7 +13,7 @@ REQUIRED_ON_SHIPMENTS = ("order_number", "shipment_date", "carrier", "delivery_n
 
 
 def source_checks(lines: DataFrame, shipments: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Completeness, format, range, reference and uniqueness of the raw rows."""
+    """Completeness, format, range, foreign keys and uniqueness of the raw rows."""
     line_rules = {
         **quality.null_rules(REQUIRED_ON_LINES),
         "product_format": quality.not_matching("product_id", PRODUCT_CODE),

@@ -72,7 +72,9 @@ FULFILMENT_SOURCE_CHECKS_SQL = check_report(
             for name in ("order_number", "shipment_date", "carrier", "delivery_number", "delivery_date")
         },
         "orphan_buyers": "SELECT count(DISTINCT buyer_id) FROM order_lines ANTI JOIN buyers USING (buyer_id)",
-        "orphan_orders": "SELECT count(DISTINCT order_number) FROM shipments ANTI JOIN order_lines USING (order_number)",
+        "orphan_orders": """
+            SELECT count(DISTINCT order_number) FROM shipments ANTI JOIN order_lines USING (order_number)
+        """,
         "product_format": "SELECT count(*) FROM order_lines WHERE NOT regexp_full_match(product_id, 'P[0-9]+')",
         "quantity_not_positive": "SELECT count(*) FROM order_lines WHERE quantity <= 0",
         "price_negative": "SELECT count(*) FROM order_lines WHERE unit_price < 0",

@@ -76,7 +76,7 @@ def carrier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def carrier_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare carriers as a whole, for contract talks."""
+    """Compare carriers over all their shipping types."""
     return FulfilmentMart.over(spark, source_dir).read(views.CARRIER_PERFORMANCE)
 
 

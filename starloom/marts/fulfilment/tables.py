@@ -1,6 +1,6 @@
 """The fulfilment star schema.
 
-An order is judged by its first shipment, which is credited with everything shipped for the order.
+An order is measured by its first shipment, which is credited with everything shipped for the order.
 "On time" means that this shipment has been delivered.
 """
 

@@ -102,7 +102,8 @@ signs AS (
     SELECT admission_id, count(vital_id) AS vital_records, avg(heart_rate) AS mean_heart_rate,
            min(oxygen_level) AS min_oxygen_level, max(temperature) AS max_temperature,
            count(*) FILTER (heart_rate > 100) AS tachycardia_events,
-           count(*) FILTER (oxygen_level < 92) AS hypoxia_events, count(*) FILTER (temperature >= 100.4) AS fever_events,
+           count(*) FILTER (oxygen_level < 92) AS hypoxia_events,
+           count(*) FILTER (temperature >= 100.4) AS fever_events,
            avg(systolic_bp) AS mean_systolic_bp, avg(diastolic_bp) AS mean_diastolic_bp
     FROM raw_stays LEFT JOIN readings USING (admission_id) GROUP BY admission_id
 ),

@@ -48,7 +48,8 @@ SELECT count(*) AS sale_count, count(DISTINCT buyer_id) AS customer_count, coale
        net_revenue / nullif(customer_count, 0) AS revenue_per_customer,
        {pct("total_discount", "gross_revenue")} AS discount_pct,
        100 * avg(discount_rate) FILTER (discount_rate > 0) AS avg_promo_rate_pct,
-       (SELECT 100 * avg(CAST(n > 1 AS INT)) FROM (SELECT count(*) AS n FROM sales GROUP BY buyer_id)) AS repeat_rate_pct
+       (SELECT 100 * avg(CAST(n > 1 AS INT)) FROM (SELECT count(*) AS n FROM sales GROUP BY buyer_id))
+           AS repeat_rate_pct
 FROM sales
 """
 
@@ -126,7 +127,8 @@ ordered AS (
            sum(revenue) OVER (ORDER BY revenue DESC, product_id) AS cumulative_revenue, sum(revenue) OVER () AS whole
     FROM sales WHERE product_id IS NOT NULL GROUP BY product_id
 )
-SELECT * EXCLUDE (whole), {pct("revenue", "whole")} AS share_pct, {pct("cumulative_revenue", "whole")} AS cumulative_pct,
+SELECT * EXCLUDE (whole), {pct("revenue", "whole")} AS share_pct,
+       {pct("cumulative_revenue", "whole")} AS cumulative_pct,
        IF({rounded("cumulative_revenue * 1000000", "whole * 100")} <= 8000, 1, 0) AS is_core
 FROM ordered
 """

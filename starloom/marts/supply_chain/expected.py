@@ -79,7 +79,8 @@ WITH demand AS (
     FROM {_DATED} WHERE sale_date >= {_LAST_DAY} - 90 GROUP BY ALL
 ),
 leads AS (
-    SELECT product_id, avg(lead_time_days) AS avg_lead_days, sum(lead_time_days) AS days, count(lead_time_days) AS quotes
+    SELECT product_id, avg(lead_time_days) AS avg_lead_days, sum(lead_time_days) AS days,
+           count(lead_time_days) AS quotes
     FROM {_OFFERS} GROUP BY ALL
 ),
 levels AS (

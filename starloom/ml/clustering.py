@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.numbers import total
 from starloom.ml import SEED
 from starloom.ml.layout import for_many_passes
 from starloom.operators.columns import small_table
@@ -18,6 +19,8 @@ from starloom.runtime import checkpoint, concurrently
 
 STARTS = 10
 MAX_ITERATIONS = 300
+# At most this many points are added by splitting heavy ones.
+SEEDING_COPIES = 2000
 
 
 @dataclass(frozen=True)
@@ -55,30 +58,38 @@ def standard_scores(df: DataFrame, measures: Sequence[str]) -> dict[str, Column]
     }
 
 
+def _training_points(distinct: DataFrame, point_count: int, row_count: int) -> DataFrame:
+    """Weighted vectors. Spark's seeding ignores weights, so a heavy point is entered as several lighter copies."""
+    copies = F.ceil(F.col("count") * min(1.0, SEEDING_COPIES / max(row_count, 1))).cast("int")
+    weights = F.explode(F.array_repeat(F.col("count") / copies, copies)).alias("weight")
+    laid_out = for_many_passes(distinct, "point", point_count)
+    return checkpoint(laid_out.select(array_to_vector("point").alias("features"), weights))
+
+
 def fit_clusterings(
     df: DataFrame, measures: Sequence[str], sizes: Iterable[int], starts: int = STARTS
 ) -> dict[int, Clustering]:
-    """For each number of clusters, the cheapest of several k-means runs over the rows that have all measures."""
+    """For each number of clusters, the cheapest of several k-means runs over the rows that have all measures.
+
+    Equal rows are merged into one weighted point first, and the runs share the cluster side by side.
+    """
     complete = df.dropna(subset=list(measures))
     z_scores = standard_scores(complete, measures)
     distinct = checkpoint(complete.groupBy(F.array(*z_scores.values()).alias("point")).count())
-    point_count, row_count = distinct.agg(F.count("*"), F.sum("count")).first()
-    laid_out = for_many_passes(distinct, "point", point_count)
-    points = checkpoint(laid_out.select(array_to_vector("point").alias("features"), "count"))
+    point_count, row_count = distinct.agg(F.count("*"), total("count")).first()
+    points = _training_points(distinct, point_count, row_count)
 
     def run(size_and_start: tuple[int, int]) -> Clustering:
         size, start = size_and_start
         if point_count <= size:
-            return Clustering(z_scores, [row.point for row in distinct.take(size)], 0.0, row_count or 0)
-        model = KMeans(k=size, seed=SEED + start, weightCol="count", maxIter=MAX_ITERATIONS).fit(points)
+            return Clustering(z_scores, [row.point for row in distinct.take(size)], 0.0, row_count)
+        model = KMeans(k=size, seed=SEED + start, weightCol="weight", maxIter=MAX_ITERATIONS).fit(points)
         centres = [centre.tolist() for centre in model.clusterCenters()]
         return Clustering(z_scores, centres, model.summary.trainingCost, row_count)
 
     runs = [(size, start) for size in sizes for start in range(starts if point_count > size else 1)]
-    best: dict[int, Clustering] = {}
-    for (size, _), clustering in zip(runs, concurrently(df.sparkSession, run, runs)):
-        best[size] = min(best.get(size, clustering), clustering, key=lambda candidate: candidate.inertia)
-    return best
+    found = concurrently(df.sparkSession, run, runs)
+    return {size: min((one for one in found if one.size <= size), key=lambda one: one.inertia) for size, _ in runs}
 
 
 def elbow_table(spark: SparkSession, clusterings: Mapping[int, Clustering]) -> DataFrame:

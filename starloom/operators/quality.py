@@ -62,8 +62,8 @@ def check_foreign_key(
     name: str, child: DataFrame, parent: DataFrame, key: str, *, nulls_pass: bool = True, count_keys: bool = False
 ) -> DataFrame:
     """Count the child rows, or with `count_keys` their distinct keys, that have no parent."""
-    references = (child.dropna(subset=key) if nulls_pass else child).groupBy(key).count()
-    orphans = references.join(parent.select(key).distinct(), key, "left_anti")
+    used_keys = (child.dropna(subset=key) if nulls_pass else child).groupBy(key).count()
+    orphans = used_keys.join(parent.select(key).distinct(), key, "left_anti")
     return check_aggregates(orphans, {name: F.count("*") if count_keys else total("count")})
 
 

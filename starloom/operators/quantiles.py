@@ -7,9 +7,9 @@ each value first and then find the wanted positions from cumulative counts.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
-from typing import Any, Literal
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,43 +21,60 @@ from starloom.operators.ordering import INDEX, SLICE, ordered_slices
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+class _Probe(NamedTuple):
+    """Where the value with some rank (from 0) in a measure's sorted values is to be found."""
+
+    measure: str
+    rank: int
+    slice: int
+    rank_in_slice: int
+
+
 def exact_quantiles(df: DataFrame, wanted: Mapping[str, Sequence[float]]) -> dict[str, list[Decimal | None]]:
     """The wanted quantiles of each column's non-null values over the whole table; None without values."""
     values = df.unpivot([], list(wanted), "measure", "value").where("value IS NOT NULL")
     sliced = ordered_slices(values.groupBy("measure", "value").count(), ["measure", "value"])
     slice_sizes = sorted(sliced.groupBy("measure", SLICE).agg(F.sum("count")).collect())
 
-    positions: dict[str, list[Decimal]] = {}
-    probes = []
+    positions, probes = {}, []
     for measure, fractions in wanted.items():
-        sizes = [(number, size) for name, number, size in slice_sizes if name == measure]
-        last = sum(size for _, size in sizes) - 1
-        positions[measure] = [Decimal(str(fraction)) * last for fraction in fractions]
-        ranks = {rounded(position) for position in positions[measure] for rounded in (math.floor, math.ceil)}
-        first = 0
-        for number, size in sizes:
-            probes += [(measure, number, rank - first, rank) for rank in ranks if first <= rank < first + size]
-            first += size
-    value_at = _values_at(sliced, probes) if probes else {}
+        sizes = {number: size for name, number, size in slice_sizes if name == measure}
+        positions[measure] = [Decimal(str(fraction)) * (sum(sizes.values()) - 1) for fraction in fractions]
+        probes += _locate(measure, {rank for at in positions[measure] for rank in _ranks_around(at)}, sizes)
+    found = _fetch(sliced, probes) if probes else {}
 
     def interpolate(measure: str, position: Decimal) -> Decimal | None:
-        low, high = (value_at.get((measure, rounded(position))) for rounded in (math.floor, math.ceil))
+        low, high = (found.get((measure, rank)) for rank in _ranks_around(position))
         return None if low is None else low + (high - low) * (position % 1)
 
     return {measure: [interpolate(measure, position) for position in positions[measure]] for measure in wanted}
 
 
-def _values_at(sliced: DataFrame, probes: Sequence[tuple[str, int, int, int]]) -> dict[tuple[str, int], Decimal]:
-    """Fetch one value per probe of (measure, slice, rank within the slice, overall rank)."""
+def _ranks_around(position: Decimal) -> tuple[int, int]:
+    return math.floor(position), math.ceil(position)
+
+
+def _locate(measure: str, ranks: set[int], slice_sizes: Mapping[int, int]) -> Iterator[_Probe]:
+    first = 0
+    for number, size in slice_sizes.items():
+        yield from (_Probe(measure, rank, number, rank - first) for rank in ranks if first <= rank < first + size)
+        first += size
+
+
+def _fetch(sliced: DataFrame, probes: Sequence[_Probe]) -> dict[tuple[str, int], Decimal]:
+    """The value at each probe, by measure and rank. Only the slices that hold one are summed up."""
+
+    def rank_if_hit(probe: _Probe) -> Column:
+        covers = F.lit(probe.rank_in_slice).between(F.col("stop") - F.col("count"), F.col("stop") - 1)
+        return F.when((F.col("measure") == probe.measure) & (F.col(SLICE) == probe.slice) & covers, probe.rank)
+
     so_far = Window.partitionBy("measure", SLICE).orderBy(INDEX).rowsBetween(Window.unboundedPreceding, 0)
-    probed = sliced.where(F.col(SLICE).isin({number for _, number, _, _ in probes}))
-    spans = probed.withColumn("stop", F.sum("count").over(so_far))
-    hits = ", ".join(
-        f"IF(measure = '{measure}' AND {SLICE} = {number} AND {local} BETWEEN stop - count AND stop - 1, {rank}L, NULL)"
-        for measure, number, local, rank in probes
+    hits = (
+        sliced.where(F.col(SLICE).isin({probe.slice for probe in probes}))
+        .withColumn("stop", F.sum("count").over(so_far))
+        .select("measure", F.explode(F.array_compact(F.array([rank_if_hit(probe) for probe in probes]))), "value")
     )
-    found = spans.selectExpr("measure", f"explode(array_compact(array({hits})))", "value").collect()
-    return {(measure, rank): Decimal(str(value)) for measure, rank, value in found}
+    return {(measure, rank): Decimal(str(value)) for measure, rank, value in hits.collect()}
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, Decimal | None]:

@@ -35,7 +35,7 @@ class IncrementalTable:
 
     def last_load(self) -> int:
         """The number of the latest committed load; 0 before the first."""
-        names = [entry.name for entry in filesystem.entries(self.spark, self.warehouse.path(self.name))]
+        names = filesystem.names_in_folder(self.spark, self.warehouse.path(self.name))
         numbers = sorted((int(name.partition("=")[2]) for name in names if name.startswith(LOAD_COLUMN)), reverse=True)
         return next((number for number in numbers if filesystem.is_committed(self.spark, self.folder(number))), 0)
 

@@ -2,23 +2,13 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
 
 
-class Entry(NamedTuple):
-    """A file or folder directly inside another folder."""
-
-    name: str
-    size: int
-    modified: int
-
-
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -33,12 +23,16 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMMIT_MARKER}")
 
 
-def entries(spark: SparkSession, folder: str) -> list[Entry]:
-    """What a folder holds, by name; nothing if the folder is not there."""
+def names_in_folder(spark: SparkSession, folder: str) -> list[str]:
+    """What a folder holds; nothing if the folder is not there."""
     filesystem, location = _open(spark, folder)
+    listing = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return [status.getPath().getName() for status in listing]
+
+
+def version(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The total size and time of change of a file or folder; None if it is not there."""
+    filesystem, location = _open(spark, path)
     if not filesystem.exists(location):
-        return []
-    return sorted(
-        Entry(status.getPath().getName(), status.getLen(), status.getModificationTime())
-        for status in filesystem.listStatus(location)
-    )
+        return None
+    return filesystem.getContentSummary(location).getLength(), filesystem.getFileStatus(location).getModificationTime()

@@ -1,4 +1,4 @@
-"""The declared layout of every source table. Nothing is inferred from the files."""
+"""The declared layout of every source table."""
 
 from __future__ import annotations
 

@@ -26,6 +26,10 @@ class Sources:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def as_delivered(self, name: str) -> DataFrame:
+        """A table with whatever columns its files really have, for audits."""
+        return self.spark.read.parquet(self.path(name))
+
     def distinct(self, name: str) -> DataFrame:
         """A table with each repeated row kept once."""
         return drop_copies(self[name], RECORD_KEYS[name]) if name in RECORD_KEYS else self[name].distinct()
@@ -37,6 +41,6 @@ class Sources:
             raise FileNotFoundError(f"Missing in {self.folder}: {', '.join(missing)}")
 
     def fingerprint(self) -> str:
-        """A short name for this delivery of exports; it changes when one of them is replaced."""
-        listing = (str(self.folder), filesystem.entries(self.spark, str(self.folder)))
-        return hashlib.sha256(repr(listing).encode()).hexdigest()[:12]
+        """A short name for this delivery of exports; it changes when one of them is replaced or grows."""
+        versions = [(self.path(name), filesystem.version(self.spark, self.path(name))) for name in SCHEMAS]
+        return hashlib.sha256(repr(versions).encode()).hexdigest()[:12]

@@ -91,8 +91,9 @@ class VitalTriage(StreamJob):
         readings = parse_readings(drop_copies(batch, ["vital_id"])).select(
             "vital_id", "admission_id", "recorded_time", "systolic_bp", "diastolic_bp", "anomaly_flag", "triage"
         )
-        append_first_sightings(self.warehouse, self.table, readings, "vital_id", batch_id)
-        IncrementalTable(self.warehouse, self.table, readings.schema).register()
+        stored = IncrementalTable(self.warehouse, self.table, readings.schema)
+        append_first_sightings(stored, readings, batch.select("vital_id"), batch_id)
+        stored.register()
 
 
 class DailyRevenue(StreamJob):
@@ -105,7 +106,8 @@ class DailyRevenue(StreamJob):
         """Record the sales that have not been seen before, and add them to their days."""
         sales = valued_sales(batch.dropna(subset="order_time"))
         sales = sales.select("sale_id", "store_id", "sale_date", "quantity", "discount", "net")
-        unseen = append_first_sightings(self.warehouse, "counted_sales", sales, "sale_id", batch_id)
+        counted = IncrementalTable(self.warehouse, "counted_sales", sales.schema)
+        unseen = append_first_sightings(counted, sales, batch.select("sale_id"), batch_id)
         days = unseen.groupBy("store_id", "sale_date").agg(
             F.count("*").alias("sale_count"),
             total("quantity").alias("units"),

@@ -16,15 +16,18 @@ from starloom.sources import filesystem
 PERIOD_COLUMN = "period"
 
 
-def append_first_sightings(warehouse: Warehouse, name: str, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
-    """Store and return those of a batch's rows (one per key) whose key no earlier batch had.
+def append_first_sightings(
+    table: IncrementalTable, rows: DataFrame, batch_keys: DataFrame, batch_id: int
+) -> DataFrame:
+    """Store and return those rows (one per key) whose key no earlier batch had. `batch_keys` is the raw key column.
 
-    Keys rise with arrival, so limiting the lookup to the batch's key range lets Parquet skip most earlier files.
+    Keys rise with arrival, so the batch's key range lets Parquet skip older files. What is left is first narrowed
+    to the batch's keys, which Spark does without a shuffle whenever the batch is small enough to broadcast.
     """
-    table = IncrementalTable(warehouse, name, rows.schema)
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    (key,) = batch_keys.columns
+    lowest, highest = batch_keys.agg(F.min(key), F.max(key)).first()
     earlier = table.rows(through=batch_id).where(F.col(key).between(lowest, highest))
-    return table.write(batch_id + 1, rows.join(earlier, key, "left_anti"))
+    return table.write(batch_id + 1, rows.join(earlier.join(batch_keys.distinct(), key, "left_semi"), key, "left_anti"))
 
 
 class RunningTotals:

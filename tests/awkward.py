@@ -24,7 +24,7 @@ NAN = float("nan")
 TEXTS = [None, "", " ", "None", "NA", " Ana  ", 'Quill, "Q"', "two\nlines", "cr\r\nlf", "back\\", "#1", "ケルヴォ", "Åsa 🚚"]
 TERRITORIES = [None, "North", "North", "north", "Île, Sud", 'The "Flats"']
 PRODUCTS = [f"P{number}" for number in range(12)]
-PRODUCT_REFERENCES = [None, "", "p1", "P1\n", "P99", *["P1"] * 6, *PRODUCTS[:10]]
+PRODUCT_CODES = [None, "", "p1", "P1\n", "P99", *["P1"] * 6, *PRODUCTS[:10]]
 BIRTH_DATES = [None, "", "unknown", "1990-02-30", "1990-1-2", "1990", " 1980-05-05", "2030-01-01", "1850-01-01"]
 BIRTH_DATES += ["2014-06-01", "1989-12-31", "1988-12-30", "1979-01-01", "1964-12-31", "1958-07-07", "1944-02-29"]
 LOCATIONS = ["Downtown", "Downtown", "downtown", "Highway", "Suburbs", "Ålder Ring"]
@@ -81,7 +81,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             territory=TERRITORIES,
             payment_method=[None, "Card", "card", "Cash", ""],
             tracking_number=[None],
-            product_id=PRODUCT_REFERENCES,
+            product_id=PRODUCT_CODES,
             quantity=[None, -2, 0, 1, 1, 2, 2, 3, 4, 8, 400],
             unit_price=_decimals(None, "-4.00", "0", "0.05", "0.25", "12.50", "99.99", "1500.10"),
             sales_amount=_decimals(None, "-20.01", "0", "0.05", "0.07", "50", "100.01", "200", "1000", "90000.30"),
@@ -125,14 +125,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             delivery_number=[None, None, *range(BIG, BIG + 60)],
             delivery_date=days(date(2013, 1, 1), 120, 6),
             delivery_priority=[None, "Rush"],
-            shipped_lines=records(item_number=[None, 1], product_id=PRODUCT_REFERENCES, shipped_quantity=[None, -1, 0, 2]),
+            shipped_lines=records(item_number=[None, 1], product_id=PRODUCT_CODES, shipped_quantity=[None, -1, 0, 2]),
             delivered_lines=records(
-                product_id=PRODUCT_REFERENCES, delivered_quantity=[None, 1, 9], net_price=_decimals(None, "2.35")
+                product_id=PRODUCT_CODES, delivered_quantity=[None, 1, 9], net_price=_decimals(None, "2.35")
             ),
         ),
         "inventory": draw(
             120,
-            product_id=PRODUCT_REFERENCES[1:-2],
+            product_id=PRODUCT_CODES[1:-2],
             store_id=["S1", "S2"],
             warehouse_id=["W1"],
             stock_level=[None, -(2**31), -3, 0, 2, 3, 4, 5, 10, 11, 40, 2**31 - 1],
@@ -143,7 +143,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             140,
             supplier_id=[f"SUP{number}" for number in range(30)],
             supplier_name=TEXTS,
-            product_id=PRODUCT_REFERENCES[1:-1],
+            product_id=PRODUCT_CODES[1:-1],
             lead_time_days=[None, 1, 1, 3, 7, 7, 8, 20, 20],
             order_frequency=[None, "Weekly", "weekly", "Biweekly", "Monthly", "Monthly"],
             purchase_orders=records(
@@ -170,7 +170,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             250,
             sensor_id=["a", "b", "c"],
             location_name=[*LOCATIONS, "Sensors Only"],
-            date_time=[datetime(2024, 3, 10, 2, 15), datetime(2024, 3, 10, 2, 45), *moments(datetime(2024, 1, 1), 90, 70)],
+            date_time=[datetime(2024, 3, 10, 2, 15), datetime(2024, 3, 10, 2, 45)]
+            + moments(datetime(2024, 1, 1), 90, 70),
             vehicle_count=[None, -5, 0, 100, 101, 300, 400, 401],
             average_speed=[None, 0, 19, 20, 59, 60, 80],
             congestion_level=[None, "Low", "Moderate", "High", "HIGH"],
@@ -216,7 +217,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
                 treatment_date=[None, *moments(datetime(2024, 1, 1), 200, 4)],
                 procedure_name=[None, "Scan", " Scan ", "scan", "Unknown"],
                 medication=[None, "", "Calmex"],
-                dosage=[None, "2.5 mg", ".5 mg", "5. mg", "approx. 40 mg", "1.2.5 mg", "2 x 20 mg", "as needed", "٣ mg"],
+                dosage=[None, "2.5 mg", ".5 mg", "5. mg", "approx. 40 mg", "1.2.5 mg", "2 x 20", "as needed", "٣ mg"],
             ),
         ),
         "vitals": draw(

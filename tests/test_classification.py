@@ -73,7 +73,11 @@ def test_undefined_measures_are_zero_or_null(frame):
 
 
 def test_equal_roc_auc_is_decided_by_f1():
-    results = {"timid": Evaluation(1, 0, 9, 10, 0.8), "sharp": Evaluation(8, 2, 2, 8, 0.8), "lucky": Evaluation(9, 0, 1, 10)}
+    results = {
+        "timid": Evaluation(1, 0, 9, 10, roc_auc=0.8),
+        "sharp": Evaluation(8, 2, 2, 8, roc_auc=0.8),
+        "lucky": Evaluation(9, 0, 1, 10, roc_auc=None),
+    }
     assert best_classifier([Trial(Classifier(name, None), result) for name, result in results.items()]).name == "sharp"
 
 
@@ -137,26 +141,30 @@ def test_the_training_table_has_26_features_and_none_from_later_stays(spark, awk
     clinical = features.select("admission_id", *readmission_model.CLINICAL_FEATURES)
     assert_matches_sql(clinical, ADMISSION_CLINICAL_SUMMARY_SQL, awkward_dir)
     stays = f"""{RECORDS}
-        SELECT admission_id, length_of_stay, prior_admissions, coalesce(days_since_previous, 999) AS days_since_previous,
+        SELECT admission_id, length_of_stay, prior_admissions,
+               coalesce(days_since_previous, 999) AS days_since_previous,
                IF(isodow(admission_date) > 5, 1, 0) AS weekend_admission, month(admission_date) AS admission_month,
                month(discharge) AS discharge_month, readmitted
         FROM stays
     """
-    assert_matches_sql(features.select("admission_id", *readmission_model.STAY_FEATURES, "readmitted"), stays, awkward_dir)
+    of_the_stay = features.select("admission_id", *readmission_model.STAY_FEATURES, "readmitted")
+    assert_matches_sql(of_the_stay, stays, awkward_dir)
 
 
 def test_the_worklist_and_the_explanation_come_from_the_saved_model(spark, sample_dir):
     mart = HospitalMart.over(spark, sample_dir)
     linear = {"Logistic Regression": readmission_model.CANDIDATES["Logistic Regression"]}
-    risks = readmission_model.train_and_score(readmission_model.stored_features(mart), mart.outputs(), linear).toPandas()
+    stays = readmission_model.stored_features(mart)
+    risks = readmission_model.train_and_score(stays, mart.outputs(), linear).toPandas()
     assert all_pairs_auc(*risks.query("data_split == 'test'")[["readmitted", "risk_score"]].T.to_numpy()) > 0.65
     levels = pd.cut(risks.risk_score, [0, 0.3, 0.65, 2], right=False, labels=["Low", "Medium", "High"])
     assert list(risks.risk_level) == list(levels)
 
     known = risks[risks.patient_id.isin(mart.core_patients.toPandas().patient_id) & (risks.risk_score >= 0.65)]
     urgent = known.sort_values(["risk_score", "admission_id"], ascending=[False, True]).head(100)
-    worklist = hospital.readmission_followup_worklist(spark, sample_dir).select("priority", "admission_id", "risk_score")
-    assert_same_rows(worklist, zip(range(1, 101), urgent.admission_id, urgent.risk_score))
+    worklist = hospital.readmission_followup_worklist(spark, sample_dir)
+    expected = zip(range(1, 101), urgent.admission_id, urgent.risk_score)
+    assert_same_rows(worklist.select("priority", "admission_id", "risk_score"), expected)
     assert_same_rows(mart.outputs().table("followup_plan_counts"), risks.followup_plan.value_counts().items())
 
     explained = hospital.readmission_feature_importance(spark, sample_dir).toPandas()

@@ -67,8 +67,8 @@ def test_customer_segments(spark, folder):
 def test_the_profile_describes_the_same_segments(spark, awkward_dir):
     buyers = revenue.customer_kmeans_segments(spark, awkward_dir).toPandas()
     expected = [
-        (name, len(own), own.monetary.sum(), own.recency_days.mean(), np.average(own.recency_days, weights=own.frequency))
-        for name, own in buyers.groupby("segment")
+        (name, len(of), of.monetary.sum(), of.recency_days.mean(), np.average(of.recency_days, weights=of.frequency))
+        for name, of in buyers.groupby("segment")
     ]
     profile = revenue.customer_segment_profile(spark, awkward_dir)
     compared = profile.select("segment", "customers", "revenue", "avg_recency_days", "recency_days_per_sale")

@@ -24,8 +24,8 @@ def folder(request):
 
 def test_distinct_counts(spark, folder):
     estimated = {row[:2]: row[2:] for row in rows_of(approx_distinct_buyers(spark, folder))}
-    exact = {row[:2]: (row[2], *(pytest.approx(n, rel=0.05) for n in row[3:])) for row in rows_of(run_sql(EXACT_COUNTS, folder))}
-    assert estimated == exact
+    exact = rows_of(run_sql(EXACT_COUNTS, folder))
+    assert estimated == {row[:2]: (row[2], *(pytest.approx(n, rel=0.05) for n in row[3:])) for row in exact}
 
 
 def test_distinct_counts_beyond_the_sketch_size(spark, tmp_path):

@@ -62,7 +62,11 @@ def test_demand_by_product(spark, folder, lines):
 
 
 def test_series_too_short_for_three_slopes_take_the_smallest(spark, sources):
-    days = {"one": ["2024-01-01"], "two": ["2024-01-31", "2024-02-01"], "mondays": pd.date_range("2024", periods=9, freq="7D")}
+    days = {
+        "one": ["2024-01-01"],
+        "two": ["2024-01-31", "2024-02-01"],
+        "mondays": pd.date_range("2024-01-01", periods=9, freq="7D"),
+    }
     rows = [
         {"product_id": product, "order_time": pd.Timestamp(day), "quantity": 3 + number**2}
         for product, own in days.items()
@@ -162,7 +166,9 @@ def test_store_forecasts_agree_with_exact_likelihood(spark, sample_dir):
 
 
 def test_seasonal_forecasts_agree_with_exact_likelihood(spark, sample_dir):
-    sql = f"{CHANNEL_SALES} SELECT territory, date_trunc('month', order_date), sum(sales_amount) FROM online GROUP BY ALL"
+    sql = f"""{CHANNEL_SALES}
+        SELECT territory, date_trunc('month', order_date), sum(sales_amount) FROM online GROUP BY ALL
+    """
     forecasts = internet_seasonal_forecast(spark, sample_dir).orderBy("forecast_month").toPandas()
     inside = []
     for territory, history in histories(sql, sample_dir).items():

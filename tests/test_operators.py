@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.ingest.expected import ORDER_LINE_COUNTS_SQL
-from starloom.ingest.queries import order_line_profile
+from starloom.ingest.queries import median_mode_imputation, order_line_profile
 from starloom.operators import cleaning, columns, customers, dedup, dimensions, distributions, joins, quality, series
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
@@ -38,6 +38,12 @@ def test_imputation_rounds_and_breaks_ties_as_documented(frame):
     assert rows_of(cleaning.impute_mode(gaps, ["label", "nothing"]))[-1] == (None, "a", None)
 
 
+def test_a_cell_that_cannot_be_filled_is_not_counted(spark, sources):
+    lines = [{"sale_id": 1, "quantity": 2, "territory": "North"}, {"sale_id": 2}]
+    filled = median_mode_imputation(spark, sources(order_lines=lines))
+    assert_same_rows(filled.select("quantity", "freight", "filled_cells"), [(2, None, 0), (2, None, 2)])
+
+
 def test_outliers_do_not_shift_their_own_replacement(frame):
     pulses = frame("pulse double", [(40.0,), (60.0,), (900.0,), (901.0,), (None,)])
     assert rows_of(cleaning.repair_outliers(pulses, {"pulse": (40, 180)})) == [(40,), (60,), (50,), (50,), (50,)]

@@ -48,8 +48,8 @@ def staff(folder):
 
 
 def test_p_values_match_the_printed_critical_values(frame):
-    critical = [(12.706205, 1, 0.05), (2.228139, 10, 0.05), (-2.749996, 30, 0.01), (1.959964, 10**9, 0.05), (0.0, 5, 1.0)]
-    table = frame("t double, freedom bigint, p double", [*critical, (60.0, 10**6, 0.0)])
+    critical = [(12.706205, 1, 0.05), (2.228139, 10, 0.05), (-2.749996, 30, 0.01), (1.959964, 10**9, 0.05)]
+    table = frame("t double, freedom bigint, p double", [*critical, (0.0, 5, 1.0), (60.0, 10**6, 0.0)])
     for found, printed in rows_of(table.select(statistics.t_p_value(F.col("t"), F.col("freedom")), "p")):
         assert found == pytest.approx(printed, rel=1e-5, abs=0)
 

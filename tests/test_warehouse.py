@@ -48,7 +48,9 @@ STORED_REPORTS = {
         "kpi_summary": retail_sql.RETAIL_KPI_SUMMARY_SQL,
         "vw_category_sales": retail_sql.RETAIL_CATEGORY_SALES_SQL,
         "vw_regional_sales": retail_sql.RETAIL_REGIONAL_SALES_SQL,
-        "vw_monthly_growth": f"SELECT * EXCLUDE (grain) FROM ({retail_sql.RETAIL_SALES_GROWTH_SQL}) WHERE grain = 'month'",
+        "vw_monthly_growth": f"""
+            SELECT * EXCLUDE (grain) FROM ({retail_sql.RETAIL_SALES_GROWTH_SQL}) WHERE grain = 'month'
+        """,
     },
     AttritionMart: {
         "kpi_summary": attrition_sql.ATTRITION_KPI_SUMMARY_SQL,
