@@ -19,6 +19,8 @@ from starloom.runtime import checkpoint, concurrently
 
 STARTS = 10
 MAX_ITERATIONS = 300
+# A run ends once no centre moves by more than this many standard deviations.
+SETTLED = 1e-3
 # At most this many points are added by splitting heavy ones.
 SEEDING_COPIES = 2000
 
@@ -83,7 +85,7 @@ def fit_clusterings(
         size, start = size_and_start
         if point_count <= size:
             return Clustering(z_scores, [row.point for row in distinct.take(size)], 0.0, row_count)
-        model = KMeans(k=size, seed=SEED + start, weightCol="weight", maxIter=MAX_ITERATIONS).fit(points)
+        model = KMeans(k=size, seed=SEED + start, weightCol="weight", maxIter=MAX_ITERATIONS, tol=SETTLED).fit(points)
         centres = [centre.tolist() for centre in model.clusterCenters()]
         return Clustering(z_scores, centres, model.summary.trainingCost, row_count)
 

@@ -7,12 +7,12 @@ import math
 from pyspark.sql import DataFrame
 
 # Below the first size a task costs more to start than to run; above the second it no longer caches comfortably.
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
 def for_many_passes(df: DataFrame, key: str, row_count: int) -> DataFrame:
     """One task per core where the size allows. Rows are placed by their key, so seeded sampling is repeatable."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(row_count // MIN_ROWS_PER_TASK, cores), math.ceil(row_count / MAX_ROWS_PER_TASK))
+    tasks = max(2, min(row_count // MIN_ROWS_PER_TASK, cores), math.ceil(row_count / MAX_ROWS_PER_TASK))
     return df.repartition(tasks, key).sortWithinPartitions(key)
