@@ -23,9 +23,11 @@ RATING_WEIGHTS = {
 PROMOTION_GAP_WEIGHT = Decimal("0.05")
 DISTANCE_WEIGHT = Decimal("0.002")
 
+# The percentiles of the risk score at which the second and the third segment begin.
 RISK_CUTS = (0.33, 0.66)
 RISK_SEGMENTS = ("Low Risk", "Medium Risk", "High Risk")
 
+# The bands that staff reports use, in years or kilometres.
 TENURE_BUCKETS = Bands(
     [0, 2, 5, 10, 20, 100], ["0-2 yrs", "3-5 yrs", "6-10 yrs", "11-20 yrs", "20+ yrs"], include_lowest=True
 )

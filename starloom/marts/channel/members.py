@@ -15,11 +15,15 @@ from starloom.marts.prices import with_observed_price
 from starloom.operators.cleaning import impute_median
 
 BILLION = 1_000_000_000
+
+# Customer bands by yearly income, by age and by years since the first purchase.
 INCOME_EDGES = (0, 40_000, 80_000, 120_000, BILLION)
 CUSTOMER_SEGMENTS = Bands(INCOME_EDGES, ["Budget", "Standard", "Premium", "Luxury"])
 INCOME_BANDS = Bands(INCOME_EDGES, ["Low (<40K)", "Mid (40K-80K)", "High (80K-120K)", "Very High (120K+)"])
 AGE_GROUPS = Bands([0, 25, 35, 45, 55, 150], ["18-25", "26-35", "36-45", "46-55", "55+"])
 LOYALTY_SEGMENTS = Bands([-1, 2, 5, 100], ["New (<2 Yr)", "Regular (2-5 Yr)", "Loyal (5+ Yr)"])
+
+# Product bands by mean unit price.
 PRICE_BANDS = Bands([0, 200, 1000, BILLION], ["Low (<$200)", "Mid ($200-$1000)", "High (>$1000)"])
 PRODUCT_TIERS = Bands([0, 200, 500, 1000, BILLION], ["Entry", "Standard", "Premium", "Flagship"])
 PRODUCT_SEGMENTS = Bands([0, 100, 500, BILLION], ["Low Value (<$100)", "Mid Value ($100-$500)", "High Value (>$500)"])

@@ -62,6 +62,7 @@ CANDIDATES = {
 }
 MODEL = "readmission"
 
+# Risk levels by the probability of readmission.
 RISK_LEVELS = Bands([None, 0.30, 0.65, None], ["Low", "Medium", "High"], closed="left")
 # What the ward does at each risk level.
 FOLLOWUP_PLANS = {"Low": "Routine check-up", "Medium": "Follow-up within 7 days", "High": "Follow-up within 48 hours"}

@@ -14,8 +14,11 @@ from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_neighbours
 
 READMISSION_DAYS = 30
+# The first run of digits and dots in a dosage text.
 DOSAGE = r"([0-9.]+)"
+# What the patient system writes for a patient without chronic conditions.
 NO_CONDITION = "None"
+# Clinical age bands in years.
 AGE_BANDS = Bands([-1, 17, 35, 50, 65, 80, None], ["Child", "Young Adult", "Adult", "Mid Age", "Senior", "Elderly"])
 
 

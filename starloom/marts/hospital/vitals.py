@@ -10,6 +10,7 @@ from starloom.functions.numbers import flag, nan_to_null
 from starloom.functions.text import extract_number
 from starloom.operators.ordering import number_rows
 
+# Systolic over diastolic, anywhere in the text.
 BLOOD_PRESSURE = r"([0-9]+)\s*/\s*([0-9]+)"
 
 # Clinical thresholds: pulse per minute, oxygen saturation in percent, temperature in °F.

@@ -19,6 +19,7 @@ from starloom.operators.ordering import rank_descending
 from starloom.plans.mart import Mart, partitioned_table, table
 from starloom.plans.view import views_in
 
+# Product ranges by mean billed price.
 PRICE_RANGES = Bands([0, 50, 100, 200, None], ["Budget", "Standard", "Premium", "Luxury"])
 # The dimension that each key of a sale refers to, and the source it is made from.
 PARENTS = {"product_id": ("dim_product", "products"), "buyer_id": ("dim_customer", "buyers")}

@@ -14,6 +14,7 @@ from starloom.operators.dedup import drop_copies
 IS_SALE = "buyer_id IS NOT NULL AND sales_amount > 0"
 # Margins here are planning figures: cost is taken to be this share of the gross amount.
 COST_RATE = Decimal("0.6")
+# Parts of the day by the hour of the sale.
 DAY_PARTS = Bands(
     [None, 5, 11, 16, 20, None],
     ["Night (0-5)", "Morning (6-11)", "Afternoon (12-16)", "Evening (17-20)", "Night (21-23)"],

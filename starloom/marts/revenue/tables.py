@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.bands import Bands
+from starloom.functions.dates import date_key
 from starloom.functions.text import composite_key, join_present
 from starloom.marts.buyers import buyer_age, first_records
 from starloom.marts.revenue import reports, views
-from starloom.marts.revenue.sales import valued_sales
+from starloom.marts.revenue.sales import IS_SALE, valued_sales
 from starloom.operators import customers
 from starloom.operators.dimensions import members_of, observed_calendar, with_surrogate_key
 from starloom.operators.joins import lookup
@@ -20,6 +21,7 @@ from starloom.operators.quantiles import with_group_quantiles
 from starloom.plans.mart import Mart, partitioned_table, report, table
 from starloom.plans.view import views_in
 
+# Age groups by age in years.
 GENERATIONS = Bands([0, 25, 35, 50, 100], ["Gen-Z (<=25)", "Millennial (26-35)", "Gen-X (36-50)", "Boomer (50+)"])
 
 
@@ -29,13 +31,19 @@ class RevenueMart(Mart):
     name = "revenue"
     source_names = ("order_lines", "buyers", "products")
     views = views_in(views)
-    shortcuts = {"vw_sales": "sales"}
+    shortcuts = {"vw_sales": "sales", "fact_sales": "categorised_sales"}
 
     @cached_property
     def sales(self) -> DataFrame:
         """The valued sales, before any dimension is looked up."""
         return valued_sales(self.sources["order_lines"])
 
+    @cached_property
+    def categorised_sales(self) -> DataFrame:
+        """The sales with their product, identified by name and category, which several catalogue ids may share."""
+        key = composite_key("product_name", "category").alias("product_key")
+        return lookup(self.sales, self.sources.distinct("products").select("product_id", key, "category"), "product_id")
+
     @table
     def dim_customer(self) -> DataFrame:
         """One row per buyer."""
@@ -43,12 +51,17 @@ class RevenueMart(Mart):
         buyers = first_records(self.sources["buyers"]).withColumn("age", buyer_age())
         return buyers.select("buyer_id", name, "age", GENERATIONS.label("age").alias("age_group"), "gender", "city")
 
+    @table
+    def dim_payment(self) -> DataFrame:
+        """One row per payment method, keyed from 0."""
+        methods = members_of(self.sources["order_lines"].where(IS_SALE).select("payment_method"))
+        return with_surrogate_key(methods, ["payment_method"], "payment_id", start=0)
+
     @partitioned_table("sale_year")
     def fact_sales(self) -> DataFrame:
-        """One row per sale. Products are identified by name and category, which several catalogue ids may share."""
-        key = composite_key("product_name", "category").alias("product_key")
-        products = self.sources.distinct("products").select("product_id", key, "category")
-        return lookup(self.sales, products, "product_id").withColumn("sale_year", F.year("sale_date"))
+        """One row per sale."""
+        keyed = self.categorised_sales.join(self.dim_payment, "payment_method", "left")
+        return keyed.withColumns({"date_key": date_key("sale_date"), "sale_year": F.year("sale_date")})
 
     @table
     def dim_product(self) -> DataFrame:
@@ -67,12 +80,6 @@ class RevenueMart(Mart):
         """Every day with a sale."""
         return observed_calendar(self.fact_sales.select("sale_date"))
 
-    @table
-    def dim_payment(self) -> DataFrame:
-        """One row per payment method, keyed from 0."""
-        methods = members_of(self.fact_sales.select("payment_method"))
-        return with_surrogate_key(methods, ["payment_method"], "payment_id", start=0)
-
     @report
     def cleaned_nulls(self) -> DataFrame:
         """The nulls that remain after cleaning."""

@@ -15,8 +15,10 @@ from starloom.operators.statistics import exact_when_constant
 HIGH_RISK_LEAD_DAYS = 7
 # A deviation up to this rounds to 0.00 days.
 CONSISTENT_DEVIATION = 0.005
+# How often each order frequency occurs in a year.
 ORDERS_PER_YEAR = {"Weekly": 52, "Biweekly": 26, "Monthly": 12}
 CLUSTER_MEASURES = ("lead_time_days", "orders_per_year")
+# Names of the three clusters, by rising lead time.
 CLUSTER_LABELS = ("Fast (Low Lead Time)", "Standard", "Slow (High Lead Time)")
 
 

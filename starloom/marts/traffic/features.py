@@ -14,6 +14,7 @@ VOLUME_WEIGHT, SLOWNESS_WEIGHT = 0.6, 0.4
 # First and last hour of each named part of the day.
 MORNING_PEAK, MIDDAY, EVENING_PEAK, DAYTIME = (7, 10), (11, 13), (17, 20), (6, 20)
 
+# Bands of speed in km/h, of vehicles per reading and of an accident's risk score.
 SPEED_CATEGORIES = Bands(
     [None, 20, 40, 60, 80, None],
     ["Very Slow (<20 kmh)", "Slow (20-39 kmh)", "Moderate (40-59 kmh)", "Fast (60-79 kmh)", "Very Fast (80+ kmh)"],

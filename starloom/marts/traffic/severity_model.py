@@ -40,6 +40,7 @@ CANDIDATES = {
     FOREST: partial(RandomForestClassifier, numTrees=150, maxDepth=10),
     "Logistic Regression": partial(LogisticRegression, maxIter=1000),
 }
+# Tiers by the probability of a fatal or severe outcome.
 RISK_TIERS = Bands([None, 0.30, 0.50, 0.70, None], ["Low Risk", "Moderate Risk", "High Risk", "Critical Risk"])
 SCORE_SCHEMA = """
     accident_id string, location_name string, actual int, data_split string, model_name string, probability double,

@@ -110,12 +110,12 @@ def pareto(sales: DataFrame, item: str, amount: str, cutoff_pct: int = 80) -> Da
         [F.desc("revenue"), item],
         {"sort_position": F.lit(1), "cumulative_revenue": F.col("revenue")},
     )
-    cumulative, everything = F.col("cumulative_revenue").cast(MONEY_TOTAL), F.col("all_revenue")
+    cumulative = F.col("cumulative_revenue").cast(MONEY_TOTAL)
+    everything = F.col("cumulative_revenue_all").cast(MONEY_TOTAL)
     shares = {
         "cumulative_revenue": cumulative,
         "share_pct": percent("revenue", everything),
         "cumulative_pct": percent(cumulative, everything),
         "is_core": flag(rounded_quotient(cumulative * 100, everything, 2) <= cutoff_pct),
     }
-    with_total = ordered.withColumn("all_revenue", overall(ordered, F.sum("revenue").cast(MONEY_TOTAL)))
-    return with_total.withColumns(shares).drop("all_revenue")
+    return ordered.withColumns(shares).select(item, "revenue", "sale_count", "sort_position", *shares)

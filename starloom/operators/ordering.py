@@ -33,13 +33,22 @@ def ordered_slices(df: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
     return checkpoint(in_order.withColumns({SLICE: F.spark_partition_id(), INDEX: index}))
 
 
+def _slice_count(sliced: DataFrame) -> int:
+    return max(sliced.rdd.getNumPartitions(), 1)
+
+
 def _summarize(sliced: DataFrame, *aggregates: Column) -> list[Row]:
     """One row per slice, in order. There are never more slices than shuffle partitions."""
     return sorted(sliced.groupBy(SLICE).agg(*aggregates).collect())
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Prepare a window over the slices. Hashing their few numbers would give some tasks several and others none."""
+    return sliced.repartitionById(_slice_count(sliced), SLICE)
+
+
 def _per_slice(values: Mapping[int, int | Decimal], data_type: str = "bigint") -> Column:
-    """The value that belongs to the row's slice."""
+    """The value that belongs to the row's slice. The list goes as one text, which Spark folds to a constant."""
     listed = ",".join(str(values.get(number, 0)) for number in range(max(values, default=0) + 1))
     return F.get(F.split(F.lit(listed), ",").cast(f"array<{data_type}>"), F.col(SLICE))
 
@@ -52,50 +61,55 @@ def _before_each_slice(summary: Sequence[Row], field: str) -> dict[int, int | De
 def number_rows(df: DataFrame, order: Sequence[ColumnLike], name: str, start: int = 1) -> DataFrame:
     """Number the rows in the given order, without gaps."""
     sliced = ordered_slices(df, order)
-    earlier = _before_each_slice(_summarize(sliced, F.count("*").alias("rows")), "rows")
-    return sliced.withColumn(name, _per_slice(earlier) + F.col(INDEX) + start).drop(SLICE, INDEX)
+    sizes = _summarize(sliced, F.count("*").alias("rows")) if _slice_count(sliced) > 1 else []
+    earlier = _per_slice(_before_each_slice(sizes, "rows"))
+    return sliced.withColumn(name, earlier + F.col(INDEX) + start).drop(SLICE, INDEX)
 
 
 def running_totals(df: DataFrame, order: Sequence[ColumnLike], totals: Mapping[str, Column]) -> DataFrame:
-    """Add the sum of each value from the first row through this one."""
+    """Add the sum of each value from the first row through this one, and its sum over all rows as `<name>_all`."""
     sliced = ordered_slices(df, order)
     summary = _summarize(sliced, *(F.sum(value).alias(name) for name, value in totals.items()))
     so_far = Window.partitionBy(SLICE).orderBy(INDEX).rowsBetween(Window.unboundedPreceding, 0)
-    summed = sliced.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+    summed = _task_per_slice(sliced).withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
     for name, data_type in summed.select(*totals).dtypes:
         carried = F.coalesce(name, F.lit(0)) + _per_slice(_before_each_slice(summary, name), data_type)
-        summed = summed.withColumn(name, carried.cast(data_type))
+        grand_total = F.lit(sum(row[name] or 0 for row in summary))
+        summed = summed.withColumns({name: carried.cast(data_type), f"{name}_all": grand_total.cast(data_type)})
     return summed.drop(SLICE, INDEX)
 
 
+def _rank_corrections(summary: Sequence[Row], dense: bool) -> tuple[dict[int, int], dict[int, int]]:
+    """For each slice, the overall rank of its highest value, and what to add to the local rank of its other values.
+
+    The two differ because the highest value may continue a tie from the slice before.
+    """
+    opening_rank, offset = {}, {}
+    rows_before, last_rank, last_value = 0, 0, None
+    for number, highest, lowest, values, rows, rows_at_lowest in summary:
+        rank_of_a_new_value = (last_rank if dense else rows_before) + 1
+        opening_rank[number] = last_rank if highest == last_value else rank_of_a_new_value
+        offset[number] = opening_rank[number] - 1 if dense else rows_before
+        local_rank_of_lowest = values if dense else rows - rows_at_lowest + 1
+        last_rank = opening_rank[number] if highest == lowest else offset[number] + local_rank_of_lowest
+        rows_before, last_value = rows_before + rows, lowest
+    return opening_rank, offset
+
+
 def rank_descending(df: DataFrame, measure: str, key: Sequence[str], name: str, *, dense: bool) -> DataFrame:
     """Rank rows from the highest measure down. Ties share a rank, and leave a gap after it unless `dense`.
 
     Rows without a measure get no rank. `key` identifies a row and only serves to spread large ties.
     """
     sliced = ordered_slices(df, [F.desc_nulls_last(measure), *key])
+    per_value = sliced.where(F.col(measure).isNotNull()).groupBy(SLICE, measure).count()
     summary = _summarize(
-        sliced.where(F.col(measure).isNotNull()).groupBy(SLICE, measure).count(),
-        F.max(measure).alias("highest"),
-        F.min(measure).alias("lowest"),
-        F.count("*").alias("values"),
-        F.sum("count").alias("rows"),
-        F.min_by("count", measure).alias("lowest_rows"),
+        per_value, F.max(measure), F.min(measure), F.count("*"), F.sum("count"), F.min_by("count", measure)
     )
-    opening_rank, offset = {}, {}
-    rows_before, last_rank, last_value = 0, 0, None
-    for part in summary:
-        number = part[SLICE]
-        next_rank = (last_rank if dense else rows_before) + 1
-        opening_rank[number] = last_rank if part.highest == last_value else next_rank
-        offset[number] = opening_rank[number] - 1 if dense else rows_before
-        closing_rank = part["values"] if dense else part.rows - part.lowest_rows + 1
-        last_rank = opening_rank[number] if closing_rank == 1 else offset[number] + closing_rank
-        rows_before, last_value = rows_before + part.rows, part.lowest
-
+    opening_rank, offset = _rank_corrections(summary, dense)
     local = (F.dense_rank() if dense else F.rank()).over(Window.partitionBy(SLICE).orderBy(F.desc_nulls_last(measure)))
     rank = F.when(local == 1, _per_slice(opening_rank)).otherwise(_per_slice(offset) + local)
-    return sliced.withColumn(name, F.when(F.col(measure).isNotNull(), rank)).drop(SLICE, INDEX)
+    return _task_per_slice(sliced).withColumn(name, F.when(F.col(measure).isNotNull(), rank)).drop(SLICE, INDEX)
 
 
 def top_rows(df: DataFrame, order: Sequence[ColumnLike], k: int, name: str) -> DataFrame:
@@ -126,29 +140,33 @@ def with_neighbours(
     """
     sliced = ordered_slices(df, [key, *order])
 
-    parts = sliced.groupBy(key, SLICE).agg(
-        F.count("*").alias("_rows"),
-        *(F.max_by(source, INDEX).alias(name) for name, source in previous.items()),
-        *(F.min_by(source, INDEX).alias(name) for name, source in following.items()),
+    # A key that spans slices opens one of them, so both broadcast tables have at most two rows per slice.
+    opening_keys = F.broadcast(sliced.where(F.col(INDEX) == 0).select(key))
+    parts = (
+        sliced.join(opening_keys, key, "left_semi")
+        .groupBy(key, SLICE)
+        .agg(
+            F.count("*").alias(count_before),
+            *(F.max_by(source, INDEX).alias(name) for name, source in previous.items()),
+            *(F.min_by(source, INDEX).alias(name) for name, source in following.items()),
+        )
     )
     across = Window.partitionBy(key).orderBy(SLICE)
-    carried = parts.withColumns(
+    from_other_slices = parts.withColumns(
         {
-            count_before: F.sum("_rows").over(across) - F.col("_rows"),
+            count_before: F.sum(count_before).over(across) - F.col(count_before),
             **{name: F.lag(name).over(across) for name in previous},
             **{name: F.lead(name).over(across) for name in following},
-            "_parts": F.count("*").over(Window.partitionBy(key)),
         }
     )
-    # Only the first and the last key of a slice can continue in another: at most two rows per slice.
-    at_boundaries = F.broadcast(carried.where("_parts > 1").drop("_rows", "_parts"))
 
     within = Window.partitionBy(key, SLICE).orderBy(INDEX)
 
     def shifted(shift, name: str, source: str) -> Column:
         return F.when(shift(INDEX).over(within).isNull(), F.col(name)).otherwise(shift(source).over(within))
 
-    return sliced.join(at_boundaries, [key, SLICE], "left").select(
+    stitched = _task_per_slice(sliced).join(F.broadcast(from_other_slices), [key, SLICE], "left")
+    return stitched.select(
         *df.columns,
         (F.coalesce(count_before, F.lit(0)) + F.row_number().over(within) - 1).alias(count_before),
         *(shifted(F.lag, name, source).alias(name) for name, source in previous.items()),

@@ -29,7 +29,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, root: str):
         self.spark = spark
         self.database = database
-        self.root = root.rstrip("/")
+        self.root = filesystem.absolute(spark, root)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{root}}", root=self.root)
 
     @classmethod

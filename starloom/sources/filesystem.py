@@ -12,6 +12,12 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root. The catalog would resolve a relative one differently than files do."""
+    filesystem, location = _open(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, location = _open(spark, path)

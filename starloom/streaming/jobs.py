@@ -36,7 +36,8 @@ class StreamJob(ABC):
         """Bring the table up to date with one micro-batch. Applying the latest batch again changes nothing."""
 
     def rows(self) -> DataFrame:
-        """The table as it stands."""
+        """The table as it stands. Batches are written by another session, so this one's file listing is stale."""
+        self.warehouse.register(self.table)
         return self.warehouse.table(self.table).drop(LOAD_COLUMN, PERIOD_COLUMN)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:

@@ -30,8 +30,9 @@ def test_a_load_that_never_committed_is_ignored_and_overwritten(frame, warehouse
     first, second = frame("id int", [(1,), (1,)]), frame("id int", [(1,), (2,), (3,)])
     table = IncrementalTable(warehouse, "ids", first.schema)
     table.append_unseen(first, ["id"])
-    Path(table.folder(2)).mkdir()
-    pq.write_table(second.where("id = 2").toArrow(), Path(table.folder(2), "left-behind.parquet"))
+    unfinished = Path(table.folder(2).removeprefix("file:"))
+    unfinished.mkdir()
+    pq.write_table(second.where("id = 2").toArrow(), unfinished / "left-behind.parquet")
     assert rows_of(table.rows()) == [(1,)]
 
     assert_same_rows(table.append_unseen(second, ["id"]), [(2,), (3,)])
@@ -92,7 +93,9 @@ def test_batches_stops_and_restarts_do_not_change_a_stream(spark, awkward_dir, w
         for rows in slices:
             pq.write_table(rows, tmp_path / f"{next(numbers)}.parquet")
 
-    land(table[:90], table[90:200])
+    land(table[:90])
+    assert rows_of(job(str(tmp_path), warehouse).catch_up())
+    land(table[90:200])
     with pytest.raises(Exception, match="Stopped"):
         StopsBeforeCommitting(str(tmp_path), warehouse, files_per_batch=1).catch_up()
     land(table[:0], table[200:])

@@ -38,7 +38,7 @@ def test_number_rows(skewed):
 
 
 def test_running_totals(skewed):
-    expected = skewed.withColumn("so_far", F.coalesce(F.sum("amount").over(Window.orderBy("owner", "id")), F.lit(0)))
+    expected = skewed.selectExpr("*", "coalesce(sum(amount) OVER (ORDER BY owner, id), 0)", "sum(amount) OVER ()")
     assert_same_rows(ordering.running_totals(skewed, ["owner", "id"], {"so_far": F.col("amount")}), rows_of(expected))
 
 

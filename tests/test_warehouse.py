@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -114,7 +114,7 @@ def test_reporting_works_from_the_stored_tables_alone(spark, awkward_dir, source
     loaded = Warehouse(spark, "loaded_elsewhere", str(tmp_path / "warehouse" / ChannelMart.name))
     ChannelMart(Sources(spark, awkward_dir), loaded).load()
     assert loaded.sql("SELECT fiscal_year FROM {dim_date} WHERE date_key = :day", day=20130701).first() == ("FY2013",)
-    assert next(Path(loaded.path("exports/dim_date")).glob("*.csv")).read_text().startswith("full_date,")
+    assert next(tmp_path.glob("warehouse/channel/exports/dim_date/*.csv")).read_text().startswith("full_date,")
 
     without_sources = sources()
     summary = channel.channel_reporting_publish(spark, without_sources)
@@ -151,10 +151,17 @@ def test_a_new_delivery_gets_a_new_scratch_warehouse(spark, sources):
 
     folder = sources(products=[{"product_id": "P1"}])
     first = root(folder)
-    assert first == root(folder) and first.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert first == root(folder) and first.startswith("file:" + spark.conf.get("spark.checkpoint.dir"))
     assert first != root(sources(products=[{"product_id": "P1"}, {"product_id": "P22"}]))
 
 
+def test_a_relative_root_means_the_same_to_the_catalog_and_to_files(spark, tmp_path):
+    warehouse = Warehouse(spark, "relative_root", os.path.relpath(tmp_path / "ware house"))
+    warehouse.replace("numbers", spark.range(3))
+    assert warehouse.has("numbers") and (tmp_path / "ware house" / "numbers").is_dir()
+    assert forget_catalog(warehouse).table("numbers").count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
