@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,6 +157,8 @@ class Experiment:
             estimator.setParams(labelCol=_LABEL, featuresCol=encoding.LINEAR_FEATURES, regParam=1 / self._train_size)
         else:
             estimator.setParams(labelCol=_LABEL, featuresCol=encoding.TREE_FEATURES, seed=SEED)
+            # Remembering each row's node spares sending the growing forest to every task at every level.
+            estimator.setCacheNodeIds(isinstance(estimator, RandomForestClassifier))
         return estimator.fit(self._encoded.where(rows)).setProbabilityCol(_PROBABILITIES)
 
     def compare(self, candidates: Candidates) -> list[Trial]:
