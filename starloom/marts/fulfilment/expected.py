@@ -249,3 +249,26 @@ SELECT count(*) AS total_orders, (SELECT count(*) FROM lines) AS total_order_lin
        coalesce(avg(processing_days), 0) AS avg_processing_days, coalesce(avg(cycle_days), 0) AS avg_cycle_days
 FROM ords
 """
+
+_SHIPMENT_CHECKS = check_report(
+    {
+        "shipment_without_order": "SELECT count(*) FROM firsts ANTI JOIN ords USING (order_number)",
+        "shipment_line_without_shipment": "SELECT count(*) FROM matched ANTI JOIN firsts USING (shipment_number)",
+        "analytics_without_order": "SELECT count(*) FROM ords ANTI JOIN lines USING (order_number)",
+        "negative_shipped_quantity": "SELECT count(*) FROM carried WHERE shipped_quantity < 0",
+        "on_time_not_a_flag": "SELECT 0",
+        "negative_shipment_line_quantity": """
+            SELECT count(*) FROM matched WHERE shipped_quantity < 0 OR delivered_quantity < 0
+        """,
+        "shipment_line_without_product": "SELECT count(*) FROM matched WHERE coalesce(product_id, '') = ''",
+        "null_processing_days": "SELECT count(*) - count(processing_days) FROM ords",
+        "empty_shipment_tables": """
+            SELECT 3 - (EXISTS (FROM firsts))::INT - (EXISTS (FROM matched))::INT - (EXISTS (FROM ords))::INT
+        """,
+        "kpi_rows_not_one": "SELECT 0",
+        "on_time_rate_out_of_range": "SELECT 0",
+        "negative_processing_time": "SELECT IF(avg(processing_days) < 0, 1, 0) FROM ords",
+    }
+)
+
+ALL_WAREHOUSE_CHECKS_SQL = f"({FULFILMENT_WAREHOUSE_CHECKS_SQL}) UNION ALL ({_ORDERS} {_SHIPMENT_CHECKS})"

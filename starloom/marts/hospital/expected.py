@@ -171,3 +171,24 @@ VITAL_TRIAGE_LEVELS_SQL = f"""{RECORDS}
 SELECT triage, count(*) AS readings, count(DISTINCT admission_id) AS admissions, sum(anomaly_flag) AS anomalies
 FROM readings GROUP BY ALL
 """
+
+_ADMISSION_KEYS = "(SELECT admission_id, row_number() OVER (ORDER BY admission_id) AS admission_key FROM raw_stays)"
+
+VITALS_FACT_SQL = f"""{RECORDS}
+SELECT admission_id, row_number() OVER (ORDER BY vital_id) AS vital_key, vital_id, recorded_time, heart_rate,
+       oxygen_level, temperature, systolic_bp, diastolic_bp, anomaly_flag, triage, admission_key
+FROM readings LEFT JOIN {_ADMISSION_KEYS} USING (admission_id)
+"""
+
+TREATMENTS_FACT_SQL = f"""{RECORDS}
+SELECT admission_id,
+       row_number() OVER (ORDER BY entry.treatment_id NULLS LAST, admission_id, entry_number) AS treatment_key,
+       entry_number, entry.treatment_id, entry.treatment_date,
+       coalesce(trim(entry.procedure_name, ' '), 'Unknown') AS procedure_name,
+       coalesce(trim(entry.medication, ' '), 'Unknown') AS medication, entry.dosage,
+       try_cast(regexp_extract(entry.dosage, '[0-9.]+') AS DOUBLE) AS dosage_mg, admission_key
+FROM (
+    SELECT admission_id, unnest(treatments) AS entry, unnest(range(len(treatments))) AS entry_number FROM raw_stays
+)
+JOIN {_ADMISSION_KEYS} USING (admission_id)
+"""

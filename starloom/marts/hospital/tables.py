@@ -111,5 +111,5 @@ class HospitalMart(Mart):
     @table
     def fact_treatments(self) -> DataFrame:
         """One row per treatment. Its id may be missing, so the stay and list position break ties."""
-        in_id_order = ["treatment_id", "admission_id", "entry_number"]
+        in_id_order = [F.asc_nulls_last("treatment_id"), "admission_id", "entry_number"]
         return self._with_admission_key(with_surrogate_key(self.core_treatments, in_id_order, "treatment_key"))

@@ -177,3 +177,10 @@ phases AS (
 SELECT store_id, sale_month, observed, trend, seasonal, observed - trend - seasonal AS residual
 FROM series JOIN phases USING (store_id, phase)
 """
+
+PRODUCT_DIMENSION_SQL = f"""{SALES}
+SELECT replace(product_name || '__' || category, ' ', '_') AS product_key,
+       first(product_name ORDER BY product_id) AS product_name, first(category ORDER BY product_id) AS category,
+       median(CAST(unit_price AS DOUBLE)) AS median_price
+FROM sales WHERE product_key IS NOT NULL GROUP BY product_key
+"""

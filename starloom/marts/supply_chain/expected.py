@@ -144,3 +144,10 @@ FROM offers slow JOIN offers fast USING (product_id)
 WHERE slow_days > (SELECT avg(lead_time_days) FROM offers) AND fast_days < slow_days
 QUALIFY sort_position <= 15
 """
+
+SUPPLIER_DIMENSION_SQL = f"""
+SELECT row_number() OVER (ORDER BY supplier_id) AS supplier_key, supplier_id,
+       first(supplier_name ORDER BY uses DESC, supplier_name) AS supplier_name
+FROM (SELECT supplier_id, supplier_name, count(supplier_name) AS uses FROM {_OFFERS} GROUP BY ALL)
+GROUP BY supplier_id
+"""

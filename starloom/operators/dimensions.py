@@ -9,11 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions import ColumnLike
 from starloom.functions.dates import calendar_attributes
 from starloom.operators.ordering import number_rows
 
 
-def with_surrogate_key(members: DataFrame, natural_key: Sequence[str], key: str, start: int = 1) -> DataFrame:
+def with_surrogate_key(members: DataFrame, natural_key: Sequence[ColumnLike], key: str, start: int = 1) -> DataFrame:
     """Put a gapless key in front of rows that are unique in the natural key, in that key's order."""
     return number_rows(members, natural_key, key, start).select(key, *members.columns)
 

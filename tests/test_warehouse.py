@@ -29,7 +29,7 @@ from starloom.marts.supply_chain import expected as supply_sql
 from starloom.marts.supply_chain.tables import SupplyChainMart
 from starloom.marts.traffic import expected as traffic_sql
 from starloom.marts.traffic.tables import TrafficMart
-from starloom.operators.quality import CheckFailed
+from starloom.operators.quality import CheckFailed, check_foreign_key, check_unique, require
 from starloom.plans.warehouse import WAREHOUSE_SETTING, Warehouse
 from starloom.runtime import concurrently, shared_folder
 from starloom.sources.tables import Sources
@@ -40,6 +40,7 @@ STORED_REPORTS = {
     FulfilmentMart: {
         "kpi_summary": fulfilment_sql.FULFILMENT_KPI_SUMMARY_SQL,
         "source_checks": fulfilment_sql.FULFILMENT_SOURCE_CHECKS_SQL,
+        "warehouse_checks": fulfilment_sql.ALL_WAREHOUSE_CHECKS_SQL,
         "vw_carrier_scorecard": fulfilment_sql.CARRIER_SCORECARD_SQL,
         "vw_product_fulfilment": fulfilment_sql.MATERIAL_FULFILMENT_SQL,
         "vw_shipment_line_details": fulfilment_sql.SHIPMENT_LINE_DETAILS_SQL,
@@ -58,8 +59,12 @@ STORED_REPORTS = {
         "department_summary": attrition_sql.ATTRITION_DEPARTMENT_SUMMARY_SQL,
         "high_risk_employees": attrition_sql.HIGH_RISK_EMPLOYEES_SQL,
     },
-    SupplyChainMart: {"supplier_performance": supply_sql.SUPPLIER_SCORECARD_SQL},
+    SupplyChainMart: {
+        "dim_supplier": supply_sql.SUPPLIER_DIMENSION_SQL,
+        "supplier_performance": supply_sql.SUPPLIER_SCORECARD_SQL,
+    },
     RevenueMart: {
+        "dim_product": revenue_sql.PRODUCT_DIMENSION_SQL,
         "monthly_summary": revenue_sql.REVENUE_MONTHLY_SUMMARY_SQL,
         "cohort_retention": revenue_sql.COHORT_RETENTION_SQL,
         "vw_margin_erosion": revenue_sql.PROMOTION_MARGIN_EROSION_SQL,
@@ -70,12 +75,48 @@ STORED_REPORTS = {
         "vw_weather_risk": traffic_sql.WEATHER_ROAD_RISK_SQL,
     },
     HospitalMart: {
+        "fact_vitals": hospital_sql.VITALS_FACT_SQL,
+        "fact_treatments": hospital_sql.TREATMENTS_FACT_SQL,
         "clinical_checks": hospital_sql.CLINICAL_QUALITY_REPORT_SQL,
         "vw_by_diagnosis": hospital_sql.READMISSION_BY_DIAGNOSIS_SQL,
         "vw_triage_levels": hospital_sql.VITAL_TRIAGE_LEVELS_SQL,
     },
 }
 
+# Each non-null key of a fact must have exactly one row in its dimension: (fact, dimension, key).
+STAR_KEYS = {
+    FulfilmentMart: [("fact_shipments", "dim_carrier", "carrier"), ("delivery_status", "fact_orders", "order_number")],
+    RetailMart: [
+        ("fact_sales", "dim_date", "date_id"),
+        ("fact_sales", "dim_product", "product_id"),
+        ("fact_sales", "dim_customer", "buyer_id"),
+    ],
+    AttritionMart: [("fact_employee", "dim_job_role", "role_id"), ("fact_employee", "dim_education", "education_id")],
+    SupplyChainMart: [("fact_sales", "dim_time", "date_key"), ("fact_sales", "dim_store", "store_key")],
+    RevenueMart: [
+        ("fact_sales", "dim_date", "date_key"),
+        ("fact_sales", "dim_product", "product_key"),
+        ("fact_sales", "dim_payment", "payment_id"),
+    ],
+    TrafficMart: [
+        ("fact_traffic", "dim_time", "time_id"),
+        ("fact_accident", "dim_time", "time_id"),
+        ("fact_accident", "dim_location", "location_id"),
+    ],
+    HospitalMart: [("fact_admissions", "dim_patient", "patient_key"), ("fact_admissions", "dim_doctor", "doctor_id")],
+    ChannelMart: [
+        ("fact_internet_sales", "dim_product", "product_sk"),
+        ("fact_reseller_sales", "dim_buyer", "buyer_sk"),
+        ("dim_buyer", "dim_geography", "geography_sk"),
+    ],
+}
+
+
+def assert_keys_resolve(warehouse: Warehouse, keys: list[tuple[str, str, str]]) -> None:
+    for fact, dimension, key in keys:
+        parent = warehouse.table(dimension)
+        require(check_unique(dimension, parent, [key]), check_foreign_key(fact, warehouse.table(fact), parent, key))
+
 
 def forget_catalog(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a new session without a metastore finds it: files, but no tables or views."""
@@ -90,6 +131,7 @@ def test_a_load_stores_its_tables_and_publishes_working_views(spark, awkward_dir
     assert all(kind == "view" and rows > 0 for _, kind, rows in rows_of(warehouse.overview(mart.views)))
     for name, sql in STORED_REPORTS[mart_class].items():
         assert_matches_sql(warehouse.table(name), sql, awkward_dir)
+    assert_keys_resolve(warehouse, STAR_KEYS[mart_class])
 
 
 def test_a_rerun_after_a_stop_leaves_the_same_tables(spark, awkward_dir, warehouse):
@@ -115,6 +157,14 @@ def test_reporting_works_from_the_stored_tables_alone(spark, awkward_dir, source
     ChannelMart(Sources(spark, awkward_dir), loaded).load()
     assert loaded.sql("SELECT fiscal_year FROM {dim_date} WHERE date_key = :day", day=20130701).first() == ("FY2013",)
     assert next(tmp_path.glob("warehouse/channel/exports/dim_date/*.csv")).read_text().startswith("full_date,")
+    assert_keys_resolve(loaded, STAR_KEYS[ChannelMart])
+    versions = loaded.sql("SELECT DISTINCT is_current, row_version, year(end_date) FROM {dim_customer}")
+    assert rows_of(versions) == [(1, 1, 9999)]
+    segments = f"""
+        SELECT buyer_id, segment AS rfm_segment
+        FROM ({channel_sql.CHANNEL_CUSTOMER_DIMENSION_SQL}) LEFT JOIN ({channel_sql.RFM_SEGMENTS_SQL}) USING (buyer_id)
+    """
+    assert_matches_sql(loaded.table("dim_customer").select("buyer_id", "rfm_segment"), segments, awkward_dir)
 
     without_sources = sources()
     summary = channel.channel_reporting_publish(spark, without_sources)
