@@ -51,6 +51,7 @@ def forecast(
         fits = [fit_series(history, lags, horizon) if len(history) >= min_history else {} for history in histories]
         return pd.DataFrame({name: [one.get(name) for one in fits] for name in ("means", "margins", *FIT_MEASURES)})
 
+    # A key has one entry per month, so its map is bounded by the calendar.
     by_month = F.map_from_entries(F.collect_list(F.struct(month_index("month"), F.col("value").cast("double"))))
     # Fitting is heavy for the few bytes a series takes, so the series are spread over all cores explicitly.
     spread = monthly.repartition(monthly.sparkSession.sparkContext.defaultParallelism, *key)

@@ -43,6 +43,7 @@ def forecast(series: DataFrame, key: Sequence[str], day: str, value: str, horizo
     One row per key: `observations`, `mean`, `intercept`, `slope_<predictor>`, the in-sample `mae`, `rmse` and
     `r_squared`, the list `forecast` of (day, prediction) with predictions raised to 0, and `forecast_total`.
     Where several fits are equally good, as in very short series, the one with the smallest slopes is taken.
+    A key's window and its list of days are bounded by the calendar, however many facts stand behind them.
     """
     points = series.select(
         *key,

@@ -53,7 +53,7 @@ def load_shipment_workbooks(folder: str, warehouse: Warehouse) -> DataFrame:
     spark, tables = warehouse.spark, {sheet: f"stg_{sheet.lower()}" for sheet in SHEET_SCHEMAS}
 
     def stage(sheet: str) -> DataFrame:
-        return warehouse.replace(tables[sheet], read_workbooks(spark, folder, sheet, SHEET_SCHEMAS[sheet]))
+        return warehouse.replace(tables[sheet], read_workbooks(spark, folder, SHEET_SCHEMAS[sheet], sheet))
 
     shipments, deliveries = concurrently(spark, stage, SHEET_SCHEMAS)
     warehouse.report("sheet_row_counts", warehouse.overview(tables.values()))

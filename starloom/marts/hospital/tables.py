@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import age_years
 from starloom.marts.hospital import checks, stays, views, vitals
+from starloom.operators.dedup import drop_copies
 from starloom.operators.dimensions import with_surrogate_key
 from starloom.operators.joins import overall
 from starloom.operators.profiling import repeated_rows
@@ -70,8 +71,10 @@ class HospitalMart(Mart):
     @cached_property
     def clinical_summary(self) -> DataFrame:
         """Each stay's readings, treatments and patient, condensed into one row."""
-        treated = self.sources.distinct("admissions").withColumns(stays.treatment_summary()).drop("treatments")
-        return stays.with_patient_facts(vitals.with_vitals_summary(treated, self.core_vitals), self.core_patients)
+        # Condensing the treatment lists first keeps them out of the shuffle that removes the copies.
+        treated = self.sources["admissions"].withColumns(stays.treatment_summary()).drop("treatments")
+        monitored = vitals.with_vitals_summary(drop_copies(treated, ["admission_id"]), self.core_vitals)
+        return stays.with_patient_facts(monitored, self.core_patients)
 
     @table
     def dim_patient(self) -> DataFrame:

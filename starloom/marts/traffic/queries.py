@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.marts.traffic import severity_model, views
+from starloom.marts.traffic.findings import worst_cases
 from starloom.marts.traffic.tables import TrafficMart
 from starloom.operators.joins import union_tagged
 from starloom.operators.profiling import value_domains
@@ -22,8 +22,6 @@ LABEL_COLUMNS = {
         "traffic_density",
     ),
 }
-# Sums of doubles differ in their last digits with the order of adding, which must not decide a tie.
-TIE_DIGITS = 10
 
 
 def traffic_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,19 +127,8 @@ def vehicle_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def traffic_worst_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Name the most dangerous and the most congested location, and the riskiest vehicle type and weather."""
-
-    def worst(rows: DataFrame, label: str, score: Column) -> DataFrame:
-        contenders = rows.groupBy(F.col(label).alias("label")).agg(score.alias("score")).dropna()
-        return contenders.orderBy(F.round("score", TIE_DIGITS).desc(), "label").limit(1)
-
     mart = TrafficMart.over(spark, source_dir)
-    findings = {
-        "dangerous_location": worst(mart.accidents, "location_name", F.sum("risk_score")),
-        "congestion_hotspot": worst(mart.readings, "location_name", F.avg("congestion_index")),
-        "riskiest_vehicle": worst(mart.accidents, "vehicle_type", F.avg("risk_score")),
-        "riskiest_weather": worst(mart.accidents, "weather_condition", F.avg("risk_score")),
-    }
-    return union_tagged(findings, "finding")
+    return worst_cases(mart.readings, mart.accidents)
 
 
 def accident_severity_scoring(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,9 +36,7 @@ def names_in_folder(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in listing]
 
 
-def version(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """The total size and time of change of a file or folder; None if it is not there."""
+def version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The total size and time of change of a file or folder."""
     filesystem, location = _open(spark, path)
-    if not filesystem.exists(location):
-        return None
     return filesystem.getContentSummary(location).getLength(), filesystem.getFileStatus(location).getModificationTime()

@@ -1,4 +1,4 @@
-"""A folder of raw exports, each stored as `<table>.parquet` (one file or a folder of files)."""
+"""A folder of raw exports. Each table is one file or a folder of files, named `<table>.<format>`."""
 
 from __future__ import annotations
 
@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.dedup import drop_copies
 from starloom.sources import filesystem
+from starloom.sources.files import read_json_documents, read_untidy_csv
 from starloom.sources.schemas import RECORD_KEYS, SCHEMAS
+from starloom.sources.workbooks import read_workbooks
+
+# How each format is read into a declared schema, in the order in which a table is looked for.
+READERS = {
+    "parquet": lambda spark, path, schema: spark.read.schema(schema).parquet(path),
+    "csv": read_untidy_csv,
+    "json": read_json_documents,
+    "xlsx": read_workbooks,
+}
 
 
 @dataclass(frozen=True)
@@ -19,28 +29,31 @@ class Sources:
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
-        """Where a table is expected."""
-        return f"{self.folder}/{name}.parquet"
+    def _find(self, name: str) -> str | None:
+        candidates = (f"{self.folder}/{name}.{extension}" for extension in READERS)
+        return next((path for path in candidates if filesystem.exists(self.spark, path)), None)
+
+    def require(self, *names: str) -> list[str]:
+        """The tables' paths. Fails, naming every one that is absent, so a job can stop before any work starts."""
+        paths = {name: self._find(name) for name in names}
+        if missing := [name for name, path in paths.items() if path is None]:
+            raise FileNotFoundError(f"Missing in {self.folder}: {', '.join(missing)}")
+        return list(paths.values())
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        (path,) = self.require(name)
+        return READERS[path.rpartition(".")[2]](self.spark, path, SCHEMAS[name])
 
     def as_delivered(self, name: str) -> DataFrame:
-        """A table with whatever columns its files really have, for audits."""
-        return self.spark.read.parquet(self.path(name))
+        """A table for audits: where its files carry a schema of their own, with that instead of the declared one."""
+        (path,) = self.require(name)
+        return self.spark.read.parquet(path) if path.endswith(".parquet") else self[name]
 
     def distinct(self, name: str) -> DataFrame:
         """A table with each repeated row kept once."""
         return drop_copies(self[name], RECORD_KEYS[name]) if name in RECORD_KEYS else self[name].distinct()
 
-    def require(self, *names: str) -> None:
-        """Fail before any work starts, naming every listed table that is absent."""
-        missing = [name for name in names if not filesystem.exists(self.spark, self.path(name))]
-        if missing:
-            raise FileNotFoundError(f"Missing in {self.folder}: {', '.join(missing)}")
-
     def fingerprint(self) -> str:
         """A short name for this delivery of exports; it changes when one of them is replaced or grows."""
-        versions = [(self.path(name), filesystem.version(self.spark, self.path(name))) for name in SCHEMAS]
+        versions = [(path, filesystem.version(self.spark, path)) for path in filter(None, map(self._find, SCHEMAS))]
         return hashlib.sha256(repr(versions).encode()).hexdigest()[:12]

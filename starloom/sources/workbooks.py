@@ -34,7 +34,7 @@ _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relations
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
-def read_workbooks(spark: SparkSession, folder: str, sheet: str | None, schema: str) -> DataFrame:
+def read_workbooks(spark: SparkSession, folder: str, schema: str, sheet: str | None = None) -> DataFrame:
     """Read the named sheet (the first if None) of every .xlsx file in the folder into the declared schema.
 
     The first row holds the headers, which are matched after normalising. A workbook without the sheet fails

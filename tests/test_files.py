@@ -14,7 +14,9 @@ from pyspark.errors import PySparkException
 from starloom.ingest import feeds
 from starloom.marts.hospital.queries import encounter_bundle_export
 from starloom.marts.hospital.tables import HospitalMart
+from starloom.marts.supply_chain.queries import reorder_points
 from starloom.sources.files import read_csv, write_csv
+from starloom.sources.tables import Sources
 from starloom.sources.workbooks import read_workbooks
 from tests.awkward import BIG, TEXTS
 from tests.comparison import assert_same_rows, rows_of
@@ -103,9 +105,23 @@ def test_shipment_workbooks(warehouse, tmp_path):
 
 def test_a_missing_sheet_is_named_and_the_first_is_the_default(spark, tmp_path):
     write_workbook(tmp_path / "book.xlsx", {"Only": [{"A": "Id"}, {"A": 1}]})
-    assert rows_of(read_workbooks(spark, str(tmp_path), None, "id int")) == [(1,)]
+    assert rows_of(read_workbooks(spark, str(tmp_path), "id int")) == [(1,)]
     with pytest.raises(PySparkException, match="book.xlsx has no sheet 'Deliveries'"):
-        read_workbooks(spark, str(tmp_path), "Deliveries", "id int").collect()
+        read_workbooks(spark, str(tmp_path), "id int", "Deliveries").collect()
+
+
+def test_a_report_reads_its_sources_in_any_format(spark, tmp_path):
+    (tmp_path / "order_lines.csv").write_text("Product ID,Order Time,Quantity\nP1,2014-12-01 09:30:00,180.0\n")
+    offers = [{"supplier_id": "S1", "product_id": "P1", "lead_time_days": 10, "purchase_orders": [{"quantity": 5}]}]
+    (tmp_path / "supplier_offers.json").write_text(json.dumps(offers, indent=2))
+    stock = [{"A": "Product_ID", "B": "Reorder Level"}, {"A": "P1", "B": 5}]
+    write_workbook(tmp_path / "inventory.xlsx", {"Stock": stock})
+    assert rows_of(reorder_points(spark, str(tmp_path))) == [("P1", 2, 10, 5, 20, 2, 22, 17, "raise")]
+
+
+def test_a_flat_file_leaves_list_columns_empty(spark, tmp_path):
+    (tmp_path / "employees.csv").write_text("Employee_ID\n7\n")
+    assert rows_of(Sources(spark, str(tmp_path))["employees"].select("employee_id", "exit_records")) == [(7, None)]
 
 
 def test_a_second_export_replaces_the_messages(spark, awkward_dir):
