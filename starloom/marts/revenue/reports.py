@@ -30,7 +30,7 @@ def customer_segments(sales: DataFrame) -> DataFrame:
     """Buyers with dated sales in three k-means segments, with their lifetime value."""
     measures = customer_measures(sales.dropna(subset="order_time"))
     size = len(SEGMENT_NAMES)
-    clustering = fit_clusterings(measures, RFM_MEASURES, [size])[size]
+    clustering = fit_clusterings(measures, RFM_MEASURES, [size])[size].settled_on(measures)
     segment = clustering.label(SEGMENT_NAMES, by="monetary", descending=True)
     return customers.lifetime_value(measures.withColumn("segment", segment))
 

@@ -76,7 +76,7 @@ def cluster_measures(offers: DataFrame) -> DataFrame:
 def with_cluster_label(measured: DataFrame, clustering: Clustering) -> DataFrame:
     """Name the three clusters by rising lead time. With fewer, no offer is called fast or slow."""
     names = CLUSTER_LABELS if clustering.size == len(CLUSTER_LABELS) else ["Standard"] * clustering.size
-    return measured.withColumn("cluster_label", clustering.label(names, by="lead_time_days"))
+    return measured.withColumn("cluster_label", clustering.settled_on(measured).label(names, by="lead_time_days"))
 
 
 def cluster_profile(labelled: DataFrame) -> DataFrame:

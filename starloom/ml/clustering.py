@@ -1,15 +1,21 @@
-"""K-means on standardised measures, as the best of several starts."""
+"""K-means on standardised measures, as the best of several starts.
+
+Ten starts for six numbers of clusters take about a thousand passes, too many for a large table. The starts
+therefore run on a bounded summary to which every row contributes, and only the winners meet all rows.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.bands import map_values
 from starloom.functions.numbers import total
 from starloom.ml import SEED
 from starloom.ml.layout import for_many_passes
@@ -18,11 +24,16 @@ from starloom.operators.statistics import exact_when_constant
 from starloom.runtime import checkpoint, concurrently
 
 STARTS = 10
+# Starts take turns: seeding by distance finds far-off groups but is drawn to outliers, random seeding is not.
+SEEDINGS = ("k-means||", "random")
 MAX_ITERATIONS = 300
 # A run ends once no centre moves by more than this many standard deviations.
 SETTLED = 1e-3
+# Beyond this many distinct points, neighbours are merged on one of these grids (cells per deviation).
+SUMMARY_POINTS = 10_000
+GRID_RESOLUTIONS = (128, 64, 32, 16, 8, 4, 2, 1)
 # At most this many points are added by splitting heavy ones.
-SEEDING_COPIES = 2000
+SEEDING_COPIES = 10_000
 
 
 @dataclass(frozen=True)
@@ -39,15 +50,39 @@ class Clustering:
         """The number of clusters, which is less than asked for if there are too few distinct points."""
         return len(self.centres)
 
+    def _squared_distances(self) -> Column:
+        scores = self.z_scores.values()
+        return F.array([sum((z - at) * (z - at) for z, at in zip(scores, centre)) for centre in self.centres])
+
+    def cost(self) -> Column:
+        """A row's squared distance from its nearest centre; null if a measure is."""
+        return F.array_min(self._squared_distances())
+
+    def _nearest(self) -> Column:
+        return F.array_position(self._squared_distances(), self.cost()) - 1
+
+    def settled_on(self, df: DataFrame) -> Clustering:
+        """Move the centres to the means of their own rows until they rest. Call this before labelling rows.
+
+        Centres found on a summary have a near-exact cost, but the boundaries between them can be half a cell off.
+        """
+        complete, current = df.dropna(subset=list(self.z_scores)), self
+        for _ in range(MAX_ITERATIONS if self.centres else 0):
+            mean = F.array([F.avg(z) for z in self.z_scores.values()])
+            means = dict(complete.groupBy(current._nearest()).agg(mean).collect())
+            centres = [means.get(number, centre) for number, centre in enumerate(current.centres)]
+            if max(map(math.dist, centres, current.centres)) <= SETTLED:
+                break
+            current = replace(current, centres=centres)
+        return current
+
     def label(self, names: Sequence[str], by: str, *, descending: bool = False) -> Column:
         """The name of a row's nearest centre, with names given in the order of one measure. Null if a measure is."""
-        axis = list(self.z_scores).index(by)
-        ordered = sorted(self.centres, key=lambda centre: centre[axis], reverse=descending)
-        if not ordered:
+        if not self.centres:
             return F.lit(None).cast("string")
-        distances = [sum((z - at) * (z - at) for z, at in zip(self.z_scores.values(), centre)) for centre in ordered]
-        named = [F.struct(d.alias("distance"), F.lit(name).alias("name")) for d, name in zip(distances, names)]
-        return F.when(distances[0].isNotNull(), F.array_min(F.array(named))["name"])
+        axis = list(self.z_scores).index(by)
+        in_order = sorted(range(self.size), key=lambda number: self.centres[number][axis], reverse=descending)
+        return map_values(self._nearest(), dict(zip(in_order, names)))
 
 
 def standard_scores(df: DataFrame, measures: Sequence[str]) -> dict[str, Column]:
@@ -60,38 +95,61 @@ def standard_scores(df: DataFrame, measures: Sequence[str]) -> dict[str, Column]
     }
 
 
-def _training_points(distinct: DataFrame, point_count: int, row_count: int) -> DataFrame:
-    """Weighted vectors. Spark's seeding ignores weights, so a heavy point is entered as several lighter copies."""
+def _merge_neighbours(points: DataFrame, dimensions: int, limit: int) -> DataFrame:
+    """The centroid and weight of each cell, on the finest grid within the limit. Cells widen in the sparse tails."""
+    axes = [F.col("point")[axis] for axis in range(dimensions)]
+    grids = [F.array([F.floor(F.asinh(z) * resolution) for z in axes]) for resolution in GRID_RESOLUTIONS]
+    occupied = points.agg(*(F.approx_count_distinct(grid) for grid in grids)).first()
+    grid = next((grid for grid, cells in zip(grids, occupied) if cells <= limit), grids[-1])
+    # Rounded, so that the order of adding cannot change where a point is placed and thus which are drawn as seeds.
+    centroid = F.array([F.round(F.sum(z * F.col("count")) / F.sum("count"), 6) for z in axes])
+    return points.groupBy(grid).agg(centroid.alias("point"), F.sum("count").alias("count"))
+
+
+def _weighted_vectors(summary: DataFrame, point_count: int, row_count: int) -> DataFrame:
+    """Spark's seeding ignores weights, so a heavy point is entered as several lighter copies."""
     copies = F.ceil(F.col("count") * min(1.0, SEEDING_COPIES / max(row_count, 1))).cast("int")
     weights = F.explode(F.array_repeat(F.col("count") / copies, copies)).alias("weight")
-    laid_out = for_many_passes(distinct, "point", point_count)
+    laid_out = for_many_passes(summary, "point", point_count)
     return checkpoint(laid_out.select(array_to_vector("point").alias("features"), weights))
 
 
+def _cheapest(clusterings: Sequence[Clustering], sizes: Iterable[int]) -> dict[int, Clustering]:
+    """For each size the cheapest clustering that needs no more clusters, so that cost never rises with size."""
+    return {size: min((one for one in clusterings if one.size <= size), key=lambda one: one.inertia) for size in sizes}
+
+
 def fit_clusterings(
-    df: DataFrame, measures: Sequence[str], sizes: Iterable[int], starts: int = STARTS
+    df: DataFrame,
+    measures: Sequence[str],
+    sizes: Sequence[int],
+    starts: int = STARTS,
+    summary_points: int = SUMMARY_POINTS,
 ) -> dict[int, Clustering]:
-    """For each number of clusters, the cheapest of several k-means runs over the rows that have all measures.
-
-    Equal rows are merged into one weighted point first, and the runs share the cluster side by side.
-    """
+    """For each number of clusters, the cheapest of several k-means runs over the rows that have all measures."""
     complete = df.dropna(subset=list(measures))
     z_scores = standard_scores(complete, measures)
-    distinct = checkpoint(complete.groupBy(F.array(*z_scores.values()).alias("point")).count())
-    point_count, row_count = distinct.agg(F.count("*"), total("count")).first()
-    points = _training_points(distinct, point_count, row_count)
+    points = checkpoint(complete.groupBy(F.array(*z_scores.values()).alias("point")).count())
+    point_count, row_count = points.agg(F.count("*"), total("count")).first()
+    is_merged = point_count > summary_points
+    summary = _merge_neighbours(points, len(measures), summary_points) if is_merged else points
+    vectors = _weighted_vectors(summary, min(point_count, summary_points), row_count)
 
     def run(size_and_start: tuple[int, int]) -> Clustering:
         size, start = size_and_start
         if point_count <= size:
-            return Clustering(z_scores, [row.point for row in distinct.take(size)], 0.0, row_count)
-        model = KMeans(k=size, seed=SEED + start, weightCol="weight", maxIter=MAX_ITERATIONS, tol=SETTLED).fit(points)
+            return Clustering(z_scores, [row.point for row in points.take(size)], 0.0, row_count)
+        seeding = {"initMode": SEEDINGS[start % len(SEEDINGS)], "seed": SEED + start}
+        model = KMeans(k=size, weightCol="weight", maxIter=MAX_ITERATIONS, tol=SETTLED, **seeding).fit(vectors)
         centres = [centre.tolist() for centre in model.clusterCenters()]
         return Clustering(z_scores, centres, model.summary.trainingCost, row_count)
 
     runs = [(size, start) for size in sizes for start in range(starts if point_count > size else 1)]
-    found = concurrently(df.sparkSession, run, runs)
-    return {size: min((one for one in found if one.size <= size), key=lambda one: one.inertia) for size, _ in runs}
+    winners = _cheapest(concurrently(df.sparkSession, run, runs), sizes)
+    if not is_merged:
+        return winners
+    costs = complete.agg(*(F.sum(winner.cost()) for winner in winners.values())).first()
+    return _cheapest([replace(winner, inertia=cost) for winner, cost in zip(winners.values(), costs)], sizes)
 
 
 def elbow_table(spark: SparkSession, clusterings: Mapping[int, Clustering]) -> DataFrame:

@@ -91,6 +91,17 @@ def test_supplier_clusters(spark, folder):
     assert tuple(clustered.groupby("cluster_label").lead_time_days.mean().nsmallest(3).index) == CLUSTER_LABELS
 
 
+def test_a_summary_finds_the_clusters_of_all_points_and_keeps_an_outlier(frame):
+    chance = np.random.default_rng(2)
+    values = np.column_stack([chance.exponential(300, 6000), chance.lognormal(5, 1, 6000)])
+    points = frame("recency double, spend double", [*values.tolist(), (1.0, 40_000.0)])
+    clustering = fit_clusterings(points, points.columns, [3], summary_points=100)[3]
+    rows = points.withColumn("cluster", clustering.settled_on(points).label("abc", by="spend")).toPandas()
+    scaled = standardised(rows, points.columns)
+    assert_good_clusters(scaled, rows.cluster)
+    assert clustering.inertia == pytest.approx(squared_distances(scaled, clustering.centres).min(axis=1).sum())
+
+
 def test_two_distinct_offers_are_both_standard(spark, sources):
     offers = [
         {"supplier_id": f"S{number}", "product_id": "P1", "lead_time_days": days, "order_frequency": "Weekly"}
