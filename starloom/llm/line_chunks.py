@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.corpus import document_key, keyed_rows, let, unpack_rows
 
+_TWO_LINES_WITH_CONTENT = r"\A\s*+[^\n]++\n\s*+\S"
+
 
 def line_chunks(text: Column, window: int = 2) -> Column:
     """Cut a text's lines into chunks: an array of `first_line` (from 0), `n_lines` and `hash`.
@@ -54,19 +56,26 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     result; different texts under one id are different documents.
     """
     rows = keyed_rows(docs, document_key("text"))
-    text, lines = F.col("row.text"), F.col("lines")
+    text = F.col("row.text")
     chunks = rows.select("key", F.inline(line_chunks(text, window)))
     recurring = chunks.groupBy("hash").count().where(F.col("count") > 1)
     nominated = chunks.join(recurring, "hash", "left_semi")
     suspects = nominated.groupBy("key").agg(F.collect_set(F.struct("first_line", "n_lines", "hash")).alias("suspects"))
-    split = rows.join(suspects, "key", "left").withColumn("lines", F.split(text, "\n"))
 
-    chunk_lines = F.slice(lines, F.col("first_line") + 1, F.col("n_lines"))
+    def spell_out(lines: Column) -> Column:
+        def with_bytes(chunk: Column) -> Column:
+            own_lines = F.slice(lines, chunk["first_line"] + 1, chunk["n_lines"])
+            return chunk.withField("bytes", F.array_join(own_lines, "\n"))
+
+        return F.transform("suspects", with_bytes)
+
+    # Asking for the whole row makes this join read the same shuffle as the last one, so texts are shuffled once.
+    spelt = let(F.col("row"), lambda row: let(F.split(row["text"], "\n"), spell_out))
     spelt_out = (
-        split.select("key", "lines", F.inline("suspects"))
-        .where(F.size(F.filter(chunk_lines, lambda line: line.rlike(r"\S"))) > 1)
-        .select(F.struct("key", "first_line").alias("place"), "n_lines", "hash", chunk_lines.alias("bytes"))
-        .withColumn("bytes", F.array_join("bytes", "\n"))
+        rows.join(suspects, "key")
+        .select("key", F.inline(spelt))
+        .where(F.col("bytes").rlike(_TWO_LINES_WITH_CONTENT))
+        .select(F.struct("key", "first_line").alias("place"), "n_lines", "hash", "bytes")
     )
     firsts = spelt_out.groupBy("hash", "bytes").agg(F.min("place").alias("first"))
     repeats = spelt_out.join(firsts, ["hash", "bytes"]).where(F.col("place") != F.col("first"))
