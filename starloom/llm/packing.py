@@ -12,12 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import binaries, offsets_of, ranges, text_portions
+from starloom.llm.arrays import binaries, flat_bytes, offsets_of, ranges, text_portions
 from starloom.llm.tokenizer import PORTION_BYTES, Encoder, shared_encoder
 
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 Window = tuple[int, list[int]]
+# An item, where in it the part starts, and the part's size.
+Part = tuple[int, int, int]
 
 
 def pack_documents(
@@ -26,11 +28,13 @@ def pack_documents(
     separator_id: int = 1,
     tokenizer_path: str | None = None,
     pieces_per_pool: int = 4096,
+    max_padding: float = 0.01,
 ) -> DataFrame:
     """Lay every token of every document into sequences of at most `capacity` tokens, with little left empty.
 
     A document is its `text`'s ids and then the separator. It is cut after every `capacity` ids. Pieces are hashed
     into pools of about `pieces_per_pool`, and each pool is balanced on its own, so no task sees more than one pool.
+    A piece is cut again only where keeping it whole would leave over `max_padding` of the sequences empty.
 
     Returns a row per piece: `doc_id`, `start` (the document's ids before it), `length`, `ids` (little-endian
     unsigned 32-bit), `doc_tokens`, `sequence_id` (unique, with gaps) and `offset` within the sequence.
@@ -48,7 +52,7 @@ def pack_documents(
     )
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("identity", "start"), F.lit(pools)))
     return pooled.groupBy("pool").applyInArrow(
-        lambda pool: _pack_pool(pool, capacity), f"{_PIECE}, sequence_id long, offset long"
+        lambda pool: _pack_pool(pool, capacity, max_padding), f"{_PIECE}, sequence_id long, offset long"
     )
 
 
@@ -88,15 +92,37 @@ def balance(sizes: Sequence[int], count: int) -> list[Window]:
     return partials[0][3] if partials else []
 
 
-def fit_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
-    """Balance items over the fewest windows their sum allows, adding windows for as long as any overflows."""
+def fit_windows(sizes: Sequence[int], capacity: int, max_padding: float = 1.0) -> list[list[Part]]:
+    """Balance items over the fewest windows their sum allows, adding windows for as long as any overflows.
+
+    Once more windows would mean over `max_padding`, what overflows is cut off and balanced in as items of its own.
+    """
+    bundles = [[(item, 0, size)] for item, size in enumerate(sizes)]
     count = math.ceil(sum(sizes) / capacity)
     while True:
-        windows = balance(sizes, count)
-        overflow = sum(max(0, load - capacity) for load, _ in windows)
+        balanced = balance([sum(size for _, _, size in bundle) for bundle in bundles], count)
+        windows = [[part for member in members for part in bundles[member]] for _, members in balanced]
+        overflow = sum(max(0, load - capacity) for load, _ in balanced)
         if not overflow:
-            return [items for _, items in windows]
-        count += max(math.ceil(overflow / capacity), count // 400)
+            return windows
+        raised = count + max(1, overflow // capacity // 2)
+        if 1 - sum(sizes) / (raised * capacity) <= max_padding:
+            count = raised
+        else:
+            bundles = [bundle for window in windows for bundle in _cut_at(window, capacity) if bundle]
+
+
+def _cut_at(window: list[Part], room: int) -> tuple[list[Part], list[Part]]:
+    """What fits into the room, and the rest."""
+    fitting, rest = [], []
+    for item, start, size in window:
+        taken = min(size, room)
+        room -= taken
+        if taken:
+            fitting.append((item, start, taken))
+        if taken < size:
+            rest.append((item, start + taken, size - taken))
+    return fitting, rest
 
 
 def _cut_into_pieces(
@@ -130,14 +156,24 @@ def _cut_into_pieces(
             )
 
 
-def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
-    lengths = pool["length"].to_numpy()
-    in_order = np.lexsort((pool["start"].to_numpy(), pool["identity"].to_numpy()))
-    full, partial = in_order[lengths[in_order] == capacity], in_order[lengths[in_order] < capacity]
-    windows = [*full[:, None], *(partial[items] for items in fit_windows(lengths[partial].tolist(), capacity))]
-    rows, counts = np.concatenate(windows), list(map(len, windows))
-    before = offsets_of(lengths[rows])
-    sequence = (pool["pool"][0].as_py() << 32) + np.repeat(np.arange(len(windows)), counts)
+def _pack_pool(pool: pa.Table, capacity: int, max_padding: float) -> pa.Table:
+    pool = pool.sort_by([("identity", "ascending"), ("start", "ascending")])
+    windows = fit_windows(pool["length"].to_numpy().tolist(), capacity, max_padding)
+    counts = list(map(len, windows))
+    row, skipped, length = np.array([part for window in windows for part in window]).T
+    before = offsets_of(length)
     offset = before[:-1] - np.repeat(before[offsets_of(counts)[:-1]], counts)
-    placed = pool.drop_columns(["identity", "pool"]).take(rows)
-    return placed.append_column("sequence_id", [sequence]).append_column("offset", [offset])
+    sequence = (pool["pool"][0].as_py() << 32) + np.repeat(np.arange(len(windows)), counts)
+    # In this order the parts' ids lie end to end just as they arrived.
+    order = np.lexsort((skipped, row))
+    return pa.table(
+        {
+            "doc_id": pool["doc_id"].take(row[order]),
+            "start": (pool["start"].to_numpy()[row] + skipped)[order],
+            "length": length[order],
+            "ids": binaries(flat_bytes(pool["ids"])[0], 4 * offsets_of(length[order])),
+            "doc_tokens": pool["doc_tokens"].take(row[order]),
+            "sequence_id": sequence[order],
+            "offset": offset[order],
+        }
+    )
