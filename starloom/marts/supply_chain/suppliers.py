@@ -41,6 +41,13 @@ def scorecard(offers: DataFrame) -> DataFrame:
     )
 
 
+def fastest_offers(offers: DataFrame) -> DataFrame:
+    """Each product's supplier with the shortest quoted lead time; the smallest id wins a tie."""
+    best = F.min(F.struct("lead_time_days", "supplier_id"))
+    quoted = offers.dropna(subset="lead_time_days").groupBy("product_id")
+    return quoted.agg(best["supplier_id"].alias("fastest_supplier"), best["lead_time_days"].alias("fastest_days"))
+
+
 def faster_alternatives(offers: DataFrame, k: int) -> DataFrame:
     """The k switches from an offer slower than average to a faster one for the same product that save most days.
 
@@ -76,7 +83,7 @@ def cluster_measures(offers: DataFrame) -> DataFrame:
 def with_cluster_label(measured: DataFrame, clustering: Clustering) -> DataFrame:
     """Name the three clusters by rising lead time. With fewer, no offer is called fast or slow."""
     names = CLUSTER_LABELS if clustering.size == len(CLUSTER_LABELS) else ["Standard"] * clustering.size
-    return measured.withColumn("cluster_label", clustering.settled_on(measured).label(names, by="lead_time_days"))
+    return measured.withColumn("cluster_label", clustering.label(names, by="lead_time_days"))
 
 
 def cluster_profile(labelled: DataFrame) -> DataFrame:

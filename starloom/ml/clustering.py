@@ -1,14 +1,9 @@
-"""K-means on standardised measures, as the best of several starts.
-
-Ten starts for six numbers of clusters take about a thousand passes, too many for a large table. The starts
-therefore run on a bounded summary to which every row contributes, and only the winners meet all rows.
-"""
+"""K-means on standardised measures, as the best of several starts. Every start is fitted and costed on all points."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -29,11 +24,6 @@ SEEDINGS = ("k-means||", "random")
 MAX_ITERATIONS = 300
 # A run ends once no centre moves by more than this many standard deviations.
 SETTLED = 1e-3
-# Beyond this many distinct points, neighbours are merged on one of these grids (cells per deviation).
-SUMMARY_POINTS = 10_000
-GRID_RESOLUTIONS = (128, 64, 32, 16, 8, 4, 2, 1)
-# At most this many points are added by splitting heavy ones.
-SEEDING_COPIES = 10_000
 
 
 @dataclass(frozen=True)
@@ -54,27 +44,9 @@ class Clustering:
         scores = self.z_scores.values()
         return F.array([sum((z - at) * (z - at) for z, at in zip(scores, centre)) for centre in self.centres])
 
-    def cost(self) -> Column:
-        """A row's squared distance from its nearest centre; null if a measure is."""
-        return F.array_min(self._squared_distances())
-
     def _nearest(self) -> Column:
-        return F.array_position(self._squared_distances(), self.cost()) - 1
-
-    def settled_on(self, df: DataFrame) -> Clustering:
-        """Move the centres to the means of their own rows until they rest. Call this before labelling rows.
-
-        Centres found on a summary have a near-exact cost, but the boundaries between them can be half a cell off.
-        """
-        complete, current = df.dropna(subset=list(self.z_scores)), self
-        for _ in range(MAX_ITERATIONS if self.centres else 0):
-            mean = F.array([F.avg(z) for z in self.z_scores.values()])
-            means = dict(complete.groupBy(current._nearest()).agg(mean).collect())
-            centres = [means.get(number, centre) for number, centre in enumerate(current.centres)]
-            if max(map(math.dist, centres, current.centres)) <= SETTLED:
-                break
-            current = replace(current, centres=centres)
-        return current
+        distances = self._squared_distances()
+        return F.array_position(distances, F.array_min(distances)) - 1
 
     def label(self, names: Sequence[str], by: str, *, descending: bool = False) -> Column:
         """The name of a row's nearest centre, with names given in the order of one measure. Null if a measure is."""
@@ -95,23 +67,16 @@ def standard_scores(df: DataFrame, measures: Sequence[str]) -> dict[str, Column]
     }
 
 
-def _merge_neighbours(points: DataFrame, dimensions: int, limit: int) -> DataFrame:
-    """The centroid and weight of each cell, on the finest grid within the limit. Cells widen in the sparse tails."""
-    axes = [F.col("point")[axis] for axis in range(dimensions)]
-    grids = [F.array([F.floor(F.asinh(z) * resolution) for z in axes]) for resolution in GRID_RESOLUTIONS]
-    occupied = points.agg(*(F.approx_count_distinct(grid) for grid in grids)).first()
-    grid = next((grid for grid, cells in zip(grids, occupied) if cells <= limit), grids[-1])
-    # Rounded, so that the order of adding cannot change where a point is placed and thus which are drawn as seeds.
-    centroid = F.array([F.round(F.sum(z * F.col("count")) / F.sum("count"), 6) for z in axes])
-    return points.groupBy(grid).agg(centroid.alias("point"), F.sum("count").alias("count"))
-
+def _weighted_vectors(points: DataFrame, point_count: int, row_count: int) -> DataFrame:
+    """Spark's seeding ignores weights, so a point heavier than the average is entered as several equal parts.
 
-def _weighted_vectors(summary: DataFrame, point_count: int, row_count: int) -> DataFrame:
-    """Spark's seeding ignores weights, so a heavy point is entered as several lighter copies."""
-    copies = F.ceil(F.col("count") * min(1.0, SEEDING_COPIES / max(row_count, 1))).cast("int")
-    weights = F.explode(F.array_repeat(F.col("count") / copies, copies)).alias("weight")
-    laid_out = for_many_passes(summary, "point", point_count)
-    return checkpoint(laid_out.select(array_to_vector("point").alias("features"), weights))
+    That changes no cost and no mean, and at most doubles the points.
+    """
+    parts = F.ceil(F.col("count") * (point_count / max(row_count, 1))).cast("int")
+    weights = F.array_repeat(F.col("count") / parts, parts)
+    numbered = points.select("point", F.posexplode(weights).alias("part", "weight"))
+    laid_out = for_many_passes(numbered.withColumn("place", F.xxhash64("point", "part")), "place", point_count)
+    return checkpoint(laid_out.select(array_to_vector("point").alias("features"), "weight"))
 
 
 def _cheapest(clusterings: Sequence[Clustering], sizes: Iterable[int]) -> dict[int, Clustering]:
@@ -120,20 +85,14 @@ def _cheapest(clusterings: Sequence[Clustering], sizes: Iterable[int]) -> dict[i
 
 
 def fit_clusterings(
-    df: DataFrame,
-    measures: Sequence[str],
-    sizes: Sequence[int],
-    starts: int = STARTS,
-    summary_points: int = SUMMARY_POINTS,
+    df: DataFrame, measures: Sequence[str], sizes: Sequence[int], starts: int = STARTS
 ) -> dict[int, Clustering]:
     """For each number of clusters, the cheapest of several k-means runs over the rows that have all measures."""
     complete = df.dropna(subset=list(measures))
     z_scores = standard_scores(complete, measures)
     points = checkpoint(complete.groupBy(F.array(*z_scores.values()).alias("point")).count())
     point_count, row_count = points.agg(F.count("*"), total("count")).first()
-    is_merged = point_count > summary_points
-    summary = _merge_neighbours(points, len(measures), summary_points) if is_merged else points
-    vectors = _weighted_vectors(summary, min(point_count, summary_points), row_count)
+    vectors = _weighted_vectors(points, point_count, row_count).persist()
 
     def run(size_and_start: tuple[int, int]) -> Clustering:
         size, start = size_and_start
@@ -145,11 +104,10 @@ def fit_clusterings(
         return Clustering(z_scores, centres, model.summary.trainingCost, row_count)
 
     runs = [(size, start) for size in sizes for start in range(starts if point_count > size else 1)]
-    winners = _cheapest(concurrently(df.sparkSession, run, runs), sizes)
-    if not is_merged:
-        return winners
-    costs = complete.agg(*(F.sum(winner.cost()) for winner in winners.values())).first()
-    return _cheapest([replace(winner, inertia=cost) for winner, cost in zip(winners.values(), costs)], sizes)
+    try:
+        return _cheapest(concurrently(df.sparkSession, run, runs), sizes)
+    finally:
+        vectors.unpersist()
 
 
 def elbow_table(spark: SparkSession, clusterings: Mapping[int, Clustering]) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -91,15 +94,22 @@ def test_supplier_clusters(spark, folder):
     assert tuple(clustered.groupby("cluster_label").lead_time_days.mean().nsmallest(3).index) == CLUSTER_LABELS
 
 
-def test_a_summary_finds_the_clusters_of_all_points_and_keeps_an_outlier(frame):
-    chance = np.random.default_rng(2)
-    values = np.column_stack([chance.exponential(300, 6000), chance.lognormal(5, 1, 6000)])
-    points = frame("recency double, spend double", [*values.tolist(), (1.0, 40_000.0)])
-    clustering = fit_clusterings(points, points.columns, [3], summary_points=100)[3]
-    rows = points.withColumn("cluster", clustering.settled_on(points).label("abc", by="spend")).toPandas()
-    scaled = standardised(rows, points.columns)
-    assert_good_clusters(scaled, rows.cluster)
-    assert clustering.inertia == pytest.approx(squared_distances(scaled, clustering.centres).min(axis=1).sum())
+def test_segments_and_elbow_of_twelve_thousand_distinct_buyers_with_an_outlier(spark, sources):
+    chance, first_day = np.random.default_rng(2), datetime(2012, 1, 1)
+    buyers = [*range(12_000), *chance.integers(3000, size=6000).tolist()]
+    prices = [Decimal(40_000), *(Decimal(f"{price:.2f}") for price in chance.lognormal(5, 1, len(buyers)))]
+    lines = [
+        {"sale_id": number, "buyer_id": buyer, "quantity": 1, "unit_price": price, "sales_amount": price}
+        | {"order_time": first_day + timedelta(days=chance.exponential(300))}
+        for number, (buyer, price) in enumerate(zip(buyers, prices))
+    ]
+    folder = sources(order_lines=lines, products=[])
+    segments = revenue.customer_kmeans_segments(spark, folder).toPandas().sort_values("buyer_id")
+    points = standardised(segments, RFM_MEASURES)
+    assert len(np.unique(points, axis=0)) > 10_000
+    assert_good_clusters(points, segments.segment)
+    elbow = sorted(rows_of(revenue.customer_kmeans_elbow(spark, folder)))
+    assert elbow == [(k, 12_000, pytest.approx(best_of_ten(points, k), rel=0.1)) for k in range(2, 8)]
 
 
 def test_two_distinct_offers_are_both_standard(spark, sources):
