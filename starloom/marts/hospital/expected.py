@@ -192,3 +192,14 @@ FROM (
 )
 JOIN {_ADMISSION_KEYS} USING (admission_id)
 """
+
+TREATMENT_UTILISATION_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{attribute}' AS attribute, coalesce(trim(CAST({label} AS VARCHAR), ' '), 'Unknown') AS label,
+           '{kind}' AS kind, coalesce(trim(entry.{treatment}, ' '), 'Unknown') AS treatment, count(*) AS event_count,
+           count(DISTINCT admission_id) AS admission_count, count(DISTINCT patient_id) AS patient_count
+    FROM (SELECT *, unnest(treatments) AS entry FROM (SELECT DISTINCT * FROM admissions)) GROUP BY ALL
+    """
+    for attribute, label in (("diagnosis", "diagnosis"), ("doctor", "doctor_id"))
+    for kind, treatment in (("procedure", "procedure_name"), ("medication", "medication"))
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.marts.hospital import checks, readmission_model, views, vitals
+from starloom.marts.hospital import checks, readmission_model, stays, views, vitals
 from starloom.marts.hospital.bundles import encounter_bundles
 from starloom.marts.hospital.tables import HospitalMart
 from starloom.operators.cleaning import plausibility, repair_outliers
@@ -74,6 +74,11 @@ def readmission_by_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     return HospitalMart.over(spark, source_dir).read(views.BY_DIAGNOSIS)
 
 
+def treatment_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how often, in how many stays and for how many patients each treatment is used, by diagnosis and doctor."""
+    return stays.treatment_utilisation(HospitalMart.over(spark, source_dir).stg_admissions)
+
+
 def vital_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the admissions that had any dangerous reading, worst first."""
     return vitals.anomalous_admissions(HospitalMart.over(spark, source_dir).core_vitals)
@@ -89,6 +94,11 @@ def readmission_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return readmission_model.stored_features(HospitalMart.over(spark, source_dir))
 
 
+def readmission_label_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill each admission's missing labels from the training rows, and number one indicator per training label."""
+    return readmission_model.label_encoding(readmission_model.features(HospitalMart.over(spark, source_dir)))
+
+
 def readmission_risk_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the features, train three classifiers, save the best, and store and return every admission's risk."""
     mart = HospitalMart.over(spark, source_dir)

@@ -16,7 +16,10 @@ from starloom.marts.hospital.stays import AGE_BANDS
 from starloom.marts.hospital.tables import HospitalMart
 from starloom.marts.hospital.vitals import EVENTS, PLAUSIBLE_SUMMARIES
 from starloom.ml.classification import BALANCED_WEIGHT, Candidates, Classifier, Experiment, best_classifier, scoreboard
-from starloom.operators.cleaning import blank_outliers
+from starloom.ml.encoding import Features
+from starloom.ml.labels import label_slots, with_label_numbers
+from starloom.ml.splitting import stratified_split
+from starloom.operators.cleaning import blank_outliers, impute_mode
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import top_rows
 from starloom.plans.warehouse import Warehouse
@@ -48,6 +51,7 @@ STAY_FEATURES = (
 )
 NUMERIC_FEATURES = (*CLINICAL_FEATURES, *STAY_FEATURES)
 CATEGORICAL_FEATURES = ("gender", "chronic_conditions", "diagnosis", "specialization", "age_band")
+FEATURES = Features(NUMERIC_FEATURES, ("gender", "specialization", "age_band"), ("chronic_conditions", "diagnosis"))
 # The days since the previous discharge of a patient who has none.
 NO_PREVIOUS_STAY = 999
 
@@ -87,6 +91,16 @@ def features(mart: HospitalMart) -> DataFrame:
     return stays.select("admission_id", "patient_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "readmitted")
 
 
+def label_encoding(stays: DataFrame) -> DataFrame:
+    """Each stay's labels with gaps filled, and each label's indicator number. Only training rows decide either."""
+    labelled = stays.select("admission_id", "readmitted", *CATEGORICAL_FEATURES)
+    split, is_training = stratified_split(labelled, "readmitted", "admission_id"), F.col("data_split") == "train"
+    filled = impute_mode(split, CATEGORICAL_FEATURES, learned_from=split.where(is_training))
+    slots = {name: f"{name}_slot" for name in CATEGORICAL_FEATURES}
+    numbered = with_label_numbers(filled, label_slots(split.where(is_training), CATEGORICAL_FEATURES), slots)
+    return numbered.select("admission_id", "readmitted", "data_split", *slots, *slots.values())
+
+
 def risk_scores(model: Classifier, stays: DataFrame) -> DataFrame:
     """Score stays, with implausible vitals left for the model's own fill values, and say what to do about each."""
     scored = model.score(blank_outliers(stays, PLAUSIBLE_SUMMARIES), "risk_score")
@@ -103,7 +117,7 @@ def train_and_score(stays: DataFrame, warehouse: Warehouse, candidates: Candidat
     """Train the candidates on stays with features, save the best, and replace the risk fact with its scores."""
     spark, repaired = warehouse.spark, blank_outliers(stays, PLAUSIBLE_SUMMARIES)
     warehouse.report("readmission_input_checks", summary_checks(stays))
-    experiment = Experiment(repaired, "admission_id", "readmitted", NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    experiment = Experiment(repaired, "admission_id", "readmitted", FEATURES)
     trials = experiment.compare(candidates)
     winner = best_classifier(trials)
     risks, *_ = together(

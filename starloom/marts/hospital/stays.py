@@ -47,6 +47,32 @@ def treatments(admissions: DataFrame) -> DataFrame:
     return _tidied(flat.withColumn("dosage_mg", extract_number("dosage", DOSAGE)), "procedure_name", "medication")
 
 
+def treatment_utilisation(admissions: DataFrame) -> DataFrame:
+    """Uses of each procedure and medication per diagnosis and per doctor.
+
+    Counting per stay, then per patient, then per group gives the distinct counts without copying a row for each.
+    """
+    groups = F.create_map(F.lit("diagnosis"), tidy_label("diagnosis"), F.lit("doctor"), tidy_label("doctor_id"))
+    procedure, medication = tidy_label("procedure_name"), tidy_label("medication")
+    given = F.create_map(F.lit("procedure"), procedure, F.lit("medication"), medication)
+    doctor, cell = F.col("doctor_id").cast("string"), ["attribute", "label", "kind", "treatment"]
+    return (
+        admissions.select("admission_id", "patient_id", "diagnosis", doctor, F.inline("treatments"))
+        .select("*", F.explode(groups).alias("attribute", "label"))
+        .select("*", F.explode(given).alias("kind", "treatment"))
+        .groupBy(*cell, "patient_id", "admission_id")
+        .count()
+        .groupBy(*cell, "patient_id")
+        .agg(F.sum("count").alias("events"), F.count("*").alias("stays"))
+        .groupBy(*cell)
+        .agg(
+            F.sum("events").alias("event_count"),
+            F.sum("stays").alias("admission_count"),
+            F.count("*").alias("patient_count"),
+        )
+    )
+
+
 def clean_admissions(admissions: DataFrame, vitals: DataFrame) -> DataFrame:
     """Admissions with a repaired discharge and their length.
 

@@ -30,6 +30,11 @@ class HospitalMart(Mart):
         """The repeated rows that cleaning removes."""
         return repeated_rows({name: self.sources[name] for name in self.source_names})
 
+    @table
+    def stg_admissions(self) -> DataFrame:
+        """Each admission once, still holding its list of treatments."""
+        return self.sources.distinct("admissions")
+
     @table
     def core_doctors(self) -> DataFrame:
         """One row per doctor."""
@@ -44,7 +49,7 @@ class HospitalMart(Mart):
     def core_admissions(self) -> DataFrame:
         """One row per stay."""
         self.after("core_doctors", "core_patients")
-        return stays.clean_admissions(self.sources.distinct("admissions"), self.sources["vitals"])
+        return stays.clean_admissions(self.stg_admissions, self.sources["vitals"])
 
     @table
     def core_vitals(self) -> DataFrame:
@@ -56,7 +61,7 @@ class HospitalMart(Mart):
     def core_treatments(self) -> DataFrame:
         """One row per treatment."""
         self.after("core_admissions")
-        return stays.treatments(self.sources.distinct("admissions"))
+        return stays.treatments(self.stg_admissions)
 
     @report
     def clinical_checks(self) -> DataFrame:

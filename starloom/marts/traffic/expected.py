@@ -195,3 +195,18 @@ UNION ALL {_worst("congestion_hotspot", "flow", "location_name", "avg(congestion
 UNION ALL {_worst("riskiest_vehicle", "harm", "vehicle_type", "avg(risk_score)")}
 UNION ALL {_worst("riskiest_weather", "harm", "weather_condition", "avg(risk_score)")}
 """
+
+ACCIDENT_TRAINING_TABLE_SQL = """
+SELECT accident_id, dense_rank() OVER (ORDER BY location_name NULLS LAST) - 1 AS location_code,
+       dense_rank() OVER (ORDER BY weather_condition NULLS LAST) - 1 AS weather_code,
+       dense_rank() OVER (ORDER BY road_condition NULLS LAST) - 1 AS road_code,
+       dense_rank() OVER (ORDER BY vehicle_type NULLS LAST) - 1 AS vehicle_code, hour(date_time) AS accident_hour,
+       IF(accident_hour IN (7, 8, 9, 10, 17, 18, 19, 20), 1, 0) AS is_peak_hour,
+       IF(isodow(date_time) > 5, 1, 0) AS is_weekend, month(date_time) AS accident_month,
+       quarter(date_time) AS accident_quarter, number_of_vehicles,
+       CASE traffic_density WHEN 'Low' THEN 1 WHEN 'Moderate' THEN 2 WHEN 'High' THEN 3 END AS density_level,
+       IF(weather_condition IN ('Fog', 'Snow', 'Storm'), 1, 0) AS adverse_weather,
+       IF(road_condition IN ('Icy', 'Under Construction'), 1, 0) AS hazardous_road,
+       IF(accident_severity IN ('Fatal', 'Severe'), 1, 0) AS is_fatal_or_severe
+FROM (SELECT DISTINCT * FROM accidents)
+"""

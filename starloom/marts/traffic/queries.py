@@ -131,6 +131,11 @@ def traffic_worst_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     return worst_cases(mart.readings, mart.accidents)
 
 
+def accident_training_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every accident's model features as numbers, with label codes that do not depend on the outcome."""
+    return severity_model.training_table(TrafficMart.over(spark, source_dir).accidents)
+
+
 def accident_severity_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train three classifiers for fatal or severe outcomes, score every accident with the best, store the scores."""
     mart = TrafficMart.over(spark, source_dir)

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.bands import Bands
+from starloom.functions.bands import Bands, map_values
 from starloom.functions.dates import is_weekend
 from starloom.functions.numbers import flag
+from starloom.marts.traffic.features import CONGESTION_LEVELS
 from starloom.ml.classification import Candidates, Experiment, best_classifier, class_reports, scoreboard
+from starloom.ml.encoding import Features
+from starloom.ml.labels import label_codes, with_label_numbers
 from starloom.ml.metrics import OUTCOMES
 from starloom.operators.distributions import with_share
 from starloom.operators.joins import overall
@@ -33,6 +36,12 @@ NUMERIC_FEATURES = (
     "hazardous_road",
 )
 CATEGORICAL_FEATURES = ("location_name", "weather_condition", "road_condition", "vehicle_type", "traffic_density")
+CODE_COLUMNS = {
+    "location_name": "location_code",
+    "weather_condition": "weather_code",
+    "road_condition": "road_code",
+    "vehicle_type": "vehicle_code",
+}
 
 FOREST = "Random Forest"
 CANDIDATES = {
@@ -66,11 +75,34 @@ LOCATION_RISK = View(
 )
 
 
-def _experiment(accidents: DataFrame) -> Experiment:
+def _circumstances(accidents: DataFrame) -> DataFrame:
     calendar = {"is_weekend": is_weekend("date_time"), "month": F.month("date_time"), "quarter": F.quarter("date_time")}
     labelled = accidents.withColumns(calendar).withColumnRenamed("is_fatal_or_severe", "actual")
-    rows = labelled.select("accident_id", "actual", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
-    return Experiment(rows, "accident_id", "actual", NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    return labelled.select("accident_id", "actual", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+
+
+def _experiment(accidents: DataFrame) -> Experiment:
+    features = Features(NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    return Experiment(_circumstances(accidents), "accident_id", "actual", features)
+
+
+def training_table(accidents: DataFrame) -> DataFrame:
+    """The 13 features as plain numbers beside the outcome, for tools that take no text."""
+    rows = _circumstances(accidents)
+    return with_label_numbers(rows, label_codes(rows, list(CODE_COLUMNS)), CODE_COLUMNS).select(
+        "accident_id",
+        *CODE_COLUMNS.values(),
+        F.col("hour").alias("accident_hour"),
+        "is_peak_hour",
+        "is_weekend",
+        F.col("month").alias("accident_month"),
+        F.col("quarter").alias("accident_quarter"),
+        "number_of_vehicles",
+        map_values("traffic_density", CONGESTION_LEVELS).alias("density_level"),
+        "adverse_weather",
+        "hazardous_road",
+        F.col("actual").alias("is_fatal_or_severe"),
+    )
 
 
 def score_table(warehouse: Warehouse) -> IncrementalTable:
@@ -100,13 +132,15 @@ def train_and_score(accidents: DataFrame, warehouse: Warehouse, candidates: Cand
 
 
 def compare_models(accidents: DataFrame, warehouse: Warehouse, candidates: Candidates = CANDIDATES) -> DataFrame:
-    """Each candidate's held-out and cross-validated results; the per-class figures are stored as a report."""
+    """Each candidate's held-out and cross-validated results; the figures per class and per fold become reports."""
     spark, experiment = warehouse.spark, _experiment(accidents)
     trials, folds = together(
         spark, lambda: experiment.compare(candidates), lambda: experiment.cross_validate(candidates)
     )
     warehouse.report("severity_class_reports", class_reports(spark, trials))
-    results = scoreboard(spark, trials).join(folds, "model_name")
+    over_folds = [F.avg("f1").alias("cv_f1_mean"), F.stddev_pop("f1").alias("cv_f1_stddev")]
+    validated = warehouse.report("severity_fold_results", folds).groupBy("model_name").agg(*over_folds)
+    results = scoreboard(spark, trials).join(validated, "model_name")
     return results.select(
         "model_name",
         overall(experiment.rows, F.count("*")).alias("total_rows"),

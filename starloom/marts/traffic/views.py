@@ -11,13 +11,11 @@ _HARM = """
     avg(risk_score) AS avg_risk, count_if(accident_severity = 'Fatal') AS fatal_count,
     100 * avg(is_fatal_or_severe) AS fatal_severe_pct
 """
-_TIME_SLOTS = """
-    LATERAL VIEW inline(array(
-        ('hour', hour(date_time)),
-        ('weekday', weekday(date_time) + 1),
-        ('month', year(date_time) * 100 + month(date_time))
-    )) slots AS grain, slot
-"""
+_TIME_SLOTS = {
+    "hour": "hour(date_time)",
+    "weekday": "weekday(date_time) + 1",
+    "month": "year(date_time) * 100 + month(date_time)",
+}
 
 READINGS = View(
     "vw_readings",
@@ -96,33 +94,40 @@ HOTSPOTS = View(
     """,
 )
 
-TIME_PROFILE = View(
-    "vw_time_profile",
-    "Traffic and accidents side by side per hour of the day, weekday (Monday is 1) and month (yyyyMM).",
-    f"""
-    WITH flow AS (SELECT grain, slot, {_FLOW} FROM {{vw_readings}} {_TIME_SLOTS} GROUP BY grain, slot),
-         harm AS (SELECT grain, slot, {_HARM} FROM {{vw_accidents}} {_TIME_SLOTS} GROUP BY grain, slot)
+
+def _time_profile(*grains: str) -> str:
+    """Both facts per slot of each grain. A row is copied once for each grain asked for."""
+    listed = ", ".join(f"('{grain}', {_TIME_SLOTS[grain]})" for grain in grains)
+    slots = f"LATERAL VIEW inline(array({listed})) slots AS grain, slot"
+    return f"""
+    WITH flow AS (SELECT grain, slot, {_FLOW} FROM {{vw_readings}} {slots} GROUP BY grain, slot),
+         harm AS (SELECT grain, slot, {_HARM} FROM {{vw_accidents}} {slots} GROUP BY grain, slot)
     SELECT grain, slot, coalesce(readings, 0) AS readings, avg_vehicles, avg_speed, avg_congestion,
            coalesce(high_readings, 0) AS high_readings, coalesce(accidents, 0) AS accidents,
            coalesce(casualties, 0) AS casualties, coalesce(fatal_count, 0) AS fatal_count,
            coalesce(avg_risk, 0) AS avg_risk
     FROM flow FULL JOIN harm USING (grain, slot)
-    """,
+    """
+
+
+TIME_PROFILE = View(
+    "vw_time_profile",
+    "Traffic and accidents side by side per hour of the day, weekday (Monday is 1) and month (yyyyMM).",
+    _time_profile(*_TIME_SLOTS),
 )
 
 HOURLY_PROFILE = View(
     "vw_hourly_profile",
     "The 24 hours of the day.",
-    "SELECT slot AS hour, * EXCEPT (grain, slot) FROM {vw_time_profile} WHERE grain = 'hour'",
+    f"SELECT slot AS hour, * EXCEPT (grain, slot) FROM ({_time_profile('hour')})",
 )
 
 WEEKDAY_PATTERN = View(
     "vw_weekday_pattern",
     "The seven days of the week.",
-    """
+    f"""
     SELECT slot AS day_of_week, int(slot >= 6) AS is_weekend, * EXCEPT (grain, slot)
-    FROM {vw_time_profile}
-    WHERE grain = 'weekday'
+    FROM ({_time_profile("weekday")})
     """,
 )
 

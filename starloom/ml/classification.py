@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import statistics
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -31,6 +30,7 @@ BALANCED_WEIGHT = "balanced_weight"
 
 _LABEL = "_label"
 _PROBABILITIES = "_probabilities"
+_COUNTS = ", ".join(f"{outcome} bigint" for outcome in OUTCOMES)
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -58,7 +58,7 @@ class Classifier:
         """Features by falling influence: impurity reduction for trees, absolute coefficient for a linear model."""
         model = self.pipeline.stages[-1]
         weights = model.coefficients if isinstance(model, LogisticRegressionModel) else model.featureImportances
-        names = encoding.feature_names(self.pipeline, model.getFeaturesCol())
+        names = encoding.feature_names(self.pipeline)
         ranked = sorted(zip(names, abs(weights.toArray()).tolist(), strict=True), key=lambda pair: (-pair[1], pair[0]))
         rows = [(self.name, rank, *feature) for rank, feature in enumerate(ranked, 1)]
         return small_table(spark, rows, "model_name string, feature_rank int, feature string, importance double")
@@ -115,9 +115,8 @@ def scoreboard(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
         )
         for trial in trials
     ]
-    counts = ", ".join(f"{outcome} bigint" for outcome in OUTCOMES)
     metrics = "accuracy double, precision double, recall double, f1 double, roc_auc double"
-    return small_table(spark, rows, f"model_name string, {counts}, {metrics}, is_best int")
+    return small_table(spark, rows, f"model_name string, {_COUNTS}, {metrics}, is_best int")
 
 
 def class_reports(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
@@ -128,14 +127,14 @@ def class_reports(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
 class Experiment:
     """Labelled rows, split and encoded once for any number of fits. Nothing is learned from held-out rows."""
 
-    def __init__(self, df: DataFrame, key: str, label: str, numeric: Sequence[str], categorical: Sequence[str]):
+    def __init__(self, df: DataFrame, key: str, label: str, features: encoding.Features):
         self.spark = df.sparkSession
         self.rows = stratified_split(df, label, key)
         train = self.rows.where("data_split = 'train'")
         class_sizes, self._encoder = together(
             self.spark,
             lambda: dict(train.groupBy(label).count().collect()),
-            lambda: encoding.fit_encoder(train, numeric, categorical, label),
+            lambda: encoding.fit_encoder(train.drop(label), features),
         )
         self._train_size = sum(class_sizes.values())
         if not self._train_size:
@@ -173,16 +172,14 @@ class Experiment:
         return concurrently(self.spark, run, candidates)
 
     def cross_validate(self, candidates: Candidates) -> DataFrame:
-        """Each candidate's mean and population deviation of F1 over the folds of the training rows."""
+        """Each candidate's counts and `f1` on each `fold` of the training rows, when fitted on the other folds."""
 
-        def f1(run: tuple[str, int]) -> float:
+        def validate(run: tuple[str, int]) -> tuple:
             name, fold = run
             model = self._fit(candidates[name](), F.col("fold") != fold)
             validated = model.transform(self._encoded.where(F.col("fold") == fold))
-            return confusion(validated, F.col(_LABEL), F.col("prediction")).positive.f1
+            result = confusion(validated, F.col(_LABEL), F.col("prediction"))
+            return name, fold, *(getattr(result, outcome) for outcome in OUTCOMES), result.positive.f1
 
-        runs = [(name, fold) for name in candidates for fold in range(FOLDS)]
-        scores = dict(zip(runs, concurrently(self.spark, f1, runs)))
-        by_model = {name: [scores[name, fold] for fold in range(FOLDS)] for name in candidates}
-        rows = [(name, statistics.fmean(values), statistics.pstdev(values)) for name, values in by_model.items()]
-        return small_table(self.spark, rows, "model_name string, cv_f1_mean double, cv_f1_stddev double")
+        rows = concurrently(self.spark, validate, [(name, fold) for name in candidates for fold in range(FOLDS)])
+        return small_table(self.spark, rows, f"model_name string, fold int, {_COUNTS}, f1 double")

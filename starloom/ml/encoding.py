@@ -1,77 +1,99 @@
-"""Preprocessing that is learned from training rows and saved with the model."""
+"""Preprocessing that is learned from training rows, never from their outcomes, and saved with the model."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import (
+    IndexToString,
+    OneHotEncoder,
+    SQLTransformer,
+    StandardScaler,
+    StringIndexerModel,
+    VectorAssembler,
+)
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import UNKNOWN
-from starloom.runtime import together
+from starloom.operators.cleaning import modes
+from starloom.operators.distributions import label_of_highest
+from starloom.runtime import concurrently, together
 
-# Linear models get one indicator per label and unit deviations; trees split on the label codes directly.
+# Both vectors hold the numbers and one indicator per label; for linear models all have unit deviation.
 LINEAR_FEATURES = "linear_features"
 TREE_FEATURES = "tree_features"
-_UNSCALED = "unscaled_features"
-# Free-text columns have an endless tail of one-off labels. Those share one code with the unseen labels.
-VOCABULARY_SIZE = 100
-MIN_LABEL_ROWS = 10
-
-
-def _medians(train: DataFrame, numeric: Sequence[str]) -> list[float]:
-    """The fill values; 0 for a column that is entirely null, on which Spark's `Imputer` would fail."""
-    return list(train.selectExpr(*(f"coalesce(percentile_approx({name}, 0.5), 0)" for name in numeric)).first())
-
-
-def _label_codes(train: DataFrame, categorical: Sequence[str], outcome: str) -> list[StringIndexerModel]:
-    """Code each column's labels by rising outcome rate, so that one cut separates the safe from the risky."""
-    labels = (
-        train.unpivot(outcome, list(categorical), "feature", "label")
-        .where("label <> ''")
-        .groupBy("feature", "label")
-        .agg(F.count("*").alias("rows"), F.avg(outcome).alias("rate"))
-        .where(F.col("rows") >= MIN_LABEL_ROWS)
-        .withColumn("rank", F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("rows"), "label")))
+FREE_TEXT_BUCKETS = 2048
+
+
+@dataclass(frozen=True)
+class Features:
+    """A model's input columns by kind.
+
+    `labels` come from closed lists, and each gets its own indicator however rare it is. `free_text` can take any
+    number of values, which are hashed into `FREE_TEXT_BUCKETS` indicators so that the model's size stays fixed.
+    """
+
+    numbers: Sequence[str]
+    labels: Sequence[str]
+    free_text: Sequence[str] = ()
+
+    @property
+    def texts(self) -> list[str]:
+        """The columns that become indicators."""
+        return [*self.labels, *self.free_text]
+
+
+def _filler(train: DataFrame, features: Features) -> SQLTransformer:
+    """Fill numbers with their median and texts with their mode. Unlike `Imputer`, this accepts all-null columns."""
+    halfway = [f"coalesce(percentile_approx({name}, 0.5), 0)" for name in features.numbers]
+    medians, commonest = together(
+        train.sparkSession, lambda: train.selectExpr(*halfway).first(), lambda: modes(train, features.texts)
     )
-    by_rate = sorted(labels.where(F.col("rank") <= VOCABULARY_SIZE).select("rate", "label", "feature").collect())
+    derived = [f"coalesce({name}, {median}D) AS {name}_filled" for name, median in zip(features.numbers, medians)]
+    for name in features.texts:
+        filled = f"coalesce({name}, string(X'{commonest.get(name, UNKNOWN).encode().hex()}'))"
+        key = f"pmod(xxhash64({filled}), {FREE_TEXT_BUCKETS})" if name in features.free_text else filled
+        # The prefix keeps a key from being empty, which Spark ML refuses as an indicator's name.
+        derived += [f"{filled} AS {name}_filled", f"concat('=', {key}) AS {name}_key"]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(derived)} FROM __THIS__")
 
-    def indexer(name: str) -> StringIndexerModel:
-        vocabulary = [row.label for row in by_rate if row.feature == name] or [UNKNOWN]
-        return StringIndexerModel.from_labels(vocabulary, name, f"{name}_code", handleInvalid="keep")
 
-    return [indexer(name) for name in categorical]
+def _coders(filled: DataFrame, name: str) -> list[Transformer]:
+    """Number a column's keys in sorted order, and record the most frequent text behind each."""
+    counts = filled.groupBy(F.col(f"{name}_key").alias("key"), F.col(f"{name}_filled").alias("text")).count()
+    named = sorted(counts.groupBy("key").agg(label_of_highest("text", F.col("count"))).collect())
+    keys, texts = zip(*named or [("=", UNKNOWN)])
+    return [
+        StringIndexerModel.from_labels(list(keys), f"{name}_key", f"{name}_code", handleInvalid="keep"),
+        IndexToString(inputCol=f"{name}_code", outputCol=f"{name}_meaning", labels=[*texts, UNKNOWN]),
+    ]
 
 
-def fit_encoder(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], outcome: str) -> PipelineModel:
+def fit_encoder(train: DataFrame, features: Features) -> PipelineModel:
     """Learn to turn rows into both feature vectors. Missing values and unseen labels never drop or fail a row."""
-    medians, indexers = together(
-        train.sparkSession, lambda: _medians(train, numeric), lambda: _label_codes(train, categorical, outcome)
-    )
-    filled = {f"{name}_filled": f"coalesce({name}, {median}D)" for name, median in zip(numeric, medians)}
-    # Arithmetic drops the metadata by which trees would treat the codes as unordered.
-    ordered = {f"{name}_ordered": f"{name}_code + 0" for name in categorical}
-    derived = ", ".join(f"{expression} AS {name}" for name, expression in (filled | ordered).items())
-    indicators = [f"{name}_indicators" for name in categorical]
+    filler = _filler(train, features)
+    filled = filler.transform(train)
+    coders = concurrently(train.sparkSession, lambda name: _coders(filled, name), features.texts)
+    numbers = [f"{name}_filled" for name in features.numbers]
+    indicators = [f"{name}_indicators" for name in features.texts]
     stages = [
-        *indexers,
-        SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-        OneHotEncoder(inputCols=[f"{name}_code" for name in categorical], outputCols=indicators),
-        VectorAssembler(inputCols=[*filled, *ordered], outputCol=TREE_FEATURES),
-        VectorAssembler(inputCols=[*filled, *indicators], outputCol=_UNSCALED),
-        StandardScaler(inputCol=_UNSCALED, outputCol=LINEAR_FEATURES),
+        filler,
+        *(stage for pair in coders for stage in pair),
+        OneHotEncoder(inputCols=[f"{name}_code" for name in features.texts], outputCols=indicators),
+        VectorAssembler(inputCols=[*numbers, *indicators], outputCol=TREE_FEATURES),
+        StandardScaler(inputCol=TREE_FEATURES, outputCol=LINEAR_FEATURES),
     ]
     return Pipeline(stages=stages).fit(train)
 
 
-def feature_names(pipeline: PipelineModel, vector: str) -> list[str]:
-    """What each slot of a feature vector means: a column, or `column=label` for an indicator."""
-    labels = {stage.getInputCol(): stage.labels for stage in pipeline.stages if isinstance(stage, StringIndexerModel)}
-    for_trees, for_linear = (stage.getInputCols() for stage in pipeline.stages if isinstance(stage, VectorAssembler))
+def feature_names(pipeline: PipelineModel) -> list[str]:
+    """What each slot of the feature vectors means: a column, or `column=label` for an indicator."""
+    labels = {stage.getInputCol(): stage.getLabels() for stage in pipeline.stages if isinstance(stage, IndexToString)}
     names = []
-    for encoded in for_trees if vector == TREE_FEATURES else for_linear:
+    for encoded in next(stage.getInputCols() for stage in pipeline.stages if isinstance(stage, VectorAssembler)):
         name, _, encoding = encoded.rpartition("_")
-        names += [f"{name}={label}" for label in labels[name]] if encoding == "indicators" else [name]
+        names += [f"{name}={label}" for label in labels[f"{name}_code"][:-1]] if encoding == "indicators" else [name]
     return names

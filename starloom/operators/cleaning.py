@@ -35,9 +35,10 @@ def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return dict(counts.groupBy("name").agg(F.min_by("label", F.struct(-F.col("count"), "label"))).collect())
 
 
-def impute_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill the nulls of text columns with their most frequent label."""
-    return df.withColumns({name: F.coalesce(name, F.lit(label)) for name, label in modes(df, columns).items()})
+def impute_mode(df: DataFrame, columns: Sequence[str], learned_from: DataFrame | None = None) -> DataFrame:
+    """Fill the nulls of text columns with their most frequent label, by default among the same rows."""
+    commonest = modes(df if learned_from is None else learned_from, columns)
+    return df.withColumns({name: F.coalesce(name, F.lit(label)) for name, label in commonest.items()})
 
 
 def impute_mean(df: DataFrame, name: str) -> DataFrame:

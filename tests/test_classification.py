@@ -20,7 +20,8 @@ from starloom.marts.traffic.queries import location_predicted_risk
 from starloom.marts.traffic.tables import TrafficMart
 from starloom.ml import encoding
 from starloom.ml.classification import Classifier, Experiment, Trial, best_classifier
-from starloom.ml.metrics import Evaluation, evaluate
+from starloom.ml.encoding import Features
+from starloom.ml.metrics import OUTCOMES, Evaluation, evaluate
 from starloom.ml.splitting import stratified_split
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
@@ -37,6 +38,17 @@ def all_pairs_auc(actual, score) -> float:
     return (np.sign(score[actual == 1][:, None] - score[actual == 0]).mean() + 1) / 2
 
 
+def assert_folds_add_up(models: pd.DataFrame, warehouse) -> None:
+    """The folds hold each training row once, and their counts give the reported F1 mean and deviation."""
+    all_folds = warehouse.table("severity_fold_results").toPandas()
+    for _, model in models.iterrows():
+        folds = all_folds[all_folds.model_name == model.model_name]
+        assert sorted(folds.fold) == list(range(5))
+        assert folds[list(OUTCOMES)].to_numpy().sum() + model[list(OUTCOMES)].sum() == model.total_rows
+        f1 = folds.eval("2 * true_positives / (2 * true_positives + false_positives + false_negatives)").fillna(0)
+        assert (model.cv_f1_mean, model.cv_f1_stddev) == pytest.approx((f1.mean(), f1.std(ddof=0)))
+
+
 @pytest.fixture
 def planted(frame):
     """The outcome follows `signal` and `kind`; `noise` and `nothing` say nothing. Some values are missing."""
@@ -82,16 +94,27 @@ def test_equal_roc_auc_is_decided_by_f1():
 
 
 def test_the_encoder_fills_from_its_own_rows_and_accepts_unseen_labels(frame):
-    schema = "x int, kind string, outcome int"
-    train = frame(schema, [(1, "risky", 1), (5, "calm", 0), (5, "calm", 0)] * 10 + [(5, "one-off", 1)])
-    encoder = encoding.fit_encoder(train, ["x"], ["kind"], "outcome")
-    encoded = encoder.transform(frame(schema, [(None, "risky", 0), (900, "new", 0), (900, None, 0)])).collect()
-    assert [list(row.tree_features) for row in encoded] == [[5, 1], [900, 2], [900, 2]]
-    assert encoding.feature_names(encoder, encoding.LINEAR_FEATURES) == ["x", "kind=calm", "kind=risky"]
+    schema = "x int, kind string, note string"
+    rows = [(1, "risky", None), (5, "it's calm", "dry"), (5, "it's calm", None)] * 10 + [(5, "", None)]
+    encoder = encoding.fit_encoder(frame(schema, rows), Features(["x"], ["kind"], ["note"]))
+    encoded = encoder.transform(frame(schema, [(None, "risky", None), (9, "new", "new"), (9, None, "dry")]))
+    vectors = [list(row[0].toArray()) for row in encoded.select(encoding.TREE_FEATURES).collect()]
+    assert vectors == [[5, 0, 0, 1, 1], [9, 0, 0, 0, 0], [9, 0, 1, 0, 1]]
+    assert encoding.feature_names(encoder) == ["x", "kind=", "kind=it's calm", "kind=risky", "note=dry"]
+
+
+@pytest.mark.parametrize("features", [Features(["x"], ["kind"]), Features(["x"], [], ["kind"])])
+def test_a_signal_in_the_rarest_of_151_labels_is_learned(spark, frame, features):
+    kinds = [f"common {number % 150}" for number in range(3000)] + ["rarest"] * 8
+    rows = [(key, 0, kind, int(kind == "rarest")) for key, kind in enumerate(kinds)]
+    experiment = Experiment(frame("key int, x int, kind string, outcome int", rows), "key", "outcome", features)
+    for trial in experiment.compare({name: SMALL_MODELS[name] for name in ("Gradient Boosting", "Logistic Regression")}):
+        assert trial.result.roc_auc == 1
+        assert trial.classifier.importances(spark).first().feature == "kind=rarest"
 
 
 def test_every_kind_of_model_finds_a_planted_signal_and_survives_saving(spark, planted, warehouse):
-    experiment = Experiment(planted, "key", "outcome", ["signal", "noise", "nothing"], ["kind"])
+    experiment = Experiment(planted, "key", "outcome", Features(["signal", "noise", "nothing"], ["kind"]))
     for trial in experiment.compare(SMALL_MODELS):
         held_out = trial.classifier.score(experiment.rows, "p").where("data_split = 'test'")
         scores = held_out.toPandas()
@@ -124,6 +147,17 @@ def test_severity_scores_are_stored_once_and_summarised_by_location(spark, sampl
     assert_same_rows(locations.select(*locations.columns[:4], "predicted_pct"), expected)
 
 
+def test_locations_are_rated_and_their_tiers_counted(spark, frame):
+    chances = {"calm": [0.1, 0.5], "fair": [0.2, 0.6], "poor": [0.6, 0.6, 0.8], "worst": [0.71]}
+    rows = [(name, chance) for name, own in chances.items() for chance in own]
+    scores = frame("location_name string, probability double", rows).withColumns(
+        {"risk_tier": severity_model.RISK_TIERS.label("probability"), "actual": F.lit(0), "predicted": F.lit(0)}
+    )
+    rated = spark.sql(severity_model.LOCATION_RISK.sql, accident_scores=scores)
+    expected = [(1, 1, 0, 0, "Safe"), (1, 0, 1, 0, "Caution"), (0, 0, 2, 1, "Dangerous"), (0, 0, 0, 1, "Very Dangerous")]
+    assert_same_rows(rated.select(rated.colRegex("`.*_count`"), "safety_rating"), expected)
+
+
 def test_the_comparison_accounts_for_every_held_out_row(spark, awkward_dir, warehouse):
     accidents = TrafficMart.over(spark, awkward_dir).accidents
     models = severity_model.compare_models(accidents, warehouse, SMALL_MODELS).toPandas()
@@ -131,7 +165,7 @@ def test_the_comparison_accounts_for_every_held_out_row(spark, awkward_dir, ware
     assert ((models.true_positives + models.false_negatives - 0.2 * models.positive_rows).abs() <= 1).all()
     assert set(models.filter(regex="^(true|false)_").sum(axis=1)) == {40}
     assert list(models.roc_auc[models.is_best == 1]) == [models.roc_auc.max()]
-    assert models.cv_f1_mean.between(0, 1).all()
+    assert_folds_add_up(models, warehouse)
     assert warehouse.table("severity_class_reports").count() == 12
 
 
@@ -151,6 +185,19 @@ def test_the_training_table_has_26_features_and_none_from_later_stays(spark, awk
     assert_matches_sql(of_the_stay, stays, awkward_dir)
 
 
+def test_labels_are_filled_and_numbered_from_training_rows_alone(spark, awkward_dir):
+    encoded = hospital.readmission_label_encoding(spark, awkward_dir).toPandas().set_index("admission_id").sort_index()
+    raw = hospital.readmission_features(spark, awkward_dir).toPandas().set_index("admission_id").sort_index()
+    assert raw[list(readmission_model.CATEGORICAL_FEATURES)].isna().any(axis=None)
+    first_slot = 0
+    for name in readmission_model.CATEGORICAL_FEATURES:
+        taught = raw[name][encoded.data_split == "train"].dropna()
+        slots = {label: slot for slot, label in enumerate(sorted(set(taught)), first_slot)}
+        assert encoded[name].equals(raw[name].fillna(taught.mode().min()))
+        assert list(encoded[f"{name}_slot"].fillna(-1)) == [slots.get(label, -1) for label in encoded[name]]
+        first_slot += len(slots)
+
+
 def test_the_worklist_and_the_explanation_come_from_the_saved_model(spark, sample_dir):
     mart = HospitalMart.over(spark, sample_dir)
     linear = {"Logistic Regression": readmission_model.CANDIDATES["Logistic Regression"]}
