@@ -226,7 +226,11 @@ FROM ords WHERE on_time = 0 GROUP BY ALL
 
 DELIVERY_PROGRESS_SQL = f"""{_ORDERS}
 SELECT count(*) FILTER (on_time = 1) AS delivered_orders,
-       count(shipment_number) FILTER (on_time = 0) AS in_transit_orders,
+       count(*) FILTER (shipment_status = 'In Transit') AS in_transit_orders,
+       count(*) FILTER (shipment_status = 'Planned') AS planned_orders,
+       count(*) FILTER (shipment_status = 'Returned') AS returned_orders,
+       count(shipment_number) - delivered_orders - in_transit_orders - planned_orders - returned_orders
+           AS other_status_orders,
        count(*) - count(shipment_number) AS unshipped_orders, coalesce(avg(fulfilment_pct), 0) AS avg_fulfilment_pct
 FROM ords
 """
@@ -250,6 +254,13 @@ SELECT count(*) AS total_orders, (SELECT count(*) FROM lines) AS total_order_lin
 FROM ords
 """
 
+FULFILMENT_LINE_KPIS_SQL = f"""{_ORDERS}
+SELECT (SELECT count(*) FROM matched) AS total_shipment_lines, coalesce(avg(fulfilment_pct), 0) AS avg_fulfilment_pct
+FROM ords
+"""
+
+ALL_KPIS_SQL = f"SELECT * FROM ({FULFILMENT_KPI_SUMMARY_SQL}) POSITIONAL JOIN ({FULFILMENT_LINE_KPIS_SQL})"
+
 _SHIPMENT_CHECKS = check_report(
     {
         "shipment_without_order": "SELECT count(*) FROM firsts ANTI JOIN ords USING (order_number)",

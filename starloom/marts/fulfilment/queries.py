@@ -13,6 +13,8 @@ from starloom.operators.joins import as_lookup_side, drill_across
 from starloom.operators.ordering import top_rows
 from starloom.runtime import checkpoint
 
+LINE_KPIS = ("total_shipment_lines", "avg_fulfilment_pct")
+
 
 def _timed_orders(mart: FulfilmentMart, *columns: str) -> DataFrame:
     """`delivery_analytics` cut to some columns. The orders are derived once, for both the mean and the rows."""
@@ -156,7 +158,7 @@ def delivery_delay_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delivery_progress(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the orders that are delivered, under way and not yet shipped."""
+    """Count the orders that are delivered, in transit, planned, returned, of another status and not yet shipped."""
     return FulfilmentMart.over(spark, source_dir).read(views.DELIVERY_PROGRESS)
 
 
@@ -166,11 +168,18 @@ def monthly_order_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return mart.read(views.MONTHLY_ORDER_TREND, delivery_analytics=_timed_orders(mart, "order_value", "order_status"))
 
 
-def fulfilment_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh and return the one-row table of headline fulfilment figures."""
-    mart = FulfilmentMart.over(spark, source_dir)
-    orders = _timed_orders(
-        mart, "buyer_id", "line_count", "order_value", "shipment_number", "carrier", "on_time", "delivery_days"
-    )
+def _refresh_kpis(mart: FulfilmentMart) -> DataFrame:
+    shipment = ["shipment_number", "carrier", "on_time", "delivery_days"]
+    orders = _timed_orders(mart, "buyer_id", "line_count", "order_value", "fulfilment_pct", *shipment)
     kpis = mart.read(views.KPI_SUMMARY, delivery_analytics=orders, fact_order_lines=mart.sources["order_lines"])
     return mart.outputs().replace("kpi_summary", kpis)
+
+
+def fulfilment_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the one-row table of headline fulfilment figures, and return those on orders and shipments."""
+    return _refresh_kpis(FulfilmentMart.over(spark, source_dir)).drop(*LINE_KPIS)
+
+
+def fulfilment_line_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the headline fulfilment figures, and return the number of shipped lines and the mean fulfilment rate."""
+    return _refresh_kpis(FulfilmentMart.over(spark, source_dir)).select(*LINE_KPIS)

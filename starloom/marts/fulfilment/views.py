@@ -180,10 +180,14 @@ PRODUCT_FULFILMENT = View(
 
 DELIVERY_PROGRESS = View(
     "vw_delivery_progress",
-    "One row: how many orders are delivered, under way and not yet shipped.",
+    "One row that counts every order once, by the status of its first shipment.",
     """
-    SELECT count_if(on_time = 1) AS delivered_orders,
-           count_if(on_time = 0 AND shipment_number IS NOT NULL) AS in_transit_orders,
+    SELECT count_if(shipment_status = 'Delivered') AS delivered_orders,
+           count_if(shipment_status = 'In Transit') AS in_transit_orders,
+           count_if(shipment_status = 'Planned') AS planned_orders,
+           count_if(shipment_status = 'Returned') AS returned_orders,
+           count(shipment_number) - count_if(shipment_status IN ('Delivered', 'In Transit', 'Planned', 'Returned'))
+               AS other_status_orders,
            count_if(shipment_number IS NULL) AS unshipped_orders, coalesce(avg(fulfilment_pct), 0) AS avg_fulfilment_pct
     FROM {delivery_analytics}
     """,
@@ -201,7 +205,9 @@ KPI_SUMMARY = View(
            count(shipment_number) AS total_shipments, count(DISTINCT carrier) AS total_carriers,
            coalesce(try_divide(100d * sum(on_time), count(shipment_number)), 0) AS on_time_pct,
            coalesce(try_divide(sum(delivery_days), count(shipment_number)), 0) AS avg_delivery_days,
-           coalesce(avg(processing_days), 0) AS avg_processing_days, coalesce(avg(cycle_days), 0) AS avg_cycle_days
+           coalesce(avg(processing_days), 0) AS avg_processing_days, coalesce(avg(cycle_days), 0) AS avg_cycle_days,
+           (SELECT count(*) FROM {fact_shipment_lines}) AS total_shipment_lines,
+           coalesce(avg(fulfilment_pct), 0) AS avg_fulfilment_pct
     FROM {delivery_analytics}
     """,
 )
