@@ -147,7 +147,7 @@ _EXITS = "count(*) AS leavers, avg(exit_score) AS avg_exit_score, avg(job_tenure
 EXIT_SCORE_ANALYSIS_SQL = f"""{STAFF},
 gone AS (
     SELECT *, CASE WHEN exit_score > 3 THEN 'Low Dissatisfaction' WHEN exit_score = 3 THEN 'Moderate Dissatisfaction'
-                   WHEN exit_score < 3 THEN 'High Dissatisfaction' ELSE 'N/A (Still Employed)'
+                   WHEN exit_score < 3 THEN 'High Dissatisfaction' ELSE 'No Exit Interview'
               END AS exit_score_category
     FROM staff WHERE status = 'Left'
 )

@@ -69,7 +69,8 @@ def with_features(employees: DataFrame, review_year: int = REVIEW_YEAR) -> DataF
     )
     score = F.col("exit_score")
     exit_categories = [
-        (score.isNull(), "N/A (Still Employed)"),
+        (score.isNull() & (F.col("attrition_flag") == 0), "N/A (Still Employed)"),
+        (score.isNull(), "No Exit Interview"),
         (score <= 2, "High Dissatisfaction"),
         (score == 3, "Moderate Dissatisfaction"),
     ]
