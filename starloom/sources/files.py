@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.operators.columns import conform, normalize_columns, normalize_names
@@ -22,6 +27,8 @@ CSV_DIALECT = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# Quoted titles may hold line breaks; a header must end within this many lines.
+HEADER_LINES = 100
 
 
 def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
@@ -37,20 +44,36 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
 def read_untidy_csv(
     spark: SparkSession, folder: str, schema: str, aliases: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Read another system's CSV files, which share one header, into the declared schema.
+    """Read another system's CSV files into the declared schema, each by its own header and line ending.
 
     Columns are matched by their normalised header or an alias, so order, case and spaces do not matter.
-    Unreadable values and columns that the files lack become null.
+    Unreadable values and columns that a file lacks become null.
     """
+    groups = [conform(_read_as_text(spark, paths), schema, aliases) for paths in _files_by_header(spark, folder)]
+    return reduce(DataFrame.union, groups) if groups else spark.createDataFrame([], schema)
+
+
+def _files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
+    """The paths of the files that are not empty, grouped by their first line with its carriage return, if any."""
+    lines = spark.read.text(folder, lineSep="\n").where(r"_metadata.file_block_start = 0 AND value RLIKE '\\S'")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("number"))
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "number").alias("line"))
+    # A header that goes on inside quotes cannot be compared by its first line, so its file is read alone.
+    unfinished = F.when(F.regexp_count("line", F.lit('"')) % 2 == 1, F.col("file_path"))
+    groups = headers.groupBy("line", unfinished).agg(F.collect_list("file_path").alias("urls")).collect()
+    return [[re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(url)) for url in group.urls] for group in groups]
+
+
+def _read_as_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read files that share a header, with its normalised titles as text columns."""
     options = {**CSV_DIALECT, "multiLine": "true"}
-    header = spark.read.options(**{**options, "header": "false"}).csv(folder).first()
-    if header is None:
-        return spark.createDataFrame([], schema)
-    titles = [title or "" for title in header]
-    if titles[-1].endswith("\r"):
+    opening = [row.value for row in spark.read.text(paths[0], lineSep="\n").take(HEADER_LINES)]
+    parser = csv.reader(f"{line}\n" for line in opening)
+    titles = next(filter(None, parser))
+    if opening[parser.line_num - 1].endswith("\r"):
         del options["lineSep"]
     as_text = StructType([StructField(name, StringType()) for name in normalize_names(titles)])
-    return conform(spark.read.options(**options).schema(as_text).csv(folder), schema, aliases)
+    return spark.read.options(**options).schema(as_text).csv(paths)
 
 
 def read_json_documents(spark: SparkSession, folder: str, schema: str) -> DataFrame:

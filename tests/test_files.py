@@ -69,6 +69,20 @@ def test_staff_files(warehouse, tmp_path, line_end):
     assert_same_rows(feeds.load_employee_files(str(tmp_path), warehouse), expected)
 
 
+def test_each_staff_file_is_read_by_its_own_header_and_line_ending(warehouse, tmp_path):
+    files = {
+        "a.csv": "Employee_ID,Age,Job_Tenure,Job Role\n1,50,5,Analyst\n",
+        "b [late] 100%.csv": "Employee_ID,Job_Tenure,Age,Job Role\n2,5,50,Analyst\n",
+        "c.csv": "Employee_ID,Age,Job_Tenure,Job Role\r\n3,50,5,Analyst\r\n",
+        "d.csv": "\ufeffEmployee_ID,Age,Job_Tenure,Job Role\n4,50,5,Analyst\n",
+        "empty.csv": "",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content, newline="")
+    staff = feeds.load_employee_files(str(tmp_path), warehouse).select("employee_id", "age", "job_tenure", "job_role")
+    assert_same_rows(staff, [(number, 50, 5, "Analyst") for number in (1, 2, 3, 4)])
+
+
 def test_customer_documents(warehouse, tmp_path):
     records = [
         {"CustomerID": 1, "ExtractDate": "2015-02-01", "FirstName": "Later", "Region": "Alpha"},
