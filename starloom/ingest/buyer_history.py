@@ -8,50 +8,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.operators.columns import no_rows
 from starloom.operators.dedup import drop_copies
-from starloom.operators.versioning import merge_versions
-from starloom.plans.increments import IncrementalTable
+from starloom.operators.versioning import version_changes
+from starloom.plans.increments import LOAD_COLUMN, IncrementalTable
+from starloom.plans.view import View
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.schemas import SCHEMAS
 
 VERSION_COLUMNS = "buyer_sk bigint, effective_date date, end_date date, is_current int, row_version int"
 
+HISTORY = View(
+    "dim_buyer_history",
+    "Every version of every buyer: the closed ones, and those opened and not closed since.",
+    f"""
+    WITH changes AS (SELECT * EXCEPT ({LOAD_COLUMN}) FROM {{buyer_version_changes}}),
+    closed AS (SELECT * FROM changes WHERE is_current = 0)
+    SELECT * FROM closed
+    UNION ALL
+    SELECT * FROM changes ANTI JOIN closed ON closed.buyer_sk = changes.buyer_sk WHERE is_current = 1
+    """,
+)
 
-def _as_number(day: datetime.date) -> int:
-    return int(day.strftime("%Y%m%d"))
+
+class LateExtract(ValueError):
+    """An extract arrived after a newer one was merged. Slotting it in would change keys that facts already hold."""
 
 
 class BuyerHistory:
-    """Each merge writes a new snapshot, numbered by its extract date, and leaves the one it read untouched.
+    """Each merge appends the versions it opens and closes as one load, numbered by its extract date.
 
-    A stop therefore loses nothing, and the latest snapshot's number tells which extracts are already in.
+    Nothing stored is ever rewritten, so a stop loses nothing, and the loads tell which extracts are already in.
     """
 
     def __init__(self, warehouse: Warehouse):
         fields = StructType.fromDDL(f"{SCHEMAS['buyers']}, {VERSION_COLUMNS}")
+        schema = StructType([field for field in fields if field.name != "extract_date"])
         self.warehouse = warehouse
-        self.schema = StructType([field for field in fields if field.name != "extract_date"])
-        self.snapshots = IncrementalTable(warehouse, "buyer_history_snapshots", self.schema)
+        self.changes = IncrementalTable(warehouse, "buyer_version_changes", schema)
 
     def rows(self) -> DataFrame:
         """Every version of every buyer."""
-        latest = self.snapshots.last_load()
-        return self.snapshots.rows_of(latest) if latest else no_rows(self.warehouse.spark, self.schema)
+        committed = self.changes.rows().withColumn(LOAD_COLUMN, F.lit(None))
+        return self.warehouse.spark.sql(HISTORY.sql, buyer_version_changes=committed)
 
     def merge(self, extract: DataFrame, extract_date: datetime.date) -> None:
-        """Apply one extract. One that is not newer than the last one merged changes nothing."""
-        if _as_number(extract_date) <= self.snapshots.last_load():
+        """Apply one extract. One that is in already changes nothing; one that was skipped raises `LateExtract`."""
+        number = int(extract_date.strftime("%Y%m%d"))
+        if self.changes.has_load(number):
             return
+        if number < self.changes.last_load():
+            raise LateExtract(
+                f"The extract of {extract_date} is older than the last one merged. "
+                "Merge all extracts into a new warehouse to include it."
+            )
         records = drop_copies(extract.drop("extract_date"), ["buyer_id"])
-        first_effective = F.col("first_purchase_date")
-        merged = merge_versions(self.rows(), records, "buyer_id", "buyer_sk", extract_date, first_effective)
-        self.snapshots.write(_as_number(extract_date), merged)
+        current, first_effective = self.rows().where("is_current = 1"), F.col("first_purchase_date")
+        changes = version_changes(current, records, "buyer_id", "buyer_sk", extract_date, first_effective)
+        self.changes.write(number, changes)
 
     def merge_all(self, buyers: DataFrame) -> DataFrame:
-        """Apply a table of extracts in date order, point `dim_buyer_history` at the result, and return it."""
+        """Apply a table of extracts in date order, publish the result as `dim_buyer_history`, and return it."""
         for (extract_date,) in sorted(buyers.select("extract_date").distinct().collect()):
             self.merge(buyers.where(F.col("extract_date") == extract_date), extract_date)
-        if latest := self.snapshots.last_load():
-            self.warehouse.register("dim_buyer_history", self.snapshots.folder(latest))
+        if self.changes.last_load():
+            self.changes.register()
+            self.warehouse.publish(HISTORY)
         return self.rows()

@@ -24,37 +24,30 @@ def as_current_version(members: DataFrame, effective: Column, version: Column |
     )
 
 
-def merge_versions(
-    history: DataFrame,
+def version_changes(
+    current: DataFrame,
     extract: DataFrame,
     natural_key: str,
     surrogate_key: str,
     as_of: datetime.date,
     first_effective: Column,
 ) -> DataFrame:
-    """The history after applying an extract that has one row per member.
+    """The rows that an extract with one row per member opens, and the `current` rows that it closes.
 
     A member changes when any column of the extract differs from its current row, null being equal to null.
     Members absent from the extract stay as they are. A new member is effective from `first_effective` (else
     `as_of`), a change from `as_of`. New rows take the next surrogate keys; given keys never change.
     """
     attributes = F.struct(*(name for name in extract.columns if name != natural_key))
-    current = history.where("is_current = 1").select(natural_key, "row_version", attributes.alias("_known"))
-    changed = extract.join(current, natural_key, "left").where(~attributes.eqNullSafe(F.col("_known")))
+    known = current.select(natural_key, "row_version", attributes.alias("_known"))
+    changed = extract.join(known, natural_key, "left").where(~attributes.eqNullSafe(F.col("_known")))
     is_new = F.col("row_version").isNull()
     opened = as_current_version(
         changed.drop("_known"),
         effective=F.coalesce(F.when(is_new, first_effective), F.lit(as_of)),
         version=F.coalesce("row_version", F.lit(0)) + 1,
     )
-    last_key = history.agg(F.max(surrogate_key)).first()[0] or 0
+    last_key = current.agg(F.max(surrogate_key)).first()[0] or 0
     opened = number_rows(opened, [natural_key], surrogate_key, last_key + 1)
-
-    replaced = opened.select(natural_key, (F.col("row_version") - 1).alias("row_version"), F.lit(as_of).alias("_end"))
-    closed = history.join(replaced, [natural_key, "row_version"], "left").withColumns(
-        {
-            "end_date": F.coalesce("_end", "end_date"),
-            "is_current": F.when(F.col("_end").isNull(), F.col("is_current")).otherwise(0),
-        }
-    )
-    return closed.select(*history.columns).unionByName(opened)
+    replaced = current.join(opened, natural_key, "left_semi")
+    return replaced.withColumns({"end_date": F.lit(as_of), "is_current": F.lit(0)}).unionByName(opened)

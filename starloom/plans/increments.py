@@ -33,11 +33,15 @@ class IncrementalTable:
         """Where a load's rows lie."""
         return self.warehouse.path(f"{self.name}/{LOAD_COLUMN}={number}")
 
+    def has_load(self, number: int) -> bool:
+        """Whether that load was committed."""
+        return filesystem.is_committed(self.spark, self.folder(number))
+
     def last_load(self) -> int:
         """The number of the latest committed load; 0 before the first."""
         names = filesystem.names_in_folder(self.spark, self.warehouse.path(self.name))
         numbers = sorted((int(name.partition("=")[2]) for name in names if name.startswith(LOAD_COLUMN)), reverse=True)
-        return next((number for number in numbers if filesystem.is_committed(self.spark, self.folder(number))), 0)
+        return next(filter(self.has_load, numbers), 0)
 
     def rows(self, through: int | None = None) -> DataFrame:
         """The rows of all loads up to the given one, by default the latest committed."""

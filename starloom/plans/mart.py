@@ -137,11 +137,16 @@ class Mart:
         """Retype a column of a stored table; see `Warehouse.rewrite_column`."""
         self._built[name] = self.warehouse.rewrite_column(name, column, value, data_type)
 
-    def publish(self) -> None:
-        """Create or replace the views in the catalog, over the stored tables."""
-        self.build(sorted({name for view in self.views.values() for name in view.inputs} - set(self.views)))
+    def publish(self, wanted: Sequence[View] | None = None) -> None:
+        """Create or replace views in the catalog, by default all, with the views and stored tables below them."""
+        needed = set(self.views) if wanted is None else {view.name for view in wanted}
+        for view in reversed(self.views.values()):
+            if view.name in needed:
+                needed |= view.inputs
+        self.build(sorted(needed - set(self.views)))
         for view in self.views.values():
-            self.warehouse.publish(view)
+            if view.name in needed:
+                self.warehouse.publish(view)
 
     def store_reports(self, views: Sequence[View]) -> None:
         """Run published views and keep their answers as reports, named like the view without its prefix."""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,17 +65,29 @@ class Warehouse:
         """Whether the table was written completely, by this session or an earlier one."""
         return filesystem.is_committed(self.spark, self.path(name))
 
+    def is_newer(self, name: str, than: Iterable[str]) -> bool:
+        """Whether the table is complete and was written after all the others."""
+
+        def written(table: str) -> int:
+            return filesystem.version(self.spark, f"{self.path(table)}/{filesystem.COMMIT_MARKER}")[1]
+
+        return self.has(name) and written(name) > max(map(written, than))
+
     def table(self, name: str) -> DataFrame:
         """A stored table or view. Files left by a session whose catalog is gone are registered again."""
         if not self.spark.catalog.tableExists(self.qualified(name)):
             self.register(name)
         return self.spark.table(self.qualified(name))
 
-    def register(
-        self, name: str, folder: str | None = None, schema: StructType | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Show SQL the Parquet files now in a folder, by default the table's own, inferring what is not given."""
-        table, folder = self.qualified(name), folder or self.path(name)
+    def refreshed(self, name: str) -> DataFrame:
+        """A table with the files that other sessions have added since this one last read it."""
+        if self.spark.catalog.tableExists(self.qualified(name)):
+            self.spark.catalog.refreshTable(self.qualified(name))
+        return self.table(name)
+
+    def register(self, name: str, schema: StructType | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Show SQL all Parquet files now in the table's folder, inferring what is not given."""
+        table, folder = self.qualified(name), self.path(name)
         columns = f"({schema.toNullable().toDDL()})" if schema else ""
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         definition = f"{table} {columns} USING parquet {partitions} LOCATION {{folder}}"
@@ -83,6 +96,17 @@ class Warehouse:
         if partition_by or self._partition_columns(name):
             self.spark.catalog.recoverPartitions(table)
 
+    def register_partitions(
+        self, name: str, schema: StructType, partition_by: Sequence[str], written: Iterable[Sequence[int | date]]
+    ) -> None:
+        """Show SQL newly written partitions. The others are listed only if the catalog does not know the table."""
+        specs = [", ".join(f"{key} = '{value}'" for key, value in zip(partition_by, values)) for values in written]
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            self.register(name, schema, partition_by)
+        elif specs:
+            partitions = " ".join(f"PARTITION ({spec})" for spec in specs)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {partitions}")
+
     def _partition_columns(self, name: str) -> list[str]:
         return [column.name for column in self.spark.catalog.listColumns(self.qualified(name)) if column.isPartition]
 
@@ -131,12 +155,13 @@ class Warehouse:
         texts.write.mode("overwrite").text(folder)
         return folder
 
-    def overview(self, names: Iterable[str]) -> DataFrame:
-        """The named tables and views with their kind and row count."""
+    def overview(self, names: Iterable[str], known_sizes: Mapping[str, int] | None = None) -> DataFrame:
+        """The named tables and views with their kind and row count. Those of a known size are not counted again."""
         views = {row.viewName for row in self.spark.sql(f"SHOW VIEWS IN `{self.database}`").collect()}
 
         def describe(name: str) -> tuple[str, str, int]:
-            return name, "view" if name in views else "table", self.table(name).count()
+            size = known_sizes[name] if name in (known_sizes or ()) else self.table(name).count()
+            return name, "view" if name in views else "table", size
 
         described = concurrently(self.spark, describe, names)
         return small_table(self.spark, described, "object_name string, object_type string, row_count bigint")

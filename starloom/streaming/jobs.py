@@ -14,10 +14,10 @@ from starloom.functions.numbers import ratio, total
 from starloom.marts.hospital.vitals import parse_readings
 from starloom.marts.revenue.sales import valued_sales
 from starloom.operators.dedup import drop_copies
-from starloom.plans.increments import LOAD_COLUMN, IncrementalTable
+from starloom.plans.increments import LOAD_COLUMN
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.schemas import SCHEMAS
-from starloom.streaming.sinks import PERIOD_COLUMN, RunningTotals, append_first_sightings
+from starloom.streaming.sinks import PERIOD_COLUMN, RANGE_COLUMN, FirstSightings, RunningTotals
 
 
 class StreamJob(ABC):
@@ -37,8 +37,7 @@ class StreamJob(ABC):
 
     def rows(self) -> DataFrame:
         """The table as it stands. Batches are written by another session, so this one's file listing is stale."""
-        self.warehouse.register(self.table)
-        return self.warehouse.table(self.table).drop(LOAD_COLUMN, PERIOD_COLUMN)
+        return self.warehouse.refreshed(self.table).drop(LOAD_COLUMN, PERIOD_COLUMN, RANGE_COLUMN)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream with a trigger such as `processingTime="1 minute"`."""
@@ -92,9 +91,7 @@ class VitalTriage(StreamJob):
         readings = parse_readings(drop_copies(batch, ["vital_id"])).select(
             "vital_id", "admission_id", "recorded_time", "systolic_bp", "diastolic_bp", "anomaly_flag", "triage"
         )
-        stored = IncrementalTable(self.warehouse, self.table, readings.schema)
-        append_first_sightings(stored, readings, batch.select("vital_id"), batch_id)
-        stored.register()
+        FirstSightings(self.warehouse, self.table, "vital_id").add(readings, batch, batch_id)
 
 
 class DailyRevenue(StreamJob):
@@ -107,8 +104,7 @@ class DailyRevenue(StreamJob):
         """Record the sales that have not been seen before, and add them to their days."""
         sales = valued_sales(batch.dropna(subset="order_time"))
         sales = sales.select("sale_id", "store_id", "sale_date", "quantity", "discount", "net")
-        counted = IncrementalTable(self.warehouse, "counted_sales", sales.schema)
-        unseen = append_first_sightings(counted, sales, batch.select("sale_id"), batch_id)
+        unseen = FirstSightings(self.warehouse, "counted_sales", "sale_id").add(sales, batch, batch_id)
         days = unseen.groupBy("store_id", "sale_date").agg(
             F.count("*").alias("sale_count"),
             total("quantity").alias("units"),

@@ -2,38 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starloom.functions.dates import period_start
-from starloom.plans.increments import IncrementalTable
+from starloom.operators.columns import no_rows
+from starloom.plans.increments import LOAD_COLUMN
 from starloom.plans.warehouse import Warehouse
 from starloom.runtime import checkpoint
 from starloom.sources import filesystem
 
 PERIOD_COLUMN = "period"
+RANGE_COLUMN = "id_range"
+IDS_PER_RANGE = 1 << 20
+# Range numbers wrap around here, which bounds the folders that even scattered ids can make a batch touch.
+RANGES = 1 << 14
 
 
-def append_first_sightings(
-    table: IncrementalTable, rows: DataFrame, batch_keys: DataFrame, batch_id: int
-) -> DataFrame:
-    """Store and return those rows (one per key) whose key no earlier batch had. `batch_keys` is the raw key column.
+def _read_partitions(spark: SparkSession, folder: str, schema: StructType, column: str, values: Iterable) -> DataFrame:
+    """The stored rows with some values of the first partition column. No other partition's files are listed."""
+    names = {f"{column}={value}" for value in values} & set(filesystem.names_in_folder(spark, folder))
+    if not names:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/{name}" for name in names))
 
-    Keys rise with arrival, so the batch's key range lets Parquet skip older files. What is left is first narrowed
-    to the batch's keys, which Spark does without a shuffle whenever the batch is small enough to broadcast.
+
+class FirstSightings:
+    """A table that holds each id once, partitioned by range of ids and then by the batch that brought them.
+
+    Ids rise with arrival, so a batch reads the few newest ranges, and one more for each late row at most.
     """
-    (key,) = batch_keys.columns
-    lowest, highest = batch_keys.agg(F.min(key), F.max(key)).first()
-    earlier = table.rows(through=batch_id).where(F.col(key).between(lowest, highest))
-    return table.write(batch_id + 1, rows.join(earlier.join(batch_keys.distinct(), key, "left_semi"), key, "left_anti"))
+
+    def __init__(self, warehouse: Warehouse, name: str, key: str):
+        self.warehouse = warehouse
+        self.name = name
+        self.key = key
+
+    def add(self, rows: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return those `rows`, one per id and derived from the raw `batch`, that no earlier batch had."""
+        spark, folder, layout = self.warehouse.spark, self.warehouse.path(self.name), [RANGE_COLUMN, LOAD_COLUMN]
+        id_range = F.pmod(F.call_function("div", F.col(self.key), F.lit(IDS_PER_RANGE)), F.lit(RANGES)).cast("int")
+        touched = [number for (number,) in batch.select(id_range).distinct().collect()]
+        placed = rows.withColumns({RANGE_COLUMN: id_range, LOAD_COLUMN: F.lit(batch_id)})
+
+        def stored() -> DataFrame:
+            return _read_partitions(spark, folder, placed.schema, RANGE_COLUMN, touched)
+
+        # Narrowing the stored ids to the batch's needs no shuffle whenever the batch is small enough to broadcast.
+        earlier = stored().where(F.col(LOAD_COLUMN) < batch_id).join(batch.select(self.key), self.key, "left_semi")
+        unseen = placed.join(earlier, self.key, "left_anti")
+        unseen.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", layout)
+        written = [
+            (number, batch_id)
+            for number in touched
+            if filesystem.exists(spark, f"{folder}/{RANGE_COLUMN}={number}/{LOAD_COLUMN}={batch_id}")
+        ]
+        self.warehouse.register_partitions(self.name, placed.schema, layout, written)
+        return stored().where(F.col(LOAD_COLUMN) == batch_id).select(*rows.columns)
 
 
 class RunningTotals:
-    """A table with one row per key, partitioned by period, into which partial aggregates are merged.
+    """A table with one row per key, partitioned by day, into which partial aggregates are merged.
 
-    Only the periods a batch touches are rewritten. Their new contents are first committed to a staging folder
+    Only the days a batch touches are rewritten. Their new contents are first committed to a staging folder
     under the batch's id and then copied over the table, so a replay finds them there and only repeats the copy.
     """
 
@@ -44,7 +78,6 @@ class RunningTotals:
         key: Sequence[str],
         moment: str,
         combine: Mapping[str, Callable[[str], Column]],
-        grain: str = "month",
     ):
         self.warehouse = warehouse
         self.spark = warehouse.spark
@@ -52,29 +85,29 @@ class RunningTotals:
         self.key = key
         self.moment = moment
         self.combine = combine
-        self.grain = grain
         self._folder = warehouse.path(name)
         self._staging = warehouse.path(f"_staging/{name}")
 
     def add(self, partial: DataFrame, batch_id: int) -> None:
         """Merge a batch's aggregates into the table."""
-        partial = partial.withColumn(PERIOD_COLUMN, period_start(self.moment, self.grain))
+        partial = partial.withColumn(PERIOD_COLUMN, F.col(self.moment).cast("date"))
         if not self._is_staged(batch_id):
             merged = self._merged(checkpoint(partial)).withColumn("batch_id", F.lit(batch_id))
             merged.write.option("partitionOverwriteMode", "static").parquet(self._staging, "overwrite", "batch_id")
         staged = self.spark.read.schema(partial.schema).parquet(self._staging).select(*partial.columns)
         in_order = staged.repartitionByRange(self.spark.sparkContext.defaultParallelism, PERIOD_COLUMN, *self.key)
         in_order.write.option("partitionOverwriteMode", "dynamic").parquet(self._folder, "overwrite", PERIOD_COLUMN)
-        self.warehouse.register(self.name, schema=partial.schema, partition_by=[PERIOD_COLUMN])
+        self.warehouse.register_partitions(self.name, partial.schema, [PERIOD_COLUMN], zip(_days_in(staged)))
 
     def _is_staged(self, batch_id: int) -> bool:
         is_this_batch = filesystem.exists(self.spark, f"{self._staging}/batch_id={batch_id}")
         return is_this_batch and filesystem.is_committed(self.spark, self._staging)
 
     def _merged(self, partial: DataFrame) -> DataFrame:
-        if not filesystem.exists(self.spark, self._folder):
-            return partial
-        touched = [period for (period,) in partial.select(PERIOD_COLUMN).distinct().collect()]
-        stored = self.spark.read.schema(partial.schema).parquet(self._folder).where(F.col(PERIOD_COLUMN).isin(touched))
+        stored = _read_partitions(self.spark, self._folder, partial.schema, PERIOD_COLUMN, _days_in(partial))
         combined = (merge(name).cast(partial.schema[name].dataType).alias(name) for name, merge in self.combine.items())
         return stored.unionByName(partial).groupBy(*self.key, PERIOD_COLUMN).agg(*combined)
+
+
+def _days_in(rows: DataFrame) -> list[date]:
+    return [day for (day,) in rows.select(PERIOD_COLUMN).distinct().collect()]

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import itertools
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from starloom.ingest.accidents import AccidentStore
-from starloom.ingest.buyer_history import BuyerHistory
+from starloom.ingest.buyer_history import BuyerHistory, LateExtract
 from starloom.operators.versioning import OPEN_END
 from starloom.plans.increments import IncrementalTable
 from starloom.sources.tables import Sources
 from starloom.streaming.jobs import DailyRevenue, SensorHourly, VitalTriage
+from starloom.streaming.sinks import IDS_PER_RANGE
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -26,6 +28,10 @@ def stop(*_):
     raise Stopped
 
 
+def data_files(warehouse, table: str) -> set[Path]:
+    return set(Path(warehouse.path(table).removeprefix("file:")).rglob("*.parquet"))
+
+
 def test_a_load_that_never_committed_is_ignored_and_overwritten(frame, warehouse):
     first, second = frame("id int", [(1,), (1,)]), frame("id int", [(1,), (2,), (3,)])
     table = IncrementalTable(warehouse, "ids", first.schema)
@@ -63,7 +69,10 @@ def test_buyer_history_resumes_and_ignores_replays(spark, sources, warehouse):
     buyers = Sources(spark, sources(buyers=rows))["buyers"]
     BuyerHistory(warehouse).merge_all(buyers.where(buyers.extract_date < march))
     assert warehouse.table("dim_buyer_history").count() == 3
+    written = data_files(warehouse, "buyer_version_changes")
     BuyerHistory(warehouse).merge_all(buyers)
+    added = data_files(warehouse, "buyer_version_changes") ^ written
+    assert sorted(key for file in added for key in pq.read_table(file)["buyer_sk"].to_pylist()) == [3, 4]
     BuyerHistory(warehouse).merge_all(buyers)
 
     versions = ["buyer_sk", "buyer_id", "row_version", "city", "effective_date", "end_date", "is_current"]
@@ -76,6 +85,31 @@ def test_buyer_history_resumes_and_ignores_replays(spark, sources, warehouse):
     assert_same_rows(warehouse.table("dim_buyer_history").select(versions), expected)
 
 
+def test_an_extract_that_was_skipped_is_refused_and_not_dropped(spark, sources, warehouse):
+    rows = [{"buyer_id": month, "extract_date": date(2015, month, 1)} for month in (1, 2)]
+    buyers, history = Sources(spark, sources(buyers=rows))["buyers"], BuyerHistory(warehouse)
+    history.merge_all(buyers.where("buyer_id = 2"))
+    with pytest.raises(LateExtract, match="2015-01-01"):
+        history.merge_all(buyers)
+    assert history.rows().count() == 1
+
+
+def test_a_late_sale_reads_one_range_of_ids_and_rewrites_one_day(spark, sources, warehouse, tmp_path):
+    sale = {"buyer_id": 1, "quantity": 1, "unit_price": Decimal(5), "sales_amount": Decimal(5)}
+    ids_and_days = [(1, 1), (IDS_PER_RANGE, 2), (2 * IDS_PER_RANGE, 3), (2, 1)]
+    rows = [sale | {"sale_id": sale_id, "order_time": datetime(2024, 1, day)} for sale_id, day in ids_and_days]
+    lines, job = Sources(spark, sources(order_lines=rows))["order_lines"], DailyRevenue(str(tmp_path), warehouse)
+    job.apply(lines.where("sale_id <> 2"), 0)
+    before = data_files(warehouse, job.table)
+    for file in data_files(warehouse, "counted_sales"):
+        if "id_range=0" not in file.parts:
+            file.write_text("Spoilt for the test: reading this range would fail.")
+
+    job.apply(lines.where("sale_id <= 2"), 1)
+    assert {file.parent.name for file in data_files(warehouse, job.table) ^ before} == {"period=2024-01-01"}
+    assert_same_rows(job.rows().selectExpr("day(sale_date)", "sale_count"), [(1, 2), (2, 1), (3, 1)])
+
+
 @pytest.mark.parametrize("job", [SensorHourly, VitalTriage, DailyRevenue])
 def test_batches_stops_and_restarts_do_not_change_a_stream(spark, awkward_dir, warehouse, tmp_path, job):
     whole = job(str(tmp_path), warehouse.for_increments(spark, "whole"))
