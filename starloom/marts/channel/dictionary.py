@@ -89,6 +89,7 @@ DERIVED_COLUMNS = {
     "f_score": "Frequency quartile, from 1 to 4 for the most frequent",
     "m_score": "Spend quartile, from 1 to 4 for the highest",
     "segment": "Lost, At Risk, Potential Loyalist, Loyal or Champions, by the sum of the three scores",
+    "rfm_score": "The sum of the recency, frequency and spend scores, from 3 to 12",
     "rfm_segment": "The customer's recency-frequency-spend segment; null without internet sales",
     "recommended_action": "What marketing should do about the segment",
     "avg_unit_price": "The mean unit price; a product without internet sales has the median of the others",
@@ -102,6 +103,8 @@ DERIVED_COLUMNS = {
     "product_count": "Distinct products sold",
     "total_revenue": "Revenue over both channels",
     "combined_revenue": "A year's revenue over both channels",
+    "category_revenue": "Internet revenue of all products in the product's category",
+    "channel_year_profit": "The channel's profit in the year, over all product tiers",
     "revenue_millions": "A year's revenue over both channels, in millions",
     "internet_revenue": "Revenue of the internet channel",
     "reseller_revenue": "Revenue of the reseller channel",

@@ -282,12 +282,12 @@ CHANNEL_MONTHLY_TREND_SQL = f"""{SALES}
 SELECT {month_start("order_date")} AS order_month, sales_channel, fiscal_year,
        quarter(order_date - INTERVAL 6 MONTH) AS fiscal_quarter, count(DISTINCT order_number) AS order_count,
        sum(sales_amount) AS revenue, {_PROFIT}, {_MARGIN}, avg({_UNIT_PRICE}) AS avg_unit_price
-FROM sales WHERE year(order_date) BETWEEN 2010 AND 2015 GROUP BY 1, 2, 3, 4
+FROM sales WHERE order_date IS NOT NULL GROUP BY 1, 2, 3, 4
 """
 
 CHANNEL_MONTHS_SIDE_BY_SIDE_SQL = f"""{SALES}
 SELECT {month_start("order_date")} AS order_month, {_BY_CHANNEL}
-FROM sales WHERE year(order_date) BETWEEN 2010 AND 2015 GROUP BY ALL
+FROM sales WHERE order_date IS NOT NULL GROUP BY ALL
 """
 
 CHANNEL_KPI_SUMMARY_SQL = f"""{SALES}
@@ -329,3 +329,29 @@ SELECT buyer_id, territory, trim(reseller_name, ' ') AS reseller_name, trim(busi
 FROM trade JOIN people USING (buyer_id)
 WHERE territory IS NOT NULL AND buyer_type = 'Reseller' GROUP BY 1, 2, 3, 4
 """
+
+CHANNEL_CUSTOMER_PROFILE_SQL = f"""{SALES}
+SELECT buyer_id, customers.gender, age_group, coalesce(occupation, 'Unknown') AS occupation, customer_segment,
+       tenure_years, loyalty_segment, {titled("city")} AS city, {titled("country")} AS country, home AS territory,
+       recency_days, r_score + f_score + m_score AS rfm_score, segment AS rfm_segment, recommended_action,
+       coalesce(orders, 0) AS order_count, revenue, profit, avg_line_value, first_order, last_order
+FROM customers JOIN people USING (buyer_id)
+LEFT JOIN lifetimes USING (buyer_id)
+LEFT JOIN ({RFM_SEGMENTS_SQL}) USING (buyer_id)
+"""
+
+_PRICES = f"(SELECT product_id, avg_unit_price, price_band, product_tier FROM ({CHANNEL_PRODUCT_DIMENSION_SQL}))"
+
+CHANNEL_PRODUCT_PROFILE_SQL = f"""{SALES}
+SELECT product_id, product_name, category, subcategory, color, avg_unit_price, price_band, product_tier,
+       count(*) AS line_count, count(DISTINCT order_number) AS order_count, {_AMOUNTS}, {_MARGIN},
+       sum(revenue) OVER (PARTITION BY category) AS category_revenue
+FROM online JOIN goods USING (product_id) JOIN {_PRICES} USING (product_id) GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
+"""
+
+CHANNEL_TIER_PROFIT_SQL = f"""{SALES}
+SELECT sales_channel, year(order_date) AS order_year, product_tier, count(DISTINCT order_number) AS orders,
+       sum(sales_amount) AS revenue, coalesce(sum(product_cost), 0) AS cost, {_PROFIT}, {_MARGIN},
+       sum(profit) OVER (PARTITION BY sales_channel, order_year) AS channel_year_profit
+FROM placed JOIN {_PRICES} USING (product_id) GROUP BY 1, 2, 3
+"""

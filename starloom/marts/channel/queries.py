@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from starloom.forecasting import arima
 from starloom.functions.dates import period_start
-from starloom.marts.channel import dictionary, reporting, views
+from starloom.marts.channel import dictionary, members, reporting, views
 from starloom.marts.channel.lines import IS_INTERNET
 from starloom.marts.channel.tables import ChannelMart
+from starloom.operators.joins import as_lookup_side
 from starloom.operators.ordering import top_with_ties
 from starloom.operators.quantiles import QUARTILES, approximate_quantiles
 from starloom.operators.series import monthly_totals
-from starloom.runtime import together
+from starloom.plans.view import View
+from starloom.runtime import checkpoint, together
 from starloom.sources.files import read_csv
 from starloom.sources.tables import Sources
 
@@ -120,6 +122,23 @@ def customer_segment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return ChannelMart.over(spark, source_dir).read(views.CUSTOMER_SEGMENTS)
 
 
+def channel_customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish and return each customer's demographics, place, buying segment, next action and lifetime totals."""
+    return _published(spark, source_dir, views.CUSTOMER_PROFILE)
+
+
+def channel_product_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish and return each internet product's colour, price and tier beside its sales and its category's."""
+    return _published(spark, source_dir, views.PRODUCT_PROFILE)
+
+
+def _published(spark: SparkSession, source_dir: str, view: View) -> DataFrame:
+    """A view over the stored warehouse, after loading the tables it needs and the warehouse lacks."""
+    mart = ChannelMart.stored(spark, source_dir, keep_stored=True)
+    mart.publish([view])
+    return mart.warehouse.table(view.name)
+
+
 def customer_age_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show which age groups bring in internet revenue."""
     return ChannelMart.over(spark, source_dir).read(views.AGE_GROUPS)
@@ -152,6 +171,15 @@ def channel_yearly_comparison(spark: SparkSession, source_dir: str) -> DataFrame
     return ChannelMart.over(spark, source_dir).read(views.YEARLY_COMPARISON)
 
 
+def channel_tier_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show each channel's profit per year, and how much of it each product tier earns."""
+    mart = ChannelMart.over(spark, source_dir)
+    keys = ["sales_channel", "order_number", "order_year", "buyer_id", "product_id"]
+    lines = checkpoint(mart.stg_lines.select(*keys, "quantity", "revenue", "cost", "profit"))
+    tiers = members.priced_products(mart.products, lines.where(IS_INTERNET))
+    return mart.read(views.TIER_PROFIT, vw_homed_sales=mart.at_home(lines), vw_products=as_lookup_side(tiers))
+
+
 def channel_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Track each channel's revenue, margin, orders and prices by month."""
     return ChannelMart.over(spark, source_dir).read(views.MONTHLY_TREND)

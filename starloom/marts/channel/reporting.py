@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.marts.channel import views
-from starloom.marts.channel.tables import FISCAL_YEAR_PREFIX, ChannelMart
+from starloom.marts.channel.tables import ChannelMart
 from starloom.operators.ordering import rank_descending, top_with_ties
 from starloom.plans.view import View
 from starloom.runtime import concurrently, together
@@ -49,14 +49,20 @@ def top_products(mart: ChannelMart, k: int = TOP_PRODUCTS) -> DataFrame:
 def publish_views(mart: ChannelMart) -> None:
     """Turn the calendar's fiscal-year labels into numbers, which sort and filter properly, and publish the views."""
     mart.build(mart.table_names())
-    year_number = F.replace("fiscal_year", F.lit(FISCAL_YEAR_PREFIX), F.lit(""))
+    year_number = F.replace("fiscal_year", F.lit(views.FISCAL_YEAR_PREFIX), F.lit(""))
     mart.rewrite_column("dim_date", "fiscal_year", year_number, "int")
     mart.publish()
 
 
 def catalog(mart: ChannelMart) -> DataFrame:
-    """The warehouse's tables and published views with their row counts."""
-    return mart.warehouse.overview([*mart.table_names(), *mart.views])
+    """The warehouse's tables and published views with their row counts, which are taken once after each load."""
+    warehouse, names = mart.warehouse, [*mart.table_names(), *mart.views]
+    if warehouse.is_newer("catalog", than=mart.table_names()):
+        stored = warehouse.table("catalog")
+        if {row.object_name for row in stored.collect()} == set(names):
+            return stored
+    line_view_sizes = warehouse.sql(views.LINE_VIEW_SIZES).first().asDict()
+    return warehouse.report("catalog", warehouse.overview(names, known_sizes=line_view_sizes))
 
 
 def publish(mart: ChannelMart) -> None:
@@ -68,5 +74,5 @@ def publish(mart: ChannelMart) -> None:
         lambda: concurrently(spark, lambda ranking: warehouse.replace(ranking.name, ranking.of(mart)), RANKINGS),
         lambda: mart.store_reports([views.YEARLY_GROWTH, views.AGE_GROUPS, views.MONTHS_SIDE_BY_SIDE]),
         lambda: warehouse.report("top_products", top_products(mart)),
-        lambda: warehouse.report("catalog", catalog(mart)),
+        lambda: catalog(mart),
     )

@@ -23,7 +23,6 @@ from starloom.plans.mart import Mart, partitioned_table, report, table
 from starloom.plans.view import views_in
 
 CALENDAR_SPAN = (datetime.date(views.FIRST_YEAR, 1, 1), datetime.date(views.LAST_YEAR, 12, 31))
-FISCAL_YEAR_PREFIX = "FY"
 PLACE = ("territory", "country", "city")
 
 
@@ -35,11 +34,12 @@ class ChannelMart(Mart):
     views = views_in(views)
     shortcuts = {
         "vw_sales": "stg_lines",
+        "vw_homed_sales": "_homed_lines",
         "vw_products": "_product_lookup",
         "vw_buyers": "_buyer_lookup",
         "vw_customers": "customers",
         "dim_reseller": "resellers",
-        "dim_date": "calendar",
+        "vw_calendar": "calendar",
     }
 
     @cached_property
@@ -82,9 +82,19 @@ class ChannelMart(Mart):
         ordered = observed_days(times).withColumn("has_orders", F.lit(1))
         return days.join(ordered, "full_date", "left").fillna({"has_orders": 0})
 
+    def at_home(self, lines: DataFrame) -> DataFrame:
+        """The lines whose buyer has a home territory, with it."""
+        homes = self.buyers.select("buyer_id", F.col("territory").alias("home_territory")).dropna()
+        return lookup(lines, homes, "buyer_id", "inner")
+
+    @property
+    def _homed_lines(self) -> DataFrame:
+        return self.at_home(self.stg_lines)
+
     @property
     def _product_lookup(self) -> DataFrame:
-        return as_lookup_side(self.products)
+        """The catalogue without prices, which would cost a pass over the lines. Reports on prices pass their own."""
+        return as_lookup_side(self.products.withColumn("product_tier", F.lit(None).cast("string")))
 
     @property
     def _buyer_lookup(self) -> DataFrame:
@@ -108,7 +118,7 @@ class ChannelMart(Mart):
     @table
     def dim_date(self) -> DataFrame:
         """The calendar, with the fiscal year as the label finance uses, such as FY2011."""
-        return self.calendar.withColumn("fiscal_year", F.concat(F.lit(FISCAL_YEAR_PREFIX), "fiscal_year"))
+        return self.calendar.withColumn("fiscal_year", F.concat(F.lit(views.FISCAL_YEAR_PREFIX), "fiscal_year"))
 
     @table
     def dim_territory(self) -> DataFrame:
@@ -125,8 +135,8 @@ class ChannelMart(Mart):
     @table
     def dim_buyer(self) -> DataFrame:
         """What customers and resellers share, including one range of keys."""
-        place = F.struct(*PLACE).alias("place")
-        buyers = self.buyers.select("buyer_id", "buyer_type", "occupation", place)
+        place, home = F.struct(*PLACE).alias("place"), F.col("territory").alias("home_territory")
+        buyers = self.buyers.select("buyer_id", "buyer_type", "occupation", home, place)
         keyed = with_surrogate_key(buyers, ["buyer_id"], "buyer_sk")
         places = self.dim_geography.join(self.dim_territory, "territory_sk", "left")
         return lookup(keyed, places.select(place, "geography_sk"), "place").drop("place")
@@ -157,7 +167,7 @@ class ChannelMart(Mart):
     def _fact(self, channel: str) -> DataFrame:
         return (
             self.stg_lines.where(channel)
-            .join(self.dim_buyer.select("buyer_id", "buyer_sk"), "buyer_id", "left")
+            .join(self.dim_buyer.select("buyer_id", "buyer_sk", "home_territory"), "buyer_id", "left")
             .join(self.dim_product.select("product_id", "product_sk"), "product_id", "left")
             .join(self.dim_territory, "territory", "left")
         )
@@ -173,7 +183,7 @@ class ChannelMart(Mart):
         return self._fact(IS_RESELLER)
 
     def load(self) -> Self:
-        """Load the tables and export them. The reporting job must follow before the views are used."""
+        """Load the tables and export them. The reporting job publishes the views; published ones stay readable."""
         self.load_tables()
         self.export_tables()
         return self

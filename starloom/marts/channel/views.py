@@ -5,6 +5,7 @@ from starloom.plans.view import View
 
 # The years that the calendar-based reports cover.
 FIRST_YEAR, LAST_YEAR = 2010, 2015
+FISCAL_YEAR_PREFIX = "FY"
 
 _IN_REPORTING_YEARS = f"order_year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}"
 _MARGIN = "try_divide(100d * coalesce(sum(profit), 0), sum(revenue)) AS margin_pct"
@@ -25,6 +26,15 @@ SALES = View(
     "SELECT * FROM {fact_internet_sales} UNION ALL SELECT * FROM {fact_reseller_sales}",
 )
 
+CALENDAR = View(
+    "vw_calendar",
+    "The calendar with the fiscal year as a number, whether a load last stored it as a label or it was retyped since.",
+    f"""
+    SELECT * EXCEPT (fiscal_year), int(replace(string(fiscal_year), '{FISCAL_YEAR_PREFIX}')) AS fiscal_year
+    FROM {{dim_date}}
+    """,
+)
+
 PRODUCTS = View(
     "vw_products",
     "The current version of each product.",
@@ -48,10 +58,19 @@ GEOGRAPHY_HIERARCHY = View(
 
 BUYERS = View(
     "vw_buyers",
-    "Each buyer with the home territory, if there is one.",
+    "Each buyer with as much of city, country and home territory as is known.",
+    """
+    SELECT buyer_sk, buyer_id, buyer_type, occupation, city, country, home_territory
+    FROM {dim_buyer} LEFT JOIN {dim_geography} USING (geography_sk)
+    """,
+)
+
+HOMED_SALES = View(
+    "vw_homed_sales",
+    "The lines of buyers at home in one of the few territories. The facts carry it, so no report joins the buyers.",
     """
-    SELECT buyer_sk, buyer_id, buyer_type, occupation, territory AS home_territory
-    FROM {dim_buyer} LEFT JOIN {vw_geography_hierarchy} USING (geography_sk)
+    SELECT * FROM {vw_sales}
+    WHERE array_contains((SELECT collect_set(territory) FROM {vw_geography_hierarchy}), home_territory)
     """,
 )
 
@@ -59,11 +78,9 @@ PLACED_SALES = View(
     "vw_placed_sales",
     "The lines of the reporting years that have a known product and a buyer with a home territory.",
     f"""
-    SELECT s.*, category, subcategory, home_territory
-    FROM {{vw_sales}} s
-    JOIN {{vw_products}} p ON p.product_id = s.product_id
-    JOIN {{vw_buyers}} b ON b.buyer_id = s.buyer_id
-    WHERE {_IN_REPORTING_YEARS} AND home_territory IS NOT NULL
+    SELECT s.*, category, subcategory, product_tier
+    FROM {{vw_homed_sales}} s JOIN {{vw_products}} p ON p.product_id = s.product_id
+    WHERE {_IN_REPORTING_YEARS}
     """,
 )
 
@@ -74,7 +91,7 @@ SALES_SUMMARY = View(
     SELECT sales_channel, order_year, quarter AS order_quarter, home_territory AS territory, category, subcategory,
            fiscal_year, count(DISTINCT order_number) AS orders, sum(revenue) AS revenue, coalesce(sum(cost), 0) AS cost,
            coalesce(sum(discount), 0) AS discount, coalesce(sum(profit), 0) AS profit, {_MARGIN}
-    FROM {{vw_placed_sales}} JOIN {{dim_date}} ON date_key = order_date_key
+    FROM {{vw_placed_sales}} JOIN {{vw_calendar}} ON date_key = order_date_key
     GROUP BY sales_channel, order_year, quarter, home_territory, category, subcategory, fiscal_year
     """,
 )
@@ -103,6 +120,19 @@ YEARLY_COMPARISON = View(
     """,
 )
 
+TIER_PROFIT = View(
+    "vw_tier_profit",
+    "Profit per channel, year and product tier, beside the channel's profit in that year.",
+    f"""
+    SELECT sales_channel, order_year, product_tier, count(DISTINCT order_number) AS orders, sum(revenue) AS revenue,
+           coalesce(sum(cost), 0) AS cost, coalesce(sum(profit), 0) AS profit, {_MARGIN},
+           CAST(sum(coalesce(sum(profit), 0)) OVER (PARTITION BY sales_channel, order_year) AS DECIMAL(28, 2))
+               AS channel_year_profit
+    FROM {{vw_placed_sales}}
+    GROUP BY sales_channel, order_year, product_tier
+    """,
+)
+
 TERRITORY_PERFORMANCE = View(
     "vw_territory_performance",
     "Revenue and margin per territory in which the sales are booked, flagged where the margin is thin.",
@@ -144,8 +174,7 @@ MONTHLY_TREND = View(
     SELECT trunc(order_date, 'month') AS order_month, sales_channel, fiscal_year, fiscal_quarter,
            count(DISTINCT order_number) AS order_count, sum(revenue) AS revenue, coalesce(sum(profit), 0) AS profit,
            {_MARGIN}, try_divide(double(sum(unit_price)), count(unit_price)) AS avg_unit_price
-    FROM {{vw_sales}} JOIN {{dim_date}} ON date_key = order_date_key
-    WHERE {_IN_REPORTING_YEARS}
+    FROM {{vw_sales}} JOIN {{vw_calendar}} ON date_key = order_date_key
     GROUP BY ALL
     """,
 )
@@ -182,6 +211,21 @@ CUSTOMER_SEGMENTS = View(
     """,
 )
 
+CUSTOMER_PROFILE = View(
+    "vw_customer_profile",
+    "Marketing's record of each customer: who and where they are, how they buy, and what to do about it.",
+    """
+    SELECT buyer_id, gender, age_group, occupation, customer_segment, tenure_years, loyalty_segment, city, country,
+           home_territory AS territory, r.recency_days, r.r_score + r.f_score + r.m_score AS rfm_score,
+           r.segment AS rfm_segment, r.recommended_action, order_count, revenue, profit, avg_line_value, first_order,
+           last_order
+    FROM {vw_customers}
+    JOIN {vw_buyers} USING (buyer_id)
+    JOIN {vw_customer_value} USING (buyer_id)
+    LEFT JOIN {rfm_segments} r USING (buyer_id)
+    """,
+)
+
 RFM_SUMMARY = View(
     "vw_rfm_summary",
     "Customers and revenue per recency-frequency-spend segment, with what to do about it.",
@@ -245,6 +289,23 @@ INTERNET_PRODUCTS = View(
     """,
 )
 
+PRODUCT_PROFILE = View(
+    "vw_product_profile",
+    "Each internet product's colour and price bands beside its sales and its category's revenue.",
+    """
+    WITH categories AS (
+        SELECT /*+ REBALANCE */ category, CAST(sum(revenue) AS DECIMAL(28, 2)) AS category_revenue
+        FROM {vw_internet_products}
+        GROUP BY category
+    )
+    SELECT product_id, s.product_name, s.category, s.subcategory, color, avg_unit_price, price_band, product_tier,
+           line_count, order_count, revenue, discount, profit, margin_pct, category_revenue
+    FROM {vw_internet_products} s
+    JOIN {vw_products} USING (product_id)
+    JOIN categories c ON c.category <=> s.category
+    """,
+)
+
 DISCOUNT_IMPACT = View(
     "vw_discount_impact",
     "Internet discounts and margin per subcategory, flagged where discounts exceed 5% of revenue.",
@@ -293,7 +354,7 @@ def _flat_lines(buyers: str, buyer_columns: list[str], product_columns: list[str
            s.territory, {", ".join(product_columns)}, revenue, profit, margin_pct, discount, discount_pct, unit_price,
            {", ".join(for_internet_only)}
     FROM {{vw_sales}} s
-    JOIN {{dim_date}} ON date_key = order_date_key
+    JOIN {{vw_calendar}} ON date_key = order_date_key
     JOIN {{vw_products}} p ON p.product_id = s.product_id
     LEFT JOIN {buyers} b ON b.buyer_id = s.buyer_id
     WHERE {_IN_REPORTING_YEARS} AND s.territory IS NOT NULL AND ({IS_RESELLER} OR b.buyer_id IS NOT NULL)
@@ -325,6 +386,27 @@ EXECUTIVE_FLAT = View(
     ),
 )
 
+# The row counts of the views that join every line to its buyer. Counted as they stand, a buyer's lines would be
+# identical rows, which compress so well that Spark does not see a hot buyer's partition as large and split it.
+LINE_VIEW_SIZES = f"""
+WITH pairs AS (
+    SELECT product_id, buyer_id, count(*) AS lines, count(territory) AS booked,
+           count(territory) FILTER (WHERE {IS_RESELLER}) AS booked_by_resellers
+    FROM {{vw_sales}}
+    WHERE {_IN_REPORTING_YEARS}
+    GROUP BY product_id, buyer_id
+), per_buyer AS (
+    SELECT buyer_id, sum(lines) AS lines, sum(booked) AS booked, sum(booked_by_resellers) AS booked_by_resellers
+    FROM pairs SEMI JOIN {{vw_products}} USING (product_id)
+    GROUP BY buyer_id
+), sizes AS (
+    SELECT coalesce(sum(lines) FILTER (WHERE home_territory IS NOT NULL), 0) AS placed,
+           coalesce(sum(IF(b.buyer_id IS NULL, booked_by_resellers, booked)), 0) AS flat
+    FROM per_buyer s LEFT JOIN {{vw_buyers}} b ON b.buyer_id = s.buyer_id
+)
+SELECT placed AS {PLACED_SALES.name}, flat AS {EXECUTIVE_LINES.name}, flat AS {EXECUTIVE_FLAT.name} FROM sizes
+"""
+
 YEARLY_GROWTH = View(
     "vw_yearly_growth",
     "Combined revenue in millions and its growth.",
