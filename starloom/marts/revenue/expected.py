@@ -184,3 +184,5 @@ SELECT replace(product_name || '__' || category, ' ', '_') AS product_key,
        median(CAST(unit_price AS DOUBLE)) AS median_price
 FROM sales WHERE product_key IS NOT NULL GROUP BY product_key
 """
+
+REVENUE_DAY_PART_TOTALS_SQL = f"{SALES} SELECT time_of_day, {_TAKINGS}, {_SHARE} FROM dated GROUP BY time_of_day"

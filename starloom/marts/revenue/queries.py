@@ -65,6 +65,11 @@ def peak_shopping_hours(spark: SparkSession, source_dir: str, k: int = 5) -> Dat
     return top_rows(hours, [F.desc("sale_count"), "sale_hour"], k, "sort_position")
 
 
+def revenue_day_part_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the parts of the day on sales, net revenue and mean sale."""
+    return RevenueMart.over(spark, source_dir).read(views.DAY_PART_TOTALS)
+
+
 def revenue_by_day_part(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show which categories sell in which part of the day."""
     return RevenueMart.over(spark, source_dir).read(views.BY_DAY_PART)

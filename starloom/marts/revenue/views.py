@@ -138,6 +138,12 @@ BY_HOUR = View(
     """,
 )
 
+DAY_PART_TOTALS = View(
+    "vw_day_part_totals",
+    "Sales per part of the day, with its share of revenue.",
+    f"SELECT time_of_day, {_TAKINGS}, {_SHARE} FROM {{vw_sales}} WHERE order_time IS NOT NULL GROUP BY time_of_day",
+)
+
 BY_DAY_PART = View(
     "vw_by_day_part",
     "Sales per part of the day and product category.",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.forecasting import linear
 from starloom.functions.bands import classify
 from starloom.functions.dates import period_end
 from starloom.functions.numbers import MONEY_TOTAL, ratio, total
@@ -15,6 +16,7 @@ from starloom.operators.joins import overall
 from starloom.operators.series import fill_gaps, resample
 from starloom.runtime import checkpoint
 
+FORECAST_DAYS = 30
 MOVEMENT_MONTHS = 3
 # Products within this many standard deviations of the mean demand move at a moderate pace.
 MOVEMENT_TOLERANCE = 0.25
@@ -39,6 +41,17 @@ def demand_series(lines: DataFrame, grains: Sequence[str]) -> DataFrame:
     return series.withColumnRenamed("period", "period_end").withColumn("revenue_per_unit", ratio("revenue", "units"))
 
 
+def product_forecasts(lines: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+    """One linear demand model per product, with the total it forecasts for the next days."""
+    return linear.forecast(daily_units(lines, ["product_id"]), ["product_id"], "sale_date", "units", days).select(
+        "product_id",
+        F.col("observations").alias("selling_days"),
+        F.col("mean").alias("avg_daily_demand"),
+        F.col("forecast_total").alias(f"forecast_{days}_days"),
+        "r_squared",
+    )
+
+
 def movement(lines: DataFrame, months: int = MOVEMENT_MONTHS) -> DataFrame:
     """Class each product by its recent units against the mean and spread of all recently sold products."""
     recent = trailing_period(lines, "order_time", lambda last_day: F.add_months(last_day, -months))

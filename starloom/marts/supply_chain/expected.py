@@ -151,3 +151,41 @@ SELECT row_number() OVER (ORDER BY supplier_id) AS supplier_key, supplier_id,
 FROM (SELECT supplier_id, supplier_name, count(supplier_name) AS uses FROM {_OFFERS} GROUP BY ALL)
 GROUP BY supplier_id
 """
+
+INVENTORY_WAREHOUSE_LOAD_SQL = f"""
+SELECT product_id, store_id, warehouse_id, {day_number("last_updated")} AS date_key, product_key,
+       dense_rank() OVER (ORDER BY warehouse_id) AS warehouse_key, stock_level, reorder_level,
+       IF(reorder_level < stock_level, 0, CAST(reorder_level AS BIGINT) - stock_level) AS reorder_quantity,
+       CASE WHEN stock_level IS NULL OR last_updated IS NULL THEN NULL WHEN stock_level > 0 THEN 0 ELSE coalesce(
+           (SELECT min(later.last_updated) FROM inventory later
+            WHERE later.product_id = counted.product_id AND later.store_id = counted.store_id
+              AND later.warehouse_id = counted.warehouse_id AND later.last_updated > counted.last_updated),
+           (SELECT max(last_updated) FROM inventory)
+       ) - last_updated END AS stockout_days
+FROM (SELECT DISTINCT * FROM inventory) counted LEFT JOIN {_keys("product")} USING (product_id)
+"""
+
+PRODUCT_SUPPLIER_BRIDGE_SQL = f"""
+SELECT product_id, supplier_id, product_key, dense_rank() OVER (ORDER BY supplier_id) AS supplier_key, lead_time_days
+FROM {_OFFERS} LEFT JOIN {_keys("product")} USING (product_id)
+"""
+
+PLAN_WITHOUT_FORECAST_SQL = f"""
+WITH alerts AS (
+    SELECT product_id, sum(reorder_quantity) AS short, max(product_critical_alerts) AS critical
+    FROM ({RESTOCK_ALERTS_SQL}) GROUP BY ALL
+),
+fastest AS (
+    SELECT * FROM supplier_offers WHERE lead_time_days IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY lead_time_days, supplier_id) = 1
+)
+SELECT product_id, movement, final_point, advice, coalesce(short, 0) AS shortfall,
+       coalesce(critical, 0) AS critical_alerts, supplier_id AS fastest_supplier, lead_time_days AS fastest_days,
+       CASE WHEN critical > 0 THEN 'restock now' WHEN movement = 'Slow Moving' THEN 'reduce orders'
+            ELSE 'none' END AS action
+FROM (SELECT product_id FROM order_lines WHERE product_id IS NOT NULL UNION SELECT product_id FROM inventory)
+LEFT JOIN ({PRODUCT_MOVEMENT_SQL}) USING (product_id)
+LEFT JOIN ({REORDER_POINTS_SQL}) USING (product_id)
+LEFT JOIN alerts USING (product_id)
+LEFT JOIN fastest USING (product_id)
+"""

@@ -1,6 +1,6 @@
 """Entry points of the supply-chain mart.
 
-The planning reports read sales and stock counts exactly as they arrived; only the warehouse load drops repeats.
+The planning reports read sales and stock counts exactly as they arrived; only the warehouse facts drop repeats.
 """
 
 from __future__ import annotations
@@ -9,22 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.forecasting import linear
-from starloom.marts.supply_chain import demand, stock, suppliers
-from starloom.marts.supply_chain.tables import SupplyChainMart
+from starloom.marts.supply_chain import demand, replenishment, stock, suppliers
+from starloom.marts.supply_chain.demand import FORECAST_DAYS
+from starloom.marts.supply_chain.tables import InventoryMart, SupplyChainMart
 from starloom.ml.clustering import elbow_table, fit_clusterings
 from starloom.operators.distributions import box_stats
 from starloom.operators.series import moving_averages
 from starloom.runtime import checkpoint, together
 from starloom.sources.tables import Sources
 
-FORECAST_DAYS = 30
-
 
 def supply_chain_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the keyed dimensions, the sales fact and the summary tables, and return the fact."""
     return SupplyChainMart.stored(spark, source_dir).load().fact_sales.drop("sale_year")
 
 
+def inventory_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the stock fact with its stockout days, its dimensions and the supplier bridge, and return the fact."""
+    return InventoryMart.stored(spark, source_dir).load().fact_inventory.drop("count_year")
+
+
+def replenishment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return what to do about each product's stock, how much is short and who delivers fastest."""
+    mart = SupplyChainMart.over(spark, source_dir)
+    mart.sources.require(*mart.source_names)
+    offers = mart.sources.distinct("supplier_offers")
+    return replenishment.store_plan(mart.sources["order_lines"], mart.sources["inventory"], offers, mart.outputs())
+
+
 def product_movement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class products as fast, moderate or slow moving, and report how many are in each class."""
     mart = SupplyChainMart.over(spark, source_dir)
@@ -56,14 +68,7 @@ def demand_forecast_total(spark: SparkSession, source_dir: str, days: int = FORE
 
 def demand_forecast_by_product(spark: SparkSession, source_dir: str, days: int = FORECAST_DAYS) -> DataFrame:
     """Fit one linear demand model per product and total its forecast."""
-    daily = demand.daily_units(Sources(spark, source_dir)["order_lines"], ["product_id"])
-    return linear.forecast(daily, ["product_id"], "sale_date", "units", days).select(
-        "product_id",
-        F.col("observations").alias("selling_days"),
-        F.col("mean").alias("avg_daily_demand"),
-        F.col("forecast_total").alias(f"forecast_{days}_days"),
-        "r_squared",
-    )
+    return demand.product_forecasts(Sources(spark, source_dir)["order_lines"], days)
 
 
 def restock_alerts(spark: SparkSession, source_dir: str) -> DataFrame:

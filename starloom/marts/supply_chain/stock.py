@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.bands import classify
 from starloom.functions.numbers import MONEY, percent, ratio, rounded_quotient, total
 from starloom.operators.cleaning import trailing_period
-from starloom.operators.joins import with_group_totals
+from starloom.operators.joins import lookup, overall, with_group_totals
 
+SHELF = ("product_id", "store_id", "warehouse_id")
 DEMAND_DAYS = 90
 SAFETY_SHARE = Decimal("0.10")
 # A reorder level is left alone while the recommendation is within this many units of it.
@@ -26,6 +27,34 @@ def _is_critical() -> Column:
     return F.col("stock_level") < F.col("reorder_level") / 2
 
 
+def shortfall() -> Column:
+    """The units by which a count is below its reorder level; 0 if it is not, null if either is unknown."""
+    missing = F.col("reorder_level").cast("bigint") - F.col("stock_level")
+    return F.when(missing < 0, 0).otherwise(missing)
+
+
+def with_stockout_days(counts: DataFrame) -> DataFrame:
+    """Add the days from a count without stock to its shelf's next counting day, or else to the latest count of all.
+
+    They are 0 for a count with stock, and null without a level or a date. The window runs over a shelf's distinct
+    days, so the calendar bounds it.
+    """
+    day = F.col("last_updated")
+    next_day = F.lead(day).over(Window.partitionBy(*SHELF).orderBy(day))
+    schedule = counts.select(*SHELF, day).dropna().distinct().withColumn("next_count", next_day)
+    empty_until = F.coalesce("next_count", overall(counts, F.max(day)))
+    days = F.when(F.col("stock_level") > 0, 0).when(F.col("stock_level") <= 0, F.datediff(empty_until, day))
+    scheduled = lookup(counts, schedule, [*SHELF, "last_updated"])
+    return scheduled.select(*counts.columns, F.when(day.isNotNull(), days).alias("stockout_days"))
+
+
+def product_shortages(inventory: DataFrame) -> DataFrame:
+    """Each counted product's summed shortfall and number of critical alerts."""
+    return inventory.groupBy("product_id").agg(
+        total(shortfall()).alias("shortfall"), F.count_if(_is_low() & _is_critical()).alias("critical_alerts")
+    )
+
+
 def restock_alerts(inventory: DataFrame) -> DataFrame:
     """Every stock count below its reorder level, with its product's number of alerts of each severity."""
     alerts = inventory.where(_is_low()).select(
@@ -35,7 +64,7 @@ def restock_alerts(inventory: DataFrame) -> DataFrame:
         "last_updated",
         "stock_level",
         "reorder_level",
-        (F.col("reorder_level").cast("bigint") - F.col("stock_level")).alias("reorder_quantity"),
+        shortfall().alias("reorder_quantity"),
         F.when(_is_critical(), "Critical").otherwise("Low Stock").alias("stock_status"),
     )
     counts = {"product_critical_alerts": F.count_if(_is_critical()), "product_low_alerts": F.count_if(~_is_critical())}

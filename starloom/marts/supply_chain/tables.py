@@ -1,4 +1,4 @@
-"""The supply-chain star schema and its summary tables."""
+"""The supply-chain star schemas, one for sales and one for stock, on the same product and supplier keys."""
 
 from __future__ import annotations
 
@@ -13,28 +13,16 @@ from starloom.operators.distributions import label_of_highest
 from starloom.plans.mart import Mart, partitioned_table, table
 
 
-class SupplyChainMart(Mart):
-    """Store sales keyed by product, store and day."""
+class _ProductsAndSuppliers(Mart):
+    """The dimensions that both schemas share."""
 
-    name = "supply_chain"
     source_names = ("order_lines", "inventory", "supplier_offers")
 
-    @table
-    def stg_sales(self) -> DataFrame:
-        """Each distinct line, with missing quantities and amounts as 0."""
-        lines = self.sources.distinct("order_lines").fillna(0, ["quantity", "sales_amount"])
-        return lines.select("sale_id", "order_time", "product_id", "store_id", "quantity", "sales_amount")
-
     @table
     def dim_product(self) -> DataFrame:
         """Sold products, keyed in the order of their first sale."""
         return build_dimension(self.sources["order_lines"], "product_id", "product_key", first_seen_by="sale_id")
 
-    @table
-    def dim_store(self) -> DataFrame:
-        """Stores, keyed in the order of their first sale."""
-        return build_dimension(self.sources["order_lines"], "store_id", "store_key", first_seen_by="sale_id")
-
     @table
     def dim_supplier(self) -> DataFrame:
         """Suppliers under the most frequent spelling of their name."""
@@ -42,6 +30,23 @@ class SupplyChainMart(Mart):
         name = label_of_highest("supplier_name", F.col("count")).alias("supplier_name")
         return with_surrogate_key(spellings.groupBy("supplier_id").agg(name), ["supplier_id"], "supplier_key")
 
+
+class SupplyChainMart(_ProductsAndSuppliers):
+    """Store sales keyed by product, store and day."""
+
+    name = "supply_chain"
+
+    @table
+    def stg_sales(self) -> DataFrame:
+        """Each distinct line, with missing quantities and amounts as 0."""
+        lines = self.sources.distinct("order_lines").fillna(0, ["quantity", "sales_amount"])
+        return lines.select("sale_id", "order_time", "product_id", "store_id", "quantity", "sales_amount")
+
+    @table
+    def dim_store(self) -> DataFrame:
+        """Stores, keyed in the order of their first sale."""
+        return build_dimension(self.sources["order_lines"], "store_id", "store_key", first_seen_by="sale_id")
+
     @table
     def dim_time(self) -> DataFrame:
         """Every day from the first sale to the last."""
@@ -63,15 +68,57 @@ class SupplyChainMart(Mart):
 
     @table
     def monthly_product_sales(self) -> DataFrame:
-        """Units and revenue per product and month."""
-        return demand.demand_series(self.stg_sales, ["month"]).drop("grain")
+        """Units and revenue per product and month. Like the planning reports, this counts repeated rows."""
+        return demand.demand_series(self.sources["order_lines"], ["month"]).drop("grain")
 
     @table
     def product_turnover(self) -> DataFrame:
-        """Units sold against mean stock."""
-        return stock.turnover(self.stg_sales, self.sources.distinct("inventory"))
+        """Units sold against mean stock. Like the planning reports, this counts repeated rows."""
+        return stock.turnover(self.sources["order_lines"], self.sources["inventory"])
 
     @table
     def supplier_performance(self) -> DataFrame:
         """Quoted and actual lead times."""
         return suppliers.scorecard(self.sources.distinct("supplier_offers"))
+
+
+class InventoryMart(_ProductsAndSuppliers):
+    """Stock counts keyed by product, warehouse and day. Suppliers hang on a bridge, so they multiply no count."""
+
+    name = "inventory"
+
+    @table
+    def dim_warehouse(self) -> DataFrame:
+        """Warehouses, keyed in the order of their ids."""
+        return build_dimension(self.sources["inventory"], "warehouse_id", "warehouse_key")
+
+    @table
+    def dim_time(self) -> DataFrame:
+        """Every day from the first count to the last."""
+        return dense_calendar(self.sources["inventory"], "last_updated")
+
+    @table
+    def bridge_product_supplier(self) -> DataFrame:
+        """One row per offer. A product that has never sold has a null key."""
+        offers = self.sources.distinct("supplier_offers").select("product_id", "supplier_id", "lead_time_days")
+        return offers.join(self.dim_product, "product_id", "left").join(self.dim_supplier, "supplier_id").select(
+            "product_id", "supplier_id", "product_key", "supplier_key", "lead_time_days"
+        )
+
+    @partitioned_table("count_year")
+    def fact_inventory(self) -> DataFrame:
+        """One row per distinct count, with what to reorder and how long an empty shelf stayed empty."""
+        self.after("dim_time")
+        counts = stock.with_stockout_days(self.sources.distinct("inventory"))
+        keyed = counts.join(self.dim_product, "product_id", "left").join(self.dim_warehouse, "warehouse_id")
+        return keyed.select(
+            *stock.SHELF,
+            date_key("last_updated").alias("date_key"),
+            "product_key",
+            "warehouse_key",
+            "stock_level",
+            "reorder_level",
+            stock.shortfall().alias("reorder_quantity"),
+            "stockout_days",
+            F.year("last_updated").alias("count_year"),
+        )

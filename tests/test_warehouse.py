@@ -26,7 +26,7 @@ from starloom.marts.revenue import expected as revenue_sql
 from starloom.marts.revenue.queries import revenue_by_hour
 from starloom.marts.revenue.tables import RevenueMart
 from starloom.marts.supply_chain import expected as supply_sql
-from starloom.marts.supply_chain.tables import SupplyChainMart
+from starloom.marts.supply_chain.tables import InventoryMart, SupplyChainMart
 from starloom.marts.traffic import expected as traffic_sql
 from starloom.marts.traffic.tables import TrafficMart
 from starloom.operators.quality import CheckFailed, check_foreign_key, check_unique, require
@@ -38,7 +38,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 # Stored tables and published views that must say the same as the reports computed straight from the sources.
 STORED_REPORTS = {
     FulfilmentMart: {
-        "kpi_summary": fulfilment_sql.FULFILMENT_KPI_SUMMARY_SQL,
+        "kpi_summary": fulfilment_sql.ALL_KPIS_SQL,
         "source_checks": fulfilment_sql.FULFILMENT_SOURCE_CHECKS_SQL,
         "warehouse_checks": fulfilment_sql.ALL_WAREHOUSE_CHECKS_SQL,
         "vw_carrier_scorecard": fulfilment_sql.CARRIER_SCORECARD_SQL,
@@ -62,6 +62,14 @@ STORED_REPORTS = {
     SupplyChainMart: {
         "dim_supplier": supply_sql.SUPPLIER_DIMENSION_SQL,
         "supplier_performance": supply_sql.SUPPLIER_SCORECARD_SQL,
+        "product_turnover": supply_sql.INVENTORY_TURNOVER_SQL,
+        "monthly_product_sales": f"""
+            SELECT * EXCLUDE (grain) FROM ({supply_sql.PRODUCT_DEMAND_SERIES_SQL}) WHERE grain = 'month'
+        """,
+    },
+    InventoryMart: {
+        "dim_supplier": supply_sql.SUPPLIER_DIMENSION_SQL,
+        "bridge_product_supplier": supply_sql.PRODUCT_SUPPLIER_BRIDGE_SQL,
     },
     RevenueMart: {
         "dim_product": revenue_sql.PRODUCT_DIMENSION_SQL,
@@ -93,6 +101,7 @@ STAR_KEYS = {
     ],
     AttritionMart: [("fact_employee", "dim_job_role", "role_id"), ("fact_employee", "dim_education", "education_id")],
     SupplyChainMart: [("fact_sales", "dim_time", "date_key"), ("fact_sales", "dim_store", "store_key")],
+    InventoryMart: [("fact_inventory", "dim_time", "date_key"), ("fact_inventory", "dim_warehouse", "warehouse_key")],
     RevenueMart: [
         ("fact_sales", "dim_date", "date_key"),
         ("fact_sales", "dim_product", "product_key"),
@@ -169,7 +178,9 @@ def test_reporting_works_from_the_stored_tables_alone(spark, awkward_dir, source
     without_sources = sources()
     summary = channel.channel_reporting_publish(spark, without_sources)
     assert_matches_sql(summary, channel_sql.CHANNEL_REPORTING_PUBLISH_SQL, awkward_dir)
+    counted = set(tmp_path.glob("warehouse/channel/catalog/*"))
     dictionary = channel.warehouse_data_dictionary(spark, without_sources).toPandas()
+    assert set(tmp_path.glob("warehouse/channel/catalog/*")) == counted
 
     assert spark.table("channel.dim_date").where("date_key = 20130701").first().fiscal_year == 2013
     assert_matches_sql(spark.table("channel.velocity_ranking"), channel_sql.PRODUCT_SALES_VELOCITY_SQL, awkward_dir)
@@ -181,6 +192,11 @@ def test_reporting_works_from_the_stored_tables_alone(spark, awkward_dir, source
     sizes = dictionary.groupby("object_name").row_count.max()
     assert sizes["vw_executive_flat"] == sizes["vw_executive_lines"] > 0
 
+    reloaded = ChannelMart.stored(spark, awkward_dir).load().warehouse
+    assert not reloaded.is_newer("catalog", than=ChannelMart.table_names())
+    reread = concurrently(spark, lambda name: len(reloaded.table(name).toArrow()), ChannelMart.views)
+    assert reread == [sizes[name] for name in ChannelMart.views]
+
 
 def test_the_attrition_load_refuses_repeated_employees(spark, sources):
     with pytest.raises(CheckFailed, match="repeated_employee"):
