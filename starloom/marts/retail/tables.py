@@ -18,6 +18,7 @@ from starloom.operators.joins import having_parent
 from starloom.operators.ordering import rank_descending
 from starloom.plans.mart import Mart, partitioned_table, table
 from starloom.plans.view import views_in
+from starloom.runtime import checkpoint
 
 # Product ranges by mean billed price.
 PRICE_RANGES = Bands([0, 50, 100, 200, None], ["Budget", "Standard", "Premium", "Luxury"])
@@ -46,7 +47,7 @@ class RetailMart(Mart):
         """Each distinct line, with missing quantities and amounts filled."""
         lines = self.sources.distinct("order_lines")
         kept = lines.select("sale_id", "buyer_id", "product_id", "order_time", "quantity", "sales_amount")
-        return impute_median(kept, {"quantity": "int", "sales_amount": MONEY})
+        return impute_median(checkpoint(kept), {"quantity": "int", "sales_amount": MONEY})
 
     @table
     def stg_customers(self) -> DataFrame:

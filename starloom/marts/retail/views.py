@@ -97,12 +97,23 @@ KPI_SUMMARY = View(
     "vw_kpi_summary",
     "One row of headline figures, with the latest yearly growth that is defined.",
     """
-    SELECT CAST(coalesce(sum(total_spent), 0) AS DECIMAL(28, 2)) AS total_revenue,
-           coalesce(sum(sale_count), 0) AS sale_count,
-           try_divide(double(sum(total_spent)), sum(sale_count)) AS avg_sale_value, count(*) AS customer_count,
-           try_divide(double(sum(total_spent)), count(*)) AS revenue_per_customer,
-           (SELECT max_by(growth_pct, period_start) FROM {vw_yearly_growth} WHERE growth_pct IS NOT NULL)
+    WITH buyer_years AS (
+        SELECT buyer_id, sale_year, count(*) AS sales, sum(sales_amount) AS spent FROM {fact_sales} GROUP BY ALL
+    ), known AS (
+        SELECT *, sale_year = min(sale_year) OVER (PARTITION BY buyer_id) AS is_first_year
+        FROM buyer_years SEMI JOIN {dim_customer} USING (buyer_id)
+    ), years AS (
+        SELECT sale_year, sum(sales) AS sales, CAST(sum(spent) AS DECIMAL(28, 2)) AS spent,
+               count_if(is_first_year) AS new_customers, lag(sum(spent)) OVER (ORDER BY sale_year) AS previous
+        FROM known
+        GROUP BY sale_year
+    )
+    SELECT CAST(coalesce(sum(spent), 0) AS DECIMAL(28, 2)) AS total_revenue, coalesce(sum(sales), 0) AS sale_count,
+           try_divide(double(sum(spent)), sum(sales)) AS avg_sale_value,
+           coalesce(sum(new_customers), 0) AS customer_count,
+           try_divide(double(sum(spent)), sum(new_customers)) AS revenue_per_customer,
+           max_by(try_divide(100d * (spent - previous), previous), sale_year) FILTER (WHERE previous <> 0)
                AS latest_growth_pct
-    FROM {vw_customer_insights}
+    FROM years
     """,
 )

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions import ColumnLike
 from starloom.functions.bands import Bands
-from starloom.operators.ordering import INDEX, SLICE, ordered_slices
+from starloom.operators.joins import with_group_totals
+from starloom.operators.ordering import INDEX, SLICE, ordered_slices, running_totals
+from starloom.runtime import checkpoint
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -95,22 +97,24 @@ def quantile_band(
 def with_group_quantiles(df: DataFrame, key: Sequence[str], value: str, wanted: Mapping[str, float]) -> DataFrame:
     """One row per group and distinct non-null value, with its `count` and the group's named quantiles.
 
-    Rows are counted per value before they are grouped, so a hot group costs only its distinct values.
+    Rows are counted per value, and the counts are summed up in slices of the whole table, so a group with many
+    values spans many tasks.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*key, value).count()
-    ascending = Window.partitionBy(*key).orderBy(value)
-    group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spans = counts.withColumns({"_stop": F.sum("count").over(ascending), "_last": F.sum("count").over(group) - 1})
+    count, stop = F.col("count"), F.col("_stop")
+    summed = running_totals(counts, [*key, value], {"_stop": count})
+    spans = checkpoint(with_group_totals(summed, key, {"_before": F.min(stop - count), "_last": F.sum(count) - 1}))
 
     def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("_stop") > rank, F.col(value).cast("double"))).over(group)
+        return F.min(F.when(stop - F.col("_before") > rank, F.col(value).cast("double")))
 
     def quantile(fraction: float) -> Column:
         position = F.col("_last") * fraction
         low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-        return low + (high - low) * (position % 1)
+        return low + (high - low) * F.min(position % 1)
 
-    return spans.withColumns({name: quantile(fraction) for name, fraction in wanted.items()}).drop("_stop", "_last")
+    quantiles = {name: quantile(fraction) for name, fraction in wanted.items()}
+    return with_group_totals(spans, key, quantiles).select(*counts.columns, *wanted)
 
 
 def approximate_quantiles(df: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import product
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import clip, flag, ratio
+from starloom.functions.numbers import clip, flag, ratio, total
 from starloom.operators.columns import small_table
 from starloom.operators.ordering import top_rows
 
@@ -98,32 +98,47 @@ def linear_trend(df: DataFrame, x: str, y: str) -> DataFrame:
     return _with_p_value(pairs.agg(*_pair_moments()))
 
 
-def _correlations(df: DataFrame, left: Sequence[str], right: Sequence[str], *, triangle: bool = False) -> DataFrame:
-    """The Pearson coefficient of each left column with each right one, over the rows that have both values."""
-    xs, ys = (F.array([F.col(name).cast("double") for name in names]) for names in (left, right))
-    complete = (
-        df.select(xs.alias("xs"), ys.alias("ys"))
-        .select("ys", F.posexplode("xs").alias("a", "x"))
-        .select("a", "x", F.posexplode("ys").alias("b", "y"))
-        .dropna()
+def _sums_by_gaps(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """One row per combination of missing columns: its `rows`, each column's sum and extremes, and the pairs' products.
+
+    Values are taken from their column's mean, so that the sums lose no precision to a large offset.
+    """
+    doubles = df.select(*(F.col(name).cast("double") for name in columns))
+    means = doubles.agg(*map(F.avg, columns)).first()
+    values = [f"x{position}" for position in range(len(columns))]
+    centred = doubles.select(*(F.col(name) - (mean or 0.0) for name, mean in zip(columns, means))).toDF(*values)
+    gaps = " || ".join(f"IF({x} IS NULL, '-', 'x')" for x in values)
+    moments = (f"struct(sum({x}) AS sum, sum({x} * {x}) AS squares, min({x}) AS low, max({x}) AS high)" for x in values)
+    products = (f"struct({a} AS a, {b} AS b, sum({values[a]} * {values[b]}) AS products)" for a, b in pairs)
+    return centred.groupBy(F.expr(gaps)).agg(
+        F.count("*").alias("rows"),
+        F.expr(f"array({', '.join(moments)}) AS moments"),
+        F.expr(f"array({', '.join(products)}) AS pairs"),
     )
-    cells = _keeping_groups(complete, product(range(len(left)), range(len(right))), "a int, b int")
-    return (
-        (cells.where("a <= b") if triangle else cells)
-        .groupBy("a", "b")
-        .agg(*_pair_moments())
-        .select(
-            F.get(F.lit(list(left)), "a").alias("variable_a"),
-            F.get(F.lit(list(right)), "b").alias("variable_b"),
-            "pair_count",
-            "correlation",
-        )
+
+
+def _correlations(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """The Pearson coefficient of each pair of columns (by position), over the rows that have both values."""
+    x, y, products = F.get("moments", "a"), F.get("moments", "b"), F.col("products")
+    per_pair = _sums_by_gaps(df, columns, pairs).select("rows", "moments", F.inline("pairs"))
+    complete = per_pair.where(products.isNotNull())
+
+    def centred(products: Column, one: Column, other: Column) -> Column:
+        return F.sum(products) - F.sum(one["sum"]) * F.sum(other["sum"]) / F.sum("rows")
+
+    def spread(side: Column) -> Column:
+        return centred(side["squares"], side, side) * flag(F.min(side["low"]) < F.max(side["high"]))
+
+    correlation = clip(ratio(centred(products, x, y), F.sqrt(spread(x) * spread(y))), -1.0, 1.0)
+    cells = _keeping_groups(complete, pairs, "a int, b int").groupBy(
+        F.get(F.lit(list(columns)), "a").alias("variable_a"), F.get(F.lit(list(columns)), "b").alias("variable_b")
     )
+    return cells.agg(total("rows").alias("pair_count"), correlation.alias("correlation"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The full matrix in long form. One triangle is computed and then mirrored."""
-    triangle = _correlations(df, columns, columns, triangle=True)
+    triangle = _correlations(df, columns, list(combinations_with_replacement(range(len(columns)), 2)))
     a, b, coefficient = F.col("variable_a"), F.col("variable_b"), F.col("correlation")
     both_ways = F.array_distinct(F.array(F.struct(a, b), F.struct(b.alias("variable_a"), a.alias("variable_b"))))
     exact_diagonal = F.when(a == b, F.round(coefficient)).otherwise(coefficient)
@@ -132,7 +147,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def point_biserial(df: DataFrame, outcome: str, measures: Sequence[str]) -> DataFrame:
     """Each `measure`'s correlation with a 0/1 outcome, with its p-value."""
-    measured = _correlations(df, measures, [outcome])
+    measured = _correlations(df, [*measures, outcome], [(at, len(measures)) for at in range(len(measures))])
     return _with_p_value(measured.withColumnRenamed("variable_a", "measure").drop("variable_b"))
 
 
