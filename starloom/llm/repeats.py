@@ -47,7 +47,7 @@ def remove_repeated_substrings(
     """
     if min_length < 16:
         raise ValueError("Repeats must be at least 16 bytes long.")
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     shards = max(1, math.ceil((rows.agg(F.sum(F.length("text"))).first()[0] or 0) / shard_bytes))
     # This is the only shuffle of the texts; all three of its readers share it.
     texts = rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("text").alias("text"))
