@@ -9,17 +9,16 @@ The estimates below only steer that choice: whatever they say, no link is missed
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starloom.llm.arrays import portions, ranges, scramble, whole_groups
+from starloom.llm.arrays import portions, ranges, scramble
 from starloom.llm.components import LINK, stars
-from starloom.runtime import checkpoint
+from starloom.llm.tiles import compare_in_tiles
 
 BITS = 64
 BLOCK_BITS = 16
@@ -48,9 +47,8 @@ def hamming_links(fingerprints: DataFrame, distance: int, tile_rows: int = 4096)
             thresholds = allocate_thresholds(_costs(values, partitions, neighbourhoods.value, count))
             yield from _entries(values, partitions, thresholds)
 
-    entries = checkpoint(fingerprints.mapInArrow(enter_and_probe, "bucket long, fingerprint long, is_probe boolean"))
-    tiled = _tiles(entries, tile_rows).repartition("tile").sortWithinPartitions("tile")
-    return tiled.mapInArrow(lambda batches: _verify(batches, distance), LINK)
+    entries = fingerprints.mapInArrow(enter_and_probe, "bucket long, fingerprint long, is_probe boolean")
+    return compare_in_tiles(entries, "fingerprint", tile_rows, lambda tiles: _verify(tiles, distance), LINK)
 
 
 def group_bits(correlation: np.ndarray, count: int) -> list[list[int]]:
@@ -92,7 +90,9 @@ def _values(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (batch["fingerprint"].to_numpy().view(np.uint64) for batch in batches)
 
 
-def _total_counts(fingerprints: DataFrame, count_batch, shape: tuple[int, ...]) -> np.ndarray:
+def _total_counts(
+    fingerprints: DataFrame, count_batch: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
     """The sum over all fingerprints of an array of counts, whose fixed shape bounds what is collected."""
 
     def partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +159,7 @@ def _costs(values: np.ndarray, partitions: list[list[int]], neighbourhoods: np.n
     for number, bits in enumerate(partitions):
         shares, *later_blocks = (next(tables)[:, block] for block in _block_values(values, bits))
         for block in later_blocks:
-            shares = np.stack([sum(shares[d] * block[radius - d] for d in range(radius + 1)) for radius in range(radii)])
+            shares = np.stack([sum(shares[d] * block[total - d] for d in range(total + 1)) for total in range(radii)])
         probes = np.array([math.comb(len(bits), radius) for radius in range(radii)], float)
         costs[:, number, 1:] = np.cumsum(count * shares.T + PROBE_COST * probes, axis=1)
     return costs
@@ -181,28 +181,12 @@ def _entries(values: np.ndarray, partitions: list[list[int]], thresholds: np.nda
             yield batch(sum(powers), values[threshold >= radius], list(map(sum, combinations(powers, radius))), True)
 
 
-def _tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
-    """Lay a crowded bucket out as a grid: a member joins one row of tiles and a probe one column."""
-    is_probe = F.col("is_probe")
-    grids = entries.groupBy("bucket").agg(
-        F.ceil(F.count_if(~is_probe) / tile_rows).alias("rows"), F.ceil(F.count_if(is_probe) / tile_rows).alias("columns")
-    )
-    crowded = checkpoint(grids.where(F.greatest("rows", "columns") > 1))
-    rows, columns = (F.greatest(name, F.lit(1)) for name in ("rows", "columns"))
-    own = F.pmod(F.xxhash64("fingerprint"), F.when(is_probe, columns).otherwise(rows))
-    across = F.explode(F.sequence(F.lit(0), F.when(is_probe, rows).otherwise(columns) - 1))
-    spread = entries.join(crowded, "bucket", "left").select("*", own.alias("own"), across.alias("across"))
-    tile = F.when(is_probe, F.xxhash64("bucket", "across", "own")).otherwise(F.xxhash64("bucket", "own", "across"))
-    return spread.select(tile.alias("tile"), "fingerprint", "is_probe")
-
-
-def _verify(batches: Iterable[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, "tile"):
-        tile, value, is_probe = (column.to_numpy() for column in table.columns)
-        members, probes = value[~is_probe], value[is_probe]
-        first = np.searchsorted(tile[~is_probe], tile[is_probe])
-        candidates = np.searchsorted(tile[~is_probe], tile[is_probe], "right") - first
-        for part in portions(candidates, _PAIRS_AT_ONCE):
-            probe, member = np.repeat(probes[part], candidates[part]), members[ranges(first[part], candidates[part])]
-            linked = (probe > member) & (np.bitwise_count((probe ^ member).view(np.uint64)) <= distance)
-            yield stars(probe[linked], member[linked])
+def _verify(tiles: pa.Table, distance: int) -> Iterator[pa.RecordBatch]:
+    tile, value, is_probe = (tiles[name].to_numpy() for name in ("tile", "fingerprint", "is_probe"))
+    members, probes = value[~is_probe], value[is_probe]
+    first = np.searchsorted(tile[~is_probe], tile[is_probe])
+    candidates = np.searchsorted(tile[~is_probe], tile[is_probe], "right") - first
+    for part in portions(candidates, _PAIRS_AT_ONCE):
+        probe, member = np.repeat(probes[part], candidates[part]), members[ranges(first[part], candidates[part])]
+        linked = (probe > member) & (np.bitwise_count((probe ^ member).view(np.uint64)) <= distance)
+        yield stars(probe[linked], member[linked])

@@ -10,7 +10,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import offsets_of, sums, text_portions
@@ -95,7 +95,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_score: float =
     return unpack_rows(judged_rows, {name: F.col("verdict")[name] for name in ("lang_pred", "score", "accepted")})
 
 
-def _has_letter():
+def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
@@ -108,7 +108,7 @@ def _sample_excerpts(labelled: DataFrame, max_documents: int, seed: int) -> pa.T
     if not counts:
         return pa.table({"lang": [], "excerpt": []})
 
-    def chance(*keys):
+    def chance(*keys: Column | str) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(1 << 53)) / (1 << 53)
 
     rows_in_language = F.create_map(*(F.lit(value) for pair in counts.items() for value in pair))[F.col("lang")]

@@ -25,7 +25,7 @@ def symbols_of(data: np.ndarray, offsets: np.ndarray, separator: int) -> np.ndar
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Sort the suffixes of a text that closes with its only END, by doubling the compared prefix of those still tied."""
+    """Sort the suffixes of a text that closes with its only END, doubling the compared prefix of those still tied."""
     depth = 63 // _SYMBOL_BITS
     padded, key = np.pad(text, (0, depth)).astype(np.int64), np.zeros(len(text), np.int64)
     for offset in range(depth):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -15,7 +15,7 @@ import tiktoken
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from starloom.llm.arrays import binaries, flat_bytes, offsets_of, text_portions
 
@@ -47,12 +47,12 @@ class Encoder:
         starts, ends = np.array(list(chain.from_iterable(spans)), np.int64).reshape(-1, 2).T
         return starts, ends, offsets_of(list(map(len, spans)))
 
-    def _encodings(self, texts: pa.Array):
+    def _encodings(self, texts: pa.Array) -> Iterator[Encoding]:
         return (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
 
 
 class ByteLevelEncoder(Encoder):
-    """The same results for a plain byte-level BPE, about ten times as fast.
+    """The same results for a plain byte-level BPE, several times as fast.
 
     Such a vocabulary never merges across the start of white space, so each distinct word is merged only once.
     """
