@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import tables_of
+from starloom.operators.joins import lookup
 from starloom.runtime import checkpoint
 
 LINK = "node long, root long"
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
 
     `links` has two integer columns, in either direction; repeats and loops do no harm. Each task first shrinks its
     own links to stars. Large-star and small-star steps (Kiveris et al., 2014) then join the stars of different
-    tasks, in a number of rounds that grows with the logarithm of the longest chain. Those steps are aggregates and
+    tasks, in a number of steps that grows with the logarithm of the longest chain. They are aggregates and
     joins, so a node with very many links is never one task's work.
     """
 
@@ -67,11 +68,11 @@ def _is_settled(forest: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
     least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return lookup(links, least, "root").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    others = links.join(least, "node").where(F.col("root") != F.col("least")).select("root", "least")
+    others = lookup(links, least, "node", "inner").where(F.col("root") != F.col("least")).select("root", "least")
     return least.union(others).distinct()

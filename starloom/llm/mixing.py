@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import broadcast_if_small, document_key, keyed_rows, unpack_rows
+from starloom.operators.joins import lookup
 from starloom.operators.ordering import running_totals
 from starloom.runtime import checkpoint
 
@@ -94,9 +95,8 @@ def _first_exponent(holds: Callable[[float], bool]) -> float:
 
 def _plan_sources(units: DataFrame, target: MixTarget, block_documents: int) -> DataFrame:
     """Each source's `size`, `weight`, `budget` and number of `blocks`."""
-    sources = checkpoint(
-        units.groupBy("source").agg(F.sum("tokens").alias("size"), F.ceil(F.count("*") / block_documents).alias("blocks"))
-    )
+    blocks = F.ceil(F.count("*") / block_documents)
+    sources = checkpoint(units.groupBy("source").agg(F.sum("tokens").alias("size"), blocks.alias("blocks")))
     # However many sources there are, T tokens allow fewer than sqrt(2T) different sizes.
     sizes, counts = (column.to_numpy() for column in sources.groupBy("size").count().toArrow().sort_by("size").columns)
     budget = int(sizes @ counts) if target.budget is None else target.budget
@@ -118,4 +118,4 @@ def _read_blocks(blocks: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
     )
     starts = summed.groupBy("source").agg(F.min("before").alias("start"))
     before = F.col("before") - F.col("start")
-    return summed.join(starts, "source").select("source", "block", "epoch", before.alias("before"))
+    return lookup(summed, starts, "source").select("source", "block", "epoch", before.alias("before"))

@@ -15,6 +15,7 @@ from starloom.llm.arrays import offsets_of, sums, text_portions
 from starloom.llm.components import connected_components
 from starloom.llm.corpus import document_key, keyed_rows, unpack_rows
 from starloom.llm.hamming import BITS, hamming_links
+from starloom.operators.joins import lookup
 from starloom.runtime import checkpoint
 
 HASH_SEED = 42
@@ -43,14 +44,14 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Fingerprints link if they differ in at most `max_distance` bits. Equal ones are merged before the search, so
     exact copies cost nothing however many there are. Texts without words link with each other like any copies.
     Repeated rows all return. A row with a null id links too; its component is null if no member has an id.
+    Other columns are ignored, and no rows give none.
     """
     prints = checkpoint(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
     distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    classes = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    classes = lookup(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

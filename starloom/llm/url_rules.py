@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import broadcast_if_small, keyed_rows, lower_ascii, unpack_rows
+from starloom.operators.joins import lookup
 from starloom.runtime import checkpoint
 
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -26,8 +27,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     A rule without a host or verdict is ignored, and one without a path fits every path.
 
     Each rule is filed under the token that the fewest URLs hold. A URL's tokens fetch its candidate rules, and only
-    their regular expressions run, so the list may have millions of rules. All rows and columns are kept; columns
-    named like the four results are replaced.
+    their regular expressions run, so the list may have millions of rules. All rows, repeats too, and all
+    columns are kept; columns named like the four results are replaced. Without rules every URL gets the default.
     """
     parts = [F.coalesce(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", n), F.lit("")) for n in (1, 2)]
     rows = keyed_rows(pages, F.concat(lower_ascii(parts[0]), parts[1]))
@@ -41,7 +42,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         "rule": F.col("winner.rule"),
         "verdict": F.coalesce("winner.verdict", F.lit(default)),
     }
-    return unpack_rows(rows.join(winners, "key", "left"), results)
+    return unpack_rows(lookup(rows, winners, "key"), results)
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
