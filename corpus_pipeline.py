@@ -6,6 +6,7 @@ the columns of `documents`, and drop any others. Nulls, repeats and empty tables
 
 from __future__ import annotations
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,11 @@ from starloom.llm.corpus import DOCUMENT_COLUMNS, read_table
 from starloom.llm.language import identify_language, train_language_model
 from starloom.llm.line_chunks import remove_repeated_chunks
 from starloom.llm.mixing import mix_sources
-from starloom.llm.packing import pack_documents
+from starloom.llm.packing import assemble_sequences, pack_documents
 from starloom.llm.simhash import drop_near_copies
 from starloom.llm.tokenizer import token_count
 from starloom.runtime import shared_folder
+from starloom.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +36,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cleaned = remove_repeated_chunks(docs.select(*DOCUMENT_COLUMNS))
     untouched = F.col("n_lines_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    return cleaned.where(untouched | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+    kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
+    return kept.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--source", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.source)).write.parquet(options.output)
