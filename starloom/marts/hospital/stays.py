@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.bands import Bands
 from starloom.functions.dates import age_years, elapsed_days, parse_iso_date
 from starloom.functions.numbers import flag, ratio
-from starloom.functions.text import UNKNOWN, extract_number, tidy_label
+from starloom.functions.text import extract_number, tidy_label
 from starloom.operators.cleaning import repaired_end
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_neighbours
@@ -134,11 +134,11 @@ def treatment_summary() -> dict[str, Column]:
 
 
 def with_patient_facts(admissions: DataFrame, patients: DataFrame) -> DataFrame:
-    """Add the cleaned patient's age at admission, gender and conditions; an unknown patient drops no stay."""
+    """Add the cleaned patient's age at admission, gender and conditions; an unknown patient's labels are null."""
     facts = patients.select("patient_id", "dob", "gender", "chronic_conditions", "has_chronic_condition")
     return (
         lookup(admissions, facts, "patient_id")
         .withColumn("age_years", age_years("dob", F.col("admission_date").cast("date")))
-        .fillna({"has_chronic_condition": 0, "gender": UNKNOWN, "chronic_conditions": UNKNOWN})
+        .fillna({"has_chronic_condition": 0})
         .drop("dob")
     )

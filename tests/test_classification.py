@@ -108,7 +108,8 @@ def test_a_signal_in_the_rarest_of_151_labels_is_learned(spark, frame, features)
     kinds = [f"common {number % 150}" for number in range(3000)] + ["rarest"] * 8
     rows = [(key, 0, kind, int(kind == "rarest")) for key, kind in enumerate(kinds)]
     experiment = Experiment(frame("key int, x int, kind string, outcome int", rows), "key", "outcome", features)
-    for trial in experiment.compare({name: SMALL_MODELS[name] for name in ("Gradient Boosting", "Logistic Regression")}):
+    candidates = {name: SMALL_MODELS[name] for name in ("Gradient Boosting", "Logistic Regression")}
+    for trial in experiment.compare(candidates):
         assert trial.result.roc_auc == 1
         assert trial.classifier.importances(spark).first().feature == "kind=rarest"
 
@@ -120,7 +121,8 @@ def test_every_kind_of_model_finds_a_planted_signal_and_survives_saving(spark, p
         scores = held_out.toPandas()
         assert trial.result.roc_auc == pytest.approx(all_pairs_auc(scores.outcome, scores.p))
         assert trial.result.roc_auc > 0.85
-        assert trial.classifier.importances(spark).first().feature == "signal"
+        importances = trial.classifier.importances(spark).collect()
+        assert {row.feature for row in importances[:2]} == {"signal", "kind=risky"}
         trial.classifier.save(warehouse, "planted")
         reloaded = Classifier.load(warehouse, "planted").score(experiment.rows, "p").where("data_split = 'test'")
         assert_same_rows(reloaded, rows_of(held_out))
@@ -154,7 +156,12 @@ def test_locations_are_rated_and_their_tiers_counted(spark, frame):
         {"risk_tier": severity_model.RISK_TIERS.label("probability"), "actual": F.lit(0), "predicted": F.lit(0)}
     )
     rated = spark.sql(severity_model.LOCATION_RISK.sql, accident_scores=scores)
-    expected = [(1, 1, 0, 0, "Safe"), (1, 0, 1, 0, "Caution"), (0, 0, 2, 1, "Dangerous"), (0, 0, 0, 1, "Very Dangerous")]
+    expected = [
+        (1, 1, 0, 0, "Safe"),
+        (1, 0, 1, 0, "Caution"),
+        (0, 0, 2, 1, "Dangerous"),
+        (0, 0, 0, 1, "Very Dangerous"),
+    ]
     assert_same_rows(rated.select(rated.colRegex("`.*_count`"), "safety_rating"), expected)
 
 

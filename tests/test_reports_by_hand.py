@@ -34,15 +34,17 @@ def shop(tmp_path_factory) -> str:
         | {"unit_price": Decimal(amount), "sales_amount": Decimal(amount), "product_cost": Decimal(cost)}
         for number, (*sale, amount, cost) in enumerate(sales)
     ]
+    people = [(1, "Customer", " oak by", "North"), (2, "Customer", "ELMTON", None), (3, "Reseller", None, "East")]
     buyers = [
         dict(zip(("buyer_id", "buyer_type", "city", "territory"), buyer), extract_date=date(2015, 1, 1))
-        for buyer in [(1, "Customer", " oak by", "North"), (2, "Customer", "ELMTON", None), (3, "Reseller", None, "East")]
+        for buyer in people
     ]
     products = [
         {"product_id": "bell", "category": "cycling "},
         {"product_id": "bike", "category": "CYCLING", "color": "red"},
     ]
-    return write_sources(tmp_path_factory.mktemp("shop"), {"order_lines": lines, "buyers": buyers, "products": products})
+    tables = {"order_lines": lines, "buyers": buyers, "products": products}
+    return write_sources(tmp_path_factory.mktemp("shop"), tables)
 
 
 def test_every_order_counts_under_one_shipment_status(spark, sources):
