@@ -1,9 +1,11 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
-Random projections give every vector some first neighbours. Each round then offers it its neighbours' neighbours and
-keeps the closest. A list that is full of links doubles in length, so no group is too large to be linked in full.
-When the rounds stop finding links, some vectors are compared with all; if too many of their links were missed, the
-search goes on from new projections.
+Random projections give every vector some first neighbours. Each iteration then offers it its neighbours' neighbours
+and keeps the closest, and a list that is full of links doubles in length. When iterations stop finding links, some
+vectors are compared with all; if too many of their links were missed, the search goes on from new projections.
+
+A vector that fills even the longest list is crowded. Its links are not listed but counted, exactly and in tiles,
+against its whole component, so a group of any size gives a few rows per vector and never its pairs.
 """
 
 from __future__ import annotations
@@ -11,35 +13,39 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import binaries, flat_bytes, ranges, tables_of
-from starloom.llm.components import connected_components
+from starloom.llm.arrays import binaries, flat_bytes, opens_run, ranges, tables_of
+from starloom.llm.components import connected_components, stars
+from starloom.llm.tiles import compare_in_tiles
 from starloom.runtime import checkpoint
 
 log = logging.getLogger(__name__)
 
 _EDGE = "id long, other long, cosine double"
 _SIGNATURE_BITS = 64
-_AUDIT_BLOCK = 1024
 
 
 @dataclass(frozen=True)
 class Descent:
     """How hard to search.
 
-    `neighbours` is a list's first length, and `fan` how many neighbours' lists a vector reads in a round. The start
-    sorts the vectors by `projections` random signatures and compares runs of `leaf_size`. Rounds end when they add
-    under `settled` of the links. The audit takes `audited` vectors and asks for `min_recall`; after `attempts` tries
-    the search fails rather than return less.
+    A list starts with room for `neighbours` and grows by up to `doublings`; a vector reads `fan` neighbours' lists
+    per iteration. The start sorts the vectors by `projections` random signatures and compares runs of `leaf_size`.
+    Iterations end when they add under `settled` of the links. The audit takes `audited` vectors and asks for
+    `min_recall`; after `attempts` tries the search fails rather than return less. Exact comparisons take
+    `block_size` vectors at a time.
     """
 
     neighbours: int = 6
+    doublings: int = 2
     fan: int = 3
     projections: int = 10
     leaf_size: int = 256
@@ -47,89 +53,190 @@ class Descent:
     audited: int = 2048
     min_recall: float = 0.98
     attempts: int = 20
+    block_size: int = 2048
     seed: int = 42
 
-
-def embedding_groups(vectors: DataFrame, threshold: float = 0.95, search: Descent = Descent()) -> DataFrame:
-    """Link `embedding`s whose cosine, in double precision, is `threshold` or more.
-
-    Returns per vector `vec_id`, `n_links`, `component_id` (the smallest id that links lead to) and `kept`. Equal
-    vectors are searched as one. Different ones are not: a group in which all are linked costs the square of its size.
-
-    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. One that is
-    shorter than others is read as padded with zeros. Rows that share an id give one row, for the greatest of their
-    vectors. Rows without an id return unlinked and kept. Other columns are ignored.
-    """
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    named = rows.where(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = named.where(finite & F.exists("embedding", lambda value: value != 0))
-    distinct = checkpoint(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-
-    links = threshold_links(distinct.select("id", "embedding"), threshold, search)
-    weighted = links.join(distinct.select(F.col("id").alias("other"), "copies"), "other")
-    degrees = weighted.groupBy("id").agg(F.sum("copies").alias("linked"))
-    roots = connected_components(links.where(F.col("id") > F.col("other")).select("id", "other")).toDF("id", "root")
-    described = distinct.join(degrees, "id", "left").join(roots, "id", "left")
-    unnamed = rows.where(F.col("vec_id").isNull()).select("vec_id")
-    component = F.coalesce("root", "id", "vec_id")
-    return named.join(described, "embedding", "left").unionByName(unnamed, allowMissingColumns=True).select(
-        "vec_id",
-        (F.coalesce("linked", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("vec_id")).alias("kept"),
-    )
-
-
-def threshold_links(vectors: DataFrame, threshold: float, search: Descent = Descent()) -> DataFrame:
-    """`id`, `other` and `cosine` of the links found, in both directions, among finite, non-zero `embedding`s."""
-    dimensions = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-    space = _Space(dimensions, "f4" if dict(vectors.dtypes)["embedding"] == "array<float>" else "f8")
-    points = checkpoint(vectors.select("id", F.arrow_udf(space.packer(), "binary")("embedding").alias("vector")))
-    true_degrees = _brute_force_degrees(points, space, threshold, search)
-    graph, rounds = vectors.sparkSession.createDataFrame([], _EDGE).limit(0), count()
-    for attempt in range(search.attempts):
-        graph = _merge(graph, _projected_edges(points, space, threshold, search, attempt), threshold, search)
-        while True:
-            candidates = _neighbours_of_neighbours(graph, threshold, search, next(rounds))
-            graph = _merge(graph, _measure(candidates, points, space), threshold, search)
-            links = graph.where(F.col("cosine") >= threshold)
-            found, new = links.agg(F.count("*"), F.count_if("is_new")).first()
-            if new <= search.settled * found:
-                break
-        recall = _recall(links, true_degrees)
-        log.info("%d links, with an audited recall of %.4f", found // 2, recall)
-        if recall >= search.min_recall:
-            return links.select("id", "other", "cosine")
-    raise RuntimeError(f"Recall is only {recall:.3f} after {search.attempts} attempts; use more projections.")
+    @property
+    def longest_list(self) -> int:
+        """The number of links from which a vector is crowded."""
+        return self.neighbours << self.doublings
 
 
 @dataclass(frozen=True)
-class _Space:
+class Space:
     """Vectors travel as the bytes of their components, at the precision they came in."""
 
     dimensions: int
     precision: str
 
-    def packer(self):
-        def pack(embeddings: pa.Array) -> pa.Array:
-            lengths, edges = embeddings.value_lengths().to_numpy(), np.arange(len(embeddings) + 1) * self.dimensions
+    @classmethod
+    def of(cls, vectors: DataFrame) -> Space:
+        """The space that holds every `embedding` of a table."""
+        is_single = dict(vectors.dtypes)["embedding"] == "array<float>"
+        return cls(vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 1, "f4" if is_single else "f8")
+
+    def pack(self, embedding: Column) -> Column:
+        """A vector's bytes, padded with zeros; null for null."""
+
+        @F.arrow_udf("binary")
+        def packed(embeddings: pa.Array) -> pa.Array:
+            edges = np.arange(len(embeddings) + 1) * self.dimensions
             values = np.zeros(edges[-1], self.precision)
-            values[ranges(edges[:-1], lengths)] = embeddings.flatten().to_numpy()
-            return binaries(values, edges)
+            values[ranges(edges[:-1], embeddings.value_lengths().fill_null(0).to_numpy())] = embeddings.flatten()
+            return pc.if_else(embeddings.is_valid(), binaries(values, edges), None)
 
-        return pack
+        return packed(embedding)
 
     def unit_rows(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Packed vectors as the rows of a matrix of doubles, each of length 1."""
         matrix = flat_bytes(vectors)[0].view(self.precision).reshape(-1, self.dimensions).astype(np.float64)
         matrix /= np.abs(matrix).max(axis=1, keepdims=True)
         return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _projected_edges(points: DataFrame, space: _Space, threshold: float, search: Descent, attempt: int) -> DataFrame:
-    """Each vector's links and nearest others among those that random hyperplanes sort next to it.
+def embedding_groups(vectors: DataFrame, threshold: float = 0.95, search: Descent = Descent()) -> DataFrame:
+    """Link `embedding`s whose cosine, in double precision, is `threshold` or more. Equal ones are searched as one.
+
+    Returns per vector `vec_id`, `n_links`, `component_id` (the smallest id that links lead to) and `kept`.
+
+    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. One that is
+    shorter than others is read as padded with zeros. Rows that share an id give one row, always for the same one
+    of their vectors. Rows without an id return unlinked and kept. Other columns are ignored. No rows give none.
+    """
+    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    usable = F.when(finite & F.exists("embedding", lambda value: value != 0), F.col("embedding"))
+    space = Space.of(vectors)
+    rows = checkpoint(vectors.select(F.col("vec_id").cast("long"), space.pack(usable).alias("vector")))
+    named = rows.where(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    unnamed = rows.where(F.col("vec_id").isNull()).select("vec_id")
+    points = checkpoint(named.dropna().groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+
+    roots, degrees = _Search(points, space, threshold, search).run()
+    described = points.join(degrees, "id", "left").join(roots, "id", "left")
+    every_row = named.join(described, "vector", "left").unionByName(unnamed, allowMissingColumns=True)
+    component = F.coalesce("root", "id", "vec_id")
+    return every_row.select(
+        "vec_id",
+        (F.coalesce("linked", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
+    )
+
 
-    Leaves are runs of the sorted rows, so they keep their size however many vectors share a signature.
+@dataclass(frozen=True)
+class _Search:
+    """The search among `points`: distinct packed `vector`s, each with an `id` and its number of `copies`."""
+
+    points: DataFrame
+    space: Space
+    threshold: float
+    settings: Descent
+
+    def run(self) -> tuple[DataFrame, DataFrame]:
+        """Each linked point's `root`, unless it is one, and the number of rows it is `linked` with."""
+        true_degrees, iterations, connections, graph = self._audited_degrees(), count(), [], None
+        for attempt in range(self.settings.attempts):
+            offers = checkpoint(_projected_edges(self.points, self.space, self.threshold, self.settings, attempt))
+            connections.append(offers.where(F.col("cosine").isNull()))
+            graph = self._merge(graph or offers.limit(0), offers.dropna())
+            while True:
+                offers = checkpoint(self._measure(self._neighbours_of_neighbours(graph, next(iterations))))
+                connections.append(offers.where(self._is_link))
+                graph = self._merge(graph, offers)
+                found, new = graph.where(self._is_link).agg(F.count("*"), F.count_if("is_new")).first()
+                if new <= self.settings.settled * found:
+                    break
+            roots = connected_components(reduce(DataFrame.union, connections).drop("cosine")).toDF("id", "root")
+            degrees = checkpoint(self._degrees(graph, roots))
+            recall = _recall(degrees, true_degrees)
+            log.info("Audited recall after attempt %d: %.4f", attempt + 1, recall)
+            if recall >= self.settings.min_recall:
+                return roots, degrees
+        raise RuntimeError(f"Recall is only {recall:.3f} after {attempt + 1} attempts; use more projections.")
+
+    @property
+    def _is_link(self) -> Column:
+        return F.col("cosine") >= self.threshold
+
+    def _merge(self, graph: DataFrame, offers: DataFrame) -> DataFrame:
+        """Offer each edge to both its ends, and cut every list to the first length that its links do not fill."""
+        reverse = F.struct(F.col("other").alias("id"), F.col("id").alias("other"))
+        both_ways = offers.select(F.inline(F.array(F.struct("id", "other"), reverse)), "cosine", F.lit(True))
+        edges = graph.select("id", "other", "cosine", F.lit(False).alias("is_new")).union(both_ways)
+        distinct = edges.groupBy("id", "other").agg(F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new"))
+
+        first, longest = self.settings.neighbours, self.settings.longest_list
+        nearest_first = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
+        ranked = distinct.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= longest)
+        counted = ranked.withColumn("links", F.count_if(self._is_link).over(Window.partitionBy("id")))
+        length = first * F.pow(2, F.greatest(F.ceil(F.log2((F.col("links") + 1) / first)), F.lit(0)))
+        lists = counted.where(F.col("rank") <= length).withColumn("is_crowded", F.col("links") == longest)
+        return checkpoint(lists.drop("links"))
+
+    def _neighbours_of_neighbours(self, graph: DataFrame, iteration: int) -> DataFrame:
+        """Pairs two steps apart that are not neighbours yet.
+
+        A vector with room steps through a few of its links, others each time, and its nearest neighbour if that is new.
+        """
+        promising = ~F.col("is_crowded") & (self._is_link | ((F.col("rank") == 1) & F.col("is_new")))
+        turns = F.collect_list(F.when(promising, F.struct(F.xxhash64("id", "other", F.lit(iteration)), "other")))
+        steps = F.slice(F.sort_array(turns)["other"], 1, self.settings.fan).alias("steps")
+        lists = checkpoint(graph.groupBy("id").agg(F.collect_list("other").alias("known"), steps))
+        stepping = lists.select("id", "known", F.explode("steps").alias("via"))
+        onward = stepping.join(lists.select(F.col("id").alias("via"), F.col("known").alias("offered")), "via")
+        unknown = F.array_except("offered", F.array_append("known", F.col("id")))
+        return onward.select("id", F.explode(unknown).alias("other")).distinct()
+
+    def _measure(self, pairs: DataFrame) -> DataFrame:
+        unit_rows = self.space.unit_rows
+
+        @F.arrow_udf("double")
+        def cosine(one: pa.Array, other: pa.Array) -> pa.Array:
+            return pa.array(np.einsum("ij,ij->i", unit_rows(one), unit_rows(other)))
+
+        others = self.points.select(F.col("id").alias("other"), F.col("vector").alias("other_vector"))
+        with_vectors = pairs.join(others, "other").join(self.points, "id")
+        return with_vectors.select("id", "other", cosine("vector", "other_vector").alias("cosine"))
+
+    def _degrees(self, graph: DataFrame, roots: DataFrame) -> DataFrame:
+        """Links with a crowded end are counted in tiles, and all others from the lists."""
+        space, threshold = self.space, self.threshold
+        linked = graph.where(self._is_link & (F.col("rank") == 1)).select("id", "is_crowded")
+        nodes = checkpoint(
+            linked.join(self.points, "id").join(roots, "id", "left").withColumn("bucket", F.coalesce("root", "id"))
+        )
+        crowded = nodes.where("is_crowded")
+        members = nodes.join(crowded.select("bucket").distinct().hint("rebalance"), "bucket", "left_semi")
+        entries = members.withColumn("is_probe", F.lit(False)).unionByName(crowded.withColumn("is_probe", F.lit(True)))
+        counted = compare_in_tiles(
+            entries, "id", self.settings.block_size, lambda tiles: _count(tiles, space, threshold), "id long, n long"
+        )
+        with_room = nodes.where(~F.col("is_crowded")).select(F.col("id").alias("other"), "copies")
+        listed = graph.where(self._is_link & ~F.col("is_crowded")).join(with_room, "other").select("id", "copies")
+        return counted.union(listed).groupBy("id").agg(F.sum("n").alias("linked"))
+
+    def _audited_degrees(self) -> dict[int, int]:
+        """The true number of rows linked with each audited vector that has any, from comparing it with all."""
+        space, threshold, settings = self.space, self.threshold, self.settings
+        audited = self.points.orderBy(F.xxhash64("id", F.lit(settings.seed)), "id").limit(settings.audited).toArrow()
+        context = self.points.sparkSession.sparkContext
+        shared = context.broadcast((audited["id"].to_numpy(), space.unit_rows(audited["vector"])))
+
+        def count_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, units = shared.value
+            for block in tables_of(batches, settings.block_size):
+                near = units @ space.unit_rows(block["vector"]).T >= threshold
+                links = (near & (ids[:, None] != block["id"].to_numpy())) @ block["copies"].to_numpy()
+                yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0]})
+
+        return dict(self.points.mapInArrow(count_links, "id long, links long").groupBy("id").sum("links").collect())
+
+
+def _projected_edges(points: DataFrame, space: Space, threshold: float, search: Descent, attempt: int) -> DataFrame:
+    """Some links and the nearest neighbour of each vector, among those that random hyperplanes sort next to it.
+
+    Leaves are runs of the sorted rows, so they keep their size however many vectors share a signature. Further edges
+    without a cosine connect whatever all the links of a leaf connect.
     """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,72 +250,41 @@ def _projected_edges(points: DataFrame, space: _Space, threshold: float, search:
                 yield numbered.append_column("signature", pa.array(signature))
 
     def compare_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng([search.seed, attempt])
         for leaf in tables_of(batches, search.leaf_size):
-            ids, units = leaf["id"].to_numpy(), space.unit_rows(leaf["vector"])
+            shuffled = random.permutation(len(leaf))
+            ids, units = leaf["id"].to_numpy()[shuffled], space.unit_rows(leaf["vector"])[shuffled]
             cosines = np.where(ids[:, None] == ids, -np.inf, units @ units.T)
-            wanted = cosines >= np.minimum(threshold, cosines.max(axis=1, keepdims=True))
-            one, other = np.nonzero(np.triu((wanted | wanted.T) & np.isfinite(cosines)))
-            yield pa.record_batch({"id": ids[one], "other": ids[other], "cosine": cosines[one, other]})
+            one, other = np.nonzero(np.triu(cosines >= threshold))
+            spanning = stars(ids[one], ids[other]).rename_columns(["id", "other"])
+            yield spanning.append_column("cosine", pa.nulls(len(spanning), pa.float64()))
+
+            first_few = np.arange(len(one)) - np.searchsorted(one, one) < search.neighbours // 2
+            one, other = np.append(one[first_few], range(len(ids))), np.append(other[first_few], cosines.argmax(axis=1))
+            edges = pa.record_batch({"id": ids[one], "other": ids[other], "cosine": cosines[one, other]})
+            yield edges.filter(ids[one] != ids[other])
 
     order = ["projection", "signature", F.xxhash64("id", "projection", F.lit(attempt))]
-    signed = points.mapInArrow(sign, "id long, vector binary, projection long, signature long")
+    signed = points.select("id", "vector").mapInArrow(sign, "id long, vector binary, projection long, signature long")
     return signed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare_leaves, _EDGE)
 
 
-def _merge(graph: DataFrame, offers: DataFrame, threshold: float, search: Descent) -> DataFrame:
-    """Offer each edge to both its ends, and cut every list to its length: the first that its links do not fill."""
-    reverse = F.struct(F.col("other").alias("id"), F.col("id").alias("other"))
-    both_ways = offers.select(F.inline(F.array(F.struct("id", "other"), reverse)), "cosine", F.lit(True))
-    edges = graph.select("id", "other", "cosine", F.lit(False).alias("is_new")).union(both_ways)
-    distinct = edges.groupBy("id", "other").agg(F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new"))
-    nearest_first = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
-    whole_list = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = distinct.withColumns(
-        {"rank": F.row_number().over(nearest_first), "links": F.count_if(F.col("cosine") >= threshold).over(whole_list)}
+def _count(tiles: pa.Table, space: Space, threshold: float) -> Iterator[pa.RecordBatch]:
+    """The rows that each crowded probe is linked with, and the crowded rows that each other member is."""
+    tile, ids, copies, is_probe, is_crowded = (
+        tiles[name].to_numpy() for name in ("tile", "id", "copies", "is_probe", "is_crowded")
     )
-    doublings = F.greatest(F.ceil(F.log2((F.col("links") + 1) / search.neighbours)), F.lit(0))
-    return checkpoint(ranked.where(F.col("rank") <= search.neighbours * F.pow(2, doublings)).drop("links"))
-
-
-def _neighbours_of_neighbours(graph: DataFrame, threshold: float, search: Descent, round_number: int) -> DataFrame:
-    """Pairs two steps apart that are not neighbours yet.
-
-    A vector steps through a few of its links, others in each round, and through its nearest neighbour if that is new.
-    """
-    promising = graph.where((F.col("cosine") >= threshold) | ((F.col("rank") == 1) & F.col("is_new")))
-    turn = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("id", "other", F.lit(round_number))))
-    steps = promising.select("id", F.col("other").alias("via"), turn.alias("turn")).where(F.col("turn") <= search.fan)
-    onward = steps.join(graph.select(F.col("id").alias("via"), "other"), "via").where(F.col("id") != F.col("other"))
-    return onward.select("id", "other").distinct().join(graph, ["id", "other"], "left_anti")
-
-
-def _measure(pairs: DataFrame, points: DataFrame, space: _Space) -> DataFrame:
-    @F.arrow_udf("double")
-    def cosine(one: pa.Array, other: pa.Array) -> pa.Array:
-        return pa.array(np.einsum("ij,ij->i", space.unit_rows(one), space.unit_rows(other)))
-
-    with_vectors = pairs.join(points.toDF("other", "other_vector"), "other").join(points, "id")
-    return with_vectors.select("id", "other", cosine("vector", "other_vector").alias("cosine"))
-
-
-def _brute_force_degrees(points: DataFrame, space: _Space, threshold: float, search: Descent) -> dict[int, int]:
-    """The true number of links of each audited vector that has any, from comparing it with all, block by block."""
-    audited = points.orderBy(F.xxhash64("id", F.lit(search.seed)), "id").limit(search.audited).toArrow()
-    shared = points.sparkSession.sparkContext.broadcast((audited["id"].to_numpy(), space.unit_rows(audited["vector"])))
-
-    def count_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, units = shared.value
-        for block in tables_of(batches, _AUDIT_BLOCK):
-            near = units @ space.unit_rows(block["vector"]).T >= threshold
-            links = np.sum(near & (ids[:, None] != block["id"].to_numpy()), axis=1)
-            yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0]})
-
-    return dict(points.mapInArrow(count_links, "id long, links long").groupBy("id").sum("links").collect())
+    units, links = space.unit_rows(tiles["vector"]), np.zeros(len(tiles), np.int64)
+    for rows in np.split(np.arange(len(tiles)), np.flatnonzero(opens_run(tile))[1:]):
+        probes, members = rows[is_probe[rows]], rows[~is_probe[rows]]
+        near = (units[probes] @ units[members].T >= threshold) & (ids[probes, None] != ids[members])
+        links[probes], links[members] = near @ copies[members], copies[probes] @ near * ~is_crowded[members]
+    yield pa.record_batch({"id": ids, "n": links})
 
 
-def _recall(links: DataFrame, true_degrees: dict[int, int]) -> float:
+def _recall(degrees: DataFrame, true_degrees: dict[int, int]) -> float:
     """The mean share of an audited vector's links that were found; a large group cannot hide missed pairs in it."""
     if not true_degrees:
         return 1.0
-    found = dict(links.where(F.col("id").isin(*true_degrees)).groupBy("id").count().collect())
+    found = dict(degrees.where(F.col("id").isin(*true_degrees)).collect())
     return float(np.mean([found.get(vector, 0) / degree for vector, degree in true_degrees.items()]))
