@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +53,9 @@ def lower_ascii(text: Column) -> Column:
 def broadcast_if_small(df: DataFrame, measured_bytes: int) -> DataFrame:
     """Broadcast a join side of a measured, small size. A larger one is shuffled, and Spark splits its hot keys."""
     return F.broadcast(df) if measured_bytes <= BROADCAST_BYTES else df
+
+
+def per_numbered_group(df: DataFrame, number: str, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply a function to each of many equally large groups. Tasks get them in turn, as hashing would be uneven."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionById(tasks, number).groupBy(number).applyInArrow(work, schema)

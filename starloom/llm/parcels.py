@@ -2,49 +2,103 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
 
-from starloom.llm.arrays import binaries, flat_bytes, opens_run, scramble
-
-PARCEL = "bucket long, kind string, records binary, text binary"
+from starloom.llm.arrays import binaries, flat_bytes, offsets_of, opens_run, scramble
+from starloom.llm.corpus import per_numbered_group
 
+PARCEL = "bucket int, kind string, width int, records binary, text binary"
+# With more buckets than this, a sender would have only a handful of records for each.
+MOST_DIRECT_BUCKETS = 1 << 14
 
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Spread integer keys evenly over the buckets."""
-    return (scramble(keys) % buckets).astype(np.min_scalar_type(buckets))
+# What precedes each record: its bucket within a district, and the size of its text.
+_ENVELOPE = np.dtype([("place", "u2"), ("text_bytes", "u4")])
 
 
-def pack(kind: str, records: np.ndarray, bucket: np.ndarray, texts: pa.Array | None = None) -> pa.RecordBatch:
-    """One parcel for each bucket that has records, with the records' texts, if any, end to end.
+@dataclass(frozen=True)
+class Post:
+    """Delivers records to `buckets` buckets by a hash of their keys.
 
-    Like bytes of all records lie together, which lets the shuffle compress away the unused high ones.
+    Where buckets are very many, they form districts. A sender then packs by district, for one bucket of each to sort
+    and forward, so that parcels stay large.
     """
-    order = np.argsort(bucket, kind="stable")
+
+    buckets: int
+    district: int
+
+    @classmethod
+    def with_buckets(cls, buckets: int) -> Post:
+        """A post with districts only if they are worth a second shuffle."""
+        return cls(buckets, 1 if buckets <= MOST_DIRECT_BUCKETS else math.isqrt(buckets))
+
+    def pack(self, kind: str, records: np.ndarray, keys: np.ndarray, texts: pa.Array | None = None) -> pa.RecordBatch:
+        """Parcels of structured records, each of which may have a text."""
+        texts = pa.nulls(len(records), pa.binary()) if texts is None else texts
+        bucket, envelopes = scramble(keys) % self.buckets, np.empty(len(records), _ENVELOPE)
+        envelopes["place"], envelopes["text_bytes"] = bucket % self.district, np.diff(flat_bytes(texts)[1])
+        forwarder = bucket - envelopes["place"] + bucket.sum() % self.district
+        return _parcels(kind, np.hstack([_byte_rows(envelopes), _byte_rows(records)]), texts, forwarder)
+
+    def deliver(self, parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Apply a function to the parcels of each bucket."""
+        if self.district > 1:
+            parcels = per_numbered_group(parcels, "bucket", self._forwarder(), PARCEL)
+        return per_numbered_group(parcels, "bucket", work, schema)
+
+    def _forwarder(self) -> Callable[[pa.Table], pa.Table]:
+        def repack(parcels: pa.Table, kind: str) -> pa.RecordBatch:
+            rows, first = _rows(parcels, kind), parcels["bucket"][0].as_py() // self.district * self.district
+            envelopes = rows[:, : _ENVELOPE.itemsize].ravel().view(_ENVELOPE)
+            texts = binaries(unpack_text(parcels, kind), offsets_of(envelopes["text_bytes"]))
+            return _parcels(kind, rows, texts, np.int64(first) + envelopes["place"])
+
+        return lambda parcels: pa.Table.from_batches(repack(parcels, kind) for kind in {*parcels["kind"].to_pylist()})
+
+
+def unpack(parcels: pa.Table, kind: str, layout: np.dtype) -> np.ndarray:
+    """The records of all parcels of one kind."""
+    return _rows(parcels, kind)[:, _ENVELOPE.itemsize :].ravel().view(layout)
+
+
+def unpack_text(parcels: pa.Table, kind: str) -> np.ndarray:
+    """The bytes of those records' texts, in the same order."""
+    return np.frombuffer(b"".join(_contents(parcels, kind, "text")), np.uint8)
+
+
+def _byte_rows(records: np.ndarray) -> np.ndarray:
+    return records.view(np.uint8).reshape(-1, records.itemsize)
+
+
+def _parcels(kind: str, rows: np.ndarray, texts: pa.Array, bucket: np.ndarray) -> pa.RecordBatch:
+    """Like bytes of all records are laid together, which lets the unused high ones compress to nothing."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     edges = np.append(np.flatnonzero(opens_run(bucket[order])), len(order))
-    as_bytes = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
-    planes = [as_bytes[start:end].T.tobytes() for start, end in zip(edges, edges[1:])]
-    if texts is None:
-        text = pa.nulls(len(planes), pa.binary())
-    else:
-        data, offsets = flat_bytes(texts.take(order))
-        text = binaries(data, offsets[edges])
+    rows, (data, offsets) = rows.take(order, axis=0), flat_bytes(texts.take(order))
+    compress, spans = zstandard.ZstdCompressor(level=1).compress, list(zip(edges, edges[1:]))
     return pa.record_batch(
         {
-            "bucket": bucket[order[edges[:-1]]].astype(np.int64),
-            "kind": pa.repeat(kind, len(planes)),
-            "records": pa.array(planes, pa.binary()),
-            "text": text,
+            "bucket": bucket[order[edges[:-1]]].astype(np.int32),
+            "kind": pa.repeat(kind, len(spans)),
+            "width": np.full(len(spans), rows.shape[1], np.int32),
+            "records": pa.array([compress(rows[start:end].T.tobytes()) for start, end in spans], pa.binary()),
+            "text": pa.array([compress(data[offsets[start] : offsets[end]]) for start, end in spans], pa.binary()),
         }
     )
 
 
-def of_kind(parcels: pa.Table, kind: str) -> pa.Table:
-    """The parcels that hold one kind of record."""
-    return parcels.filter(parcels["kind"].to_numpy() == kind)
+def _contents(parcels: pa.Table, kind: str, column: str) -> list[bytes]:
+    cells = parcels[column].filter(parcels["kind"].to_numpy() == kind)
+    return list(map(zstandard.ZstdDecompressor().decompress, cells.to_pylist()))
 
 
-def unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
-    """The records of all parcels, in the order of their texts."""
-    planes = [np.frombuffer(cell.as_buffer(), np.uint8).reshape(layout.itemsize, -1) for cell in parcels["records"]]
-    return np.concatenate([np.empty(0, np.uint8), *(plane.T.ravel() for plane in planes)]).view(layout)
+def _rows(parcels: pa.Table, kind: str) -> np.ndarray:
+    width = parcels["width"].to_numpy()[parcels["kind"].to_numpy() == kind].max(initial=1)
+    planes = [np.frombuffer(content, np.uint8) for content in (b"", *_contents(parcels, kind, "records"))]
+    return np.concatenate([plane.reshape(width, -1).T.copy() for plane in planes])

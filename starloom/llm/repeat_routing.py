@@ -11,6 +11,7 @@ windows with one anchor form a segment. Of the segments that share an anchor:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.llm.arrays import binaries, flat_bytes, opens_run, scramble, text_portions
-from starloom.llm.parcels import PARCEL, bucket_of, of_kind, pack, unpack
+from starloom.llm.parcels import PARCEL, Post, unpack
 
 ORIGINAL, COPY, CROWDED = range(3)
 # Some consecutive windows of a document, and the group of stretches that they must meet.
@@ -26,11 +27,12 @@ STRETCH = np.dtype([("doc_id", "i8"), ("start", "i4"), ("windows", "i4"), ("grou
 
 _SEGMENT = np.dtype([("doc_id", "i8"), ("start", "i4"), ("windows", "i4"), ("content", "u8"), ("anchor", "u4")])
 _ODD = 0x9E3779B97F4A7C15
+_REGION_BITS = 16
 _PORTION_BYTES = 6 << 20
 _HASHED_AT_ONCE = 1 << 15
 
 
-def route_stretches(docs: DataFrame, length: int, buckets: int, crowd: int) -> DataFrame:
+def route_stretches(docs: DataFrame, length: int, post: Post, crowd: int) -> DataFrame:
     """For each document that may share `length` bytes with another: `doc_id` and its `stretches`, packed.
 
     Tasks settle copies among their own documents first, so a passage is shuffled once per batch at most.
@@ -40,26 +42,26 @@ def route_stretches(docs: DataFrame, length: int, buckets: int, crowd: int) -> D
         for batch in batches:
             for part in text_portions(batch["text"], _PORTION_BYTES):
                 segments, anchors = _segments(batch[part], length)
-                firsts, stretches = _settle_copies(segments)
-                yield pack("segments", segments.take(firsts), bucket_of(anchors[firsts], buckets))
-                yield pack("stretches", stretches, bucket_of(stretches["doc_id"], buckets))
+                firsts, stretches = _settle_copies(segments, crowd)
+                yield post.pack("segments", segments.take(firsts), anchors[firsts])
+                yield post.pack("stretches", stretches, stretches["doc_id"])
 
     def compare_segments(parcels: pa.Table) -> pa.Table:
-        segments = unpack(of_kind(parcels, "segments"), _SEGMENT)
-        firsts, copies = _settle_copies(segments)
-        settled_before = unpack(of_kind(parcels, "stretches"), STRETCH)
+        segments = unpack(parcels, "segments", _SEGMENT)
+        firsts, copies = _settle_copies(segments, crowd)
+        settled_before = unpack(parcels, "stretches", STRETCH)
         stretches = np.concatenate([settled_before, copies, _variants(segments.take(firsts), crowd)])
         stretches = stretches.take(np.argsort(stretches["doc_id"]))
-        return pa.table(pack("stretches", stretches, bucket_of(stretches["doc_id"], buckets)))
+        return pa.table(post.pack("stretches", stretches, stretches["doc_id"]))
 
     def by_document(parcels: pa.Table) -> pa.Table:
-        stretches = _joined(unpack(parcels, STRETCH))
+        stretches = _joined(unpack(parcels, "stretches", STRETCH))
         edges = np.append(np.flatnonzero(opens_run(stretches["doc_id"])), len(stretches))
         packed = binaries(stretches.view(np.uint8), edges * STRETCH.itemsize)
         return pa.table({"doc_id": stretches["doc_id"][edges[:-1]], "stretches": packed})
 
-    compared = docs.mapInArrow(send_segments, PARCEL).groupBy("bucket").applyInArrow(compare_segments, PARCEL)
-    return compared.groupBy("bucket").applyInArrow(by_document, "doc_id long, stretches binary")
+    compared = post.deliver(docs.mapInArrow(send_segments, PARCEL), compare_segments, PARCEL)
+    return post.deliver(compared, by_document, "doc_id long, stretches binary")
 
 
 def stretches_of(places: np.ndarray, group: np.ndarray, role: np.ndarray | int) -> np.ndarray:
@@ -126,23 +128,27 @@ def _shared_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order[recurs], starts, np.diff(starts, append=recurs.sum())
 
 
-def _settle_copies(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows in the earliest document with their content, and the stretches that bring the others to them."""
+def _settle_copies(segments: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in the earliest document with their content, and the stretches that bring the others to it.
+
+    Copies are grouped by the region of the document that they repeat, so that neighbouring ones can be joined again.
+    The copies of a much-copied segment form several groups, each of which gets the original.
+    """
     rows, starts, counts = _shared_keys(np.ascontiguousarray(segments["content"]))
     doc_id = segments["doc_id"][rows]
     later = doc_id > np.repeat(np.minimum.reduceat(doc_id, starts), counts)
-    earliest = np.minimum.reduceat(np.where(later, len(segments), rows), starts)
     is_first = np.ones(len(segments), bool)
     is_first[rows[later]] = False
 
-    def region(original: np.ndarray) -> np.ndarray:
-        return segments["doc_id"][original] ^ (segments["start"][original].astype(np.int64) >> 16 << 48)
-
-    copied = np.repeat(earliest, counts)[later]
-    originals = earliest[np.logical_or.reduceat(later, starts)]
-    copies = stretches_of(segments.take(rows[later]), region(copied), COPY)
-    stretches = np.concatenate([copies, stretches_of(segments.take(originals), region(originals), ORIGINAL)])
-    return np.flatnonzero(is_first), stretches
+    original = np.repeat(np.minimum.reduceat(np.where(later, len(segments), rows), starts), counts)[later]
+    parts = np.exp2(np.ceil(np.log2(np.maximum(counts / math.sqrt(crowd), 1)))).astype(np.int64)
+    part = scramble(doc_id[later]).view(np.int64) % np.repeat(parts, counts)[later]
+    region = segments["start"][original].astype(np.int64) >> _REGION_BITS
+    group = segments["doc_id"][original] ^ (region << 48) ^ (part << 32)
+    once = np.unique(original << 32 | part, return_index=True)[1]
+    copies = stretches_of(segments.take(rows[later]), group, COPY)
+    originals = stretches_of(segments.take(original[once]), group[once], ORIGINAL)
+    return np.flatnonzero(is_first), np.concatenate([copies, originals])
 
 
 def _variants(firsts: np.ndarray, crowd: int) -> np.ndarray:

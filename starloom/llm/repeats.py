@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import binaries, flat_bytes, offsets_of, opens_run, portions, ranges, sums, text_portions
-from starloom.llm.parcels import PARCEL, bucket_of, of_kind, pack, unpack
+from starloom.llm.parcels import PARCEL, Post, unpack, unpack_text
 from starloom.llm.repeat_routing import (
     COPY,
     CROWDED,
@@ -48,15 +48,14 @@ def remove_repeated_substrings(
     if min_length < 16:
         raise ValueError("Repeats must be at least 16 bytes long.")
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    shards = max(1, math.ceil((rows.agg(F.sum(F.length("text"))).first()[0] or 0) / shard_bytes))
+    corpus_bytes = rows.agg(F.sum(F.length("text"))).first()[0] or 1
+    post = Post.with_buckets(math.ceil(corpus_bytes / shard_bytes))
     # This is the only shuffle of the texts; all three of its readers share it.
     texts = rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("text").alias("text"))
 
-    routed = texts.join(route_stretches(texts, min_length, shards, crowd), "doc_id")
-    passages = routed.mapInArrow(lambda batches: _send_passages(batches, min_length, shards), PARCEL)
-    matches = passages.groupBy("bucket").applyInArrow(
-        lambda parcels: _match_shard(parcels, min_length), "doc_id long, start long, end long"
-    )
+    routed = texts.join(route_stretches(texts, min_length, post, crowd), "doc_id")
+    passages = routed.mapInArrow(lambda batches: _send_passages(batches, min_length, post), PARCEL)
+    matches = post.deliver(passages, lambda shard: _match_shard(shard, min_length), "doc_id long, start long, end long")
     per_document = matches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("matches"))
     unnamed = rows.where(F.col("doc_id").isNull())
     marked = texts.join(per_document, "doc_id", "left").unionByName(unnamed, allowMissingColumns=True)
@@ -91,7 +90,7 @@ def matched_windows(stretches: np.ndarray, passages: pa.Array, length: int) -> n
     return matched
 
 
-def _send_passages(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _send_passages(batches: Iterable[pa.RecordBatch], length: int, post: Post) -> Iterator[pa.RecordBatch]:
     """Cut each stretch's bytes out of its document and address them to the group's shard."""
     for batch in batches:
         data, offsets = flat_bytes(batch["text"])
@@ -103,36 +102,35 @@ def _send_passages(batches: Iterable[pa.RecordBatch], length: int, shards: int)
             stretches, passages = all_stretches[part], _excerpts(data, starts[part], sizes[part])
             plain = stretches["role"] != CROWDED
             groups = stretches["group"][plain]
-            yield pack("passages", stretches[plain], bucket_of(groups, shards), passages.filter(plain))
+            yield post.pack("passages", stretches[plain], groups, passages.filter(plain))
             crowded, crowded_passages = stretches[~plain], passages.filter(~plain)
             for some in portions(sizes[part][~plain], _INDEX_BYTES):
-                yield from _spread_crowd(crowded[some], crowded_passages[some], length, shards)
+                yield from _spread_crowd(crowded[some], crowded_passages[some], length, post)
 
 
-def _spread_crowd(stretches: np.ndarray, passages: pa.Array, length: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _spread_crowd(stretches: np.ndarray, passages: pa.Array, length: int, post: Post) -> Iterator[pa.RecordBatch]:
     """Match crowded stretches with each other on the spot, and send each window that is left to a group of its own."""
     matched = matched_windows(stretches, passages, length)
     found = _runs(stretches, matched)
-    yield pack("matches", found, bucket_of(found["doc_id"], shards))
+    yield post.pack("matches", found, found["doc_id"])
 
     data, offsets = flat_bytes(passages)
     starts = ranges(offsets[:-1], stretches["windows"])[~matched]
     groups = substring_hashes(data, length)[starts].view(np.int64)
     windows = stretches_of(np.repeat(stretches, stretches["windows"])[~matched], groups, ORIGINAL)
     windows["start"], windows["windows"] = ranges(stretches["start"], stretches["windows"])[~matched], 1
-    yield pack("passages", windows, bucket_of(groups, shards), _excerpts(data, starts, np.full(len(starts), length)))
+    yield post.pack("passages", windows, groups, _excerpts(data, starts, np.full(len(starts), length)))
 
 
 def _match_shard(parcels: pa.Table, length: int) -> pa.Table:
     """The byte ranges that match in a shard. Whole groups are indexed a few at a time, which keeps indexes in cache."""
-    delivered = of_kind(parcels, "passages")
-    stretches = unpack(delivered, STRETCH)
+    stretches = unpack(parcels, "passages", STRETCH)
     sizes = stretches["windows"] + (length - 1)
     order = np.argsort(stretches["group"])
-    passages = binaries(flat_bytes(delivered["text"])[0], offsets_of(sizes)).take(order)
+    passages = binaries(unpack_text(parcels, "passages"), offsets_of(sizes)).take(order)
     stretches = stretches.take(order)
     edges = np.append(np.flatnonzero(opens_run(stretches["group"])), len(order))
-    found = [unpack(of_kind(parcels, "matches"), STRETCH)]
+    found = [unpack(parcels, "matches", STRETCH)]
     for groups in portions(sums(sizes[order], edges, np.int64), _INDEX_BYTES):
         part = slice(edges[groups.start], edges[groups.stop])
         found.append(_runs(stretches[part], matched_windows(stretches[part], passages[part], length)))

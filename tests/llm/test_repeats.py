@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starloom.llm import parcels
 from starloom.llm.corpus import read_table
 from starloom.llm.queries import repeated_substring_report
 from starloom.llm.repeats import remove_repeated_substrings
@@ -68,8 +69,9 @@ def planted_texts() -> list[str | None]:
 
 
 @pytest.mark.usefixtures("scattered")
-@pytest.mark.parametrize(("length", "crowd"), [(50, 10_000), (50, 3), (17, 20)])
-def test_shards_and_crowds_do_not_change_the_result(frame, length, crowd):
+@pytest.mark.parametrize(("length", "crowd", "direct_buckets"), [(50, 10_000, 100), (50, 3, 1), (17, 20, 100)])
+def test_shards_and_crowds_do_not_change_the_result(frame, monkeypatch, length, crowd, direct_buckets):
+    monkeypatch.setattr(parcels, "MOST_DIRECT_BUCKETS", direct_buckets)
     rows = [((number - 50) << 40, text) for number, text in enumerate(planted_texts())]
     docs = frame(DOCS, [*rows, rows[7], (rows[9][0], None), (None, "a" * 700)]).withColumn("matches", F.lit(1))
     found = remove_repeated_substrings(docs, length, shard_bytes=40_000, crowd=crowd).collect()
