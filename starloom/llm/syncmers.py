@@ -1,63 +1,37 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), in Spark's own functions.
 
-A k-mer is a run of k bytes. It is a closed syncmer if, of its inner substrings of s bytes, the one with the lowest
+A k-mer is a run of k words. It is a closed syncmer if, of its inner substrings of s words, the one with the lowest
 hash is its first or its last. The k-mer alone decides that, so it is an anchor wherever it occurs. About
-2 / (k - s + 1) of all k-mers are chosen, and texts that share 2k - s - 1 bytes always share an anchor.
+2 / (k - s + 1) of all k-mers are chosen, and texts that share 2k - s - 1 words always share an anchor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import let
+from starloom.operators.joins import lookup
 
-K = 24
-S = 5
+K = 5
+S = 2
+# Thai, Lao, Chinese and Japanese are written without spaces, so each of their characters counts as a word.
+WORD = r"[^\s\u0E00-\u0EFF\u2E80-\u9FFF]+|\S"
 
 
 def anchors(text: Column, k: int = K, s: int = S) -> Column:
-    """A whole text's closed syncmers in order: an array of `position` (UTF-8 bytes before it) and `hash`.
+    """A whole text's closed syncmers in order: an array of `position` (the words before it) and `hash`.
 
     A text too short to have one, also an empty or null one, is its own single anchor at position 0.
     """
-    if not 0 < s < k:
-        raise ValueError("The inner substrings must be shorter than the k-mers.")
-    reach = k - s
-    block = reach // 2 + 1
-
-    def of_bytes(data: Column) -> Column:
-        def anchor(position: Column, content: Column) -> Column:
-            return F.struct(position.alias("position"), F.xxhash64(content).alias("hash"))
-
-        def closed(inner: Column, block_minima: Column) -> Column:
-            def is_closed(position: Column) -> Column:
-                edge = F.least(F.get(inner, position), F.get(inner, position + reach))
-                # Every k-mer covers a whole block, whose known minimum rules most of them out cheaply.
-                covered = F.get(block_minima, F.call_function("div", position + (block - 1), F.lit(block)).cast("int"))
-                return (edge <= covered) & (edge == F.array_min(F.slice(inner, position + 1, reach + 1)))
-
-            return F.filter(F.sequence(F.lit(0), F.length(data) - k), is_closed)
-
-        def positions(inner: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.size(inner), F.lit(block))
-            minima = F.transform(starts, lambda start: F.array_min(F.slice(inner, start, block)))
-            return let(minima, lambda block_minima: closed(inner, block_minima))
-
-        def or_whole_text(found: Column) -> Column:
-            hashed = F.transform(found, lambda position: anchor(position, F.substring(data, position + 1, k)))
-            return F.when(F.size(found) > 0, hashed).otherwise(F.array(anchor(F.lit(0), data)))
-
-        inner_starts = F.sequence(F.lit(1), F.length(data) - (s - 1))
-        inner_hashes = F.transform(inner_starts, lambda start: F.hash(F.substring(data, start, s)))
-        return let(F.when(F.length(data) >= k, let(inner_hashes, positions)), or_whole_text)
-
-    return let(F.coalesce(text, F.lit("")).cast("binary"), of_bytes)
+    return _per_anchor(text, k, s, lambda position, value: F.struct(position.alias("position"), value.alias("hash")))
 
 
 def fingerprint(text: Column, k: int = K, s: int = S) -> Column:
     """The distinct hashes of a text's anchors, in the order of their first occurrence. It is never empty."""
-    return F.array_distinct(anchors(text, k, s)["hash"])
+    return F.array_distinct(_per_anchor(text, k, s, lambda _, value: value))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -81,11 +55,11 @@ def shared_passages(fingerprinted: DataFrame, k: int = K, min_anchors: int = 3)
 
     Every anchor is matched with its first occurrence in the corpus, so a common passage gives one row per copy and
     no pairs of copies. Matches that agree on the shift between the two texts form one row: `doc_id`, `origin_id`,
-    `start` and `end` in bytes, `origin_start` and `n_anchors`. Rows without an id are left out; repeats count once.
+    `start` and `end` in words, `origin_start` and `n_anchors`. Rows without an id are left out; repeats count once.
     """
     placed = fingerprinted.where(F.col("doc_id").isNotNull()).select("doc_id", F.inline("anchors"))
     origins = placed.groupBy("hash").agg(F.min(F.struct("doc_id", "position")).alias("origin"))
-    matches = placed.join(origins, "hash").where(F.col("origin.doc_id") < F.col("doc_id"))
+    matches = lookup(placed, origins, "hash", "inner").where(F.col("origin.doc_id") < F.col("doc_id"))
     shift = F.col("position") - F.col("origin.position")
     aligned = matches.groupBy("doc_id", F.col("origin.doc_id").alias("origin_id"), shift.alias("shift")).agg(
         F.min("position").alias("start"),
@@ -94,3 +68,31 @@ def shared_passages(fingerprinted: DataFrame, k: int = K, min_anchors: int = 3)
         F.count_distinct("position").alias("n_anchors"),
     )
     return aligned.where(F.col("n_anchors") >= min_anchors).drop("shift")
+
+
+def _per_anchor(text: Column, k: int, s: int, describe: Callable[[Column, Column], Column]) -> Column:
+    """An array of what `describe` makes of each anchor's position and hash."""
+    if not 0 < s < k:
+        raise ValueError("The inner substrings must be shorter than the k-mers.")
+    reach, whole = k - s, F.coalesce(text, F.lit(""))
+
+    def inner_hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - s)
+        hashes = F.transform(starts, lambda start: F.xxhash64(*(F.get(words, start + step) for step in range(s))))
+        return F.when(F.size(words) >= k, hashes)
+
+    def closed_syncmers(inner: Column) -> Column:
+        def is_closed(position: Column) -> Column:
+            edge = F.least(F.get(inner, position), F.get(inner, position + reach))
+            return edge == F.array_min(F.slice(inner, position + 1, reach + 1))
+
+        def anchor(position: Column) -> Column:
+            return describe(position, F.xxhash64(F.slice(inner, position + 1, reach + 1)))
+
+        return F.transform(F.filter(F.sequence(F.lit(0), F.array_size(inner) - (reach + 1)), is_closed), anchor)
+
+    def or_whole_text(found: Column) -> Column:
+        return F.when(F.size(found) > 0, found).otherwise(F.array(describe(F.lit(0), F.xxhash64(whole))))
+
+    words = F.regexp_extract_all(whole, F.lit(WORD), 0)
+    return let(let(let(words, inner_hashes), closed_syncmers), or_whole_text)

@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from starloom.llm.syncmers import K, S, fingerprint, fingerprint_documents, likeness, shared_passages
+from starloom.llm.syncmers import K, S, WORD, fingerprint, fingerprint_documents, likeness, shared_passages
 from tests.comparison import rows_of
 from tests.llm.conftest import DOCS, ODD_TEXTS, prose
 
 
+def chained_hash(parts: list[bytes]) -> int:
+    """Spark's hash of several values: each one's hash seeds the next."""
+    unsigned = reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+    return unsigned - (unsigned >> 63 << 64)
+
+
 @pytest.mark.parametrize(("k", "s"), [(K, S), (9, 3), (2, 1)])
 def test_anchors_are_the_kmers_with_their_lowest_substring_at_an_edge(frame, k, s):
-    texts = [*ODD_TEXTS, prose(1, 3000, "bb"), *(prose(n, 5) for n in range(30))]
-    encoded = [(text or "").encode() for text in texts]
-    substrings = {(data[at : at + s],) for data in encoded for at in range(len(data))}
-    order = dict(rows_of(frame("inner binary", substrings).select("inner", F.hash("inner"))))
+    texts = [*ODD_TEXTS, "天地玄黃宇宙洪荒" * 4, "same " * 30, prose(1, 9000, "bb"), *(prose(n, n) for n in range(30))]
     docs = frame(DOCS, [(None, text) for text in texts]).withColumn("anchors", F.lit(0))
-    for data, row in zip(encoded, fingerprint_documents(docs, k, s).collect(), strict=True):
-        inner = [order[data[at : at + s]] for at in range(len(data) - s + 1)]
-        kmers = [inner[at : at + k - s + 1] for at in range(len(data) - k + 1)]
+    for text, row in zip(texts, fingerprint_documents(docs, k, s).collect(), strict=True):
+        words = [word.encode() for word in re.findall(WORD, text or "", re.ASCII)]
+        inner = [chained_hash(words[at : at + s]) for at in range(len(words) - s + 1)]
+        kmers = [inner[at : at + k - s + 1] for at in range(len(words) - k + 1)]
         closed = [at for at, kmer in enumerate(kmers) if min(kmer) in (kmer[0], kmer[-1])]
-        expected = [(at, data[at : at + k]) for at in closed] or [(0, data)]
-        assert [(at, value % 2**64) for at, value in row.anchors] == [
-            (at, xxhash.xxh64_intdigest(kmer, 42)) for at, kmer in expected
-        ]
+        expected = [(at, chained_hash([np.int64(value).tobytes() for value in kmers[at]])) for at in closed]
+        assert row.anchors == (expected or [(0, chained_hash([(text or "").encode()]))])
         assert np.all(np.diff(closed) <= k - s)
 
 
@@ -44,6 +49,7 @@ def test_a_passage_is_aligned_with_its_first_occurrence(frame):
     found = sorted(shared_passages(docs).collect())
     assert [(row.doc_id, row.origin_id) for row in found] == [(1, 0), (2, 0)]
     for row in found:
-        assert row.end - row.start > len(passage) - 2 * (K - S)
-        assert texts[0][row.origin_start :].startswith(texts[row.doc_id][row.start : row.end])
+        assert row.end - row.start > 80 - 2 * (K - S)
+        copied = texts[row.doc_id].split()[row.start : row.end]
+        assert texts[0].split()[row.origin_start :][: len(copied)] == copied
     assert shared_passages(docs.limit(0)).count() == 0
