@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import binaries, flat_bytes, offsets_of, ranges, text_portions
+from starloom.llm.corpus import per_numbered_group
 from starloom.llm.tokenizer import PORTION_BYTES, Encoder, shared_encoder
 
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
@@ -33,7 +34,7 @@ def pack_documents(
     """Lay every token of every document into sequences of at most `capacity` tokens, with little left empty.
 
     A document is its `text`'s ids and then the separator. It is cut after every `capacity` ids. Pieces are hashed
-    into pools of about `pieces_per_pool`, and each pool is balanced on its own, so no task sees more than one pool.
+    into pools of about `pieces_per_pool`, and each pool is balanced on its own, so no task holds more than one pool.
     A piece is cut again only where keeping it whole would leave over `max_padding` of the sequences empty.
 
     Returns a row per piece: `doc_id`, `start` (the document's ids before it), `length`, `ids` (little-endian
@@ -50,9 +51,9 @@ def pack_documents(
     pieces = texts.mapInArrow(
         lambda batches: _cut_into_pieces(batches, encoder(), capacity, separator_id), f"{_PIECE}, identity long"
     )
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("identity", "start"), F.lit(pools)))
-    return pooled.groupBy("pool").applyInArrow(
-        lambda pool: _pack_pool(pool, capacity, max_padding), f"{_PIECE}, sequence_id long, offset long"
+    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("identity", "start"), F.lit(pools)).cast("int"))
+    return per_numbered_group(
+        pooled, "pool", lambda pool: _pack_pool(pool, capacity, max_padding), f"{_PIECE}, sequence_id long, offset long"
     )
 
 
