@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import document_key, keyed_rows, let, unpack_rows
+from starloom.operators.joins import lookup
 
 _TWO_LINES_WITH_CONTENT = r"\A\s*+[^\n]++\n\s*+\S"
 
@@ -53,13 +54,13 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
 
     Returns all rows and columns, with `text` rewritten and `n_lines_removed` added or replaced. A null text stays
     null, and one that loses every line becomes empty. Rows with equal id and text are one document and share its
-    result; different texts under one id are different documents.
+    result; different texts under one id are different documents. No rows give none.
     """
     rows = keyed_rows(docs, document_key("text"))
     text = F.col("row.text")
     chunks = rows.select("key", F.inline(line_chunks(text, window)))
     recurring = chunks.groupBy("hash").count().where(F.col("count") > 1)
-    nominated = chunks.join(recurring, "hash", "left_semi")
+    nominated = lookup(chunks, recurring, "hash", "left_semi")
     suspects = nominated.groupBy("key").agg(F.collect_set(F.struct("first_line", "n_lines", "hash")).alias("suspects"))
 
     def spell_out(lines: Column) -> Column:
@@ -72,13 +73,13 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     # Asking for the whole row makes this join read the same shuffle as the last one, so texts are shuffled once.
     spelt = let(F.col("row"), lambda row: let(F.split(row["text"], "\n"), spell_out))
     spelt_out = (
-        rows.join(suspects, "key")
+        lookup(rows, suspects, "key", "inner")
         .select("key", F.inline(spelt))
         .where(F.col("bytes").rlike(_TWO_LINES_WITH_CONTENT))
         .select(F.struct("key", "first_line").alias("place"), "n_lines", "hash", "bytes")
     )
     firsts = spelt_out.groupBy("hash", "bytes").agg(F.min("place").alias("first"))
-    repeats = spelt_out.join(firsts, ["hash", "bytes"]).where(F.col("place") != F.col("first"))
+    repeats = lookup(spelt_out, firsts, ["hash", "bytes"], "inner").where(F.col("place") != F.col("first"))
     numbers = F.sequence("place.first_line", F.col("place.first_line") + F.col("n_lines") - 1)
     removals = repeats.groupBy("place.key").agg(F.flatten(F.collect_set(numbers)).alias("removed"))
 
@@ -90,7 +91,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
         "text": F.when(F.col("removed").isNull(), text).otherwise(let(F.split(text, "\n"), remaining)),
         "n_lines_removed": F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
     }
-    return unpack_rows(rows.join(removals, "key", "left"), results)
+    return unpack_rows(lookup(rows, removals, "key"), results)
 
 
 def _rotate(value: Column, bits: int) -> Column:
