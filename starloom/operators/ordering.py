@@ -79,6 +79,37 @@ def running_totals(df: DataFrame, order: Sequence[ColumnLike], totals: Mapping[s
     return summed.drop(SLICE, INDEX)
 
 
+def running_counts_within(
+    df: DataFrame, key: Sequence[str], order: Sequence[ColumnLike], count: str, name: str
+) -> DataFrame:
+    """Add the sum of a count from its group's first row through this one, and over the group as `<name>_all`.
+
+    Null is a group. Only groups that span slices need a carry, and a slice has at most two of them.
+    """
+    sliced = ordered_slices(df, [*key, *order])
+    across = Window.partitionBy(*key).orderBy(SLICE)
+    parts = sliced.groupBy(*key, SLICE).agg(F.sum(count).alias(count), F.min(INDEX).alias(INDEX))
+    carries = parts.select(
+        SLICE,
+        INDEX,
+        F.sum(count).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        (F.sum(count).over(Window.partitionBy(*key)) - F.sum(count).over(across)).alias("after"),
+    )
+    spanning = carries.where("before > 0 OR after > 0").collect() if _slice_count(sliced) > 1 else []
+
+    part = Window.partitionBy(SLICE, *key).orderBy(INDEX)
+    whole_part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def carried(side: str) -> Column:
+        rows = [row for row in spanning if row[side]]
+        is_that_part = F.min(INDEX).over(whole_part) == _per_slice({row[SLICE]: row[INDEX] for row in rows})
+        return F.when(is_that_part, _per_slice({row[SLICE]: row[side] for row in rows})).otherwise(0)
+
+    so_far = carried("before") + F.sum(count).over(part.rowsBetween(Window.unboundedPreceding, 0))
+    in_all = carried("before") + F.sum(count).over(whole_part) + carried("after")
+    return _task_per_slice(sliced).withColumns({name: so_far, f"{name}_all": in_all}).drop(SLICE, INDEX)
+
+
 def _rank_corrections(summary: Sequence[Row], dense: bool) -> tuple[dict[int, int], dict[int, int]]:
     """For each slice, the overall rank of its highest value, and what to add to the local rank of its other values.
 

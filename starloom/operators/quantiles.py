@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions import ColumnLike
 from starloom.functions.bands import Bands
 from starloom.operators.joins import with_group_totals
-from starloom.operators.ordering import INDEX, SLICE, ordered_slices, running_totals
-from starloom.runtime import checkpoint
+from starloom.operators.ordering import INDEX, SLICE, ordered_slices, running_counts_within
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -101,15 +100,13 @@ def with_group_quantiles(df: DataFrame, key: Sequence[str], value: str, wanted:
     values spans many tasks.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*key, value).count()
-    count, stop = F.col("count"), F.col("_stop")
-    summed = running_totals(counts, [*key, value], {"_stop": count})
-    spans = checkpoint(with_group_totals(summed, key, {"_before": F.min(stop - count), "_last": F.sum(count) - 1}))
+    spans = running_counts_within(counts, key, [value], "count", "_stop")
 
     def value_at(rank: Column) -> Column:
-        return F.min(F.when(stop - F.col("_before") > rank, F.col(value).cast("double")))
+        return F.min(F.when(F.col("_stop") > rank, F.col(value).cast("double")))
 
     def quantile(fraction: float) -> Column:
-        position = F.col("_last") * fraction
+        position = (F.col("_stop_all") - 1) * fraction
         low, high = value_at(F.floor(position)), value_at(F.ceil(position))
         return low + (high - low) * F.min(position % 1)
 

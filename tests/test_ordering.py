@@ -42,6 +42,14 @@ def test_running_totals(skewed):
     assert_same_rows(ordering.running_totals(skewed, ["owner", "id"], {"so_far": F.col("amount")}), rows_of(expected))
 
 
+@pytest.mark.parametrize("key", ["owner", "amount"])
+def test_running_counts_restart_in_every_group(skewed, key):
+    counted = skewed.withColumn("n", F.col("id") % 4)
+    sums = f"sum(n) OVER (PARTITION BY {key} ORDER BY id)", f"sum(n) OVER (PARTITION BY {key})"
+    actual = ordering.running_counts_within(counted, [key], ["id"], "n", "so_far")
+    assert_same_rows(actual, rows_of(counted.selectExpr("*", *sums)))
+
+
 @pytest.mark.parametrize("dense", [True, False])
 @pytest.mark.parametrize("measure", ["amount", "owner", "id"])
 def test_rank_descending(skewed, measure, dense):
@@ -94,5 +102,6 @@ def test_empty_tables_pass_through(skewed):
     nothing = skewed.where("id < 0")
     assert ordering.number_rows(nothing, ["id"], "n").isEmpty()
     assert ordering.running_totals(nothing, ["id"], {"n": F.col("amount")}).isEmpty()
+    assert ordering.running_counts_within(nothing, ["owner"], ["amount"], "id", "n").isEmpty()
     assert ordering.rank_descending(nothing, "amount", ["id"], "n", dense=True).isEmpty()
     assert quantiles.exact_medians(nothing, ["amount"]) == {"amount": None}
