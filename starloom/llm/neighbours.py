@@ -4,13 +4,15 @@ Random projections give every vector some first neighbours. Each iteration then
 and keeps the closest, and a list that is full of links doubles in length. When iterations stop finding links, some
 vectors are compared with all; if too many of their links were missed, the search goes on from new projections.
 
-A vector that fills even the longest list is crowded. Its links are not listed but counted, exactly and in tiles,
-against its whole component, so a group of any size gives a few rows per vector and never its pairs.
+A vector that fills even the longest list is crowded. Its links are not listed but counted exactly, so a group of any
+size never gives its pairs. Crowded vectors within half the linking angle of their component's centre are its core: by
+the triangle inequality they all link with each other, and are not compared. All other pairs are compared in tiles.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -25,12 +27,15 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import binaries, flat_bytes, opens_run, ranges, tables_of
 from starloom.llm.components import connected_components, stars
 from starloom.llm.tiles import compare_in_tiles
+from starloom.operators.joins import lookup, with_group_totals
 from starloom.runtime import checkpoint
 
 log = logging.getLogger(__name__)
 
 _EDGE = "id long, other long, cosine double"
 _SIGNATURE_BITS = 64
+# Keeps vectors out of a core if only rounding could have put them in.
+_CORE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -199,22 +204,35 @@ class _Search:
         return with_vectors.select("id", "other", cosine("vector", "other_vector").alias("cosine"))
 
     def _degrees(self, graph: DataFrame, roots: DataFrame) -> DataFrame:
-        """Links with a crowded end are counted in tiles, and all others from the lists."""
-        space, threshold = self.space, self.threshold
+        """Links with a crowded end are counted within their component, and all others from the lists."""
         linked = graph.where(self._is_link & (F.col("rank") == 1)).select("id", "is_crowded")
         nodes = checkpoint(
             linked.join(self.points, "id").join(roots, "id", "left").withColumn("bucket", F.coalesce("root", "id"))
         )
-        crowded = nodes.where("is_crowded")
-        members = nodes.join(crowded.select("bucket").distinct().hint("rebalance"), "bucket", "left_semi")
-        entries = members.withColumn("is_probe", F.lit(False)).unionByName(crowded.withColumn("is_probe", F.lit(True)))
-        counted = compare_in_tiles(
-            entries, "id", self.settings.block_size, lambda tiles: _count(tiles, space, threshold), "id long, n long"
-        )
+        counted = self._crowded_links(checkpoint(mark_cores(nodes, self.space, self.threshold)))
         with_room = nodes.where(~F.col("is_crowded")).select(F.col("id").alias("other"), "copies")
         listed = graph.where(self._is_link & ~F.col("is_crowded")).join(with_room, "other").select("id", "copies")
         return counted.union(listed).groupBy("id").agg(F.sum("n").alias("linked"))
 
+    def _crowded_links(self, members: DataFrame) -> DataFrame:
+        """Partial counts `n` per `id`. The rim, crowded but no core, meets everyone; the core meets those with room."""
+        space, threshold = self.space, self.threshold
+        is_core, has_room = F.col("is_core"), ~F.col("is_crowded")
+        on_rim = ~is_core & ~has_room
+
+        def entered(who: Column, meeting: str, is_probe: bool) -> DataFrame:
+            bucket = F.struct("bucket", F.lit(meeting).alias("meeting")).alias("bucket")
+            roles = on_rim.alias("on_rim"), F.lit(is_probe).alias("is_probe")
+            return members.where(who).select("id", "vector", "copies", bucket, *roles)
+
+        sides = (on_rim, "rim", True), (F.lit(True), "rim", False), (is_core, "core", True), (has_room, "core", False)
+        entries = reduce(DataFrame.union, (entered(*side) for side in sides))
+        compared = compare_in_tiles(
+            entries, "id", self.settings.block_size, lambda tiles: _count(tiles, space, threshold), "id long, n long"
+        )
+        cores = with_group_totals(members.where(is_core), ["bucket"], {"core_rows": F.sum("copies")})
+        return compared.union(cores.select("id", F.col("core_rows") - F.col("copies")))
+
     def _audited_degrees(self) -> dict[int, int]:
         """The true number of rows linked with each audited vector that has any, from comparing it with all."""
         space, threshold, settings = self.space, self.threshold, self.settings
@@ -269,16 +287,46 @@ def _projected_edges(points: DataFrame, space: Space, threshold: float, search:
     return signed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare_leaves, _EDGE)
 
 
+def mark_cores(nodes: DataFrame, space: Space, threshold: float) -> DataFrame:
+    """The nodes of each `bucket` that has a crowded one, with `is_core`. Any two of a bucket's core are linked."""
+    least_cosine = math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, place = np.unique(batch["bucket"].to_numpy(), return_inverse=True)
+            totals = np.zeros((len(buckets), space.dimensions))
+            np.add.at(totals, place, space.unit_rows(batch["vector"]))
+            yield pa.record_batch({"bucket": buckets, "total": pa.array(list(totals))})
+
+    @F.arrow_udf("boolean")
+    def is_central(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        towards = centres.flatten().to_numpy().reshape(-1, space.dimensions)
+        along = np.einsum("ij,ij->i", space.unit_rows(vectors), towards)
+        return pa.array(along > least_cosine * np.linalg.norm(towards, axis=1))
+
+    centres = (
+        nodes.where("is_crowded")
+        .mapInArrow(partial_sums, "bucket long, total array<double>")
+        .select("bucket", F.posexplode("total").alias("axis", "value"))
+        .groupBy("bucket", "axis")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    )
+    members = lookup(nodes, centres, "bucket", "inner")
+    return members.withColumn("is_core", F.col("is_crowded") & is_central("vector", "centre")).drop("centre")
+
+
 def _count(tiles: pa.Table, space: Space, threshold: float) -> Iterator[pa.RecordBatch]:
-    """The rows that each crowded probe is linked with, and the crowded rows that each other member is."""
-    tile, ids, copies, is_probe, is_crowded = (
-        tiles[name].to_numpy() for name in ("tile", "id", "copies", "is_probe", "is_crowded")
+    """The rows on the other side that each entry is linked with. A vector on the rim counts only as a probe."""
+    tile, ids, copies, is_probe, on_rim = (
+        tiles[name].to_numpy() for name in ("tile", "id", "copies", "is_probe", "on_rim")
     )
     units, links = space.unit_rows(tiles["vector"]), np.zeros(len(tiles), np.int64)
     for rows in np.split(np.arange(len(tiles)), np.flatnonzero(opens_run(tile))[1:]):
         probes, members = rows[is_probe[rows]], rows[~is_probe[rows]]
         near = (units[probes] @ units[members].T >= threshold) & (ids[probes, None] != ids[members])
-        links[probes], links[members] = near @ copies[members], copies[probes] @ near * ~is_crowded[members]
+        links[probes], links[members] = near @ copies[members], copies[probes] @ near * ~on_rim[members]
     yield pa.record_batch({"id": ids, "n": links})
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.llm import hamming
 from starloom.llm.components import connected_components
 from starloom.llm.corpus import read_table
-from starloom.llm.neighbours import Descent, embedding_groups
+from starloom.llm.neighbours import Descent, Space, embedding_groups, mark_cores
 from starloom.llm.queries import simhash_components
 from starloom.llm.simhash import drop_near_copies, simhash_groups
 from tests.comparison import assert_same_rows, rows_of
@@ -128,6 +128,18 @@ def test_embedding_groups_with_copies_and_odd_vectors(frame):
     assert_same_rows(embedding_groups(table, search=search), expected)
 
 
+def test_a_core_takes_all_of_a_tight_group_and_only_vectors_that_all_link(frame, scattered):
+    chance = np.random.default_rng(5)
+    tight, loose = (1 + chance.normal(size=(200, 24)) * spread for spread in (0.05, 0.17))
+    vectors = np.float32([*tight, *loose, tight[0], -tight[0]])
+    space, bucket = Space(24, "f4"), F.expr("vec_id DIV 200")
+    columns = {"vector": space.pack(F.col("embedding")), "bucket": bucket, "is_crowded": F.lit(True)}
+    nodes = frame(VECTORS, enumerate(vectors.tolist())).withColumns(columns)
+    core = sorted(row.vec_id for row in mark_cores(nodes, space, 0.95).where("is_core").collect())
+    assert core[:200] == list(range(200)) and 220 < len(core) < 380 and core[-1] < 400
+    assert (all_links(vectors[core[200:]]).sum(axis=1) == len(core) - 201).all()
+
+
 def test_the_audit_refuses_a_search_that_missed_links(frame):
     table = frame("vec_id long, embedding array<double>", enumerate(planted_vectors(300, 100, 0).tolist()))
     feeble = Descent(neighbours=2, projections=1, leaf_size=2, settled=1.0, attempts=2)
