@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,12 +22,27 @@ MOST_DIRECT_BUCKETS = 1 << 14
 _ENVELOPE = np.dtype([("place", "u2"), ("text_bytes", "u4")])
 
 
+@dataclass(frozen=True)
+class Combiner:
+    """Settles records of one `kind` at the forwarders, so that few records of a frequent key reach its bucket.
+
+    `settle` takes the records, their texts and their buckets. It returns the rows that travel on, the records to
+    send for those rows, and records of the kind `settled`, which may arrive in any bucket.
+    """
+
+    kind: str
+    layout: np.dtype
+    settled: str
+    settle: Callable[[np.ndarray, pa.Array, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
 @dataclass(frozen=True)
 class Post:
     """Delivers records to `buckets` buckets by a hash of their keys.
 
     Where buckets are very many, they form districts. A sender then packs by district, for one bucket of each to sort
-    and forward, so that parcels stay large.
+    and forward, so that parcels stay large. With a `Combiner`, what one task gets of any key then grows only with
+    the square root of the number of senders.
     """
 
     buckets: int
@@ -40,26 +55,33 @@ class Post:
 
     def pack(self, kind: str, records: np.ndarray, keys: np.ndarray, texts: pa.Array | None = None) -> pa.RecordBatch:
         """Parcels of structured records, each of which may have a text."""
-        texts = pa.nulls(len(records), pa.binary()) if texts is None else texts
-        bucket, envelopes = scramble(keys) % self.buckets, np.empty(len(records), _ENVELOPE)
-        envelopes["place"], envelopes["text_bytes"] = bucket % self.district, np.diff(flat_bytes(texts)[1])
-        forwarder = bucket - envelopes["place"] + bucket.sum() % self.district
-        return _parcels(kind, np.hstack([_byte_rows(envelopes), _byte_rows(records)]), texts, forwarder)
+        bucket = scramble(keys) % self.buckets
+        place = bucket % self.district
+        return _parcels(kind, records, texts, bucket - place + bucket.sum() % self.district, place)
 
-    def deliver(self, parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    def deliver(
+        self, parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str, combiner: Combiner | None = None
+    ) -> DataFrame:
         """Apply a function to the parcels of each bucket."""
         if self.district > 1:
-            parcels = per_numbered_group(parcels, "bucket", self._forwarder(), PARCEL)
+            parcels = per_numbered_group(parcels, "bucket", lambda own: self._forward(own, combiner), PARCEL)
         return per_numbered_group(parcels, "bucket", work, schema)
 
-    def _forwarder(self) -> Callable[[pa.Table], pa.Table]:
-        def repack(parcels: pa.Table, kind: str) -> pa.RecordBatch:
-            rows, first = _rows(parcels, kind), parcels["bucket"][0].as_py() // self.district * self.district
-            envelopes = rows[:, : _ENVELOPE.itemsize].ravel().view(_ENVELOPE)
+    def _forward(self, parcels: pa.Table, combiner: Combiner | None) -> pa.Table:
+        here = np.int64(parcels["bucket"][0].as_py())
+
+        def repack(kind: str) -> Iterator[pa.RecordBatch]:
+            envelopes, records = np.hsplit(_rows(parcels, kind), [_ENVELOPE.itemsize])
+            envelopes, records = envelopes.ravel().view(_ENVELOPE), records.ravel().view(f"V{records.shape[1]}")
             texts = binaries(unpack_text(parcels, kind), offsets_of(envelopes["text_bytes"]))
-            return _parcels(kind, rows, texts, np.int64(first) + envelopes["place"])
+            bucket = here - here % self.district + envelopes["place"]
+            if combiner and kind == combiner.kind:
+                onward, records, settled = combiner.settle(records.view(combiner.layout), texts, bucket)
+                texts, bucket = texts.take(onward), bucket[onward]
+                yield _parcels(combiner.settled, settled, None, np.full(len(settled), here))
+            yield _parcels(kind, records, texts, bucket)
 
-        return lambda parcels: pa.Table.from_batches(repack(parcels, kind) for kind in {*parcels["kind"].to_pylist()})
+        return pa.Table.from_batches(batch for kind in {*parcels["kind"].to_pylist()} for batch in repack(kind))
 
 
 def unpack(parcels: pa.Table, kind: str, layout: np.dtype) -> np.ndarray:
@@ -76,8 +98,14 @@ def _byte_rows(records: np.ndarray) -> np.ndarray:
     return records.view(np.uint8).reshape(-1, records.itemsize)
 
 
-def _parcels(kind: str, rows: np.ndarray, texts: pa.Array, bucket: np.ndarray) -> pa.RecordBatch:
+def _parcels(
+    kind: str, records: np.ndarray, texts: pa.Array | None, bucket: np.ndarray, place: np.ndarray | int = 0
+) -> pa.RecordBatch:
     """Like bytes of all records are laid together, which lets the unused high ones compress to nothing."""
+    texts = pa.nulls(len(records), pa.binary()) if texts is None else texts
+    envelopes = np.empty(len(records), _ENVELOPE)
+    envelopes["place"], envelopes["text_bytes"] = place, np.diff(flat_bytes(texts)[1])
+    rows = np.hstack([_byte_rows(envelopes), _byte_rows(records)])
     order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     edges = np.append(np.flatnonzero(opens_run(bucket[order])), len(order))
     rows, (data, offsets) = rows.take(order, axis=0), flat_bytes(texts.take(order))

@@ -7,6 +7,9 @@ windows with one anchor form a segment. Of the segments that share an anchor:
 - one that equals a segment of an earlier document is a COPY, and goes where that ORIGINAL goes;
 - the first occurrences of different segments may still share windows, so they go to one place as ORIGINALs;
 - if those are too many for one place they are CROWDED, and are later routed window by window.
+
+A common phrase gives one anchor a different segment in each of its documents. Whoever first holds many of them
+declares the anchor crowded and passes on just one, marked, so that no task has to gather a crowd to learn of it.
 """
 
 from __future__ import annotations
@@ -19,13 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.llm.arrays import binaries, flat_bytes, opens_run, scramble, text_portions
-from starloom.llm.parcels import PARCEL, Post, unpack
+from starloom.llm.parcels import PARCEL, Combiner, Post, unpack
 
-ORIGINAL, COPY, CROWDED = range(3)
+# A WINDOW is an original cut from a crowded stretch, and is grouped with its equals.
+ORIGINAL, COPY, CROWDED, WINDOW = range(4)
 # Some consecutive windows of a document, and the group of stretches that they must meet.
 STRETCH = np.dtype([("doc_id", "i8"), ("start", "i4"), ("windows", "i4"), ("group", "i8"), ("role", "u1")])
 
-_SEGMENT = np.dtype([("doc_id", "i8"), ("start", "i4"), ("windows", "i4"), ("content", "u8"), ("anchor", "u4")])
+_SEGMENT = np.dtype(
+    [("doc_id", "i8"), ("start", "i4"), ("windows", "i4"), ("crowded", "?"), ("content", "u8"), ("anchor", "u4")]
+)
 _ODD = 0x9E3779B97F4A7C15
 _REGION_BITS = 16
 _PORTION_BYTES = 6 << 20
@@ -35,22 +41,27 @@ _HASHED_AT_ONCE = 1 << 15
 def route_stretches(docs: DataFrame, length: int, post: Post, crowd: int) -> DataFrame:
     """For each document that may share `length` bytes with another: `doc_id` and its `stretches`, packed.
 
-    Tasks settle copies among their own documents first, so a passage is shuffled once per batch at most.
+    Senders and forwarders settle the copies and crowds among their own segments, so each passes on a passage once
+    and at most the square root of `crowd` segments of any anchor.
     """
 
     def send_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_portions(batch["text"], _PORTION_BYTES):
                 segments, anchors = _segments(batch[part], length)
-                firsts, stretches = _settle_copies(segments, crowd)
-                yield post.pack("segments", segments.take(firsts), anchors[firsts])
+                onward, segments, stretches = _settle_early(segments, anchors, crowd)
+                yield post.pack("segments", segments, anchors[onward])
                 yield post.pack("stretches", stretches, stretches["doc_id"])
 
+    def settle_in_transit(segments: np.ndarray, _: pa.Array, bucket: np.ndarray) -> tuple[np.ndarray, ...]:
+        return _settle_early(segments, bucket << 32 | segments["anchor"], crowd)
+
     def compare_segments(parcels: pa.Table) -> pa.Table:
         segments = unpack(parcels, "segments", _SEGMENT)
         firsts, copies = _settle_copies(segments, crowd)
         settled_before = unpack(parcels, "stretches", STRETCH)
-        stretches = np.concatenate([settled_before, copies, _variants(segments.take(firsts), crowd)])
+        variants = _variants(segments.take(firsts), segments["anchor"][segments["crowded"]], crowd)
+        stretches = np.concatenate([settled_before, copies, variants])
         stretches = stretches.take(np.argsort(stretches["doc_id"]))
         return pa.table(post.pack("stretches", stretches, stretches["doc_id"]))
 
@@ -60,7 +71,8 @@ def route_stretches(docs: DataFrame, length: int, post: Post, crowd: int) -> Dat
         packed = binaries(stretches.view(np.uint8), edges * STRETCH.itemsize)
         return pa.table({"doc_id": stretches["doc_id"][edges[:-1]], "stretches": packed})
 
-    compared = post.deliver(docs.mapInArrow(send_segments, PARCEL), compare_segments, PARCEL)
+    combiner = Combiner("segments", _SEGMENT, "stretches", settle_in_transit)
+    compared = post.deliver(docs.mapInArrow(send_segments, PARCEL), compare_segments, PARCEL, combiner)
     return post.deliver(compared, by_document, "doc_id long, stretches binary")
 
 
@@ -104,7 +116,7 @@ def _segments(docs: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray
         found.append(np.stack([base + starts, ends - starts, content.view(np.int64), anchors[starts].view(np.int64)]))
     position, windows, content, anchor = np.concatenate(found, axis=1)
     doc = np.repeat(np.arange(len(docs)), np.diff(np.searchsorted(position, offsets)))
-    segments = np.empty(len(doc), _SEGMENT)
+    segments = np.zeros(len(doc), _SEGMENT)
     segments["doc_id"], segments["start"] = docs["doc_id"].to_numpy()[doc], position - offsets[doc]
     segments["windows"], segments["content"], segments["anchor"] = windows, content, anchor
     inside = np.flatnonzero(position + length <= offsets[doc + 1])
@@ -151,14 +163,30 @@ def _settle_copies(segments: np.ndarray, crowd: int) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(is_first), np.concatenate([copies, originals])
 
 
-def _variants(firsts: np.ndarray, crowd: int) -> np.ndarray:
-    """The stretches of different segments that share an anchor across documents."""
+def _settle_early(segments: np.ndarray, anchors: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that must still go to their anchor's bucket, their segments, and the stretches of all other rows."""
+    firsts, copies = _settle_copies(segments, crowd)
+    distinct, counts = np.unique(anchors[firsts], return_counts=True)
+    crowded_anchors = np.union1d(distinct[counts > math.sqrt(crowd)], anchors[segments["crowded"]])
+    in_crowd = np.isin(anchors[firsts], crowded_anchors)
+    plain, crowded = firsts[~in_crowd], firsts[in_crowd]
+    heralds = np.unique(anchors[crowded], return_index=True)[1]
+    onward = np.concatenate([plain, crowded[heralds]])
+    sent, staying = segments.take(onward), segments.take(np.delete(crowded, heralds))
+    sent["crowded"][len(plain) :] = True
+    return onward, sent, np.concatenate([copies, stretches_of(staying, staying["anchor"], CROWDED)])
+
+
+def _variants(firsts: np.ndarray, crowded_anchors: np.ndarray, crowd: int) -> np.ndarray:
+    """The stretches of different segments that share an anchor across documents, or have one known to be crowded."""
     rows, starts, counts = _shared_keys(np.ascontiguousarray(firsts["anchor"]))
     doc_id = firsts["doc_id"][rows]
     across = np.repeat(np.minimum.reduceat(doc_id, starts) < np.maximum.reduceat(doc_id, starts), counts)
-    variants = firsts.take(rows[across])
-    role = np.where(np.repeat(counts, counts)[across] > crowd, CROWDED, ORIGINAL)
-    return stretches_of(variants, variants["anchor"], role)
+    in_crowd = np.isin(firsts["anchor"], crowded_anchors)
+    in_crowd[rows[across & (np.repeat(counts, counts) > crowd)]] = True
+    chosen = np.union1d(rows[across], np.flatnonzero(in_crowd))
+    variants = firsts.take(chosen)
+    return stretches_of(variants, variants["anchor"], np.where(in_crowd[chosen], CROWDED, ORIGINAL))
 
 
 def _joined(stretches: np.ndarray) -> np.ndarray:

@@ -15,18 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import binaries, flat_bytes, offsets_of, opens_run, portions, ranges, sums, text_portions
-from starloom.llm.parcels import PARCEL, Post, unpack, unpack_text
-from starloom.llm.repeat_routing import (
-    COPY,
-    CROWDED,
-    ORIGINAL,
-    STRETCH,
-    route_stretches,
-    stretches_of,
-    substring_hashes,
-)
+from starloom.llm.parcels import PARCEL, Combiner, Post, unpack, unpack_text
+from starloom.llm.repeat_routing import COPY, CROWDED, STRETCH, WINDOW, route_stretches, stretches_of, substring_hashes
 from starloom.llm.run_index import FOREIGN, SEPARATOR, RunIndex, symbols_of
 
+_MATCH = "doc_id long, start long, end long"
 _CUT = "spans array<struct<start: long, end: long>>, kept binary"
 _INDEX_BYTES = 1 << 19
 _PORTION_BYTES = 8 << 20
@@ -55,7 +48,8 @@ def remove_repeated_substrings(
 
     routed = texts.join(route_stretches(texts, min_length, post, crowd), "doc_id")
     passages = routed.mapInArrow(lambda batches: _send_passages(batches, min_length, post), PARCEL)
-    matches = post.deliver(passages, lambda shard: _match_shard(shard, min_length), "doc_id long, start long, end long")
+    combiner = Combiner("passages", STRETCH, "matches", lambda sent, spelt, _: _settle_windows(sent, spelt, min_length))
+    matches = post.deliver(passages, lambda shard: _match_shard(shard, min_length), _MATCH, combiner)
     per_document = matches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("matches"))
     unnamed = rows.where(F.col("doc_id").isNull())
     marked = texts.join(per_document, "doc_id", "left").unionByName(unnamed, allowMissingColumns=True)
@@ -117,11 +111,21 @@ def _spread_crowd(stretches: np.ndarray, passages: pa.Array, length: int, post:
     data, offsets = flat_bytes(passages)
     starts = ranges(offsets[:-1], stretches["windows"])[~matched]
     groups = substring_hashes(data, length)[starts].view(np.int64)
-    windows = stretches_of(np.repeat(stretches, stretches["windows"])[~matched], groups, ORIGINAL)
+    windows = stretches_of(np.repeat(stretches, stretches["windows"])[~matched], groups, WINDOW)
     windows["start"], windows["windows"] = ranges(stretches["start"], stretches["windows"])[~matched], 1
     yield post.pack("passages", windows, groups, _excerpts(data, starts, np.full(len(starts), length)))
 
 
+def _settle_windows(stretches: np.ndarray, passages: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+    """Match the single windows that meet on their way. Returns the other rows, their stretches and the matches."""
+    singles = np.flatnonzero(stretches["role"] == WINDOW)
+    singles = singles[np.argsort(stretches["group"][singles])]
+    matched = np.zeros(len(stretches), bool)
+    for part in portions(np.full(len(singles), length), _INDEX_BYTES):
+        matched[singles[part]] = matched_windows(stretches.take(singles[part]), passages.take(singles[part]), length)
+    return np.flatnonzero(~matched), stretches[~matched], stretches[matched]
+
+
 def _match_shard(parcels: pa.Table, length: int) -> pa.Table:
     """The byte ranges that match in a shard. Whole groups are indexed a few at a time, which keeps indexes in cache."""
     stretches = unpack(parcels, "passages", STRETCH)

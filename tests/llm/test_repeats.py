@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -79,6 +80,33 @@ def test_shards_and_crowds_do_not_change_the_result(frame, monkeypatch, length,
     assert_same_rows(listed, [*plain_removal(rows, length), (None, 700, [], b"a" * 700)])
 
 
+@pytest.mark.usefixtures("scattered")
+@pytest.mark.parametrize(("batch_rows", "direct_buckets"), [(300, 100), (3, 1)])
+def test_a_phrase_in_every_document_is_never_gathered(frame, monkeypatch, settings, batch_rows, direct_buckets):
+    """Large batches let the senders see the crowd. With tiny ones only the forwarders can."""
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    monkeypatch.setattr(parcels, "MOST_DIRECT_BUCKETS", direct_buckets)
+    deliver, largest = parcels.Post.deliver, {}
+
+    def measured(post, sent, work, schema, combiner=None):
+        def largest_key(own):
+            records = parcels.unpack(own, combiner.kind, combiner.layout)
+            keys = records["anchor" if combiner.kind == "segments" else "group"]
+            return pa.table({"records": [np.unique(keys, return_counts=True)[1].max(initial=0)]})
+
+        if combiner:
+            largest[combiner.kind] = max(deliver(post, sent, largest_key, "records long", combiner).collect())[0]
+        return deliver(post, sent, work, schema, combiner)
+
+    monkeypatch.setattr(parcels.Post, "deliver", measured)
+    phrase = prose(1, 30, "cc")[:70]
+    rows = [(n, prose(n, 8) + phrase + prose(n + 5000, 8)) for n in range(3000)]
+    found = remove_repeated_substrings(frame(DOCS, rows), shard_bytes=20_000, crowd=100).collect()
+    listed = [(row.doc_id, row.n_bytes, list(map(list, row.spans)), bytes(row.kept)) for row in found]
+    assert_same_rows(listed, plain_removal(rows, 50))
+    assert len(largest) == 2 and max(largest.values()) < len(rows) / 10, largest
+
+
 def test_nothing_to_match(frame):
     assert remove_repeated_substrings(frame(DOCS, [])).collect() == []
     assert rows_of(remove_repeated_substrings(frame(DOCS, [(1, None)]))) == [(1, 0, [], b"")]
