@@ -10,11 +10,11 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from starloom.llm.arrays import opens_run
+from starloom.llm.arrays import offsets_of, opens_run
 
 # Symbols are bytes moved up to make room for these three.
 END, SEPARATOR, FOREIGN = range(3)
-_SYMBOL_BITS = 9
+_KEY_BITS = 63
 _LANE = 192
 _COMPARED_AT_ONCE = 1 << 14
 
@@ -26,25 +26,44 @@ def symbols_of(data: np.ndarray, offsets: np.ndarray, separator: int) -> np.ndar
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Sort the suffixes of a text that closes with its only END, doubling the compared prefix of those still tied."""
-    depth = 63 // _SYMBOL_BITS
-    padded, key = np.pad(text, (0, depth)).astype(np.int64), np.zeros(len(text), np.int64)
-    for offset in range(depth):
-        key <<= _SYMBOL_BITS
-        key |= padded[offset : offset + len(text)]
-    order, rank = np.empty_like(key), np.empty_like(key)
-    rows = suffixes = np.arange(len(text))
+    position_bits = (len(text) - 1).bit_length()
+    key, depth = _prefix_keys(text, _KEY_BITS - position_bits)
+    order, rank = np.empty_like(key), np.empty(len(text), np.int32)
+    rows, suffixes = np.arange(len(text), dtype=np.int32), np.arange(len(text))
     while len(rows):
-        by_key = np.argsort(key)
-        order[rows] = suffixes = suffixes[by_key]
-        opens = opens_run(key[by_key])
-        rank[suffixes] = np.maximum.accumulate(rows * opens)
+        key, suffixes = _sort_pairs(key, suffixes, position_bits)
+        order[rows] = suffixes
+        opens = opens_run(key)
+        rank[suffixes] = first_row = np.maximum.accumulate(rows * opens)
         tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
-        rows, suffixes = rows[tied], suffixes[tied]
-        key = rank[suffixes] << 32 | rank[suffixes + depth]
+        rows, suffixes = rows.take(tied), suffixes.take(tied)
+        key = first_row.take(tied).astype(np.int64) << position_bits | rank[depth:].take(suffixes)
         depth *= 2
     return order
 
 
+def _prefix_keys(text: np.ndarray, bits: int) -> tuple[np.ndarray, int]:
+    """Numbers of up to `bits` bits that order the suffixes by their first symbols, and how many symbols that is."""
+    digits = np.cumsum(np.bincount(text) > 0, dtype=np.uint16) - 1
+    base = max(int(digits[-1]) + 1, 2)
+    depth = max(depth for depth in range(1, bits + 1) if base**depth <= 1 << bits)
+    padded, key = np.pad(digits.take(text), (0, depth)), np.zeros(len(text), np.int64)
+    for offset in range(depth):
+        key *= base
+        key += padded[offset : offset + len(text)]
+    return key, depth
+
+
+def _sort_pairs(key: np.ndarray, value: np.ndarray, value_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both arrays in the order of the keys. Pairs that fit one word sort several times as fast as through indices."""
+    if int(key.max()).bit_length() + value_bits > _KEY_BITS:
+        order = np.argsort(key)
+        return key.take(order), value.take(order)
+    packed = key << value_bits | value
+    packed.sort()
+    return packed >> value_bits, packed & (1 << value_bits) - 1
+
+
 class RunIndex:
     """Finds matches of up to `cap` symbols in a text."""
 
@@ -55,7 +74,10 @@ class RunIndex:
 
         positions = suffix_array(text)
         transform = text[positions - 1]
-        self._starts = np.append(np.flatnonzero(opens_run(transform)), len(text))
+        opens = opens_run(transform)
+        self._starts = np.append(np.flatnonzero(opens), len(text))
+        self._start_bits = np.packbits(np.pad(opens, (0, -len(text) % 64)), bitorder="little").view("<u8")
+        self._runs_before = offsets_of(np.bitwise_count(self._start_bits))
         self._symbols = transform[self._starts[:-1]]
         self._first, self._last = positions[self._starts[:-1]], positions[self._starts[1:] - 1]
 
@@ -101,7 +123,7 @@ class RunIndex:
         row, length, position = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64), np.full(lanes, self._first[0])
         for step in reversed(range(steps)):
             symbol = padded[step::_LANE][:lanes]
-            run = np.searchsorted(self._starts, row, "right") - 1
+            run = self._run_of(row)
             lost = np.flatnonzero(self._symbols[run] != symbol)
             run[lost], row[lost], position[lost], kept = self._jump(run[lost], position[lost], symbol[lost])
             length[lost] = np.minimum(length[lost], kept)
@@ -110,6 +132,11 @@ class RunIndex:
             lengths[step] = length = np.minimum(length + 1, self._cap)
         return lengths[:_LANE].T.ravel()[: len(pattern)], positions[:_LANE].T.ravel()[: len(pattern)]
 
+    def _run_of(self, row: np.ndarray) -> np.ndarray:
+        """The run that holds each row, by counting the bits that mark run starts up to it."""
+        word, later_bits = row >> 6, (~row & 63).view(np.uint64)
+        return self._runs_before.take(word) + np.bitwise_count(self._start_bits.take(word) << later_bits) - 1
+
     def _jump(self, run: np.ndarray, position: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, ...]:
         """Of the nearest rows above and below that the symbol precedes, the one sharing more with the position.
 

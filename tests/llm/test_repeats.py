@@ -12,11 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starloom.llm import parcels
+from starloom.llm import parcels, run_index
 from starloom.llm.corpus import read_table
 from starloom.llm.queries import repeated_substring_report
 from starloom.llm.repeats import remove_repeated_substrings
-from starloom.llm.run_index import FOREIGN, SEPARATOR, RunIndex, symbols_of
+from starloom.llm.run_index import FOREIGN, SEPARATOR, RunIndex, suffix_array, symbols_of
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.conftest import DOCS, ODD_TEXTS, prose
 
@@ -51,6 +51,14 @@ def test_matching_statistics_are_the_longest_matches(text, pattern):
         assert text[positions[at] :][: lengths[at]] == longest
 
 
+@pytest.mark.parametrize("key_bits", [63, 20])
+def test_suffixes_sort_alike_whether_or_not_pairs_fit_one_word(monkeypatch, key_bits):
+    monkeypatch.setattr(run_index, "_KEY_BITS", key_bits)
+    for sample in ["", "a" * 510, "a" * 511, "ab" * 300, prose(1, 40) * 3]:
+        text = np.append(symbols(sample, SEPARATOR), np.uint16(run_index.END))
+        assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda at: text[at:].tolist())
+
+
 def test_the_index_grows_with_the_content_and_not_with_its_copies():
     once, many = (RunIndex(symbols(prose(1, 200) * copies, SEPARATOR), cap=50).runs for copies in (1, 30))
     assert many <= once + 10
