@@ -42,7 +42,7 @@ def route_stretches(docs: DataFrame, length: int, post: Post, crowd: int) -> Dat
     """For each document that may share `length` bytes with another: `doc_id` and its `stretches`, packed.
 
     Senders and forwarders settle the copies and crowds among their own segments, so each passes on a passage once
-    and at most the square root of `crowd` segments of any anchor.
+    and an anchor's segments from at most the square root of `crowd` documents.
     """
 
     def send_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,9 +166,8 @@ def _settle_copies(segments: np.ndarray, crowd: int) -> tuple[np.ndarray, np.nda
 def _settle_early(segments: np.ndarray, anchors: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows that must still go to their anchor's bucket, their segments, and the stretches of all other rows."""
     firsts, copies = _settle_copies(segments, crowd)
-    distinct, counts = np.unique(anchors[firsts], return_counts=True)
-    crowded_anchors = np.union1d(distinct[counts > math.sqrt(crowd)], anchors[segments["crowded"]])
-    in_crowd = np.isin(anchors[firsts], crowded_anchors)
+    widespread = _widespread(anchors[firsts], segments["doc_id"][firsts], math.isqrt(crowd))
+    in_crowd = np.isin(anchors[firsts], np.union1d(widespread, anchors[segments["crowded"]]))
     plain, crowded = firsts[~in_crowd], firsts[in_crowd]
     heralds = np.unique(anchors[crowded], return_index=True)[1]
     onward = np.concatenate([plain, crowded[heralds]])
@@ -177,6 +176,17 @@ def _settle_early(segments: np.ndarray, anchors: np.ndarray, crowd: int) -> tupl
     return onward, sent, np.concatenate([copies, stretches_of(staying, staying["anchor"], CROWDED)])
 
 
+def _widespread(anchors: np.ndarray, doc_id: np.ndarray, limit: int) -> np.ndarray:
+    """The anchors that over `limit` documents hold. A document that repeats itself makes no crowd."""
+
+    def frequent(values: np.ndarray) -> np.ndarray:
+        distinct, counts = np.unique(values, return_counts=True)
+        return distinct[counts > limit]
+
+    rows = np.isin(anchors, frequent(anchors))
+    return frequent(np.unique([anchors[rows], doc_id[rows]], axis=1)[0])
+
+
 def _variants(firsts: np.ndarray, crowded_anchors: np.ndarray, crowd: int) -> np.ndarray:
     """The stretches of different segments that share an anchor across documents, or have one known to be crowded."""
     rows, starts, counts = _shared_keys(np.ascontiguousarray(firsts["anchor"]))

@@ -55,7 +55,7 @@ def _prefix_keys(text: np.ndarray, bits: int) -> tuple[np.ndarray, int]:
 
 
 def _sort_pairs(key: np.ndarray, value: np.ndarray, value_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Both arrays in the order of the keys. Pairs that fit one word sort several times as fast as through indices."""
+    """Both arrays in the order of the keys. Pairs that fit one word are sorted as such, which is faster."""
     if int(key.max()).bit_length() + value_bits > _KEY_BITS:
         order = np.argsort(key)
         return key.take(order), value.take(order)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.llm import parcels, run_index
 from starloom.llm.corpus import read_table
 from starloom.llm.queries import repeated_substring_report
+from starloom.llm.repeat_routing import route_stretches
 from starloom.llm.repeats import remove_repeated_substrings
 from starloom.llm.run_index import FOREIGN, SEPARATOR, RunIndex, suffix_array, symbols_of
 from tests.comparison import assert_same_rows, rows_of
@@ -115,6 +116,11 @@ def test_a_phrase_in_every_document_is_never_gathered(frame, monkeypatch, settin
     assert len(largest) == 2 and max(largest.values()) < len(rows) / 10, largest
 
 
+def test_a_document_that_only_repeats_itself_reaches_no_index(frame):
+    docs = frame(DOCS, [(1, prose(1, 20) * 2000), (2, prose(2, 20))])
+    assert route_stretches(docs, 50, parcels.Post.with_buckets(2), crowd=100).count() == 0
+
+
 def test_nothing_to_match(frame):
     assert remove_repeated_substrings(frame(DOCS, [])).collect() == []
     assert rows_of(remove_repeated_substrings(frame(DOCS, [(1, None)]))) == [(1, 0, [], b"")]
