@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from starloom.llm.corpus import document_key, keyed_rows, let, unpack_rows
 from starloom.operators.joins import lookup
 
-_TWO_LINES_WITH_CONTENT = r"\A\s*+[^\n]++\n\s*+\S"
-
 
 def line_chunks(text: Column, window: int = 2) -> Column:
     """Cut a text's lines into chunks: an array of `first_line` (from 0), `n_lines` and `hash`.
@@ -21,10 +19,6 @@ def line_chunks(text: Column, window: int = 2) -> Column:
     lines and have at least two, unless the whole text has one.
     """
 
-    def rolling(hashes: Column, line: Column) -> Column:
-        terms = (_rotate(F.coalesce(F.get(hashes, line - back), F.lit(0)), back) for back in range(window))
-        return reduce(lambda one, other: one.bitwiseXOR(other), terms)
-
     def boundaries(rolled: Column) -> Column:
         end = F.size(rolled)
 
@@ -39,49 +33,46 @@ def line_chunks(text: Column, window: int = 2) -> Column:
             content = F.xxhash64(F.slice(hashes, start + 1, stop - start))
             return F.struct(start.alias("first_line"), (stop - start).alias("n_lines"), content.alias("hash"))
 
-        cuts = let(F.transform(hashes, lambda _, line: rolling(hashes, line)), boundaries)
+        cuts = let(F.transform(hashes, lambda _, line: _rolling(hashes, line, window)), boundaries)
         return let(cuts, lambda at: F.transform(F.slice(at, 2, F.size(at)), lambda stop, n: chunk(F.get(at, n), stop)))
 
-    return let(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line)), chunks)
+    return let(_line_hashes(text), chunks)
+
+
+def line_pairs(text: Column) -> Column:
+    """Every two successive lines with their rolling hash, in the form of `line_chunks`."""
+
+    def pairs(hashes: Column) -> Column:
+        def pair(_: Column, line: Column) -> Column:
+            rolled = _rolling(hashes, line + 1, 2)
+            return F.struct(line.alias("first_line"), F.lit(2).alias("n_lines"), rolled.alias("hash"))
+
+        return F.transform(F.slice(hashes, 2, F.size(hashes)), pair)
+
+    return let(_line_hashes(text), pairs)
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
-    """Keep only the first occurrence of every chunk of `line_chunks` that has two or more lines with content.
+    """Remove every run of two or more lines with content that has occurred in full before.
 
-    First means in the document with the smallest `doc_id` (null last), then earliest in it. Hashes only nominate
-    chunks; one is removed if its bytes equal the first's. Both steps aggregate before they shuffle, so a chunk may
-    occur in any share of the documents.
+    Before means in a document with a smaller `doc_id` (null last), or earlier in the same one. Later copies of a
+    chunk of `line_chunks` go whole. The `line_pairs` that remain extend those matches across chunk edges, and find
+    the runs that hold no whole chunk. Hashes only nominate; lines are removed if their bytes equal the earlier ones.
+    Each step aggregates before it shuffles, so a run may occur in any share of the documents.
 
     Returns all rows and columns, with `text` rewritten and `n_lines_removed` added or replaced. A null text stays
     null, and one that loses every line becomes empty. Rows with equal id and text are one document and share its
     result; different texts under one id are different documents. No rows give none.
     """
     rows = keyed_rows(docs, document_key("text"))
-    text = F.col("row.text")
-    chunks = rows.select("key", F.inline(line_chunks(text, window)))
-    recurring = chunks.groupBy("hash").count().where(F.col("count") > 1)
-    nominated = lookup(chunks, recurring, "hash", "left_semi")
-    suspects = nominated.groupBy("key").agg(F.collect_set(F.struct("first_line", "n_lines", "hash")).alias("suspects"))
-
-    def spell_out(lines: Column) -> Column:
-        def with_bytes(chunk: Column) -> Column:
-            own_lines = F.slice(lines, chunk["first_line"] + 1, chunk["n_lines"])
-            return chunk.withField("bytes", F.array_join(own_lines, "\n"))
-
-        return F.transform("suspects", with_bytes)
-
-    # Asking for the whole row makes this join read the same shuffle as the last one, so texts are shuffled once.
-    spelt = let(F.col("row"), lambda row: let(F.split(row["text"], "\n"), spell_out))
-    spelt_out = (
-        lookup(rows, suspects, "key", "inner")
-        .select("key", F.inline(spelt))
-        .where(F.col("bytes").rlike(_TWO_LINES_WITH_CONTENT))
-        .select(F.struct("key", "first_line").alias("place"), "n_lines", "hash", "bytes")
-    )
-    firsts = spelt_out.groupBy("hash", "bytes").agg(F.min("place").alias("first"))
-    repeats = lookup(spelt_out, firsts, ["hash", "bytes"], "inner").where(F.col("place") != F.col("first"))
-    numbers = F.sequence("place.first_line", F.col("place.first_line") + F.col("n_lines") - 1)
-    removals = repeats.groupBy("place.key").agg(F.flatten(F.collect_set(numbers)).alias("removed"))
+    text, first_line, lines = F.col("row.text"), F.col("first_line"), F.col("lines")
+    runs = _mark_repeats(_recurring_runs(rows, window))
+    # The first copy of a chunk can still share some of its lines with other runs.
+    firsts = runs.where(~F.col("is_repeat")).withColumn("at", F.explode(F.sequence(F.lit(0), F.size(lines) - 2)))
+    inner_pair = (first_line + F.col("at")).alias("first_line"), F.slice(lines, F.col("at") + 1, 2).alias("lines")
+    repeats = runs.union(_mark_repeats(firsts.select("key", *inner_pair))).where("is_repeat")
+    numbers = F.sequence(first_line, first_line + F.size(lines) - 1)
+    removals = repeats.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set(numbers))).alias("removed"))
 
     def remaining(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "removed")
@@ -94,5 +85,55 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     return unpack_rows(lookup(rows, removals, "key"), results)
 
 
+def _recurring_runs(rows: DataFrame, window: int) -> DataFrame:
+    """The `key`, `first_line` and `lines` of each chunk whose hash recurs, and of each such pair not inside one."""
+    text, first_line, n_lines = F.col("row.text"), F.col("first_line"), F.col("n_lines")
+    longer_than_pairs = F.filter(line_chunks(text, window), lambda chunk: chunk["n_lines"] > 2)
+    runs = rows.select("key", F.inline(F.concat(longer_than_pairs, line_pairs(text))))
+    recurring = runs.groupBy("hash").count().where(F.col("count") > 1)
+    nominated = lookup(runs, recurring, "hash", "left_semi")
+    suspects = nominated.groupBy("key").agg(
+        F.collect_set(F.when(n_lines > 2, F.struct(first_line, n_lines))).alias("chunks"),
+        F.collect_set(F.when(n_lines == 2, first_line)).alias("pairs"),
+    )
+
+    def pairs_inside(chunk: Column) -> Column:
+        return F.sequence(chunk["first_line"], chunk["first_line"] + chunk["n_lines"] - 2)
+
+    def spell_out(lines: Column) -> Column:
+        def run(start: Column, length: Column | int) -> Column:
+            return F.struct(start.alias("first_line"), F.slice(lines, start + 1, length).alias("lines"))
+
+        loose_pairs = F.array_except("pairs", F.flatten(F.transform("chunks", pairs_inside)))
+        chunks = F.transform("chunks", lambda chunk: run(chunk["first_line"], chunk["n_lines"]))
+        return F.concat(chunks, F.transform(loose_pairs, lambda start: run(start, 2)))
+
+    # Asking for the whole row makes this join read the same shuffle as the last one, so texts are shuffled once.
+    spelt = let(F.col("row"), lambda row: let(_lines(row["text"]), spell_out))
+    return lookup(rows, suspects, "key", "inner").select("key", F.inline(spelt))
+
+
+def _mark_repeats(runs: DataFrame) -> DataFrame:
+    """Add `is_repeat`: whether a run starts after the end of the first one with the same `lines`."""
+    hashed, first_line = runs.withColumn("hash", F.xxhash64("lines")), F.col("first_line")
+    start, end = (F.struct("key", line.alias("line")) for line in (first_line, first_line + F.size("lines")))
+    hashed = hashed.where(F.size(F.filter("lines", lambda line: line.rlike(r"\S"))) > 1)
+    firsts = hashed.groupBy("hash", "lines").agg(F.min(end).alias("first_end"))
+    return lookup(hashed, firsts, ["hash", "lines"], "inner").withColumn("is_repeat", start >= F.col("first_end"))
+
+
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n")
+
+
+def _line_hashes(text: Column) -> Column:
+    return F.transform(_lines(text), lambda line: F.xxhash64(line))
+
+
+def _rolling(hashes: Column, line: Column, window: int) -> Column:
+    terms = (_rotate(F.coalesce(F.get(hashes, line - back), F.lit(0)), back) for back in range(window))
+    return reduce(lambda one, other: one.bitwiseXOR(other), terms)
+
+
 def _rotate(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm import line_chunks as module
-from starloom.llm.line_chunks import line_chunks, remove_repeated_chunks
+from starloom.llm.line_chunks import line_chunks, line_pairs, remove_repeated_chunks
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.conftest import DOCS, ODD_TEXTS, prose
 
@@ -37,25 +39,47 @@ def test_only_first_occurrences_stay(frame, monkeypatch, hashes_collide):
     footer = lines(99, 14)
     texts = ["\n".join([*lines(n, n % 5), *footer, *lines(n + 50, n % 3)]) for n in range(30)]
     texts += [*ODD_TEXTS, texts[0], "\n".join(lines(77, 40) * 50), "\n" * 30, "\n" * 30, "x\n\n", "x\n\n", "one"]
+    texts += ["\n".join(random.Random(n).choices("abcdefgh", k=n % 12)) for n in range(40) for _ in range(2)]
     rows = [*enumerate(texts), (0, texts[0]), (5, "an id used twice"), (None, texts[1])]
     docs, seen, expected = frame(DOCS, rows), set(), {}
     for (doc_id, text), chunks in chunked(docs).items():
-        kept = []
-        for chunk in chunks:
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-        expected[doc_id, text] = (doc_id, text and "\n".join(kept), "mine", sum(map(len, chunks)) - len(kept))
+        own = [line for chunk in chunks for line in chunk]
+        pairs, removed = list(zip(own, own[1:])), set()
+        for n, pair in enumerate(pairs):
+            if all(map(str.strip, pair)) and (pair in seen or pair in pairs[: max(n - 1, 0)]):
+                removed |= {n, n + 1}
+        seen.update(pairs)
+        kept = [line for n, line in enumerate(own) if n not in removed]
+        expected[doc_id, text] = (doc_id, text and "\n".join(kept), "mine", len(removed))
 
-    def colliding(text, window):
-        return F.transform(line_chunks(text, window), lambda chunk: chunk.withField("hash", F.lit(0)))
+    def colliding(cut):
+        return lambda *arguments: F.transform(cut(*arguments), lambda run: run.withField("hash", F.lit(0)))
 
     if hashes_collide:
-        monkeypatch.setattr(module, "line_chunks", colliding)
+        monkeypatch.setattr(module, "line_chunks", colliding(line_chunks))
+        monkeypatch.setattr(module, "line_pairs", colliding(line_pairs))
     cleaned = rows_of(remove_repeated_chunks(docs.withColumn("key", F.lit("mine"))))
     assert_same_rows(cleaned, [expected[row] for row in rows])
     assert all(removed for doc_id, _, _, removed in cleaned if doc_id in range(6, 30))
 
 
+def cleaned_texts(frame, texts: list[str]) -> list[str]:
+    return [text for _, text, _ in sorted(rows_of(remove_repeated_chunks(frame(DOCS, enumerate(texts)))))]
+
+
+def test_short_blocks_go_in_full_whatever_surrounds_them(frame):
+    texts, expected = [], []
+    for length in range(2, 7):
+        for copy in range(20):
+            before, after = lines(100 + len(texts), copy % 5), lines(300 + len(texts), copy % 4)
+            texts.append("\n".join([*before, *lines(length, length), *after]))
+            expected.append("\n".join(before + after) if copy else texts[-1])
+    assert cleaned_texts(frame, texts) == expected
+
+
+def test_a_run_that_overlaps_itself_keeps_its_first_occurrence(frame):
+    assert cleaned_texts(frame, ["a\na\na\na\na", "a\na\na\nb", "a\nc"]) == ["a\na", "b", "a\nc"]
+
+
 def test_no_documents(frame):
     assert remove_repeated_chunks(frame(DOCS, [])).collect() == []
