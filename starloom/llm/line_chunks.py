@@ -16,7 +16,7 @@ def line_chunks(text: Column, window: int = 2) -> Column:
 
     A chunk starts where the rolling hash of the last `window` line hashes is lower than one line before and one
     line after. Only nearby lines decide that, so lines inserted elsewhere shift no boundary. Chunks average three
-    lines and have at least two, unless the whole text has one.
+    lines and have at least two, unless the whole text has one. Blank lines are neither hashed nor counted.
     """
 
     def boundaries(rolled: Column) -> Column:
@@ -60,6 +60,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     the runs that hold no whole chunk. Hashes only nominate; lines are removed if their bytes equal the earlier ones.
     Each step aggregates before it shuffles, so a run may occur in any share of the documents.
 
+    Blank lines play no part in a match. They stay or go with the line before them, and leading ones with the first.
+
     Returns all rows and columns, with `text` rewritten and `n_lines_removed` added or replaced. A null text stays
     null, and one that loses every line becomes empty. Rows with equal id and text are one document and share its
     result; different texts under one id are different documents. No rows give none.
@@ -74,15 +76,13 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     numbers = F.sequence(first_line, first_line + F.size(lines) - 1)
     removals = repeats.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set(numbers))).alias("removed"))
 
-    def remaining(all_lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "removed")
-        return F.array_join(F.transform(kept, lambda number: F.get(all_lines, number)), "\n")
-
+    all_lines, removed = F.split(text, "\n"), F.col("removed")
+    kept = F.when(removed.isNotNull(), let(all_lines, lambda own: _without(own, removed)))
     results = {
-        "text": F.when(F.col("removed").isNull(), text).otherwise(let(F.split(text, "\n"), remaining)),
-        "n_lines_removed": F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
+        "text": F.coalesce(F.array_join("kept", "\n"), text),
+        "n_lines_removed": F.when(removed.isNull(), 0).otherwise(F.size(all_lines) - F.size("kept")).cast("long"),
     }
-    return unpack_rows(lookup(rows, removals, "key"), results)
+    return unpack_rows(lookup(rows, removals, "key").withColumn("kept", kept), results)
 
 
 def _recurring_runs(rows: DataFrame, window: int) -> DataFrame:
@@ -117,13 +117,30 @@ def _mark_repeats(runs: DataFrame) -> DataFrame:
     """Add `is_repeat`: whether a run starts after the end of the first one with the same `lines`."""
     hashed, first_line = runs.withColumn("hash", F.xxhash64("lines")), F.col("first_line")
     start, end = (F.struct("key", line.alias("line")) for line in (first_line, first_line + F.size("lines")))
-    hashed = hashed.where(F.size(F.filter("lines", lambda line: line.rlike(r"\S"))) > 1)
     firsts = hashed.groupBy("hash", "lines").agg(F.min(end).alias("first_end"))
     return lookup(hashed, firsts, ["hash", "lines"], "inner").withColumn("is_repeat", start >= F.col("first_end"))
 
 
+def _without(all_lines: Column, removed: Column) -> Column:
+    """Drop the lines with content that have these numbers, each with the blank lines that belong to it."""
+
+    def remaining(edges: Column) -> Column:
+        def with_blanks(number: Column) -> Column:
+            start = F.when(number == 0, 0).otherwise(F.get(edges, number))
+            return F.slice(all_lines, start + 1, F.get(edges, number + 1) - start)
+
+        return F.flatten(F.transform(F.array_except(F.sequence(F.lit(0), F.size(edges) - 2), removed), with_blanks))
+
+    places = F.array_compact(F.transform(all_lines, lambda line, place: F.when(_has_content(line), place)))
+    return let(F.array_append(places, F.size(all_lines)), remaining)
+
+
+def _has_content(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
 def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
+    return F.filter(F.split(text, "\n"), _has_content)
 
 
 def _line_hashes(text: Column) -> Column:

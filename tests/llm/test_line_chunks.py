@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,17 +41,20 @@ def test_only_first_occurrences_stay(frame, monkeypatch, hashes_collide):
     texts = ["\n".join([*lines(n, n % 5), *footer, *lines(n + 50, n % 3)]) for n in range(30)]
     texts += [*ODD_TEXTS, texts[0], "\n".join(lines(77, 40) * 50), "\n" * 30, "\n" * 30, "x\n\n", "x\n\n", "one"]
     texts += ["\n".join(random.Random(n).choices("abcdefgh", k=n % 12)) for n in range(40) for _ in range(2)]
+    texts += ["\n".join(random.Random(n).choices([*"stuvwxyz", "", "", " \r"], k=n % 15)) for n in range(60)]
     rows = [*enumerate(texts), (0, texts[0]), (5, "an id used twice"), (None, texts[1])]
     docs, seen, expected = frame(DOCS, rows), set(), {}
-    for (doc_id, text), chunks in chunked(docs).items():
-        own = [line for chunk in chunks for line in chunk]
-        pairs, removed = list(zip(own, own[1:])), set()
+    for doc_id, text in chunked(docs):
+        own = (text or "").split("\n")
+        content = list(filter(str.strip, own))
+        pairs, removed = list(pairwise(content)), set()
         for n, pair in enumerate(pairs):
-            if all(map(str.strip, pair)) and (pair in seen or pair in pairs[: max(n - 1, 0)]):
+            if pair in seen or pair in pairs[: max(n - 1, 0)]:
                 removed |= {n, n + 1}
         seen.update(pairs)
-        kept = [line for n, line in enumerate(own) if n not in removed]
-        expected[doc_id, text] = (doc_id, text and "\n".join(kept), "mine", len(removed))
+        counted = accumulate(bool(line.strip()) for line in own)
+        kept = [line for line, count in zip(own, counted) if max(count - 1, 0) not in removed]
+        expected[doc_id, text] = (doc_id, text and "\n".join(kept), "mine", len(own) - len(kept))
 
     def colliding(cut):
         return lambda *arguments: F.transform(cut(*arguments), lambda run: run.withField("hash", F.lit(0)))
@@ -81,5 +85,12 @@ def test_a_run_that_overlaps_itself_keeps_its_first_occurrence(frame):
     assert cleaned_texts(frame, ["a\na\na\na\na", "a\na\na\nb", "a\nc"]) == ["a\na", "b", "a\nc"]
 
 
+def test_blank_lines_hide_no_repeat_and_go_with_the_line_before(frame):
+    body = lines(1, 30)
+    spaced = "\n" + "\n\n".join(body) + "\n"
+    quoting = f"\nstart\n\n{body[4]}\n \n\n{body[5]}\n\nend\n"
+    assert cleaned_texts(frame, [spaced, spaced, quoting]) == [spaced, "", "\nstart\n\nend\n"]
+
+
 def test_no_documents(frame):
     assert remove_repeated_chunks(frame(DOCS, [])).collect() == []
