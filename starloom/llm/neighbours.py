@@ -3,6 +3,8 @@
 Random projections give every vector some first neighbours. Each iteration then offers it its neighbours' neighbours
 and keeps the closest, and a list that is full of links doubles in length. When iterations stop finding links, some
 vectors are compared with all; if too many of their links were missed, the search goes on from new projections.
+Where links are too rare for that audit to hold enough, each audited vector also gets a decoy at the threshold, the
+hardest link to find, and the search goes on until the projections have brought enough decoys to their vectors.
 
 A vector that fills even the longest list is crowded. Its links are not listed but counted exactly, so a group of any
 size never gives its pairs. Crowded vectors within half the linking angle of their component's centre are its core: by
@@ -45,7 +47,8 @@ class Descent:
     A list starts with room for `neighbours` and grows by up to `doublings`; a vector reads `fan` neighbours' lists
     per iteration. The start sorts the vectors by `projections` random signatures and compares runs of `leaf_size`.
     Iterations end when they add under `settled` of the links. The audit takes `audited` vectors and asks for
-    `min_recall`; after `attempts` tries the search fails rather than return less. Exact comparisons take
+    `min_recall`; after `attempts` tries the search fails rather than return less. Decoys must reach that recall too
+    if the audit is a sample in which fewer than `least_linked` vectors have a link. Exact comparisons take
     `block_size` vectors at a time.
     """
 
@@ -60,6 +63,7 @@ class Descent:
     attempts: int = 20
     block_size: int = 2048
     seed: int = 42
+    least_linked: int = 150
 
     @property
     def longest_list(self) -> int:
@@ -139,9 +143,16 @@ class _Search:
 
     def run(self) -> tuple[DataFrame, DataFrame]:
         """Each linked point's `root`, unless it is one, and the number of rows it is `linked` with."""
-        true_degrees, iterations, connections, graph = self._audited_degrees(), count(), [], None
+        shuffled = self.points.orderBy(F.xxhash64("id", F.lit(self.settings.seed)), "id")
+        audited = shuffled.limit(self.settings.audited).toArrow()
+        true_degrees, iterations, connections, graph = self._audited_degrees(audited), count(), [], None
+        needs_decoys = len(true_degrees) < self.settings.least_linked and len(audited) < self.points.count()
+        entries, met = self.points.select("id", "vector", F.lit(False).alias("is_decoy")), set()
+        if needs_decoys:
+            entries = entries.union(self._decoys(audited))
         for attempt in range(self.settings.attempts):
-            offers = checkpoint(_projected_edges(self.points, self.space, self.threshold, self.settings, attempt))
+            edges = checkpoint(_projected_edges(entries, self.space, self.threshold, self.settings, attempt))
+            offers = edges.where(F.col("id") != F.col("other"))
             connections.append(offers.where(F.col("cosine").isNull()))
             graph = self._merge(graph or offers.limit(0), offers.dropna())
             while True:
@@ -154,8 +165,14 @@ class _Search:
             roots = connected_components(reduce(DataFrame.union, connections).drop("cosine")).toDF("id", "root")
             degrees = checkpoint(self._degrees(graph, roots))
             recall = _recall(degrees, true_degrees)
-            log.info("Audited recall after attempt %d: %.4f", attempt + 1, recall)
-            if recall >= self.settings.min_recall:
+            stated = "unmeasured" if recall is None else f"{recall:.4f}"
+            log.info("Audited recall after attempt %d: %s", attempt + 1, stated)
+            if needs_decoys:
+                met.update(edges.where(F.col("id") == F.col("other")).select("id").collect())
+                log.info("Decoys found after attempt %d: %d of %d", attempt + 1, len(met), len(audited))
+                recall = min(share for share in (recall, len(met) / len(audited)) if share is not None)
+            # Recall stays unmeasured only if the audit compared all pairs and there is no link to find.
+            if recall is None or recall >= self.settings.min_recall:
                 return roots, degrees
         raise RuntimeError(f"Recall is only {recall:.3f} after {attempt + 1} attempts; use more projections.")
 
@@ -233,10 +250,20 @@ class _Search:
         cores = with_group_totals(members.where(is_core), ["bucket"], {"core_rows": F.sum("copies")})
         return compared.union(cores.select("id", F.col("core_rows") - F.col("copies")))
 
-    def _audited_degrees(self) -> dict[int, int]:
+    def _decoys(self, audited: pa.Table) -> DataFrame:
+        """For each audited vector, and under its id, one at the threshold from it in a random direction."""
+        units, along = self.space.unit_rows(audited["vector"]), np.clip(self.threshold, -1, 1)
+        aside = np.random.default_rng(self.settings.seed).spawn(1)[0].normal(size=units.shape)
+        aside -= np.sum(aside * units, axis=1, keepdims=True) * units
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(np.finfo(float).tiny)
+        values = (along * units + math.sqrt(1 - along**2) * aside).astype(self.space.precision)
+        vectors = binaries(values.ravel(), np.arange(len(units) + 1) * self.space.dimensions)
+        decoys = pa.table({"id": audited["id"], "vector": vectors, "is_decoy": pa.repeat(True, len(units))})
+        return self.points.sparkSession.createDataFrame(decoys)
+
+    def _audited_degrees(self, audited: pa.Table) -> dict[int, int]:
         """The true number of rows linked with each audited vector that has any, from comparing it with all."""
         space, threshold, settings = self.space, self.threshold, self.settings
-        audited = self.points.orderBy(F.xxhash64("id", F.lit(settings.seed)), "id").limit(settings.audited).toArrow()
         context = self.points.sparkSession.sparkContext
         shared = context.broadcast((audited["id"].to_numpy(), space.unit_rows(audited["vector"])))
 
@@ -254,7 +281,8 @@ def _projected_edges(points: DataFrame, space: Space, threshold: float, search:
     """Some links and the nearest neighbour of each vector, among those that random hyperplanes sort next to it.
 
     Leaves are runs of the sorted rows, so they keep their size however many vectors share a signature. Further edges
-    without a cosine connect whatever all the links of a leaf connect.
+    without a cosine connect whatever all the links of a leaf connect. An entry that `is_decoy` links with nothing;
+    where it shares a leaf with its vector, that gives an edge from their id to itself.
     """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +297,12 @@ def _projected_edges(points: DataFrame, space: Space, threshold: float, search:
 
     def compare_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([search.seed, attempt])
-        for leaf in tables_of(batches, search.leaf_size):
+        for entries in tables_of(batches, search.leaf_size):
+            leaf, decoys = entries.filter(pc.invert(entries["is_decoy"])), entries["id"].filter(entries["is_decoy"])
+            if len(met := np.intersect1d(leaf["id"].to_numpy(), decoys.to_numpy())):
+                yield pa.record_batch({"id": met, "other": met, "cosine": pa.nulls(len(met), pa.float64())})
+            if not leaf:
+                continue
             shuffled = random.permutation(len(leaf))
             ids, units = leaf["id"].to_numpy()[shuffled], space.unit_rows(leaf["vector"])[shuffled]
             cosines = np.where(ids[:, None] == ids, -np.inf, units @ units.T)
@@ -283,7 +316,7 @@ def _projected_edges(points: DataFrame, space: Space, threshold: float, search:
             yield edges.filter(ids[one] != ids[other])
 
     order = ["projection", "signature", F.xxhash64("id", "projection", F.lit(attempt))]
-    signed = points.select("id", "vector").mapInArrow(sign, "id long, vector binary, projection long, signature long")
+    signed = points.mapInArrow(sign, "id long, vector binary, is_decoy boolean, projection long, signature long")
     return signed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare_leaves, _EDGE)
 
 
@@ -330,9 +363,12 @@ def _count(tiles: pa.Table, space: Space, threshold: float) -> Iterator[pa.Recor
     yield pa.record_batch({"id": ids, "n": links})
 
 
-def _recall(degrees: DataFrame, true_degrees: dict[int, int]) -> float:
-    """The mean share of an audited vector's links that were found; a large group cannot hide missed pairs in it."""
+def _recall(degrees: DataFrame, true_degrees: dict[int, int]) -> float | None:
+    """The mean share of an audited vector's links that were found; a large group cannot hide missed pairs in it.
+
+    None if no audited vector has a link.
+    """
     if not true_degrees:
-        return 1.0
+        return None
     found = dict(degrees.where(F.col("id").isin(*true_degrees)).collect())
     return float(np.mean([found.get(vector, 0) / degree for vector, degree in true_degrees.items()]))

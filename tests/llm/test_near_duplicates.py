@@ -147,5 +147,21 @@ def test_the_audit_refuses_a_search_that_missed_links(frame):
         embedding_groups(table, search=feeble)
 
 
+def test_links_too_rare_for_the_audit_are_still_found(frame, caplog):
+    vectors = planted_vectors(background=3000, twins=6, crowd=0)
+    search = Descent(neighbours=2, projections=4, leaf_size=128, audited=60)
+    with caplog.at_level("INFO", "starloom.llm.neighbours"):
+        found = embedding_groups(frame(VECTORS, enumerate(vectors.tolist())), search=search)
+    assert_same_rows(found.select("vec_id", "n_links"), list(enumerate(all_links(vectors).sum(axis=1))))
+    assert "Audited recall after attempt 2: unmeasured" in caplog.messages
+
+
+def test_an_audit_without_links_does_not_pass_a_feeble_search(frame):
+    table = frame(VECTORS, enumerate(planted_vectors(600, 2, 0).tolist()))
+    feeble = Descent(neighbours=2, projections=1, leaf_size=2, audited=20, attempts=1)
+    with pytest.raises(RuntimeError, match="Recall is only"):
+        embedding_groups(table, search=feeble)
+
+
 def test_no_vectors(frame):
     assert embedding_groups(frame(VECTORS, [])).collect() == []
