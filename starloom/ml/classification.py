@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.bands import map_values
-from starloom.ml import SEED, encoding
+from starloom.ml import SEED, encoding, ensembles
 from starloom.ml.layout import for_many_passes
 from starloom.ml.metrics import OUTCOMES, Evaluation, confusion, evaluate
 from starloom.ml.splitting import FOLDS, stratified_split
@@ -28,6 +28,9 @@ Candidates = Mapping[str, Callable[[], Estimator]]
 # Give an estimator this weight column to make both classes weigh the same.
 BALANCED_WEIGHT = "balanced_weight"
 
+# From this many training rows on, trees are grown by `ensembles` instead of by Spark's own estimators.
+MANY_ROWS = 50_000
+
 _LABEL = "_label"
 _PROBABILITIES = "_probabilities"
 _COUNTS = ", ".join(f"{outcome} bigint" for outcome in OUTCOMES)
@@ -139,14 +142,17 @@ class Experiment:
         self._train_size = sum(class_sizes.values())
         if not self._train_size:
             raise ValueError("There are no rows to train on.")
-        weights = {value: self._train_size / (2 * size) for value, size in class_sizes.items()}
+        self._weights = {value: self._train_size / (2 * size) for value, size in class_sizes.items()}
+        self._numbers, self._codes = encoding.compact_columns(self._encoder, features)
         self._encoded = checkpoint(
             self._encoder.transform(for_many_passes(self.rows, key, self._train_size)).select(
                 "fold",
                 F.col(label).cast("double").alias(_LABEL, metadata=_TWO_CLASSES),
-                map_values(label, weights).alias(BALANCED_WEIGHT),
+                map_values(label, self._weights).alias(BALANCED_WEIGHT),
                 encoding.LINEAR_FEATURES,
                 encoding.TREE_FEATURES,
+                *self._numbers,
+                *self._codes,
             )
         )
 
@@ -158,7 +164,12 @@ class Experiment:
             estimator.setParams(labelCol=_LABEL, featuresCol=encoding.TREE_FEATURES, seed=SEED)
             # Remembering each row's node spares sending the growing forest to every task at every level.
             estimator.setCacheNodeIds(isinstance(estimator, RandomForestClassifier))
-        return estimator.fit(self._encoded.where(rows)).setProbabilityCol(_PROBABILITIES)
+        train = self._encoded.where(rows)
+        if self._train_size >= MANY_ROWS and ensembles.can_fit(estimator, BALANCED_WEIGHT):
+            model = ensembles.fit(estimator, train, self._numbers, self._codes, self._weights)
+        else:
+            model = estimator.fit(train)
+        return model.setProbabilityCol(_PROBABILITIES)
 
     def compare(self, candidates: Candidates) -> list[Trial]:
         """Fit the candidates side by side on the training rows and evaluate each on the held-out rows."""

@@ -89,6 +89,13 @@ def fit_encoder(train: DataFrame, features: Features) -> PipelineModel:
     return Pipeline(stages=stages).fit(train)
 
 
+def compact_columns(encoder: PipelineModel, features: Features) -> tuple[list[str], dict[str, int]]:
+    """What the vectors are made from: the filled number columns, and the code columns with their numbers of labels."""
+    meanings = (stage for stage in encoder.stages if isinstance(stage, IndexToString))
+    label_counts = {stage.getInputCol(): len(stage.getLabels()) - 1 for stage in meanings}
+    return [f"{name}_filled" for name in features.numbers], label_counts
+
+
 def feature_names(pipeline: PipelineModel) -> list[str]:
     """What each slot of the feature vectors means: a column, or `column=label` for an indicator."""
     labels = {stage.getInputCol(): stage.getLabels() for stage in pipeline.stages if isinstance(stage, IndexToString)}
