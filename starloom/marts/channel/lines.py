@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
@@ -40,15 +40,18 @@ def sales_lines(order_lines: DataFrame) -> DataFrame:
         F.col("discount_amount").cast(MONEY).alias("discount"),
         "freight",
     )
-    return lines.withColumns(
-        {
-            **{f"{day}_key": date_key(day) for day in ("order_date", "ship_date", "due_date")},
-            "margin_pct": percent("profit", "revenue"),
-            "discount_pct": F.coalesce(percent("discount", "revenue"), F.lit(0.0)),
-            "unit_price": billed_unit_price("revenue"),
-            "reseller_margin_pct": F.when(F.expr(IS_RESELLER), percent("profit", "cost")),
-            "days_to_ship": F.datediff("ship_date", "order_date"),
-            "days_to_due": F.datediff("due_date", "order_date"),
-            "order_year": F.year("order_date"),
-        }
-    )
+    return lines.withColumns(derived_measures())
+
+
+def derived_measures() -> dict[str, Column]:
+    """The date keys and measures that follow from a kept line's other columns."""
+    return {
+        **{f"{day}_key": date_key(day) for day in ("order_date", "ship_date", "due_date")},
+        "margin_pct": percent("profit", "revenue"),
+        "discount_pct": F.coalesce(percent("discount", "revenue"), F.lit(0.0)),
+        "unit_price": billed_unit_price("revenue"),
+        "reseller_margin_pct": F.when(F.expr(IS_RESELLER), percent("profit", "cost")),
+        "days_to_ship": F.datediff("ship_date", "order_date"),
+        "days_to_due": F.datediff("due_date", "order_date"),
+        "order_year": F.year("order_date"),
+    }

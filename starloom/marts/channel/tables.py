@@ -13,7 +13,7 @@ from starloom.functions.dates import fiscal_attributes
 from starloom.functions.text import UNKNOWN, title_case
 from starloom.marts.buyers import REPORTING_DAY, first_records
 from starloom.marts.channel import checks, members, views
-from starloom.marts.channel.lines import IS_INTERNET, IS_RESELLER, sales_lines
+from starloom.marts.channel.lines import IS_INTERNET, IS_RESELLER, derived_measures, sales_lines
 from starloom.operators.customers import rfm, rfm_segments
 from starloom.operators.dimensions import build_dimension, dense_calendar, members_of, observed_days, with_surrogate_key
 from starloom.operators.joins import as_lookup_side, lookup
@@ -34,6 +34,7 @@ class ChannelMart(Mart):
     views = views_in(views)
     shortcuts = {
         "vw_sales": "stg_lines",
+        "fact_internet_sales": "_internet_lines",
         "vw_homed_sales": "_homed_lines",
         "vw_products": "_product_lookup",
         "vw_buyers": "_buyer_lookup",
@@ -87,6 +88,10 @@ class ChannelMart(Mart):
         homes = self.buyers.select("buyer_id", F.col("territory").alias("home_territory")).dropna()
         return lookup(lines, homes, "buyer_id", "inner")
 
+    @property
+    def _internet_lines(self) -> DataFrame:
+        return self.stg_lines.where(IS_INTERNET)
+
     @property
     def _homed_lines(self) -> DataFrame:
         return self.at_home(self.stg_lines)
@@ -164,14 +169,18 @@ class ChannelMart(Mart):
         keyed = with_surrogate_key(self.priced_products, ["product_id"], "product_sk")
         return as_current_version(keyed, F.lit(REPORTING_DAY))
 
-    def _fact(self, channel: str) -> DataFrame:
+    def _with_keys(self, lines: DataFrame) -> DataFrame:
         return (
-            self.stg_lines.where(channel)
-            .join(self.dim_buyer.select("buyer_id", "buyer_sk", "home_territory"), "buyer_id", "left")
+            lines.join(self.dim_buyer.select("buyer_id", "buyer_sk", "home_territory"), "buyer_id", "left")
             .join(self.dim_product.select("product_id", "product_sk"), "product_id", "left")
             .join(self.dim_territory, "territory", "left")
         )
 
+    def _fact(self, channel: str) -> DataFrame:
+        """A large dimension shuffles the lines, so what follows from their other columns is added after the joins."""
+        lines, measures = self.stg_lines.where(channel), derived_measures()
+        return self._with_keys(lines.drop(*measures)).withColumns(measures).select(self._with_keys(lines).columns)
+
     @partitioned_table("order_year")
     def fact_internet_sales(self) -> DataFrame:
         """One row per internet line."""

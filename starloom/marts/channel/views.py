@@ -280,8 +280,7 @@ INTERNET_PRODUCTS = View(
         SELECT product_id, count(DISTINCT order_number) AS order_count, count(*) AS line_count, sum(revenue) AS revenue,
                coalesce(sum(discount), 0) AS discount, sum(profit) AS profit, {_MARGIN},
                try_divide(100d * coalesce(sum(discount), 0), sum(revenue)) AS discount_pct
-        FROM {{vw_sales}}
-        WHERE {IS_INTERNET}
+        FROM {{fact_internet_sales}}
         GROUP BY product_id
     )
     SELECT sold.*, product_name, category, subcategory

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.marts.channel import reporting
+from starloom.marts.channel.queries import channel_product_profile
 from starloom.marts.channel.tables import ChannelMart
 from starloom.marts.retail.queries import retail_kpi_summary, retail_product_performance
 from starloom.operators.distributions import box_stats
@@ -88,6 +90,29 @@ def test_counting_the_channel_views(spark, hot_sources, settings, rows_read):
     assert 0 < max(rows_read(lambda: reporting.catalog(mart), "shuffles")) < ROWS / 4
 
 
+def test_the_product_profile_loads_no_reseller_fact(spark, sources):
+    sold = {"line_number": 1, "product_id": "bell", "buyer_id": 1, "quantity": 1, "order_time": datetime(2013, 5, 1)}
+    amounts = {"sales_amount": Decimal(10), "product_cost": Decimal(4)}
+    lines = [
+        sold | amounts | {"sale_id": number, "order_number": number, "sales_channel": channel}
+        for number, channel in enumerate(["Internet", "Internet", "Reseller"])
+    ]
+    buyers = [{"buyer_id": 1, "extract_date": date(2015, 1, 1), "buyer_type": "Customer"}]
+    folder = sources(order_lines=lines, buyers=buyers, products=[{"product_id": "bell"}])
+    assert channel_product_profile(spark, folder).select("line_count", "revenue").collect() == [(2, 20)]
+    warehouse = ChannelMart.over(spark, folder).outputs()
+    assert warehouse.has("fact_internet_sales") and not warehouse.has("fact_reseller_sales")
+
+
+def test_derived_measures_stay_out_of_the_shuffles_of_a_fact(spark, hot_sources, settings, capsys):
+    fact = ChannelMart.fact_internet_sales.build(ChannelMart.stored(spark, hot_sources, keep_stored=True))
+    settings(AS_IF_LARGE)
+    fact.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert "margin_pct" in fact.columns and any("revenue" in columns for columns in shuffled)
+    assert not any("margin_pct" in columns or "date_key" in columns for columns in shuffled)
+
+
 def test_the_retail_figures(spark, hot_sources, settings, rows_read):
     settings(AS_IF_LARGE)
     assert 0 < max(rows_read(lambda: retail_kpi_summary(spark, hot_sources).collect(), "shuffles")) < ROWS / 4
