@@ -12,7 +12,8 @@ import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from operator import add
+from itertools import batched
+from operator import add, itemgetter
 from types import SimpleNamespace
 
 import numpy as np
@@ -22,13 +23,19 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 
-from starloom.ml.trees import UNSPLIT, Binning, TreeEnsemble, leaves
+from starloom.ml.trees import UNSPLIT, Binning, Router, TreeEnsemble
 from starloom.runtime import shared_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Rows are worked on in blocks that fit a processor's cache.
 BLOCK_ROWS = 30_000
+# A forest's task holds so many blocks at a time.
+BLOCKS_AT_ONCE = 12
+# Columns are counted together while their bins have no more combinations than this.
+JOINT_BINS = 2048
+# Blocks are read in every pass, so they are not compressed while they fit in memory.
+BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 ROUNDS_PER_CHECKPOINT = 20
 # A smaller gain per row is rounding noise.
 MIN_GAIN = 1e-15
@@ -74,6 +81,11 @@ class _Growth:
     seed: int
     draws: Sequence[float]
 
+    @property
+    def starts(self) -> np.ndarray:
+        """With the bins of all columns in a row, where each column starts and where the last ends."""
+        return np.cumsum([0, *self.widths])
+
     def times_drawn(self, block: SimpleNamespace, number: int) -> np.ndarray:
         """How often the tree with that number counts each row of a block."""
         chance = np.random.default_rng([self.seed, 0, number, *block.place])
@@ -157,25 +169,52 @@ def _real_cuts(growth: _Growth, tree: SimpleNamespace, offered: np.ndarray) -> n
     return np.arange(cut_counts.max() + 1) < (cut_counts[offered] * (tree.rows > 0)[:, None])[..., None]
 
 
+def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The values at positions that are known to exist. Without the bounds check this takes half the time."""
+    return values.take(positions, mode="wrap")
+
+
+def _tree_counts(growth: _Growth, tree: SimpleNamespace, router: Router, blocks: list[SimpleNamespace]) -> np.ndarray:
+    """The drawn rows of both classes: first in each leaf, then left of each real cut.
+
+    A row is counted once per column on offer in its leaf, however many of that column's labels are.
+    """
+    offered, starts = growth.offered(tree), growth.starts
+    real, each_leaf = _real_cuts(growth, tree, offered), np.arange(len(tree.rows))
+    columns, firsts = growth.slots[:2, offered]
+    on_offer = np.zeros((len(each_leaf), len(growth.widths)), bool)
+    on_offer[each_leaf[:, None], columns] = (tree.rows > 0)[:, None]
+    turns, in_turn = on_offer.sum(axis=1), np.argsort(~on_offer, axis=1, kind="stable").T
+    # The first cell of a leaf and class stays empty, so that running sums start from 0.
+    counts = np.zeros((len(each_leaf), 2, 1 + starts[-1]), np.int32)
+    for block in blocks:
+        size, drawn = len(block.labels), growth.times_drawn(block, tree.number)
+        rows, kept = np.flatnonzero(drawn > 0), tree.rows.sum()
+        leaf = _pick(router.leaves(tree.number, block.sides, size), rows).astype(np.intp)
+        times, base = _pick(drawn, rows).astype(counts.dtype), (2 * leaf + _pick(block.labels, rows)) * counts.shape[2]
+        for turn in range(turns.max()):
+            # Finished leaves count columns that nobody reads, until dropping their rows is the cheaper way.
+            if (unfinished := tree.rows[turns > turn].sum()) < kept / 2:
+                stay, kept = np.flatnonzero(_pick(turns > turn, leaf)), unfinished
+                rows, leaf, times, base = (_pick(part, stay) for part in (rows, leaf, times, base))
+            cells = _pick(in_turn[turn] * size, leaf)
+            cells += rows
+            np.add.at(counts.ravel()[1:], np.add(base, _pick(block.cells, cells), out=cells), times)
+    so_far = counts.cumsum(axis=2, out=counts).transpose(1, 0, 2)
+    leaf, place, reach = np.nonzero(real)
+    first = (starts[columns] + firsts)[leaf, place]
+    whole = so_far[:, each_leaf, starts[in_turn[0] + 1]] - so_far[:, each_leaf, starts[in_turn[0]]]
+    return np.hstack([whole, so_far[:, leaf, first + reach + 1] - so_far[:, leaf, first]])
+
+
 def _class_counts(growth: _Growth, trees: Broadcast, blocks: Iterable[SimpleNamespace]) -> Iterator[tuple]:
-    """Per tree, the drawn rows of both classes: first in each leaf, then left of each real cut."""
-    blocks = list(blocks)
-    for tree in trees.value if blocks else []:
-        offered = growth.offered(tree)
-        real = _real_cuts(growth, tree, offered)
-        leaf_count, per_leaf, width = real.shape
-        columns, firsts = np.ascontiguousarray(growth.slots[:2, offered.T])
-        counts = np.zeros((per_leaf, leaf_count * 2 * width))
-        for block in blocks:
-            bins, drawn = block.bins, growth.times_drawn(block, tree.number)
-            rows = np.flatnonzero(drawn > 0)
-            leaf, times = leaves(tree.cuts, bins, rows), drawn.take(rows).astype(float)
-            cells, last = (2 * leaf + block.labels.take(rows)) * width, np.full(len(rows), width - 1, bins.dtype)
-            for total, starts, first in zip(counts, columns * bins.shape[1], firsts.astype(bins.dtype)):
-                beyond_first = bins.take(starts.take(leaf) + rows) - first.take(leaf)
-                np.add.at(total, cells + np.minimum(beyond_first, last), times)
-        so_far = counts.reshape(per_leaf, leaf_count, 2, width).cumsum(axis=-1).transpose(2, 1, 0, 3)
-        yield tree.number, np.hstack([so_far[:, :, 0, -1], so_far[:, real]]).astype(np.int64)
+    """Each tree's number and counts, for a few blocks at a time. `cells` number the bins across all columns."""
+    router = Router([tree.cuts for tree in trees.value])
+    starts = growth.starts.astype(np.min_scalar_type(growth.starts[-1]))[:-1, None]
+    for some in batched(blocks, BLOCKS_AT_ONCE):
+        ready = [SimpleNamespace(**vars(own), sides=router.sides(own.bins), cells=own.bins + starts) for own in some]
+        for tree in trees.value:
+            yield tree.number, _tree_counts(growth, tree, router, ready)
 
 
 def _split_by_class(growth: _Growth, trees: Broadcast, weights: np.ndarray, counted: tuple) -> SimpleNamespace:
@@ -194,11 +233,11 @@ def _split_by_class(growth: _Growth, trees: Broadcast, weights: np.ndarray, coun
 def _forest(blocks: RDD, growth: _Growth, size: int, weights: np.ndarray) -> list[SimpleNamespace]:
     """Grow all trees side by side. Their leaf values add up to the mean share of class 1."""
     trees = [growth.root(number) for number in range(size)]
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    blocks.persist(BLOCK_STORAGE)
     for _ in range(growth.depth):
         shared = blocks.context.broadcast(trees)
         counts = blocks.mapPartitions(partial(_class_counts, growth, shared))
-        summed = counts.reduceByKey(add, min(size, blocks.getNumPartitions()))
+        summed = counts.reduceByKey(partial(np.add, dtype=np.int64), min(size, blocks.getNumPartitions()))
         grown = summed.map(partial(_split_by_class, growth, shared, weights)).collect()
         trees = sorted(grown, key=lambda tree: tree.number)
         shared.destroy()
@@ -208,22 +247,42 @@ def _forest(blocks: RDD, growth: _Growth, size: int, weights: np.ndarray) -> lis
     return trees
 
 
+def _bundles(widths: Sequence[int]) -> list[dict[int, int]]:
+    """The columns with their widths, in groups that have at most `JOINT_BINS` combinations or a single column."""
+    bundles = []
+    for column, width in sorted(enumerate(widths), key=itemgetter(1), reverse=True):
+        if roomy := [bundle for bundle in bundles if math.prod(bundle.values()) * width <= JOINT_BINS]:
+            roomy[0][column] = width
+        else:
+            bundles.append({column: width})
+    return bundles
+
+
 def _residual_sums(
     growth: _Growth, tree: SimpleNamespace, wanted: np.ndarray, blocks: Iterable[SimpleNamespace]
 ) -> Iterator[np.ndarray]:
     """The drawn rows and their summed residuals per bin of every column, for the wanted leaf of each sibling pair."""
-    pairs = (len(wanted) + 1) // 2
-    # A count and a sum travel as one complex number, so that one scatter adds up both.
-    totals = [np.zeros(pairs * width, complex) for width in growth.widths]
+    pairs, bundles, router = (len(wanted) + 1) // 2, _bundles(growth.widths), Router([tree.cuts])
+    # A count and a sum travel as one complex number, so that one scatter adds up both, for a whole bundle of columns.
+    totals = [np.zeros(pairs * math.prod(bundle.values()), complex) for bundle in bundles]
     for block in blocks:
-        leaf = leaves(tree.cuts, block.bins, np.arange(len(block.labels)))
-        rows = np.flatnonzero(wanted.take(leaf) & block.drawn)
+        leaf = router.leaves(0, router.sides(block.bins), len(block.labels))
+        rows = np.flatnonzero(_pick(wanted, leaf) & block.drawn)
+        pair, entries = leaf >> 1, np.ones(len(rows), complex)
         # The negative gradient of the log loss, for margins that are half the log-odds.
-        residuals = 2 * (2 * block.labels.take(rows) - 1 - np.tanh(block.margins.take(rows)))
-        pair, entries = leaf.take(rows) >> 1, 1 + 1j * residuals
-        for total, width, bins in zip(totals, growth.widths, block.bins):
-            np.add.at(total, pair * width + bins.take(rows), entries)
-    yield np.hstack([total.reshape(pairs, -1) for total in totals])
+        entries.imag = 2 * (2 * _pick(block.labels, rows) - 1 - np.tanh(_pick(block.margins, rows)))
+        for total, bundle in zip(totals, bundles):
+            cells = pair.astype(np.min_scalar_type(len(total)))
+            for column, width in bundle.items():
+                cells *= width
+                cells += block.bins[column]
+            np.add.at(total, _pick(cells, rows), entries)
+    sums = {}
+    for total, bundle in zip(totals, bundles):
+        for column, width in bundle.items():
+            joint = total.reshape(pairs, width, -1)
+            sums[column], total = joint.sum(axis=2), joint.sum(axis=1)
+    yield np.hstack([sums[column] for column in sorted(sums)])
 
 
 def _residual_tree(blocks: RDD, growth: _Growth, number: int) -> SimpleNamespace:
@@ -231,7 +290,7 @@ def _residual_tree(blocks: RDD, growth: _Growth, number: int) -> SimpleNamespace
     columns, firsts, cut_counts = growth.slots
     slots = np.repeat(np.arange(len(columns)), cut_counts.clip(1))
     reaches = np.arange(len(slots)) - np.searchsorted(slots, slots)
-    starts = (np.cumsum([0, *growth.widths])[columns] + firsts)[slots]
+    starts = (growth.starts[columns] + firsts)[slots]
     tree, sums = growth.root(number), 0
     while len(tree.rows) < 2**growth.depth and tree.rows.any():
         leaf = np.arange(len(tree.rows))
@@ -249,8 +308,10 @@ def _residual_tree(blocks: RDD, growth: _Growth, number: int) -> SimpleNamespace
 
 def _for_next_round(growth: _Growth, last: SimpleNamespace | None, block: SimpleNamespace) -> SimpleNamespace:
     """The block with the last tree added to its `margins`, and with the rows `drawn` for the next."""
-    rows = np.arange(len(block.labels))
-    margins = block.margins + last.values.take(leaves(last.cuts, block.bins, rows)) if last else np.zeros(len(rows))
+    margins = np.zeros(len(block.labels))
+    if last:
+        leaf = last.router.leaves(0, last.router.sides(block.bins), len(block.labels))
+        margins = block.margins + _pick(last.values, leaf)
     drawn = growth.times_drawn(block, last.number + 1 if last else 0) > 0
     return SimpleNamespace(**vars(block) | {"margins": margins, "drawn": drawn})
 
@@ -260,12 +321,13 @@ def _boosted(blocks: RDD, growth: _Growth, rounds: int, rate: float) -> list[Sim
     trees = []
     for number in range(rounds):
         earlier, blocks = blocks, blocks.map(partial(_for_next_round, growth, trees[-1] if trees else None))
-        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        blocks.persist(BLOCK_STORAGE)
         if number % ROUNDS_PER_CHECKPOINT == 0:
             blocks.checkpoint()
         tree = _residual_tree(blocks, growth, number)
         # As in `GBTClassifier`, the first tree predicts the outcome as -1 or 1, which is half the first residual.
         tree.values, tree.gains = (tree.values * rate, tree.gains) if trees else (tree.values / 2, tree.gains / 4)
+        tree.router = Router([tree.cuts])
         trees.append(tree)
         earlier.unpersist()
     blocks.unpersist()

@@ -83,15 +83,30 @@ class Binning:
         return np.array([*numbers, *columns[len(numbers) :]]).astype(np.min_scalar_type(max(self.widths)))
 
 
-def leaves(cuts: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The leaf that each of the given rows falls into, counted from the left."""
-    starts, (first, reach) = cuts[0].astype(np.intp) * bins.shape[1], cuts[1:].astype(bins.dtype)
-    node = np.ones(len(rows), np.intp)
-    for _ in range(len(starts).bit_length() - 1):
-        goes_right = bins.take(starts.take(node) + rows) - first.take(node) > reach.take(node)
-        node += node
-        node += goes_right
-    return node - len(starts)
+class Router:
+    """Finds the leaves that rows fall into. A cut is tried on the rows once, however many nodes and trees use it."""
+
+    def __init__(self, trees: Sequence[np.ndarray]):
+        self._cuts, numbers = np.unique(np.hstack(trees), axis=1, return_inverse=True)
+        self._nodes = np.split(numbers.ravel(), np.cumsum([cuts.shape[1] for cuts in trees[:-1]], dtype=np.intp))
+
+    def sides(self, bins: np.ndarray) -> np.ndarray:
+        """Per distinct cut, one bit per row: whether the row goes right."""
+        cuts = zip(self._cuts[0], *self._cuts[1:].astype(bins.dtype))
+        return np.array([np.packbits(bins[column] - first > reach) for column, first, reach in cuts])
+
+    def leaves(self, tree: int, sides: np.ndarray, row_count: int) -> np.ndarray:
+        """Each row's leaf in the tree at that position, counted from the left."""
+        nodes, leaf = self._nodes[tree], np.zeros(row_count, np.uint16)
+        members = right = np.full((1, sides.shape[1]), 255, np.uint8)
+        for level in range(len(nodes).bit_length() - 1):
+            if level:
+                members = np.stack([members ^ right, right], axis=1).reshape(2**level, sides.shape[1])
+            right = sides.take(nodes[2**level : 2 ** (level + 1)], axis=0)
+            right &= members
+            leaf += leaf
+            leaf += np.unpackbits(np.bitwise_or.reduce(right), count=row_count)
+        return leaf
 
 
 class TreeEnsemble(Transformer, HasProbabilityCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -117,12 +132,13 @@ class TreeEnsemble(Transformer, HasProbabilityCol, HasPredictionCol, DefaultPara
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         binning, logistic = Binning(**self.getOrDefault("binning")), self.getOrDefault("logistic")
-        trees = [(np.array(cuts, np.int32), np.array(values)) for cuts, values in self.getOrDefault("trees")]
+        router = Router([np.array(cuts, np.int32) for cuts, _ in self.getOrDefault("trees")])
+        values = [np.array(own) for _, own in self.getOrDefault("trees")]
 
         @F.pandas_udf("double")
         def probability(*columns: pd.Series) -> pd.Series:
-            bins, rows = binning.apply([column.to_numpy() for column in columns]), np.arange(len(columns[0]))
-            total = sum(values.take(leaves(cuts, bins, rows)) for cuts, values in trees)
+            sides = router.sides(binning.apply([column.to_numpy() for column in columns]))
+            total = sum(own.take(router.leaves(tree, sides, len(columns[0]))) for tree, own in enumerate(values))
             return pd.Series((1 + np.tanh(total / 2)) / 2 if logistic else total.clip(0, 1))
 
         chance = probability(*binning.columns)

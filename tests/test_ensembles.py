@@ -12,7 +12,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from starloom.ml import classification, ensembles
 from starloom.ml.classification import BALANCED_WEIGHT, Classifier, Experiment
 from starloom.ml.encoding import Features
-from starloom.ml.trees import Binning, TreeEnsemble
+from starloom.ml.trees import Binning, Router, TreeEnsemble
 from tests.comparison import assert_same_rows, rows_of
 
 SAMPLED = {
@@ -108,3 +108,34 @@ def test_sampled_ensembles_are_repeatable_and_survive_saving(spark, experiment,
         reloaded = Classifier.load(warehouse, "planted")
         assert list(training_scores(experiment, reloaded)) == list(training_scores(experiment, trial.classifier))
         assert_same_rows(reloaded.importances(spark), rows_of(trial.classifier.importances(spark)))
+
+
+def test_shared_cuts_are_tried_once_and_lead_to_the_leaves_of_a_walk():
+    chance = np.random.default_rng(0)
+    bins = chance.integers(0, 4, (3, 101), np.uint8)
+    trees = [chance.integers([[0], [0], [-1]], [[3], [2], [2]], (3, 2**depth), np.int32) for depth in (0, 1, 4, 10)]
+
+    def walk(cuts: np.ndarray, row: np.ndarray) -> int:
+        node = 1
+        while node < cuts.shape[1]:
+            column, first, reach = cuts[:, node]
+            node = 2 * node + (not (reach == -1 or first <= row[column] <= first + reach))
+        return node - cuts.shape[1]
+
+    router = Router(trees)
+    sides = router.sides(bins)
+    assert len(sides) == 3 * 2 * 3
+    for tree, cuts in enumerate(trees):
+        assert list(router.leaves(tree, sides, 101)) == [walk(cuts, row) for row in bins.T]
+
+
+@pytest.mark.usefixtures("as_if_many")
+def test_scores_do_not_depend_on_which_columns_and_blocks_are_counted_together(experiment, monkeypatch, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+    monkeypatch.setattr(ensembles, "BLOCK_ROWS", 500)
+    candidates = {name: partial(make, minInstancesPerNode=40) for name, make in SAMPLED.items()}
+    together = [training_scores(experiment, trial.classifier) for trial in experiment.compare(candidates)]
+    monkeypatch.setattr(ensembles, "JOINT_BINS", 1)
+    monkeypatch.setattr(ensembles, "BLOCKS_AT_ONCE", 1)
+    for expected, trial in zip(together, experiment.compare(candidates)):
+        assert training_scores(experiment, trial.classifier) == pytest.approx(expected, abs=1e-12)
