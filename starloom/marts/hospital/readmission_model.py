@@ -117,8 +117,8 @@ def train_and_score(stays: DataFrame, warehouse: Warehouse, candidates: Candidat
     """Train the candidates on stays with features, save the best, and replace the risk fact with its scores."""
     spark, repaired = warehouse.spark, blank_outliers(stays, PLAUSIBLE_SUMMARIES)
     warehouse.report("readmission_input_checks", summary_checks(stays))
-    experiment = Experiment(repaired, "admission_id", "readmitted", FEATURES)
-    trials = experiment.compare(candidates)
+    with Experiment(repaired, "admission_id", "readmitted", FEATURES) as experiment:
+        trials = experiment.compare(candidates)
     winner = best_classifier(trials)
     risks, *_ = together(
         spark,

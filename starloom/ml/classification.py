@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +19,7 @@ from starloom.ml import SEED, encoding, ensembles
 from starloom.ml.layout import for_many_passes
 from starloom.ml.metrics import OUTCOMES, Evaluation, confusion, evaluate
 from starloom.ml.splitting import FOLDS, stratified_split
+from starloom.ml.trees import Binning
 from starloom.operators.columns import small_table
 from starloom.operators.joins import union_tagged
 from starloom.plans.warehouse import Warehouse
@@ -127,8 +131,21 @@ def class_reports(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     return union_tagged({trial.classifier.name: trial.result.class_report(spark) for trial in trials}, "model_name")
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them column by column, which reads much faster than a checkpoint."""
+    df.persist(StorageLevel.DISK_ONLY).count()
+    return df
+
+
+def _training_rows(df: DataFrame, left_out: int | None) -> DataFrame:
+    return df.where(F.col("fold").isNotNull() if left_out is None else F.col("fold") != left_out)
+
+
 class Experiment:
-    """Labelled rows, split and encoded once for any number of fits. Nothing is learned from held-out rows."""
+    """Labelled rows, split and encoded once for any number of fits. Nothing is learned from held-out rows.
+
+    Use it in a `with` block, which frees the encoded rows at its end. `rows` and the fitted models stay usable.
+    """
 
     def __init__(self, df: DataFrame, key: str, label: str, features: encoding.Features):
         self.spark = df.sparkSession
@@ -144,19 +161,49 @@ class Experiment:
             raise ValueError("There are no rows to train on.")
         self._weights = {value: self._train_size / (2 * size) for value, size in class_sizes.items()}
         self._numbers, self._codes = encoding.compact_columns(self._encoder, features)
-        self._encoded = checkpoint(
-            self._encoder.transform(for_many_passes(self.rows, key, self._train_size)).select(
-                "fold",
-                F.col(label).cast("double").alias(_LABEL, metadata=_TWO_CLASSES),
-                map_values(label, self._weights).alias(BALANCED_WEIGHT),
-                encoding.LINEAR_FEATURES,
-                encoding.TREE_FEATURES,
-                *self._numbers,
-                *self._codes,
-            )
+        self._binnings: dict[tuple[int | None, int], Binning] = {}
+        self._binning_locks = {fold: threading.Lock() for fold in (None, *range(FOLDS))}
+        encoded = self._encoder.transform(for_many_passes(self.rows, key, self._train_size)).select(
+            "fold",
+            F.col(label).cast("double").alias(_LABEL, metadata=_TWO_CLASSES),
+            map_values(label, self._weights).alias(BALANCED_WEIGHT),
+            encoding.LINEAR_FEATURES,
+            encoding.TREE_FEATURES,
+            *self._numbers,
+            *self._codes,
         )
+        if self._train_size >= MANY_ROWS:
+            # Each kind of fit reads only its own columns. Lost parts come back the same, as the split is checkpointed.
+            self._compact = _kept(encoded.drop(encoding.LINEAR_FEATURES, encoding.TREE_FEATURES))
+            self._encoded = encoding.with_vectors(self._encoder, self._compact)
+            self._linear = _kept(self._encoded.select("fold", _LABEL, BALANCED_WEIGHT, encoding.LINEAR_FEATURES))
+        else:
+            self._encoded = self._compact = self._linear = checkpoint(encoded)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._linear.unpersist()
+        self._compact.unpersist()
 
-    def _fit(self, estimator: Estimator, rows: Column) -> Transformer:
+    def _is_binned(self, estimator: Estimator) -> bool:
+        return self._train_size >= MANY_ROWS and ensembles.can_fit(estimator, BALANCED_WEIGHT)
+
+    def _input(self, estimator: Estimator) -> DataFrame:
+        if isinstance(estimator, LogisticRegression):
+            return self._linear
+        return self._compact if self._is_binned(estimator) else self._encoded
+
+    def _binning(self, left_out: int | None, max_bins: int) -> Binning:
+        """The bins of the training rows outside a fold, learned once for all the ensembles fitted on them."""
+        with self._binning_locks[left_out]:
+            if (left_out, max_bins) not in self._binnings:
+                train = _training_rows(self._compact, left_out)
+                self._binnings[left_out, max_bins] = Binning.learn(train, self._numbers, self._codes, max_bins)
+            return self._binnings[left_out, max_bins]
+
+    def _fit(self, estimator: Estimator, left_out: int | None = None) -> Transformer:
         if isinstance(estimator, LogisticRegression):
             # A unit L2 penalty on the summed loss; Spark penalises the mean loss.
             estimator.setParams(labelCol=_LABEL, featuresCol=encoding.LINEAR_FEATURES, regParam=1 / self._train_size)
@@ -164,9 +211,9 @@ class Experiment:
             estimator.setParams(labelCol=_LABEL, featuresCol=encoding.TREE_FEATURES, seed=SEED)
             # Remembering each row's node spares sending the growing forest to every task at every level.
             estimator.setCacheNodeIds(isinstance(estimator, RandomForestClassifier))
-        train = self._encoded.where(rows)
-        if self._train_size >= MANY_ROWS and ensembles.can_fit(estimator, BALANCED_WEIGHT):
-            model = ensembles.fit(estimator, train, self._numbers, self._codes, self._weights)
+        train = _training_rows(self._input(estimator), left_out)
+        if self._is_binned(estimator):
+            model = ensembles.fit(estimator, train, self._binning(left_out, estimator.getMaxBins()), self._weights)
         else:
             model = estimator.fit(train)
         return model.setProbabilityCol(_PROBABILITIES)
@@ -175,8 +222,9 @@ class Experiment:
         """Fit the candidates side by side on the training rows and evaluate each on the held-out rows."""
 
         def run(name: str) -> Trial:
-            model = self._fit(candidates[name](), F.col("fold").isNotNull())
-            held_out = model.transform(self._encoded.where("fold IS NULL"))
+            estimator = candidates[name]()
+            model = self._fit(estimator)
+            held_out = model.transform(self._input(estimator).where("fold IS NULL"))
             result = evaluate(held_out, F.col(_LABEL), F.col("prediction"), _probability())
             return Trial(Classifier(name, PipelineModel([*self._encoder.stages, model])), result)
 
@@ -187,8 +235,8 @@ class Experiment:
 
         def validate(run: tuple[str, int]) -> tuple:
             name, fold = run
-            model = self._fit(candidates[name](), F.col("fold") != fold)
-            validated = model.transform(self._encoded.where(F.col("fold") == fold))
+            estimator = candidates[name]()
+            validated = self._fit(estimator, fold).transform(self._input(estimator).where(F.col("fold") == fold))
             result = confusion(validated, F.col(_LABEL), F.col("prediction"))
             return name, fold, *(getattr(result, outcome) for outcome in OUTCOMES), result.positive.f1
 

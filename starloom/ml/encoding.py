@@ -9,6 +9,7 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import (
     IndexToString,
     OneHotEncoder,
+    OneHotEncoderModel,
     SQLTransformer,
     StandardScaler,
     StringIndexerModel,
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import UNKNOWN
 from starloom.operators.cleaning import modes
 from starloom.operators.distributions import label_of_highest
-from starloom.runtime import concurrently, together
+from starloom.runtime import together
 
 # Both vectors hold the numbers and one indicator per label; for linear models all have unit deviation.
 LINEAR_FEATURES = "linear_features"
@@ -61,10 +62,17 @@ def _filler(train: DataFrame, features: Features) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(derived)} FROM __THIS__")
 
 
-def _coders(filled: DataFrame, name: str) -> list[Transformer]:
-    """Number a column's keys in sorted order, and record the most frequent text behind each."""
-    counts = filled.groupBy(F.col(f"{name}_key").alias("key"), F.col(f"{name}_filled").alias("text")).count()
-    named = sorted(counts.groupBy("key").agg(label_of_highest("text", F.col("count"))).collect())
+def _keys(filled: DataFrame, names: Sequence[str]) -> dict[str, list[tuple[str, str]]]:
+    """Each column's keys in sorted order, with the most frequent text behind each. All come from one pass."""
+    pairs = (F.struct(F.col(f"{name}_key").alias("key"), F.col(f"{name}_filled").alias("text")) for name in names)
+    entries = filled.select(F.posexplode(F.array(*pairs)).alias("column", "pair")).select("column", "pair.*")
+    counts = entries.groupBy("column", "key", "text").count()
+    named = sorted(counts.groupBy("column", "key").agg(label_of_highest("text", F.col("count"))).collect())
+    return {name: [row[1:] for row in named if row.column == column] for column, name in enumerate(names)}
+
+
+def _coders(name: str, named: Sequence[tuple[str, str]]) -> list[Transformer]:
+    """Number a column's keys, and record the text behind each."""
     keys, texts = zip(*named or [("=", UNKNOWN)])
     return [
         StringIndexerModel.from_labels(list(keys), f"{name}_key", f"{name}_code", handleInvalid="keep"),
@@ -75,8 +83,7 @@ def _coders(filled: DataFrame, name: str) -> list[Transformer]:
 def fit_encoder(train: DataFrame, features: Features) -> PipelineModel:
     """Learn to turn rows into both feature vectors. Missing values and unseen labels never drop or fail a row."""
     filler = _filler(train, features)
-    filled = filler.transform(train)
-    coders = concurrently(train.sparkSession, lambda name: _coders(filled, name), features.texts)
+    coders = [_coders(name, named) for name, named in _keys(filler.transform(train), features.texts).items()]
     numbers = [f"{name}_filled" for name in features.numbers]
     indicators = [f"{name}_indicators" for name in features.texts]
     stages = [
@@ -96,6 +103,12 @@ def compact_columns(encoder: PipelineModel, features: Features) -> tuple[list[st
     return [f"{name}_filled" for name in features.numbers], label_counts
 
 
+def with_vectors(encoder: PipelineModel, compact: DataFrame) -> DataFrame:
+    """Add both feature vectors to rows that have the compact columns."""
+    first = next(place for place, stage in enumerate(encoder.stages) if isinstance(stage, OneHotEncoderModel))
+    return PipelineModel(encoder.stages[first:]).transform(compact)
+
+
 def feature_names(pipeline: PipelineModel) -> list[str]:
     """What each slot of the feature vectors means: a column, or `column=label` for an indicator."""
     labels = {stage.getInputCol(): stage.getLabels() for stage in pipeline.stages if isinstance(stage, IndexToString)}

@@ -338,20 +338,13 @@ def _shares(gains: np.ndarray) -> np.ndarray:
     return gains / (gains.sum() or 1)
 
 
-def fit(
-    estimator: Estimator,
-    rows: DataFrame,
-    numbers: Sequence[str],
-    labels: Mapping[str, int],
-    class_weights: Mapping[int, float],
-) -> TreeEnsemble:
+def fit(estimator: Estimator, rows: DataFrame, binning: Binning, class_weights: Mapping[int, float]) -> TreeEnsemble:
     """Fit the ensemble that an estimator describes on all the rows; see `can_fit`.
 
-    `labels` gives the number of labels of each code column. `class_weights` apply if the estimator is weighted.
+    `class_weights` apply if the estimator is weighted.
     """
     shared_folder(rows.sparkSession)
     is_forest = isinstance(estimator, RandomForestClassifier)
-    binning = Binning.learn(rows, numbers, labels, estimator.getMaxBins())
     blocks, slots = _blocks(rows, estimator.getLabelCol(), binning), binning.slots()
     growth = _Growth(
         slots=slots,

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 
 from starloom.ml import classification, ensembles
 from starloom.ml.classification import BALANCED_WEIGHT, Classifier, Experiment
@@ -139,3 +140,20 @@ def test_scores_do_not_depend_on_which_columns_and_blocks_are_counted_together(e
     monkeypatch.setattr(ensembles, "BLOCKS_AT_ONCE", 1)
     for expected, trial in zip(together, experiment.compare(candidates)):
         assert training_scores(experiment, trial.classifier) == pytest.approx(expected, abs=1e-12)
+
+
+@pytest.mark.usefixtures("as_if_many")
+def test_a_fold_is_binned_once_for_all_models_and_no_rows_stay_cached(spark, monkeypatch):
+    monkeypatch.setattr(classification, "Binning", binning := Mock(wraps=Binning))
+    rows = spark.range(400).selectExpr("id", "id % 10 AS x", "string(id % 3) AS kind", "int(id % 10 > 6) AS outcome")
+    candidates = {
+        "boosted": partial(GBTClassifier, maxIter=1, maxDepth=1),
+        "forest": partial(RandomForestClassifier, numTrees=1, maxDepth=1),
+        "unbinned": partial(RandomForestClassifier, numTrees=1, maxDepth=1, impurity="entropy"),
+        "linear": partial(LogisticRegression, maxIter=10),
+    }
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with Experiment(rows, "id", "outcome", Features(["x"], ["kind"])) as experiment:
+        assert [row.f1 for row in experiment.cross_validate(candidates).collect()] == [1] * 20
+    assert binning.learn.call_count == 5
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
