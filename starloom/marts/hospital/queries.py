@@ -117,7 +117,6 @@ def readmission_followup_worklist(spark: SparkSession, source_dir: str, k: int =
     """Score all admissions with the saved model, report the follow-up load, and list the most urgent stays."""
     mart = HospitalMart.over(spark, source_dir)
     warehouse = mart.outputs()
-    scores = readmission_model.risk_scores(readmission_model.saved_model(mart), readmission_model.features(mart))
-    risks = warehouse.replace("followup_scores", scores)
+    risks = warehouse.replace("followup_scores", readmission_model.current_risks(mart))
     warehouse.report("followup_plan_counts", risks.groupBy("followup_plan").agg(F.count("*").alias("admissions")))
     return readmission_model.worklist(risks, mart.core_patients, k)

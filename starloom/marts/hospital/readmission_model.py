@@ -65,6 +65,7 @@ CANDIDATES = {
     "Logistic Regression": partial(LogisticRegression, maxIter=2000, weightCol=BALANCED_WEIGHT),
 }
 MODEL = "readmission"
+TRAINING_TABLE = "readmission_features"
 
 # Risk levels by the probability of readmission.
 RISK_LEVELS = Bands([None, 0.30, 0.65, None], ["Low", "Medium", "High"], closed="left")
@@ -131,7 +132,7 @@ def train_and_score(stays: DataFrame, warehouse: Warehouse, candidates: Candidat
 
 def stored_features(mart: HospitalMart) -> DataFrame:
     """Refresh and return the training table."""
-    return mart.outputs().replace("readmission_features", features(mart))
+    return mart.outputs().replace(TRAINING_TABLE, features(mart))
 
 
 def saved_model(mart: HospitalMart) -> Classifier:
@@ -142,6 +143,14 @@ def saved_model(mart: HospitalMart) -> Classifier:
     return Classifier.load(warehouse, MODEL)
 
 
+def current_risks(mart: HospitalMart) -> DataFrame:
+    """Score every stay with the saved model. If one has to be trained first, the features are built once for both."""
+    warehouse = mart.outputs()
+    was_saved = Classifier.is_saved(warehouse, MODEL)
+    model = saved_model(mart)
+    return risk_scores(model, features(mart) if was_saved else warehouse.table(TRAINING_TABLE))
+
+
 def worklist(risks: DataFrame, patients: DataFrame, k: int) -> DataFrame:
     """The k high-risk stays of known patients to follow up first."""
     names = patients.select("patient_id", "first_name", "last_name")

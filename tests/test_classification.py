@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -223,3 +224,15 @@ def test_the_worklist_and_the_explanation_come_from_the_saved_model(spark, sampl
 
     explained = hospital.readmission_feature_importance(spark, sample_dir).toPandas()
     assert list(explained.feature_rank) == list(range(1, 16)) and explained.importance.is_monotonic_decreasing
+
+
+def test_a_worklist_builds_the_features_once_and_only_the_first_trains(spark, sample_dir, tmp_path, monkeypatch):
+    (folder := tmp_path / "sample").symlink_to(sample_dir)
+    linear = {"Logistic Regression": partial(readmission_model.CANDIDATES["Logistic Regression"], maxIter=10)}
+    train = Mock(wraps=partial(readmission_model.train_and_score, candidates=linear))
+    monkeypatch.setattr(readmission_model, "train_and_score", train)
+    monkeypatch.setattr(readmission_model, "features", build := Mock(wraps=readmission_model.features))
+    first = rows_of(hospital.readmission_followup_worklist(spark, str(folder)))
+    assert first and (train.call_count, build.call_count) == (1, 1)
+    assert_same_rows(hospital.readmission_followup_worklist(spark, str(folder)), first)
+    assert (train.call_count, build.call_count) == (1, 2)
