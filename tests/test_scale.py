@@ -8,20 +8,28 @@ import re
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from starloom.marts.channel import reporting
 from starloom.marts.channel.queries import channel_product_profile
 from starloom.marts.channel.tables import ChannelMart
 from starloom.marts.retail.queries import retail_kpi_summary, retail_product_performance
+from starloom.ml.classification import Experiment
+from starloom.ml.encoding import Features
 from starloom.operators.distributions import box_stats
 from starloom.operators.statistics import correlation_matrix
 from tests.awkward import write_sources
 
 ROWS = 12_000
-COUNTERS = {"files": ("Input Metrics", "Records Read"), "shuffles": ("Shuffle Read Metrics", "Total Records Read")}
+COUNTERS = {
+    "files": ("Input Metrics", "Records Read"),
+    "shuffles": ("Shuffle Read Metrics", "Total Records Read"),
+    "bytes": ("Input Metrics", "Bytes Read"),
+}
 # Thresholds scaled down with the data, so that Spark treats these tables as it would large ones.
 AS_IF_LARGE = {
     "spark.sql.files.minPartitionNum": "16",
@@ -59,7 +67,10 @@ def hot_sources(tmp_path_factory) -> str:
 
 @pytest.fixture
 def rows_read(spark, tmp_path) -> Callable[[Callable[[], object], str], list[int]]:
-    """Run an action with an event log of its own, and return the rows each task read from "files" or "shuffles"."""
+    """Run an action with an event log of its own, and return the rows each task read from "files" or "shuffles".
+
+    With "bytes", return the bytes that each read from files and caches.
+    """
 
     def measure(action: Callable[[], object], origin: str) -> list[int]:
         context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
@@ -132,3 +143,12 @@ def test_correlations_are_summed_before_any_row_is_multiplied(spark, capsys):
     correlation_matrix(spark.range(9).withColumn("square", F.expr("id * id")), ["id", "square"]).explain()
     plan = capsys.readouterr().out
     assert plan.rindex("Generate") < plan.rindex("HashAggregate")
+
+
+def test_a_forests_tasks_read_less_than_a_byte_per_row_and_tree(spark, rows_read):
+    size, trees = 65_000, 150
+    rows = spark.range(size).selectExpr("id", "id % 24 AS x", "string(id % 41) AS kind", "int(id % 7 = 0) AS outcome")
+    forest = {"forest": partial(RandomForestClassifier, numTrees=trees, maxDepth=2)}
+    with Experiment(rows, "id", "outcome", Features(["x"], ["kind"])) as experiment:
+        rows_per_task = size / experiment._compact.rdd.getNumPartitions()
+        assert 0 < max(rows_read(lambda: experiment.compare(forest), "bytes")) < rows_per_task * trees
