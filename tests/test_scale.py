@@ -18,11 +18,15 @@ from starloom.marts.channel import reporting
 from starloom.marts.channel.queries import channel_product_profile
 from starloom.marts.channel.tables import ChannelMart
 from starloom.marts.retail.queries import retail_kpi_summary, retail_product_performance
+from starloom.marts.traffic import severity_model
+from starloom.marts.traffic.features import scored_accidents
 from starloom.ml.classification import Experiment
 from starloom.ml.encoding import Features
+from starloom.ml.layout import for_many_passes
 from starloom.operators.distributions import box_stats
 from starloom.operators.statistics import correlation_matrix
 from tests.awkward import write_sources
+from tests.test_classification import SMALL_MODELS
 
 ROWS = 12_000
 COUNTERS = {
@@ -152,3 +156,26 @@ def test_a_forests_tasks_read_less_than_a_byte_per_row_and_tree(spark, rows_read
     with Experiment(rows, "id", "outcome", Features(["x"], ["kind"])) as experiment:
         rows_per_task = size / experiment._compact.rdd.getNumPartitions()
         assert 0 < max(rows_read(lambda: experiment.compare(forest), "bytes")) < rows_per_task * trees
+
+
+def test_tasks_read_little_per_accident_from_training_to_the_location_view(spark, warehouse, rows_read):
+    size, locations = 65_000, 40
+    reports = spark.range(size).selectExpr(
+        "string(id) AS accident_id",
+        "timestampadd(MINUTE, 7 * id, TIMESTAMP_NTZ '2024-01-01') AS date_time",
+        f"string(id % {locations}) AS location_name",
+        *(f"string(pmod(hash(id, '{name}'), 4)) AS {name}" for name in severity_model.CATEGORICAL_FEATURES[1:]),
+        "IF(id % 7 = 0, 'Fatal', 'Minor') AS accident_severity",
+        "1 + id % 3 AS number_of_vehicles",
+        "0 AS casualties",
+    )
+    candidates = SMALL_MODELS | {severity_model.FOREST: partial(RandomForestClassifier, numTrees=150, maxDepth=2)}
+
+    def rate_locations() -> None:
+        severity_model.train_and_score(scored_accidents(reports), warehouse, candidates)
+        warehouse.publish(severity_model.LOCATION_RISK)
+        rated = warehouse.table(severity_model.LOCATION_RISK.name).collect()
+        assert [row.accidents for row in rated] == [size // locations] * locations
+
+    rows_per_task = size / for_many_passes(reports, "accident_id", size * 4 // 5).rdd.getNumPartitions()
+    assert 0 < max(rows_read(rate_locations, "bytes")) / rows_per_task < 200
